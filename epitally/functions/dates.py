@@ -19,9 +19,14 @@ def month_start(day: ColumnLike) -> Column:
     return F.trunc(day, "month")
 
 
-def days_until_loaded(day: ColumnLike = "date_rep", loaded: ColumnLike = "load_ts") -> Column:
-    """A report's delay in calendar days; negative if it was loaded before its own date."""
-    return F.datediff(as_column(loaded).cast("date"), day)
+def load_date() -> Column:
+    """The calendar day on which a report was loaded."""
+    return F.col("load_ts").cast("date")
+
+
+def days_until_loaded(day: ColumnLike = "date_rep") -> Column:
+    """A report's delay in calendar days; negative if it was loaded before that day."""
+    return F.datediff(load_date(), day)
 
 
 def wall_clock(moment: date | datetime) -> Column:
@@ -31,13 +36,10 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
-def time_slices(moment: ColumnLike, cutoffs: Sequence[date]) -> list[Column]:
-    """Conditions that divide all rows at ascending cutoffs; a null falls into the first slice."""
-    moment = as_column(moment)
-    starts = [F.lit(True), *(moment >= wall_clock(cutoff) for cutoff in cutoffs)]
-    ends = [*(moment < wall_clock(cutoff) for cutoff in cutoffs), F.lit(True)]
-    first, *later = (start & end for start, end in zip(starts, ends))
-    return [first | moment.isNull(), *later]
+def slice_number(moment: ColumnLike, cutoffs: Sequence[date]) -> Column:
+    """Where a timestamp falls among cutoffs: 1 before all of them, and 1 more from each one on."""
+    passed = (F.when(as_column(moment) >= wall_clock(day), 1).otherwise(0) for day in cutoffs)
+    return sum(passed, F.lit(1))
 
 
 def day_order(series: str, day: str) -> WindowSpec:
@@ -48,3 +50,16 @@ def day_order(series: str, day: str) -> WindowSpec:
 def trailing_days(series: str, day: str, n_days: int) -> WindowSpec:
     """The `n_days` calendar days that end with a row's own, whether they have rows or not."""
     return day_order(series, day).rangeBetween(1 - n_days, Window.currentRow)
+
+
+def trailing_sum(column: ColumnLike, series: str, day: str, n_days: int) -> Column:
+    """The sum of a count over `trailing_days`.
+
+    It is the difference of two running sums, as Spark adds up a sliding frame anew for every row.
+    """
+
+    def up_to(days_ago: int) -> Column:
+        frame = day_order(series, day).rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    return up_to(0) - up_to(n_days)

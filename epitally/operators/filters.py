@@ -40,3 +40,12 @@ def keep_filled(frame: DataFrame, *columns: str) -> DataFrame:
 def split_by_value(frame: DataFrame, column: str, tags: Mapping[str, object]) -> dict[str, DataFrame]:
     """One branch of `frame` per tag, holding the rows whose `column` has the tag's value."""
     return {tag: keep_equal(frame, column, value) for tag, value in tags.items()}
+
+
+def keep_within_range_of(frame: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` lies between its least and greatest value in `other`.
+
+    Before a join with `other`, this lets a scan skip the row groups that cannot match.
+    """
+    least, greatest = other.agg(F.min(column), F.max(column)).first()
+    return frame.where(F.col(column).between(least, greatest))

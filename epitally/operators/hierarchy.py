@@ -66,30 +66,30 @@ def _double(state: DataFrame, sums: dict[str, str]) -> DataFrame:
         F.col("ancestor").alias("ancestor_above"),
         F.col("least").alias("least_above"),
     )
-    handed_up = (
-        state.where(F.col("ancestor").isNotNull())
-        .groupBy(F.col("ancestor").alias("node"))
-        .agg(F.struct(*(F.sum(family).alias(family) for family in sums.values())).alias("handed"))
-    )
-    reached = F.col("handed").isNotNull()
-    return (
+    jumped = (
         # A node past its root looks itself up, so that such nodes do not pile up on a null key.
         state.withColumn("target", F.coalesce("ancestor", "node"))
         .join(above, "target", "left")
-        .join(handed_up, "node", "left")
-        .select(
-            "node",
-            F.col("ancestor_above").alias("ancestor"),
-            F.least("least", "least_above").alias("least"),
-            F.col("least_above").alias("loop"),
-            reached.alias("reached"),
-            (reached & (F.col("least") != F.col("least_above"))).alias("unsettled"),
-            *sums,
-            *(
-                (F.col(family) + F.coalesce(f"handed.{family}", F.lit(0))).alias(family)
-                for family in sums.values()
-            ),
+        .withColumn("handed", F.lit(False))
+    )
+    handed_up = state.where(F.col("ancestor").isNotNull()).select(
+        F.col("ancestor").alias("node"), *sums.values(), F.lit(True).alias("handed")
+    )
+    # A node has one row of its own, which `max` picks out; an unknown parent has none.
+    own = F.max
+    return (
+        jumped.unionByName(handed_up, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            own("ancestor_above").alias("ancestor"),
+            F.least(own("least"), own("least_above")).alias("least"),
+            own("least_above").alias("loop"),
+            F.bool_or("handed").alias("reached"),
+            (F.bool_or("handed") & (own("least") != own("least_above"))).alias("unsettled"),
+            *(own(name).alias(name) for name in sums),
+            *(F.sum(family).alias(family) for family in sums.values()),
         )
+        .where(F.col("least").isNotNull())
     )
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import day_order, trailing_days
+from epitally.functions.dates import day_order, trailing_sum
 from epitally.functions.measures import rate_per_100k, reaches_rate
 from epitally.plans import series
 
 
 def incidence(reports: DataFrame, areas: DataFrame, n_days: int = 14) -> DataFrame:
     """On each day that a known area reports: its cases of the last `n_days`, and their rate."""
-    cases = F.sum("cases").over(trailing_days("area_id", "date_rep", n_days))
+    cases = trailing_sum("cases", "area_id", "date_rep", n_days)
     days = series.daily(reports, "area_id").join(areas.select("area_id", "population"), "area_id")
     return days.withColumn("cases", cases).select(
         "area_id",

@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import week_start
+from epitally.functions.dates import load_date, month_start, week_start
 from epitally.functions.measures import rate_per_100k, total
 from epitally.operators.aggregates import side_by_side
 from epitally.operators.cleaning import clean_records
@@ -84,6 +84,22 @@ def compare_per_publication(
     return compare_monthly(needed.distinct(), countries, per=["snapshot_date"])
 
 
+def compare_as_loaded(
+    reports: DataFrame, countries: Mapping[str, str] = DEFAULT_COUNTRIES
+) -> DataFrame:
+    """Each month's comparison as it stood at the end of each `load_month` that added to it.
+
+    This shows how long late reports keep changing figures that have already been published.
+    """
+    loaded = _of_countries(reports, countries).withColumn("load_month", month_start(load_date()))
+    records, keys = clean_records(loaded, ["load_month"]), [*PERIOD, "load_month"]
+    added = side_by_side(records, keys, COUNTRY, countries, COUNT_LABELS, paired_only=False)
+    figures = added.columns[len(keys) :]
+    so_far = Window.partitionBy(*PERIOD).orderBy("load_month")
+    running = added.withColumns({name: F.sum(name).over(so_far) for name in figures})
+    return running.dropna(subset=figures)
+
+
 def daily_lists_by_month(
     reports: DataFrame, countries: Mapping[str, str] = DEFAULT_COUNTRIES
 ) -> DataFrame:

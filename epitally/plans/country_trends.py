@@ -1,23 +1,24 @@
 """How the epidemic moves in each country. Reports without a date or a country are left out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import day_order, month_start, trailing_days
+from epitally.functions.dates import day_order, month_start, trailing_days, trailing_sum
 from epitally.functions.measures import share, total
 from epitally.functions.statistics import correlation
 from epitally.plans import series
 from epitally.schemas import COUNTRY, COUNTS
+from epitally.storage.scratch import materialize
 
 
 def running_totals(reports: DataFrame, average_days: int = 7) -> DataFrame:
     """Each country's daily counts, its totals so far, and its mean cases over the last days."""
     so_far = day_order(COUNTRY, "date_rep").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lately = trailing_days(COUNTRY, "date_rep", average_days)
+    lately = trailing_sum("cases", COUNTRY, "date_rep", average_days)
     return series.daily(reports, COUNTRY, counts=COUNTS).withColumns(
         {
             **{f"total_{name}": F.sum(name).over(so_far) for name in COUNTS},
-            f"avg_cases_{average_days}d": F.sum("cases").over(lately) / average_days,
+            f"avg_cases_{average_days}d": lately / average_days,
         }
     )
 
@@ -25,12 +26,12 @@ def running_totals(reports: DataFrame, average_days: int = 7) -> DataFrame:
 def fatality_ratios(reports: DataFrame, lag_days: int = 14) -> DataFrame:
     """Each country's monthly deaths per case, with the cases taken `lag_days` earlier."""
 
-    def contribution(day, is_own_month: bool):
+    def contribution(day: Column, is_own_month: bool) -> Column:
         return F.struct(month_start(day).alias("month_start"), F.lit(is_own_month).alias("own"))
 
     # A day gives its deaths to its own month, and its cases to the month in which they are due.
     months = F.array(
-        contribution("date_rep", True), contribution(F.date_add("date_rep", lag_days), False)
+        contribution(F.col("date_rep"), True), contribution(F.date_add("date_rep", lag_days), False)
     )
     own = F.col("own")
     return (
@@ -70,22 +71,48 @@ def lead_lag(
     A positive `lag_weeks` means that the country trails. Weeks without reports are not filled in,
     and a lag needs `min_weeks` pairs.
     """
-    weeks = series.weekly(reports, COUNTRY).withColumn(
-        "baseline", F.when(F.col(COUNTRY) == against, F.struct("week_start", "cases"))
+    # Both sides of the join come from these few rows; storing them spares a second scan.
+    weeks = materialize(series.weekly(reports, COUNTRY), "country-weeks")
+    lags = F.sequence(F.lit(-max_lag_weeks), F.lit(max_lag_weeks))
+    shifted = (
+        weeks.where(F.col(COUNTRY) == against)
+        .withColumn("lag_weeks", F.explode(lags))
+        .select(
+            "lag_weeks",
+            F.date_add("week_start", 7 * F.col("lag_weeks")).alias("week_start"),
+            F.col("cases").alias("baseline"),
+        )
     )
-    # One value per week, so the calendar bounds it. Picking the country here rather than by a
-    # filter lets both sides share one scan of the reports.
-    baseline = weeks.agg(F.collect_list("baseline")).scalar()
-    lag = (F.datediff("week_start", "baseline.week_start") / 7).cast("int")
-    nearby = F.filter(
-        "baseline",
-        lambda week: F.abs(F.datediff("week_start", week["week_start"])) <= 7 * max_lag_weeks,
+    return (
+        weeks.where(F.col(COUNTRY) != against)
+        .join(shifted, "week_start")
+        .groupBy(COUNTRY, "lag_weeks")
+        .agg(F.count("*").alias("n_weeks"), correlation("baseline", "cases").alias("correlation"))
+        .where(F.col("n_weeks") >= min_weeks)
     )
+
+
+def growth_rates(reports: DataFrame, n_weeks: int = 4, min_weeks: int = 3) -> DataFrame:
+    """How fast each country's weekly cases grow, by a log-linear fit over the last `n_weeks`.
+
+    Only weeks with positive cases count, and a fit needs `min_weeks` of them. `weekly_factor` is 1
+    for a steady epidemic. `doubling_days` is given where cases would double within a year.
+    """
+    lately = trailing_days(COUNTRY, "week_start", 7 * n_weeks)
+    day, level = F.col("day"), F.col("level")
+    per_day = F.try_divide(F.covar_pop(day, level).over(lately), F.var_pop(day).over(lately))
+    doubling_days = share(F.log(F.lit(2.0)), "per_day")
     return (
-        weeks.where(F.col("baseline").isNull())
-        .withColumn("baseline", baseline)
-        .withColumn("baseline", F.explode(nearby))
-        .groupBy(COUNTRY, lag.alias("lag_weeks"))
-        .agg(F.count("*").alias("n_weeks"), correlation("baseline.cases", "cases").alias("correlation"))
+        series.weekly(reports, COUNTRY)
+        .where(F.col("cases") > 0)
+        .withColumns({"day": F.unix_date("week_start"), "level": F.log("cases")})
+        .withColumns({"n_weeks": F.count("*").over(lately), "per_day": per_day})
         .where(F.col("n_weeks") >= min_weeks)
+        .select(
+            COUNTRY,
+            "week_start",
+            "cases",
+            F.exp(7 * F.col("per_day")).alias("weekly_factor"),
+            F.when(doubling_days <= 365, doubling_days).alias("doubling_days"),
+        )
     )

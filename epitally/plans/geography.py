@@ -1,9 +1,9 @@
 """Areas in relation to each other: up the administrative tree, and across borders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.measures import reaches_rate, total
+from epitally.functions.measures import rate_per_100k, reaches_rate, total
 from epitally.operators.components import connected_components
 from epitally.operators.hierarchy import family_totals
 from epitally.operators.joins import with_group_values
@@ -61,6 +61,34 @@ def outbreaks(
     )
 
 
+def neighborhood_rates(reports: DataFrame, areas: DataFrame, borders: DataFrame) -> DataFrame:
+    """Each populated area's monthly case rate, beside that of the areas around it.
+
+    Only neighbors with people and with reports in that month count. An area far above its
+    surroundings has a local outbreak or a reporting fault; one far below them may be next.
+    """
+    months = series.monthly(reports, "area_id").join(series.populated(areas), "area_id")
+    other_end = F.create_map("a", "b", "b", "a")
+    around = distinct_borders(borders).select(F.explode(other_end).alias("area_id", "centre"))
+    itself = areas.select("area_id", F.col("area_id").alias("centre"))
+
+    def rate_of(members: Column) -> Column:
+        return rate_per_100k(*(F.sum(F.when(members, F.col(c))) for c in ("cases", "population")))
+
+    is_centre = F.col("area_id") == F.col("centre")
+    return (
+        months.join(around.unionByName(itself), "area_id")
+        .groupBy("centre", "month_start")
+        .agg(
+            rate_of(is_centre).alias("own_rate"),
+            F.count_if(~is_centre).alias("n_neighbors"),
+            rate_of(~is_centre).alias("neighbor_rate"),
+        )
+        .where(F.col("own_rate").isNotNull())
+        .withColumnRenamed("centre", "area_id")
+    )
+
+
 def distinct_borders(borders: DataFrame) -> DataFrame:
     """Each border between two different areas once, as `a` and `b` with the smaller id first."""
     ends = ("area_id", "neighbor_area_id")

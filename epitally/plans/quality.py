@@ -1,6 +1,5 @@
 """How sound the raw reports are, and what can be done about the unsound ones."""
 
-import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,6 +10,7 @@ from pyspark.sql.types import NumericType
 
 from epitally.functions.defaults import null_if_blank
 from epitally.functions.measures import row_and_count_totals, total
+from epitally.functions.text import ascii_upper
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.cleaning import clean_records
 from epitally.schemas import (
@@ -86,7 +86,7 @@ def repair_keys(reports: DataFrame, territories: DataFrame) -> DataFrame:
     A code is stripped of spaces and raised to upper case if that makes it a listed one, which then
     also sets the continent. The date, if there is one, sets the year and month.
     """
-    code = F.translate(F.trim(COUNTRY), string.ascii_lowercase, string.ascii_uppercase)
+    code = ascii_upper(F.trim(COUNTRY))
     listed = territories.select(F.col(COUNTRY).alias("_code"), F.col("continent").alias("_continent"))
     better = {**_period_of_date(), COUNTRY: F.col("_code"), CONTINENT: F.col("_continent")}
     mended = {name: F.coalesce(value, name) for name, value in better.items()}

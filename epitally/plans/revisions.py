@@ -1,5 +1,7 @@
 """Applying a feed of corrections and withdrawals to stored reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,28 +21,40 @@ def is_applicable() -> Column:
     return F.coalesce(F.col("change_type").isin(UPSERT, DELETE), F.lit(False))
 
 
-def original_versions(reports: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
-    """Each report once, as the version that any revision outranks. Equal ids are copies."""
-    return (
-        reports.select("report_id", *columns)
-        .distinct()
-        .withColumns(
-            {
-                "revision_id": F.lit(None).cast("bigint"),
-                "revised_ts": F.lit(None).cast("timestamp_ntz"),
-                "deleted": F.lit(False),
-            }
-        )
+def original_versions(reports: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
+    """Each report once, as the version that any revision outranks. Equal ids are copies.
+
+    Tasks hold them in order of id, so that a search for some ids skips most of what is stored.
+    """
+    once = reports.select("report_id", *columns).dropDuplicates(["report_id"])
+    return once.sortWithinPartitions("report_id").withColumns(
+        {
+            "revision_id": F.lit(None).cast("bigint"),
+            "revised_ts": F.lit(None).cast("timestamp_ntz"),
+            "deleted": F.lit(False),
+        }
     )
 
 
-def revised_versions(revisions: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
+def revised_versions(revisions: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """The applicable revisions as versions of their reports."""
     deleted = (F.col("change_type") == DELETE).alias("deleted")
     applicable = revisions.where(is_applicable())
     return applicable.select("report_id", *columns, "revision_id", "revised_ts", deleted)
 
 
+def with_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The reports as the revisions leave them, without storing a table or dropping repeats.
+
+    A revised report counts as loaded when its winning revision was made.
+    """
+    offered = revised_versions(revisions)
+    winners = latest_per_key(offered, ["report_id"], VERSION_ORDER).where(~F.col("deleted"))
+    untouched = reports.join(offered, "report_id", "left_anti")
+    columns = ["report_id", *REPORT_COLUMNS]
+    return untouched.select(*columns, "load_ts").union(winners.select(*columns, "revised_ts"))
+
+
 class RevisedReports:
     """A stored table with the version of each report that currently holds.
 

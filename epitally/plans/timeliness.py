@@ -17,16 +17,19 @@ def silent_stretches(reports: DataFrame, areas: DataFrame, max_days: int = 14) -
     all reports. One that never sent a dated report has a single row of nulls.
     """
     dated = keep_filled(reports, "date_rep")
-    days = keep_filled(dated, "area_id").select("area_id", "date_rep").distinct()
+    # No gap fits within a block of max_days + 1 days, so only a block's first and last day matter.
+    block = F.floor(F.unix_date("date_rep") / (max_days + 1))
+    blocks = (
+        keep_filled(dated, "area_id")
+        .groupBy("area_id", block)
+        .agg(F.min("date_rep").alias("first_report"), F.max("date_rep").alias("last_report"))
+    )
+    next_report = F.lead("first_report").over(day_order("area_id", "last_report"))
     last_day = dated.agg(F.max("date_rep")).scalar()
     return (
         areas.select("area_id")
-        .join(days, "area_id", "left")
-        .select(
-            "area_id",
-            F.col("date_rep").alias("last_report"),
-            F.lead("date_rep").over(day_order("area_id", "date_rep")).alias("next_report"),
-        )
+        .join(blocks, "area_id", "left")
+        .select("area_id", "last_report", next_report.alias("next_report"))
         .withColumn("gap_days", F.datediff(F.coalesce("next_report", last_day), "last_report"))
         .where((F.col("gap_days") > max_days) | F.col("last_report").isNull())
     )

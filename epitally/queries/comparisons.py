@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.plans import comparison
+from epitally.plans import comparison, quality
+from epitally.plans.revisions import with_revisions
 from epitally.queries.common import (
     EUROPEAN_REPORTS_SQL,
     RECORD_COLUMNS_SQL,
@@ -12,6 +13,8 @@ from epitally.queries.common import (
     reporting_areas,
     series_sql,
 )
+from epitally.queries.history import WINNING_REVISIONS_SQL
+from epitally.queries.quality import latest_per_area_day_sql, repaired_keys_sql
 from epitally.sources.tables import read_table
 
 DAILY_LISTS_BY_MONTH_SQL = f"""
@@ -117,3 +120,44 @@ def compare_gb_nl_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly comparison of Europe's reports as it stood in each daily publication."""
     snapshots = read_table(spark, data_dir, "case_snapshots")
     return comparison.compare_per_publication(european(snapshots))
+
+
+COMPARISON_AS_LOADED_SQL = f"""
+WITH loads AS (
+    SELECT year, month, date_trunc('month', load_ts)::DATE AS load_month,
+        country_territory_code AS code, sum(cases) AS cases, sum(deaths) AS deaths
+    FROM (SELECT load_ts, {RECORD_COLUMNS_SQL} FROM case_reports)
+    WHERE country_territory_code IN ('GBR', 'NLD') GROUP BY ALL)
+SELECT state.year, state.month, state.load_month,
+    (sum(cases) FILTER (code = 'GBR'))::BIGINT AS gb_cases,
+    (sum(deaths) FILTER (code = 'GBR'))::BIGINT AS gb_death,
+    (sum(cases) FILTER (code = 'NLD'))::BIGINT AS nl_cases,
+    (sum(deaths) FILTER (code = 'NLD'))::BIGINT AS nl_death
+FROM (SELECT DISTINCT year, month, load_month FROM loads) state
+JOIN loads ON loads.year = state.year AND loads.month IS NOT DISTINCT FROM state.month
+    AND loads.load_month <= state.load_month
+GROUP BY ALL HAVING count(DISTINCT code) = 2"""
+
+
+def compare_gb_nl_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's comparison as it stood after every month in which reports for it came in."""
+    return comparison.compare_as_loaded(case_reports(spark, data_dir))
+
+
+_REVISED_FEED = f"""
+WITH winners AS ({WINNING_REVISIONS_SQL})
+SELECT * FROM case_reports ANTI JOIN winners USING (report_id)
+UNION ALL BY NAME SELECT *, revised_ts AS load_ts FROM winners WHERE change_type = 'upsert'"""
+
+CORRECTED_COMPARISON_SQL = comparison_sql(
+    f"FROM ({repaired_keys_sql(latest_per_area_day_sql(_REVISED_FEED))})"
+    " WHERE continent_exp = 'Europe'"
+)
+
+
+def compare_gb_nl_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Europe's monthly comparison with revisions applied, restatements dropped and keys mended."""
+    revisions = read_table(spark, data_dir, "case_revisions")
+    current = quality.latest_per_area_day(with_revisions(case_reports(spark, data_dir), revisions))
+    mended = quality.repair_keys(current, read_table(spark, data_dir, "territories"))
+    return comparison.compare_monthly(european(mended))

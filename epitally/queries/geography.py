@@ -54,3 +54,27 @@ def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         reporting_areas(spark, data_dir),
         read_table(spark, data_dir, "area_borders"),
     )
+
+
+NEIGHBORHOOD_RATES_SQL = f"""
+WITH months AS (
+    SELECT area_id, period, cases, population
+    FROM ({series_sql("area_id", "month")}) JOIN reporting_areas USING (area_id)
+    WHERE population > 0),
+around AS (
+    SELECT a AS area_id, period, count(*) AS n, sum(cases) * 100000 / sum(population) AS rate
+    FROM (SELECT area_id AS a, neighbor_area_id AS b FROM area_borders
+        UNION SELECT neighbor_area_id, area_id FROM area_borders)
+    JOIN months ON area_id = b WHERE a <> b GROUP BY a, period)
+SELECT area_id, period AS month_start, cases::DOUBLE * 100000 / population AS own_rate,
+    coalesce(n, 0) AS n_neighbors, rate AS neighbor_rate
+FROM months LEFT JOIN around USING (area_id, period)"""
+
+
+def area_neighborhood_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's monthly cases per 100,000 people, beside those of the areas that it borders."""
+    return geography.neighborhood_rates(
+        case_reports(spark, data_dir),
+        reporting_areas(spark, data_dir),
+        read_table(spark, data_dir, "area_borders"),
+    )

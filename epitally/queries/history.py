@@ -85,11 +85,12 @@ def report_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(snapshots.report_versions(_feed(spark, data_dir)), "report_versions")
 
 
+WINNING_REVISIONS_SQL = """
+SELECT * FROM case_revisions WHERE change_type IN ('upsert', 'delete')
+QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY revised_ts DESC, revision_id DESC) = 1"""
+
 REVISED_REPORTS_SQL = f"""
-WITH winners AS (
-    SELECT * FROM case_revisions WHERE change_type IN ('upsert', 'delete')
-    QUALIFY 1 = row_number()
-        OVER (PARTITION BY report_id ORDER BY revised_ts DESC, revision_id DESC))
+WITH winners AS ({WINNING_REVISIONS_SQL})
 SELECT report_id, {_VALUES}, revision_id FROM winners WHERE change_type = 'upsert'
 UNION ALL
 SELECT DISTINCT report_id, {_VALUES}, NULL::BIGINT

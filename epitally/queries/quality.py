@@ -62,13 +62,15 @@ def reconcile_stage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stage_losses(case_reports(spark, data_dir))
 
 
-REPAIRED_KEYS_SQL = """
+def repaired_keys_sql(reports: str) -> str:
+    """SQL that mends the keys of the statement `reports`."""
+    return f"""
 WITH mended AS (
     SELECT r.*, coalesce(year(date_rep), r.year) AS new_year,
         coalesce(month(date_rep)::VARCHAR, r.month) AS new_month,
         coalesce(t.country_territory_code, r.country_territory_code) AS new_code,
         coalesce(t.continent, r.continent_exp) AS new_continent
-    FROM case_reports r LEFT JOIN territories t ON t.country_territory_code = translate(
+    FROM ({reports}) r LEFT JOIN territories t ON t.country_territory_code = translate(
         trim(r.country_territory_code, ' '),
         'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'))
 SELECT report_id, new_year AS year, new_month AS month, new_code AS country_territory_code,
@@ -79,6 +81,9 @@ SELECT report_id, new_year AS year, new_month AS month, new_code AS country_terr
 FROM mended m"""
 
 
+REPAIRED_KEYS_SQL = repaired_keys_sql("FROM case_reports")
+
+
 def repair_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with its country, continent, year and month mended where that is possible."""
     territories = read_table(spark, data_dir, "territories")
@@ -104,13 +109,18 @@ def profile_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_columns(case_reports(spark, data_dir))
 
 
-LATEST_PER_AREA_DAY_SQL = """
-SELECT *, count(*) OVER contest - 1 AS n_dropped FROM case_reports
+def latest_per_area_day_sql(reports: str) -> str:
+    """SQL for the last report of each area and day in the statement `reports`."""
+    return f"""
+SELECT *, count(*) OVER contest - 1 AS n_dropped FROM ({reports})
 WINDOW contest AS (PARTITION BY area_id, date_rep,
     CASE WHEN area_id IS NULL OR date_rep IS NULL THEN report_id END)
 QUALIFY row_number() OVER (contest ORDER BY load_ts DESC, report_id DESC) = 1"""
 
 
+LATEST_PER_AREA_DAY_SQL = latest_per_area_day_sql("FROM case_reports")
+
+
 def latest_report_per_area_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports that remain once repeats and restatements are dropped."""
     return stored(quality.latest_per_area_day(case_reports(spark, data_dir)), "latest_reports")

@@ -4,6 +4,7 @@ History arrives in three waves, and the job is stopped and started again after e
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from epitally.queries.common import (
     LOAD_CUTOFFS,
@@ -15,23 +16,25 @@ from epitally.queries.common import (
 from epitally.queries.history import REVISED_REPORTS_SQL
 from epitally.sources.tables import read_table
 from epitally.storage.scratch import scratch_folder
+from epitally.streaming.alerts import IncidenceAlerts
 from epitally.streaming.forwarding import ContinentFilter, FirstDeliveries
-from epitally.streaming.replay import deliver, replay, waves
+from epitally.streaming.job import StreamingJob
+from epitally.streaming.replay import Wave, prepare_waves, replay
 from epitally.streaming.revisions import QuickRevisions, RevisedTotals
-from epitally.streaming.totals import IncidenceAlerts, LiveComparison, WeeklyTotals
+from epitally.streaming.totals import LiveComparison, WeeklyTotals
 
 
 def stream_filter_europe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Europe's reports from a growing folder, after a last run that found nothing new."""
     job = ContinentFilter(spark, *_folders(spark))
-    replay(job, _report_waves(spark, data_dir))
+    _replay_reports(job, data_dir)
     job.catch_up()
     return job.result()
 
 
 def stream_compare_gb_nl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monthly comparison once all reports have arrived."""
-    return replay(LiveComparison(spark, *_folders(spark)), _report_waves(spark, data_dir))
+    return _replay_reports(LiveComparison(spark, *_folders(spark)), data_dir)
 
 
 DISTINCT_REPORTS_SQL = "SELECT DISTINCT * FROM case_reports"
@@ -39,7 +42,7 @@ DISTINCT_REPORTS_SQL = "SELECT DISTINCT * FROM case_reports"
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report as it was first delivered."""
-    return replay(FirstDeliveries(spark, *_folders(spark)), _report_waves(spark, data_dir))
+    return _replay_reports(FirstDeliveries(spark, *_folders(spark)), data_dir)
 
 
 WEEKLY_LATE_SPLIT_SQL = """
@@ -56,7 +59,7 @@ GROUP BY ALL"""
 
 def stream_weekly_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly country totals, with the reports that missed their week's deadline counted apart."""
-    return replay(WeeklyTotals(spark, *_folders(spark)), _report_waves(spark, data_dir))
+    return _replay_reports(WeeklyTotals(spark, *_folders(spark)), data_dir)
 
 
 REVISED_TOTALS_SQL = f"""
@@ -68,7 +71,7 @@ FROM (SELECT {RECORD_COLUMNS_SQL} FROM ({REVISED_REPORTS_SQL})) GROUP BY ALL"""
 def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly country totals once all revisions have arrived, out of order."""
     job = RevisedTotals(spark, *_folders(spark), case_reports(spark, data_dir))
-    return replay(job, _revision_waves(spark, data_dir))
+    return replay(job, _revision_waves(spark, data_dir, job.schema))
 
 
 INCIDENCE_ALERTS_SQL = f"""
@@ -82,7 +85,7 @@ HAVING sum(cases) * 100000 >= population::HUGEINT * 500"""
 def stream_incidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas and two-week windows left with at least 500 cases per 100,000 people."""
     job = IncidenceAlerts(spark, *_folders(spark), reporting_areas(spark, data_dir))
-    return replay(job, _report_waves(spark, data_dir))
+    return _replay_reports(job, data_dir)
 
 
 QUICK_REVISIONS_SQL = """
@@ -98,9 +101,11 @@ def stream_match_quick_revisions(spark: SparkSession, data_dir: str) -> DataFram
     """The revisions made within a week of their report's loading, and what they changed."""
     inbox, work = _folders(spark)
     job = QuickRevisions(spark, inbox, scratch_folder(spark, "revision-inbox"), work)
-    for reports, revisions in zip(_report_waves(spark, data_dir), _revision_waves(spark, data_dir)):
-        deliver(reports, job.inbox, job.schema)
-        deliver(revisions, job.revision_inbox, job.revision_schema)
+    report_waves = _report_waves(spark, data_dir, job.schema)
+    revision_waves = _revision_waves(spark, data_dir, job.revision_schema)
+    for reports, revisions in zip(report_waves, revision_waves):
+        reports.deliver(job.inbox)
+        revisions.deliver(job.revision_inbox)
         job.catch_up()
     return job.result()
 
@@ -109,11 +114,16 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
     return scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
 
 
-def _report_waves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return waves(case_reports(spark, data_dir), "load_ts", LOAD_CUTOFFS)
+def _replay_reports(job: StreamingJob, data_dir: str) -> DataFrame:
+    return replay(job, _report_waves(job.spark, data_dir, job.schema))
 
 
-def _revision_waves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _report_waves(spark: SparkSession, data_dir: str, schema: StructType) -> list[Wave]:
+    return prepare_waves(case_reports(spark, data_dir), schema, "load_ts", LOAD_CUTOFFS)
+
+
+def _revision_waves(spark: SparkSession, data_dir: str, schema: StructType) -> list[Wave]:
     """The oldest revisions come last: after newer ones, which in turn precede their reports."""
-    oldest, *newer = waves(read_table(spark, data_dir, "case_revisions"), "revised_ts", LOAD_CUTOFFS)
+    revisions = read_table(spark, data_dir, "case_revisions")
+    oldest, *newer = prepare_waves(revisions, schema, "revised_ts", LOAD_CUTOFFS)
     return [*newer, oldest]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.functions.dates import time_slices
+from epitally.functions.dates import slice_number
 from epitally.operators.cleaning import clean_records
 from epitally.plans import sketches, totals
 from epitally.queries.common import (
@@ -89,11 +89,10 @@ FROM (SELECT load_ts, {RECORD_COLUMNS_SQL} FROM case_reports) GROUP BY ALL"""
 
 def incremental_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored monthly totals after three loads, and after the second was offered once more."""
-    reports = case_reports(spark, data_dir)
-    loads = dict(enumerate(time_slices("load_ts", LOAD_CUTOFFS), start=1))
+    reports, load = case_reports(spark, data_dir), slice_number("load_ts", LOAD_CUTOFFS)
     table = PublishedTable(spark, new_folder(spark, "monthly_totals"))
     for number in (1, 2, 3, 2):
-        totals.add_load_to_totals(table, reports.where(loads[number]), number)
+        totals.add_load_to_totals(table, reports.where(load == number), number)
     return table.read()
 
 

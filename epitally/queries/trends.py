@@ -74,6 +74,23 @@ def lead_lag_against_gb(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_trends.lead_lag(case_reports(spark, data_dir), against="GBR")
 
 
+GROWTH_RATES_SQL = f"""
+WITH fits AS (
+    SELECT *, regr_slope(ln(cases), period - DATE '1970-01-01') OVER lately AS per_day
+    FROM ({series_sql("country_territory_code", "week")}) WHERE cases > 0
+    WINDOW lately AS (
+        PARTITION BY country_territory_code ORDER BY period RANGE INTERVAL 21 DAYS PRECEDING)
+    QUALIFY count(*) OVER lately >= 3)
+SELECT country_territory_code, period AS week_start, cases, exp(7 * per_day) AS weekly_factor,
+    CASE WHEN per_day >= ln(2) / 365 THEN ln(2) / per_day END AS doubling_days
+FROM fits"""
+
+
+def country_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what factor each country's cases grow from week to week, and how soon they double."""
+    return country_trends.growth_rates(case_reports(spark, data_dir))
+
+
 TWO_WEEK_INCIDENCE_SQL = f"""
 SELECT area_id, period AS date_rep, (sum(cases) OVER lately)::BIGINT AS cases_14d,
     CASE WHEN population > 0 THEN sum(cases) OVER lately * 100000 / population END AS rate_14d

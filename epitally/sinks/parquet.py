@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.session import scoped_settings
 from epitally.sinks.sizing import DEFAULT_BATCH_SIZE, max_file_rows
 from epitally.sources.files import list_parquet_files
 from epitally.sources.inventory import inspect_files
@@ -15,6 +16,9 @@ from epitally.storage.filesystem import escape_glob, join_path
 
 log = logging.getLogger(__name__)
 
+# A task writes to this many subfolders at once, and sorts its rows only if it meets more.
+_OPEN_SUBFOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
+
 
 @dataclass(frozen=True)
 class WrittenFiles:
@@ -59,9 +63,11 @@ def append_files(
         # A work folder of its own keeps this write from adopting the leftovers of a killed one.
         "mapreduce.job.application.attempt.id": write_id.int % 2**31,
     }
-    frame.write.mode("append").options(**options).partitionBy(*partition_by).parquet(folder)
+    spark = frame.sparkSession
+    with scoped_settings(spark, _OPEN_SUBFOLDERS if partition_by else {}):
+        frame.write.mode("append").options(**options).partitionBy(*partition_by).parquet(folder)
 
-    reader = frame.sparkSession.read.schema(frame.schema).option("pathGlobFilter", f"{stem}-*")
+    reader = spark.read.schema(frame.schema).option("pathGlobFilter", f"{stem}-*")
     rows = reader.parquet(escape_glob(folder))
     if log.isEnabledFor(logging.INFO):
         for path in sorted(rows.inputFiles()):

@@ -43,6 +43,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, where nothing may lie yet."""
+    filesystem, location = _locate(spark, target)
+    if filesystem.exists(location):
+        raise FileExistsError(target)
+    if not filesystem.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, relative to it and sorted."""
     filesystem, location = _locate(spark, join_path(escape_glob(folder), pattern))
@@ -63,15 +72,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    filesystem, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    filesystem, location = _locate(spark, draft)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)
 
 
 def _configuration(spark: SparkSession):

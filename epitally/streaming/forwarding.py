@@ -3,10 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from epitally.operators.filters import keep_equal
+from epitally.operators.filters import keep_equal, keep_within_range_of
 from epitally.schemas import CASE_REPORT_SCHEMA, CONTINENT, DEFAULT_CONTINENT
 from epitally.storage.filesystem import join_path
 from epitally.streaming.job import StreamingJob, batch_label
@@ -51,6 +50,6 @@ class FirstDeliveries(StreamingJob):
         delivered, label = self._table("delivered"), batch_label(batch_id)
         if delivered.has_load(label):
             return
-        earlier = self.result().select("report_id")
-        fresh = batch.distinct().join(earlier, "report_id", "left_anti")
+        earlier = keep_within_range_of(self.result(), batch, "report_id")
+        fresh = batch.dropDuplicates(["report_id"]).join(earlier, "report_id", "left_anti")
         delivered.append(fresh, label)

@@ -27,6 +27,7 @@ LARGE_STATE = {
 
 _INBOX_OPTIONS = {
     "pathGlobFilter": "*.parquet",
+    "recursiveFileLookup": "true",
     # A backlog is worked off in batches of this size, each of which is committed on its own.
     "maxBytesPerTrigger": str(256 << 30),
     # By default Spark would skip a file that is a week older than the newest one.
@@ -80,7 +81,7 @@ class StreamingJob(ABC):
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive in `folder`, each file once."""
+    """The rows of the Parquet files that arrive in `folder`, singly or in subfolders, each once."""
     make_folder(spark, folder)
     return spark.readStream.schema(schema).options(**_INBOX_OPTIONS).parquet(folder)
 

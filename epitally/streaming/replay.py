@@ -1,28 +1,45 @@
-"""Playing stored history through a streaming job, as when a new job is filled for the first time."""
+"""Playing stored history through a streaming job, as when a new job is first filled."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from epitally.functions.dates import time_slices
+from epitally.functions.dates import slice_number
+from epitally.sinks.parquet import append_files
+from epitally.storage.filesystem import exists, join_path, make_folder, move
+from epitally.storage.scratch import scratch_folder, unique_name
 from epitally.streaming.job import StreamingJob
 
 
-def waves(history: DataFrame, time_column: str, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """All rows of `history`, divided at ascending cutoffs."""
-    return [history.where(period) for period in time_slices(time_column, cutoffs)]
+class Wave:
+    """A part of history that `prepare_waves` has written to scratch space."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
 
-def deliver(wave: DataFrame, inbox: str, schema: StructType) -> None:
-    """Put a wave into an inbox as new files, with the columns that are read there."""
-    wave.select(*schema.names).write.mode("append").parquet(inbox)
+    def deliver(self, inbox: str) -> None:
+        """Let the wave's files appear in `inbox`. A wave without rows has none."""
+        if exists(self._spark, self._folder):
+            make_folder(self._spark, inbox)
+            move(self._spark, self._folder, join_path(inbox, unique_name("wave")))
 
 
-def replay(job: StreamingJob, deliveries: Iterable[DataFrame]) -> DataFrame:
+def prepare_waves(
+    history: DataFrame, schema: StructType, time_column: str, cutoffs: Sequence[date]
+) -> list[Wave]:
+    """All rows of `history` with the columns of `schema`, divided at `cutoffs` in a single pass."""
+    spark = history.sparkSession
+    folder = scratch_folder(spark, "waves")
+    numbered = history.select(*schema.names, slice_number(time_column, cutoffs).alias("wave"))
+    append_files(numbered, folder, partition_by=["wave"])
+    return [Wave(spark, join_path(folder, f"wave={n}")) for n in range(1, len(cutoffs) + 2)]
+
+
+def replay(job: StreamingJob, waves: Iterable[Wave]) -> DataFrame:
     """Deliver each wave, let the job catch up and stop, and return its final result."""
-    for wave in deliveries:
-        deliver(wave, job.inbox, job.schema)
+    for wave in waves:
+        wave.deliver(job.inbox)
         job.catch_up()
     return job.result()

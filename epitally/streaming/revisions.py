@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from epitally.functions.dates import wall_clock
 from epitally.functions.defaults import zero_if_null
 from epitally.operators.cleaning import clean_records
+from epitally.operators.filters import keep_within_range_of
 from epitally.plans.revisions import (
     UPSERT,
     VERSION_ORDER,
@@ -58,7 +58,7 @@ class RevisedTotals(StreamingJob):
 
     def _entries_for(self, offered: DataFrame) -> DataFrame:
         """The ledger entries for those offered versions that outrank the ones holding now."""
-        ledger = self.ledger.read()
+        ledger = keep_within_range_of(self.ledger.read(), offered, "report_id")
         booked = ledger.join(offered.select("report_id").distinct(), "report_id", "left_semi")
         # Structs compare field by field, so the greatest one is the version that holds.
         version = F.struct(*VERSION_ORDER, "deleted", *RECORD_COLUMNS)
@@ -120,31 +120,36 @@ class QuickRevisions(StreamingJob):
         self.ledger, self.matches = self._table("ledger"), self._table("matches")
 
     def result(self) -> DataFrame:
-        return self.matches.read(self._matches_among(self._events()).schema)
+        return self.matches.read(self._matches_among(self._events()).schema).drop("day")
 
     def _writers(self) -> Mapping[str, DataStreamWriter]:
         return {"matches": self._events().writeStream.foreachBatch(self._match)}
 
     def _events(self) -> DataFrame:
-        """Both streams as one, with each row's time as `at`. Only a revision has a `revision_id`."""
+        """Both streams as one, with each row's time as `at`. Only a revision has a `revision_id`.
+
+        The `day` is kept too, as Spark skips row groups by dates but not by such timestamps.
+        """
         reports = self._arrivals().withColumnRenamed("load_ts", "at")
         revisions = (
             read_inbox(self.spark, self.revision_inbox, self.revision_schema)
             .where(is_applicable())
             .withColumnRenamed("revised_ts", "at")
         )
-        return revisions.unionByName(reports, allowMissingColumns=True)
+        events = revisions.unionByName(reports, allowMissingColumns=True)
+        return events.withColumn("day", F.col("at").cast("date"))
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         if not self.ledger.has_load(label):
             self.ledger.append(events.distinct(), label)
-        first, last = self.ledger.read_load(label).agg(F.min("at"), F.max("at")).first()
+        first, last = self.ledger.read_load(label).agg(F.min("day"), F.max("day")).first()
         if first is None or self.matches.has_load(label):
             return
-        stretch = wall_clock(first) - self.within, wall_clock(last) + self.within
-        found = self._matches_among(self.ledger.read().where(F.col("at").between(*stretch)))
-        known = self.matches.read(found.schema).where(F.col("revised_ts").between(*stretch))
+        reach = self.within.days + 1
+        nearby = F.col("day").between(F.date_sub(F.lit(first), reach), F.date_add(F.lit(last), reach))
+        found = self._matches_among(self.ledger.read().where(nearby))
+        known = self.matches.read(found.schema).where(nearby)
         self.matches.append(found.join(known, "revision_id", "left_anti"), label)
 
     def _matches_among(self, events: DataFrame) -> DataFrame:
@@ -164,6 +169,7 @@ class QuickRevisions(StreamingJob):
                 "load_ts",
                 "revised_ts",
                 (new_cases - F.col("old_cases")).alias("cases_change"),
+                "day",
             )
             .distinct()
         )

@@ -12,10 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from epitally.functions.dates import days_until_loaded, week_start
 from epitally.functions.defaults import null_if_blank
-from epitally.functions.measures import rate_per_100k, reaches_rate, total
+from epitally.functions.measures import total
 from epitally.operators.filters import keep_equal, keep_filled
 from epitally.plans.comparison import compare_monthly
-from epitally.plans.series import populated
 from epitally.schemas import (
     CASE_REPORT_SCHEMA,
     CONTINENT,
@@ -27,8 +26,7 @@ from epitally.schemas import (
 )
 from epitally.storage.filesystem import join_path
 from epitally.storage.published import PublishedTable
-from epitally.storage.scratch import materialize
-from epitally.streaming.job import LARGE_STATE, SMALL_STATE, StreamingJob, batch_label
+from epitally.streaming.job import SMALL_STATE, StreamingJob, batch_label
 
 
 class LiveComparison(StreamingJob):
@@ -107,55 +105,6 @@ class WeeklyTotals(StreamingJob):
         )
 
 
-class IncidenceAlerts(StreamingJob):
-    """Keeps a table of the areas and two-week windows with at least `per_100k` cases.
-
-    A window starts every Monday. Each batch looks only at the sums that it changed, and raises,
-    updates or withdraws their alerts.
-    """
-
-    schema = schema_of("area_id", "date_rep", "cases")
-    settings = LARGE_STATE
-
-    def __init__(
-        self, spark: SparkSession, inbox: str, work: str, areas: DataFrame, per_100k: int = 500
-    ):
-        super().__init__(spark, inbox, work)
-        self.areas, self.per_100k = areas, per_100k
-
-    def result(self) -> DataFrame:
-        return self._table("alerts").read(self._alerts_among(self._window_sums()).schema)
-
-    def _writers(self) -> Mapping[str, DataStreamWriter]:
-        changes = self._window_sums().writeStream.outputMode("update")
-        return {"alerts": changes.foreachBatch(self._revise_alerts)}
-
-    def _window_sums(self) -> DataFrame:
-        # Windows are laid out from 1970-01-01, and four days later was a Monday.
-        window = F.window(F.col("date_rep").cast("timestamp_ntz"), "14 days", "7 days", "4 days")
-        return (
-            keep_filled(self._arrivals(), "area_id", "date_rep")
-            .select("area_id", window["start"].cast("date").alias("window_start"), "cases")
-            .groupBy("area_id", "window_start")
-            .agg(total("cases").alias("cases"))
-        )
-
-    def _alerts_among(self, sums: DataFrame) -> DataFrame:
-        return (
-            sums.join(populated(self.areas), "area_id")
-            .where(reaches_rate("cases", "population", self.per_100k))
-            .select(*sums.columns, rate_per_100k("cases", "population").alias("rate"))
-        )
-
-    def _revise_alerts(self, changed: DataFrame, batch_id: int) -> None:
-        # The state advances as the batch is read, so it is read exactly once and in full.
-        changed = materialize(changed, "changed-sums")
-        raised = self._alerts_among(changed)
-        alerts = self._table("alerts")
-        unchanged = alerts.read(raised.schema).join(changed, ["area_id", "window_start"], "left_anti")
-        alerts.replace(unchanged.unionByName(raised), batch_label(batch_id))
-
-
 def _publishing_whole(sums: DataFrame, table: PublishedTable) -> DataStreamWriter:
     """A writer that replaces `table` with all of a small aggregate after each batch."""
 
