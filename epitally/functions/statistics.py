@@ -22,7 +22,7 @@ def correlation(x: ColumnLike, y: ColumnLike) -> Column:
 def gamma_quantile(shape: Column, rate: Column, probability: float) -> Column:
     """A quantile of the gamma distribution, by the approximation of Wilson and Hilferty (1931).
 
-    For a 95% range its ends are off by under 2% of the mean at shape 1, and by less above.
+    For a 95% range its ends are off by under 3% of the mean at shape 1, and by less above.
     """
     variance = 1 / (9 * shape)
     root = 1 - variance + NormalDist().inv_cdf(probability) * F.sqrt(variance)

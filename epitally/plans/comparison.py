@@ -120,8 +120,9 @@ def compare_within_continents(reports: DataFrame, territories: DataFrame) -> Dat
     do not grow with the reports.
     """
     listed = territories.where(F.col("continent").isNotNull()).select(COUNTRY, "continent")
-    # Cleaning turns a blank code into null, and the list may hold that blank code.
-    totals = monthly_totals(reports).fillna("", [COUNTRY]).join(listed, COUNTRY)
+    # Cleaning turns a blank code into null, but the list may hold the blank code too.
+    coded = reports.where(F.col(COUNTRY).isNotNull())
+    totals = monthly_totals(coded).fillna("", [COUNTRY]).join(listed, COUNTRY)
 
     def side(name: str) -> DataFrame:
         sums = (F.col(f"sum_{count}").alias(f"{name}_{count}") for count in COUNTS)

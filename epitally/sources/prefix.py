@@ -153,9 +153,7 @@ def take_inventory(file_set: FileSet, rules: FileRules) -> Inventory:
     if n_set_aside:
         log.warning("Set aside %d of %d files", n_set_aside, file_set.n_files)
 
-    # One row per distinct name and type: no more than the schema that has to hold them all.
-    seen = judged.where(usable).select(F.inline("columns")).groupBy(*FileColumn._fields).count()
-    n_files_with = {FileColumn(*column): n_files for *column, n_files in seen.collect()}
+    n_files_with = _count_columns(judged.where(usable))
     files = judged.where(usable).select(*file_set.files.columns)
     return Inventory(
         rules=rules,
@@ -163,7 +161,7 @@ def take_inventory(file_set: FileSet, rules: FileRules) -> Inventory:
         usable=FileSet(files, file_set.read_range, totals["n_files"], totals["n_bytes"]),
         n_rows=totals["n_rows"],
         n_set_aside=n_set_aside,
-        columns=sorted(n_files_with, key=lambda column: (-n_files_with[column], column)),
+        columns=list(n_files_with),
         uniform=set(n_files_with.values()) == {totals["n_files"]},
     )
 
@@ -173,6 +171,21 @@ def missing_columns(required: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(required)).cast("array<string>"), "columns.name")
 
 
+def _count_columns(findings: DataFrame) -> dict[FileColumn, int]:
+    """How many files have each column: the commonest first, and otherwise in the files' order.
+
+    There is one entry per name and type, so no more than in a schema that holds them all.
+    """
+    seen = (
+        findings.select(F.posexplode("columns").alias("place", "column"))
+        .select("place", "column.*")
+        .groupBy(*FileColumn._fields)
+        .agg(F.count("*").alias("n_files"), F.min("place").alias("place"))
+    )
+    in_order = sorted(seen.collect(), key=lambda row: (-row.n_files, row.place, row))
+    return {FileColumn(*column): n_files for *column, n_files, _ in in_order}
+
+
 def _problem(rules: FileRules) -> Column:
     def clashes(column: Column) -> Column:
         unfit = F.lit(False)
