@@ -6,14 +6,16 @@ Every entry point returns an exit status: 0 on success, 1 if the job failed, 2 f
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from epitally.plans import daily, housekeeping, jobs
+from epitally.plans.daily import AGGREGATED, FILTERED, RAW
 from epitally.schemas import DEFAULT_CONTINENT, DEFAULT_COUNTRIES
 from epitally.session import build_session
+from epitally.sinks.parquet import append_files
 from epitally.sinks.sizing import DEFAULT_BATCH_SIZE
 from epitally.sources.remote import without_secrets
 from epitally.storage.filesystem import join_path
@@ -21,7 +23,7 @@ from epitally.storage.object_store import bucket_root
 
 log = logging.getLogger(__name__)
 
-_NOT_LOGGED = ("job", "run", "access_key", "secret_key")
+_NOT_LOGGED = ("job", "access_key", "secret_key")
 
 Arguments = Sequence[str] | None
 
@@ -69,7 +71,7 @@ def _run(flags: argparse.Namespace, spark: SparkSession) -> int:
         root = bucket_root(
             spark, flags.bucket, flags.endpoint, flags.access_key, flags.secret_key, flags.tls
         )
-        flags.run(spark, flags, partial(join_path, root))
+        _COMMANDS[flags.job].run(spark, root, flags)
     except Exception:
         log.exception("Job %s failed", flags.job)
         return 1
@@ -77,128 +79,146 @@ def _run(flags: argparse.Namespace, spark: SparkSession) -> int:
     return 0
 
 
-def _ingest(spark: SparkSession, flags: argparse.Namespace, path) -> None:
+def _ingest(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Copy the Parquet file at a URL into a prefix."""
-    target = path(flags.output_prefix)
+    target = join_path(root, flags.output_prefix)
     jobs.ingest(spark, flags.url, target, batch_size=flags.batch_size, seconds=flags.time_limit)
 
 
-def _filter(spark: SparkSession, flags: argparse.Namespace, path) -> None:
+def _filter(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Append one continent's reports to another prefix."""
     jobs.filter_continent(
         spark,
-        path(flags.input_prefix),
-        path(flags.output_prefix),
+        *_source_and_target(root, flags),
         continent=flags.continent,
         batch_size=flags.batch_size,
         strict=flags.strict,
     )
 
 
-def _aggregate(spark: SparkSession, flags: argparse.Namespace, path) -> None:
+def _aggregate(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Append the monthly comparison of some countries to another prefix."""
     jobs.aggregate(
         spark,
-        path(flags.input_prefix),
-        path(flags.output_prefix),
+        *_source_and_target(root, flags),
         countries=flags.countries,
         batch_size=flags.batch_size,
         strict=flags.strict,
     )
 
 
-def _daily(spark: SparkSession, flags: argparse.Namespace, path) -> None:
+def _daily(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Ingest, filter and aggregate, each replacing its table; safe to retry."""
-    stages = daily.daily_stages(flags.continent, flags.countries, flags.batch_size)
     daily.run_replacing(
         spark,
         flags.url,
-        path(flags.output_prefix),
-        stages,
+        join_path(root, flags.output_prefix),
+        daily.daily_stages(flags.continent, flags.countries, flags.batch_size),
         run_id=flags.run_id,
         retries=flags.retries,
         retry_seconds=flags.retry_delay,
     )
 
 
-def _dump(spark: SparkSession, flags: argparse.Namespace, path) -> None:
+def _dump(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Write every row under a prefix as a line of JSON."""
-    jobs.dump(spark, path(flags.input_prefix), path(flags.output_prefix))
+    jobs.dump(spark, *_source_and_target(root, flags))
 
 
-def _compact(spark: SparkSession, flags: argparse.Namespace, path) -> None:
+def _audit(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
+    """Write a table that says which files under a prefix the jobs can use."""
+    source, target = _source_and_target(root, flags)
+    append_files(housekeeping.audit_files(spark, source), target)
+
+
+def _compact(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Rewrite the files under a prefix as few large ones with one schema."""
-    housekeeping.compact(spark, path(flags.input_prefix), path(flags.output_prefix), flags.batch_size)
+    housekeeping.compact(spark, *_source_and_target(root, flags), flags.batch_size)
 
 
-def _preview(spark: SparkSession, flags: argparse.Namespace, path) -> None:
+def _preview(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Print the first rows of one object."""
-    housekeeping.preview_file(spark, path(flags.key), flags.rows).show(flags.rows)
+    housekeeping.preview_file(spark, join_path(root, flags.key), flags.rows).show(flags.rows)
+
+
+def _source_and_target(root: str, flags: argparse.Namespace) -> tuple[str, str]:
+    return join_path(root, flags.input_prefix), join_path(root, flags.output_prefix)
 
 
 def _tagged_countries(text: str) -> dict[str, str]:
     return dict(pair.split("=") for pair in text.split(","))
 
 
+_SWITCH = argparse.BooleanOptionalAction
+
+_FLAGS = {
+    "--url": dict(required=True, help="where the Parquet data is published"),
+    "--time-limit": dict(type=float, default=jobs.INGEST_SECONDS, help="in seconds"),
+    "--continent": dict(default=DEFAULT_CONTINENT, help="the continent to keep"),
+    "--countries": dict(type=_tagged_countries, default=DEFAULT_COUNTRIES, help="as gb=GBR,nl=NLD"),
+    "--strict": dict(action=_SWITCH, default=True, help="fail on an unusable file"),
+    "--batch-size": dict(
+        type=int,
+        default=DEFAULT_BATCH_SIZE,
+        help="files aim at this many rows or more, and hold at most 100 times as many",
+    ),
+    "--run-id": dict(help="names the run, such as by its date; the same name resumes it"),
+    "--retries": dict(type=int, default=1, help="how often a failed stage is tried again"),
+    "--retry-delay": dict(type=float, default=300.0, help="seconds to wait before that"),
+    "--key": dict(required=True, help="the object's path within the bucket"),
+    "--rows": dict(type=int, default=5, help="how many rows to print"),
+}
+
 _BUCKET_FLAGS = {
     "--bucket": dict(default="input", help="a bucket's name, or the path of any folder"),
     "--endpoint": dict(help="host[:port] of an S3-compatible store other than Amazon's"),
     "--access-key": dict(help="with --secret-key; without both, the cluster's credentials apply"),
     "--secret-key": dict(help="with --access-key"),
-    "--tls": dict(action=argparse.BooleanOptionalAction, default=True, help="encrypt in transit"),
+    "--tls": dict(action=_SWITCH, default=True, help="encrypt in transit"),
 }
 
-_JOB_FLAGS = {
-    "url": dict(required=True, help="where the Parquet data is published"),
-    "input_prefix": dict(help="the prefix to read"),
-    "output_prefix": dict(help="the prefix to write"),
-    "batch_size": dict(type=int, help="files aim at this many rows or more, at most 100 times it"),
-    "time_limit": dict(type=float, help="seconds after which the job is cancelled"),
-    "continent": dict(help="the continent to keep"),
-    "countries": dict(type=_tagged_countries, metavar="TAG=CODE,...", help="whom to compare"),
-    "strict": dict(action=argparse.BooleanOptionalAction, help="fail on an unusable file"),
-    "run_id": dict(help="names the run, such as by its date; the same name resumes it"),
-    "retries": dict(type=int, help="how often a failed stage is tried again"),
-    "retry_delay": dict(type=float, help="seconds to wait before trying again"),
-    "key": dict(required=True, help="the object's path within the bucket"),
-    "rows": dict(type=int, help="how many rows to print"),
+
+class _Command(NamedTuple):
+    """A job, its default prefixes if it takes any, and its other flags."""
+
+    run: Callable[[SparkSession, str, argparse.Namespace], None]
+    input_prefix: str | None
+    output_prefix: str | None
+    flags: Sequence[str] = ()
+
+
+_DAILY_FLAGS = ["--url", "--continent", "--countries", "--run-id", "--retries", "--retry-delay"]
+
+_COMMANDS = {
+    "ingest": _Command(_ingest, None, RAW, ["--url", "--time-limit", "--batch-size"]),
+    "filter": _Command(_filter, RAW, FILTERED, ["--continent", "--strict", "--batch-size"]),
+    "aggregate": _Command(
+        _aggregate, FILTERED, AGGREGATED, ["--countries", "--strict", "--batch-size"]
+    ),
+    "daily": _Command(_daily, None, "daily", [*_DAILY_FLAGS, "--batch-size"]),
+    "dump": _Command(_dump, RAW, "dump"),
+    "audit": _Command(_audit, RAW, "audit"),
+    "compact": _Command(_compact, RAW, "compacted", ["--batch-size"]),
+    "preview": _Command(_preview, None, None, ["--key", "--rows"]),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epitally", description="Jobs on case reports.")
-    commands = parser.add_subparsers(dest="job", required=True)
-
-    def add_job(name: str, run, **defaults) -> None:
-        command = commands.add_parser(
+    subparsers = parser.add_subparsers(dest="job", required=True)
+    for name, command in _COMMANDS.items():
+        job = subparsers.add_parser(
             name,
-            help=run.__doc__,
-            description=run.__doc__,
+            help=command.run.__doc__,
+            description=command.run.__doc__,
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
-        command.set_defaults(run=run)
-        for flag, default in defaults.items():
-            command.add_argument(f"--{flag.replace('_', '-')}", default=default, **_JOB_FLAGS[flag])
+        if command.input_prefix:
+            job.add_argument("--input-prefix", default=command.input_prefix, help="read here")
+        if command.output_prefix:
+            job.add_argument("--output-prefix", default=command.output_prefix, help="write here")
+        for flag in command.flags:
+            job.add_argument(flag, **_FLAGS[flag])
         for flag, options in _BUCKET_FLAGS.items():
-            command.add_argument(flag, **options)
-
-    def prefixes(source: str, target: str) -> dict[str, str]:
-        return {"input_prefix": source, "output_prefix": target}
-
-    raw, filtered, aggregated = daily.RAW, daily.FILTERED, daily.AGGREGATED
-    sizing = {"batch_size": DEFAULT_BATCH_SIZE}
-    continent, countries = {"continent": DEFAULT_CONTINENT}, {"countries": DEFAULT_COUNTRIES}
-    retrying = {"run_id": None, "retries": 1, "retry_delay": 300.0}
-
-    add_job("ingest", _ingest, url=None, output_prefix=raw, time_limit=jobs.INGEST_SECONDS, **sizing)
-    add_job("filter", _filter, **prefixes(raw, filtered), **continent, strict=True, **sizing)
-    add_job(
-        "aggregate", _aggregate, **prefixes(filtered, aggregated), **countries, strict=True, **sizing
-    )
-    add_job(
-        "daily", _daily, url=None, output_prefix="daily", **continent, **countries, **retrying, **sizing
-    )
-    add_job("dump", _dump, **prefixes(raw, "dump"))
-    add_job("compact", _compact, **prefixes(raw, "compacted"), **sizing)
-    add_job("preview", _preview, key=None, rows=5)
+            job.add_argument(flag, **options)
     return parser

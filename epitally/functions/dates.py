@@ -47,6 +47,11 @@ def day_order(series: str, day: str) -> WindowSpec:
     return Window.partitionBy(series).orderBy(F.unix_date(day))
 
 
+def days_ago(series: str, day: str, n_days: int) -> WindowSpec:
+    """The row exactly `n_days` before a row's own day, if there is one."""
+    return day_order(series, day).rangeBetween(-n_days, -n_days)
+
+
 def trailing_days(series: str, day: str, n_days: int) -> WindowSpec:
     """The `n_days` calendar days that end with a row's own, whether they have rows or not."""
     return day_order(series, day).rangeBetween(1 - n_days, Window.currentRow)
@@ -58,8 +63,8 @@ def trailing_sum(column: ColumnLike, series: str, day: str, n_days: int) -> Colu
     It is the difference of two running sums, as Spark adds up a sliding frame anew for every row.
     """
 
-    def up_to(days_ago: int) -> Column:
-        frame = day_order(series, day).rangeBetween(Window.unboundedPreceding, -days_ago)
+    def up_to(days_back: int) -> Column:
+        frame = day_order(series, day).rangeBetween(Window.unboundedPreceding, -days_back)
         return F.coalesce(F.sum(column).over(frame), F.lit(0))
 
     return up_to(0) - up_to(n_days)

@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
 
+from epitally.functions.defaults import zero_if_null
 from epitally.plans import series
 from epitally.session import literal_frame
 from epitally.storage.scratch import materialize
@@ -78,14 +80,16 @@ def _curves(reports: DataFrame, areas: DataFrame) -> tuple[DataFrame, list[date]
     by_month = materialize(by_month, "curves")
     distinct_months = by_month.select(F.explode(F.map_keys("by_month"))).distinct()
     months = sorted(month for (month,) in distinct_months.collect())
-    shares = (
-        F.coalesce(F.col("by_month")[month], F.lit(0)) / F.col("total_cases") for month in months
+    curve = F.transform(
+        F.lit(months).cast("array<date>"),
+        lambda month: zero_if_null(F.col("by_month")[month]) / F.col("total_cases"),
     )
-    curve = F.array(*shares).cast("array<double>")
     return by_month.select("area_id", "total_cases", curve.alias("curve")), months
 
 
-def _settle(curves: DataFrame, centres: list[Curve], wanted: int) -> tuple[list[Curve], list[Curve]]:
+def _settle(
+    curves: DataFrame, centres: list[Curve], wanted: int
+) -> tuple[list[Curve], list[Curve]]:
     """Centres that divide the curves into settled, non-empty clusters, and those clusters' means.
 
     Spark's k-means may stop early or leave a cluster empty; this carries on from there.
@@ -104,9 +108,9 @@ def _settle(curves: DataFrame, centres: list[Curve], wanted: int) -> tuple[list[
 
 
 def _cluster_means(curves: DataFrame, centres: list[Curve]) -> list[Curve]:
-    mean = F.array(*(F.avg(F.col("curve")[index]) for index in range(len(centres[0]))))
-    clusters = _assigned(curves, centres).groupBy("cluster_no").agg(mean)
-    return [mean for _, mean in sorted(clusters.collect())]
+    mean = Summarizer.mean(array_to_vector(F.col("curve")))
+    clusters = _assigned(curves, centres).groupBy("cluster_no").agg(mean).collect()
+    return [mean.tolist() for _, mean in sorted(clusters)]
 
 
 def _assigned(curves: DataFrame, centres: list[Curve]) -> DataFrame:

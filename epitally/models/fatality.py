@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import day_order
+from epitally.functions.dates import days_ago
 from epitally.functions.statistics import correlation, varies
 from epitally.operators.filters import keep_filled
 from epitally.plans import series
@@ -13,13 +13,13 @@ from epitally.schemas import COUNTRY, COUNTS
 def fit_death_lines(
     reports: DataFrame, areas: DataFrame, lag_weeks: int = 2, min_observations: int = 10
 ) -> DataFrame:
-    """Per country, the least-squares line of an area's weekly deaths on its cases `lag_weeks` before.
+    """Per country, the least-squares line of an area's weekly deaths on cases `lag_weeks` before.
 
     Both weeks must have reports, and an area's country is the one in `areas`. A country needs
     `min_observations` such pairs, with two distinct case counts. Each line comes from running
     moments, so all countries are fitted in one aggregation.
     """
-    that_week = day_order("area_id", "week_start").rangeBetween(-7 * lag_weeks, -7 * lag_weeks)
+    that_week = days_ago("area_id", "week_start", 7 * lag_weeks)
     observations = (
         series.weekly(reports, "area_id", counts=COUNTS)
         .join(keep_filled(areas, COUNTRY).select("area_id", COUNTRY), "area_id")

@@ -4,6 +4,7 @@ One linear model for all areas predicts how ln(1 + cases) changes from a week to
 all its weights at 0 it would repeat the last week, which is the forecast that it has to beat.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import day_order, trailing_days, week_start
 from epitally.functions.measures import total
 from epitally.operators.filters import keep_filled
+from epitally.sinks.parquet import append_files
+from epitally.storage.filesystem import join_path
 from epitally.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("level", "to_last_week", "to_recent_level", "to_full_week", "pace_trend", "days_owed")
 
 # ln(1 + x) of the greatest 64-bit count, beyond which no forecast makes sense.
@@ -43,6 +48,12 @@ class Backtest:
             error("previous_cases").alias("repeat_error"),
         )
 
+    def save(self, folder: str) -> None:
+        """Store the model and its errors in a new folder, as `model` and `errors`."""
+        self.model.save(join_path(folder, "model"))
+        errors = append_files(self.errors(), join_path(folder, "errors")).rows.first()
+        log.info("Over %d forecasts the model's error is %s; repeating the week gives %s", *errors)
+
 
 def backtest(reports: DataFrame, test_from: date) -> Backtest:
     """Train on the weeks that start before `test_from`, and forecast the reported weeks after."""
@@ -60,7 +71,10 @@ def weeks_to_forecast(reports: DataFrame) -> DataFrame:
     weeks = (
         keep_filled(reports, "area_id", "date_rep")
         .groupBy("area_id", week_start("date_rep").alias("week"))
-        .agg(F.greatest(total("cases"), F.lit(0)).alias("cases"), F.max("date_rep").alias("last_day"))
+        .agg(
+            F.greatest(total("cases"), F.lit(0)).alias("cases"),
+            F.max("date_rep").alias("last_day"),
+        )
     )
     order, month = day_order("area_id", "week"), trailing_days("area_id", "week", 28)
     # Counts are new since the last report, so a week's sum may cover more or less than seven days.

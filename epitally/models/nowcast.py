@@ -38,7 +38,8 @@ def nowcast(reports: DataFrame, today: date, train_before: date, n_days: int = 1
         )
     )
     country = Window.partitionBy(COUNTRY)
-    completeness = share(F.sum("arrived").over(country.orderBy("days")), F.sum("arrived").over(country))
+    arrived = F.sum("arrived")
+    completeness = share(arrived.over(country.orderBy("days")), arrived.over(country))
     return (
         by_days.withColumn("completeness", completeness)
         .where(F.col("known_cases").isNotNull())

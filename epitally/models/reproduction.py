@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.functions.dates import day_order, week_start
+from epitally.functions.dates import day_order, days_ago, week_start
 from epitally.functions.statistics import gamma_quantile
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.filters import keep_filled
@@ -111,7 +111,7 @@ def _cases_and_pressure(weeks: DataFrame, interval: Sequence[float]) -> DataFram
     unknown_week = F.array_repeat(F.lit(None).cast("double"), 7)
 
     def days_of(weeks_back: int) -> Column:
-        that_week = day_order("area_id", "week_start").rangeBetween(-7 * weeks_back, -7 * weeks_back)
+        that_week = days_ago("area_id", "week_start", 7 * weeks_back)
         return F.coalesce(F.first("days").over(that_week), unknown_week)
 
     keys = ["area_id", COUNTRY, "week_start"]
@@ -133,9 +133,14 @@ def _cases_and_pressure(weeks: DataFrame, interval: Sequence[float]) -> DataFram
             judged = known[:, -7:] & (known_weight >= MIN_KNOWN_WEIGHT)
             # Unknown days are taken to be like the known ones around them.
             pressure = np.einsum("ri,ij->rj", cases, weights) / np.where(judged, known_weight, 1)
-            sums = {"n_days": judged, "cases": cases[:, -7:] * judged, "pressure": pressure * judged}
-            columns = {name: batch[name] for name in keys}
-            yield pa.record_batch(columns | {name: part.sum(axis=1) for name, part in sums.items()})
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in keys},
+                    "n_days": judged.sum(axis=1),
+                    "cases": cases[:, -7:].sum(axis=1, where=judged),
+                    "pressure": pressure.sum(axis=1, where=judged),
+                }
+            )
 
     added = StructType.fromDDL("n_days bigint, cases double, pressure double")
     return map_batches(histories, weigh, StructType([*histories.schema[: len(keys)], *added]))

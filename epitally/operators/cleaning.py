@@ -9,7 +9,9 @@ from epitally.functions.defaults import null_if_blank, zero_if_null
 from epitally.schemas import COUNTRY, RECORD_COLUMNS
 
 
-def require_columns(present: Collection[str], required: Sequence[str], where: str = "input") -> None:
+def require_columns(
+    present: Collection[str], required: Sequence[str], where: str = "the input"
+) -> None:
     """Fail, naming them, if any of the `required` columns is absent. Case matters."""
     missing = [name for name in required if name not in present]
     if missing:

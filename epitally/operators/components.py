@@ -79,7 +79,7 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    later = later.select("graph", F.col("node").alias("component"), F.col("component").alias("next"))
+    later = later.withColumnRenamed("component", "next").withColumnRenamed("node", "component")
     return earlier.join(later, ["graph", "component"], "left").select(
         "graph", "node", F.coalesce("next", "component").alias("component")
     )

@@ -37,7 +37,9 @@ def keep_filled(frame: DataFrame, *columns: str) -> DataFrame:
     return frame
 
 
-def split_by_value(frame: DataFrame, column: str, tags: Mapping[str, object]) -> dict[str, DataFrame]:
+def split_by_value(
+    frame: DataFrame, column: str, tags: Mapping[str, object]
+) -> dict[str, DataFrame]:
     """One branch of `frame` per tag, holding the rows whose `column` has the tag's value."""
     return {tag: keep_equal(frame, column, value) for tag, value in tags.items()}
 

@@ -1,6 +1,7 @@
 """Sums over the subtrees of a parent table, to any depth and in spite of loops."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def family_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[s
 
     The method is pointer doubling. After k passes a node knows its ancestor 2^k steps up and the
     sums over its descendants less than 2^k steps down. A tree of depth d takes about log2(d)
-    passes, and no pass holds more than one row per node.
+    passes, each with one row for every node that is not yet finished.
     """
     sums = {name: f"family_{name}" for name in measures}
     state = nodes.select(
@@ -30,7 +31,7 @@ def family_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[s
     )
     state = materialize(state, "hierarchy")
 
-    n_reached = None
+    finished, n_reached = [], None
     while True:
         progress = Observation()
         doubled = _double(state, sums).observe(
@@ -46,10 +47,14 @@ def family_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[s
         if only_loops_left or seen["n_climbing"] == 0:
             break
         n_reached = seen["n_reached"]
+        # A node that neither hands anything up nor receives anything has its final sums.
+        active = F.col("ancestor").isNotNull() | F.col("reached")
+        finished.append(state.where(~active))
+        state = state.where(active)
 
     if seen["n_climbing"]:
         state = _share_along_loops(state, sums)
-    return state.select(
+    return reduce(DataFrame.unionByName, finished, state).select(
         F.col("node").alias(node),
         *measures,
         *(F.col(family).cast("bigint").alias(family) for family in sums.values()),

@@ -1,0 +1,43 @@
+"""Checking the keys of raw rows against a table of any size."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epitally.storage.scratch import materialize
+
+# A key is hot if it has this many rows and is among this many commonest keys. Any other key has
+# few rows, or under a ten-thousandth of them all, and is joined in the ordinary way.
+HOT_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
+
+_UNSALTED = -1
+
+
+def flag_unlisted(
+    frame: DataFrame, listed: DataFrame, key: str, flag: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """`frame` with a `flag` that is true where its `key` is null or does not occur in `listed`.
+
+    The rows are joined with their unlisted keys rather than with `listed`. Those are far fewer, so
+    Spark can broadcast them, and leave the rows where they are, long after `listed` has outgrown
+    that. Beyond it the rows are shuffled; hot keys are then answered beforehand, and their rows
+    salted, since Spark's own skew handling goes by bytes and misses copies, which compress well.
+    """
+    known = listed.select(key).distinct().withColumn("known", F.lit(True))
+    usage = frame.groupBy(key).count().join(known, key, "left")
+    is_hot, is_unlisted = F.col("count") >= hot_rows, F.col("known").isNull()
+    # The salt is stored, because Spark would take a constant out of the join's keys.
+    notable = usage.where(is_hot | is_unlisted).withColumn("_salt", F.lit(_UNSALTED))
+    notable = materialize(notable, "notable-keys")
+
+    hot = notable.where(is_hot).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(hot.select(key, is_unlisted.alias("_hot_answer")))
+    unlisted = notable.where(is_unlisted).select(key, "_salt", F.lit(True).alias("_cold_answer"))
+    early_answer = F.when(F.col(key).isNull(), True).otherwise(F.col("_hot_answer"))
+    salt = F.when(early_answer.isNotNull(), F.spark_partition_id()).otherwise(_UNSALTED)
+    return (
+        frame.join(hot, key, "left")
+        .withColumn("_salt", salt)
+        .join(unlisted, [key, "_salt"], "left")
+        .select(*frame.columns, F.coalesce(early_answer, "_cold_answer", F.lit(False)).alias(flag))
+    )

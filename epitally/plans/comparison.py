@@ -80,8 +80,9 @@ def compare_per_publication(
     snapshots: DataFrame, countries: Mapping[str, str] = DEFAULT_COUNTRIES
 ) -> DataFrame:
     """The monthly comparison as each `snapshot_date` stated it, with each report counted once."""
-    needed = _of_countries(snapshots, countries).select("snapshot_date", "report_id", *RECORD_COLUMNS)
-    return compare_monthly(needed.distinct(), countries, per=["snapshot_date"])
+    needed = ("snapshot_date", "report_id", *RECORD_COLUMNS)
+    once = _of_countries(snapshots, countries).select(*needed).distinct()
+    return compare_monthly(once, countries, per=["snapshot_date"])
 
 
 def compare_as_loaded(

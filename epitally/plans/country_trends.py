@@ -13,7 +13,7 @@ from epitally.storage.scratch import materialize
 
 def running_totals(reports: DataFrame, average_days: int = 7) -> DataFrame:
     """Each country's daily counts, its totals so far, and its mean cases over the last days."""
-    so_far = day_order(COUNTRY, "date_rep").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = day_order(COUNTRY, "date_rep")
     lately = trailing_sum("cases", COUNTRY, "date_rep", average_days)
     return series.daily(reports, COUNTRY, counts=COUNTS).withColumns(
         {

@@ -64,9 +64,8 @@ def filter_continent(
     rules = FileRules(REPORT_FILE_SCHEMA, strict=strict)
     scan = scan_prefix(spark, source, rules, Match(CONTINENT, [continent]))
     report_set_aside(scan.inventory, target)
-    # Where a count would read every file again, the rows before the filter stand in for it.
-    rows = sized(scan.rows, batch_size, scan.n_rows if scan.inventory else None)
-    return append_files(rows, target, batch_size)
+    # Counting the kept rows would take a second scan, so files are sized by the rows read.
+    return append_files(sized(scan.rows, batch_size, scan.n_rows), target, batch_size)
 
 
 def aggregate(
@@ -90,7 +89,7 @@ def aggregate(
 
 
 def dump(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Append every row under `source` to `target` as a line of JSON, and return a scan of the lines."""
+    """Append every row under `source` to `target` as a line of JSON; return the lines parsed."""
     rows = scan_prefix(spark, source, FileRules(REPORT_FILE_SCHEMA)).rows
     append_json_lines(rows, target)
     return read_json_lines(spark, target, rows.schema)

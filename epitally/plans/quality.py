@@ -13,6 +13,7 @@ from epitally.functions.measures import row_and_count_totals, total
 from epitally.functions.text import ascii_upper
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.cleaning import clean_records
+from epitally.operators.lookup import flag_unlisted
 from epitally.schemas import (
     CONTINENT,
     COUNTRY,
@@ -22,7 +23,6 @@ from epitally.schemas import (
     PERIOD,
 )
 from epitally.sinks.parquet import append_files
-from epitally.storage.scratch import materialize
 
 PROFILED_COLUMNS = (*PERIOD, COUNTRY, CONTINENT, *COUNTS)
 
@@ -41,11 +41,6 @@ def with_failure_reason(reports: DataFrame, territories: DataFrame, areas: DataF
     The reasons are no_date, bad_period, unknown_country, wrong_continent, unknown_area and
     no_count. Negative counts are corrections and pass.
     """
-    # The unknown areas are far fewer than the known ones, so Spark can broadcast them, and leave
-    # the reports unshuffled, long after the table of areas has outgrown that.
-    strangers = reports.select("area_id").distinct().join(areas, "area_id", "left_anti")
-    strangers = materialize(strangers, "unknown-areas").withColumn("_stranger", F.lit(True))
-
     stated_period = F.struct("year", "month")
     dated_period = F.struct(*(value.alias(name) for name, value in _period_of_date().items()))
     continent = F.col("_listed.continent")
@@ -54,12 +49,12 @@ def with_failure_reason(reports: DataFrame, territories: DataFrame, areas: DataF
         .when(stated_period != dated_period, "bad_period")
         .when(F.col("_listed").isNull(), "unknown_country")
         .when(continent.isNotNull() & ~continent.eqNullSafe(F.col(CONTINENT)), "wrong_continent")
-        .when(F.col("area_id").isNull() | F.col("_stranger"), "unknown_area")
+        .when(F.col("_unknown_area"), "unknown_area")
         .when(F.col("cases").isNull() | F.col("deaths").isNull(), "no_count")
     )
     listed = territories.select(COUNTRY, F.struct("continent").alias("_listed"))
-    looked_up = reports.join(listed, COUNTRY, "left").join(strangers, "area_id", "left")
-    return looked_up.select(*reports.columns, reason.alias("reason"))
+    looked_up = flag_unlisted(reports, areas, "area_id", "_unknown_area")
+    return looked_up.join(listed, COUNTRY, "left").select(*reports.columns, reason.alias("reason"))
 
 
 def validate_reports(
@@ -87,7 +82,7 @@ def repair_keys(reports: DataFrame, territories: DataFrame) -> DataFrame:
     also sets the continent. The date, if there is one, sets the year and month.
     """
     code = ascii_upper(F.trim(COUNTRY))
-    listed = territories.select(F.col(COUNTRY).alias("_code"), F.col("continent").alias("_continent"))
+    listed = territories.select(COUNTRY, "continent").toDF("_code", "_continent")
     better = {**_period_of_date(), COUNTRY: F.col("_code"), CONTINENT: F.col("_continent")}
     mended = {name: F.coalesce(value, name) for name, value in better.items()}
     unchanged = [value.eqNullSafe(F.col(name)) for name, value in mended.items()]

@@ -44,15 +44,15 @@ def revised_versions(revisions: DataFrame, columns: Sequence[str] = REPORT_COLUM
 
 
 def with_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The reports as the revisions leave them, without storing a table or dropping repeats.
+    """Each report once, as the revisions leave it, without storing a table.
 
     A revised report counts as loaded when its winning revision was made.
     """
-    offered = revised_versions(revisions)
-    winners = latest_per_key(offered, ["report_id"], VERSION_ORDER).where(~F.col("deleted"))
-    untouched = reports.join(offered, "report_id", "left_anti")
     columns = ["report_id", *REPORT_COLUMNS]
-    return untouched.select(*columns, "load_ts").union(winners.select(*columns, "revised_ts"))
+    originals = reports.select(*columns, "load_ts", F.lit(False).alias("deleted"))
+    versions = originals.unionByName(revised_versions(revisions), allowMissingColumns=True)
+    current = latest_per_key(versions, ["report_id"], VERSION_ORDER).where(~F.col("deleted"))
+    return current.select(*columns, F.coalesce("revised_ts", "load_ts").alias("load_ts"))
 
 
 class RevisedReports:

@@ -18,7 +18,7 @@ def publication_dates(snapshots: DataFrame) -> list[date]:
 
 
 def reload_publication(table: PublishedTable, snapshots: DataFrame, day: date) -> None:
-    """Make one day's publication, repeats and all, the whole table. If that fails, it is as before."""
+    """Make one day's publication, repeats and all, the whole table. A failure changes nothing."""
     table.replace(snapshots.where(F.col("snapshot_date") == day), load=day.isoformat())
 
 
@@ -40,7 +40,8 @@ def changes_between_publications(snapshots: DataFrame) -> DataFrame:
         return F.struct(F.col(day).alias("snapshot_date"), kind.alias("change_kind"), *counts)
 
     before = F.col("values_before")
-    arrival = F.when(before.isNull() & (F.col("issue") > 0), "added").when(before != values, "changed")
+    is_new = before.isNull() & (F.col("issue") > 0)
+    arrival = F.when(is_new, "added").when(before != values, "changed")
     departure = F.when(F.col("values_after").isNull() & F.col("next_date").isNotNull(), "withdrawn")
     both = F.array(
         change("snapshot_date", arrival, before, values),
@@ -68,8 +69,9 @@ def report_versions(snapshots: DataFrame) -> DataFrame:
         .where(F.col("opens") | F.col("closes"))
     )
     closed_later = F.lead("next_date").over(_report_order())
+    valid_to = F.when(F.col("closes"), F.col("next_date")).otherwise(closed_later)
     return (
-        ends.withColumn("valid_to", F.when(F.col("closes"), F.col("next_date")).otherwise(closed_later))
+        ends.withColumn("valid_to", valid_to)
         .where("opens")
         .select("report_id", F.col("snapshot_date").alias("valid_from"), "valid_to", "values.*")
     )

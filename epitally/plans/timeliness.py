@@ -44,7 +44,8 @@ def delays_by_country(reports: DataFrame, late_days: int = 7) -> DataFrame:
     delay, n_reports = F.col("delay"), F.col("count")
     histogram = (
         keep_filled(reports, "date_rep")
-        .select("report_id", null_if_blank(COUNTRY).alias(COUNTRY), days_until_loaded().alias("delay"))
+        .withColumns({COUNTRY: null_if_blank(COUNTRY), "delay": days_until_loaded()})
+        .select("report_id", COUNTRY, "delay")
         .distinct()
         .groupBy(COUNTRY, "delay")
         .count()

@@ -58,7 +58,8 @@ def totals_by_age_band(detailed_reports: DataFrame) -> DataFrame:
     )
     keys = [null_if_blank(name).alias(name) for name in (COUNTRY, "band")]
     country_cases = F.sum("sum_cases").over(Window.partitionBy(COUNTRY))
-    return group_sum(bands, keys, COUNTS).withColumn("case_share", share("sum_cases", country_cases))
+    case_share = share("sum_cases", country_cases)
+    return group_sum(bands, keys, COUNTS).withColumn("case_share", case_share)
 
 
 def add_load_to_totals(totals: PublishedTable, reports: DataFrame, load_number: int) -> bool:

@@ -67,7 +67,7 @@ WHERE gb.code = 'GBR' AND nl.code = 'NLD'"""
 
 
 def compare_gb_nl_integer_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly comparison on the older feed, whose months are numbers and counts 16 bits wide."""
+    """The monthly comparison on the older feed, with its integer months and 16-bit counts."""
     return comparison.compare_monthly(read_table(spark, data_dir, "legacy_reports"))
 
 

@@ -39,7 +39,7 @@ links AS (
 reach(period, area_id, other) AS (
     SELECT period, area_id, area_id FROM hot
     UNION
-    SELECT reach.period, area_id, b FROM reach JOIN links ON links.period = reach.period AND a = other)
+    SELECT period, area_id, b FROM reach JOIN links USING (period) WHERE a = other)
 SELECT period AS month_start, area_id, cluster_id, count(*) OVER outbreak AS n_areas,
     (sum(cases) OVER outbreak)::BIGINT AS cluster_cases
 FROM hot JOIN (SELECT period, area_id, min(other) AS cluster_id FROM reach GROUP BY ALL)

@@ -28,7 +28,8 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM case_snapshots)"""
 def refresh_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after each publication replaced the one before, and the last was retried."""
     feed = _feed(spark, data_dir)
-    table, dates = PublishedTable(spark, new_folder(spark, "data")), snapshots.publication_dates(feed)
+    table = PublishedTable(spark, new_folder(spark, "data"))
+    dates = snapshots.publication_dates(feed)
     for day in dates + dates[-1:]:
         snapshots.reload_publication(table, feed, day)
     return table.read(if_absent=feed.schema)

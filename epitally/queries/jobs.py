@@ -44,7 +44,7 @@ EUROPEAN_COMPARISON_SQL = comparison_sql(EUROPEAN_REPORTS_SQL)
 
 
 def ingest_filter_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly comparison at the end of the whole chain, in which each stage replaces its table."""
+    """The monthly comparison at the end of the chain in which each stage replaces its table."""
     tables = run_replacing(spark, table_url(spark, data_dir), scratch_folder(spark, "bucket"))
     return tables[AGGREGATED].read()
 

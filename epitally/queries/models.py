@@ -10,8 +10,6 @@ from epitally.models.forecast import backtest
 from epitally.models.nowcast import nowcast
 from epitally.models.reproduction import reproduction_numbers
 from epitally.queries.common import case_reports, new_folder, reporting_areas, series_sql, stored
-from epitally.sinks.parquet import append_files
-from epitally.storage.filesystem import join_path
 
 
 def cluster_area_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +34,14 @@ FROM pairs GROUP BY ALL HAVING count(*) >= 10 AND count(DISTINCT x) >= 2"""
 
 
 def fit_deaths_on_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, the line that predicts an area's weekly deaths from its cases two weeks before."""
+    """Per country, the line that predicts an area's weekly deaths from cases two weeks before."""
     return fit_death_lines(case_reports(spark, data_dir), reporting_areas(spark, data_dir))
 
 
 def forecast_area_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-week-ahead forecasts from February 2021 on. The model and its error are stored."""
     tested = backtest(case_reports(spark, data_dir), test_from=date(2021, 2, 1))
-    folder = new_folder(spark, "forecast")
-    tested.model.save(join_path(folder, "model"))
-    append_files(tested.errors(), join_path(folder, "errors"))
+    tested.save(new_folder(spark, "forecast"))
     return tested.forecasts
 
 

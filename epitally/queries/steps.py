@@ -73,7 +73,9 @@ def continents_seen_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per feed and stated continent; the older feed lacks the column and shows as blank."""
     stated = (
         feed.select(
-            F.lit(tag).alias("feed"), column_or_default(feed, CONTINENT, "").alias(CONTINENT), *COUNTS
+            F.lit(tag).alias("feed"),
+            column_or_default(feed, CONTINENT, "").alias(CONTINENT),
+            *COUNTS,
         )
         for tag, feed in _feeds(spark, data_dir).items()
     )

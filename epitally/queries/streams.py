@@ -14,6 +14,7 @@ from epitally.queries.common import (
     series_sql,
 )
 from epitally.queries.history import REVISED_REPORTS_SQL
+from epitally.session import task_slots
 from epitally.sources.tables import read_table
 from epitally.storage.scratch import scratch_folder
 from epitally.streaming.alerts import IncidenceAlerts
@@ -84,7 +85,8 @@ HAVING sum(cases) * 100000 >= population::HUGEINT * 500"""
 
 def stream_incidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas and two-week windows left with at least 500 cases per 100,000 people."""
-    job = IncidenceAlerts(spark, *_folders(spark), reporting_areas(spark, data_dir))
+    areas = reporting_areas(spark, data_dir)
+    job = IncidenceAlerts(spark, *_folders(spark), areas, state_partitions=task_slots(spark))
     return _replay_reports(job, data_dir)
 
 

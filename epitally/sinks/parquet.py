@@ -33,7 +33,8 @@ class WrittenFiles:
 
     def whole_folder(self) -> DataFrame:
         """The rows of this and all other writes to the folder, under this write's schema."""
-        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(escape_glob(self.folder))
+        reader = self.rows.sparkSession.read.schema(self.rows.schema)
+        return reader.parquet(escape_glob(self.folder))
 
     def manifest(self) -> DataFrame:
         """One row per file, with its `path`, `n_rows` and `n_bytes`, from the footers alone."""

@@ -27,16 +27,13 @@ def max_file_rows(batch_size: int) -> int:
     return batch_size * MAX_BATCHES_PER_FILE
 
 
-def sized(frame: DataFrame, batch_size: int, n_rows: int | None = None) -> DataFrame:
+def sized(frame: DataFrame, batch_size: int, n_rows: int) -> DataFrame:
     """`frame` in so few partitions that its files average at least `batch_size` rows.
 
-    Meant for scans. The rows are counted unless `n_rows` is given.
+    Meant for scans, whose `n_rows` the footers tell without a pass over the data.
     """
     n_tasks = frame.rdd.getNumPartitions()
-    if n_tasks <= 1:
-        return frame
-    n_rows = frame.count() if n_rows is None else n_rows
-    if _fills_every_task(n_rows, n_tasks, batch_size):
+    if n_tasks <= 1 or _fills_every_task(n_rows, n_tasks, batch_size):
         return frame
     return frame.repartition(_file_count(n_rows, batch_size, task_slots(frame.sparkSession)))
 

@@ -81,7 +81,8 @@ def _read_each(
     def read(batches: Batches) -> Batches:
         for batch in batches:
             for index, file in enumerate(batch.to_pylist()):
-                for rows in read_file(open_parquet(read_range, file["name"], file["n_bytes"]), file):
+                parquet = open_parquet(read_range, file["name"], file["n_bytes"])
+                for rows in read_file(parquet, file):
                     origin = [pa.repeat(batch[name][index], rows.num_rows) for name in carry]
                     yield pa.record_batch(origin + rows.columns, names)
 

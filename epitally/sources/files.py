@@ -59,8 +59,9 @@ class FileSet:
         work = math.ceil((self.n_bytes + self.n_files * OPEN_COST_BYTES) / limit)
         most_pieces = self.n_files + self.n_bytes // limit
         n_tasks = max(1, min(most_pieces, max(work, task_slots(spark))))
+        n_pieces = F.greatest(F.ceil(F.col("n_bytes") / limit), F.lit(1))
         return (
-            self.files.withColumn("n_pieces", F.greatest(F.ceil(F.col("n_bytes") / limit), F.lit(1)))
+            self.files.withColumn("n_pieces", n_pieces)
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
             .repartition(n_tasks, "name", "piece")
         )

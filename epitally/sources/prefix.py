@@ -27,6 +27,7 @@ from epitally.sources.layouts import (
     file_columns,
 )
 from epitally.storage.filesystem import escape_glob, join_path
+from epitally.storage.published import PublishedTable
 from epitally.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -102,12 +103,14 @@ class Scan:
 def scan_prefix(
     spark: SparkSession, prefix: str, rules: FileRules = FileRules(), match: Match | None = None
 ) -> Scan:
-    """Read the Parquet files directly under `prefix`, or the one file that it names.
+    """Read the Parquet files directly under `prefix`, or the one file or table it names.
 
     A strict scan of files that share one schema keeps that schema. Any other scan gives the
     declared columns and types. A strict scan also fails if no file matches.
     """
     listing = list_parquet_files(spark, prefix)
+    if not listing.entries and (version := PublishedTable(spark, prefix).sole_folder()):
+        return scan_prefix(spark, version, rules, match)
     if rules.strict and not listing.entries:
         raise NoInputError(f"there is no Parquet file directly under {prefix}")
 

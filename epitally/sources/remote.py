@@ -1,4 +1,4 @@
-"""Parquet data behind URLs. Tasks do the fetching; no body passes through the submitting process."""
+"""Parquet data behind URLs. Tasks do all the fetching."""
 
 import io
 import re
@@ -127,7 +127,7 @@ def fetch_all(
     def fetch_entry(entry: dict) -> dict:
         for _ in range(attempts):
             result = _download(transport(entry), filesystem, folder, seconds_each)
-            if result["failure"] != NO_ANSWER and result["status"] not in range(500, 600):
+            if result.get("failure") != NO_ANSWER and result["status"] not in range(500, 600):
                 break
         return {"file_id": entry["file_id"], **result}
 
@@ -207,7 +207,7 @@ def _download(answer: Answer, filesystem: arrow_fs.FileSystem, folder: str, seco
                 except _NETWORK_ERRORS:
                     break
                 if not chunk:
-                    return {"status": status, "failure": None, "name": name, "n_bytes": staged.tell()}
+                    return {"status": status, "name": name, "n_bytes": staged.tell()}
                 staged.write(chunk)
     return {"status": status, "failure": NO_ANSWER}
 

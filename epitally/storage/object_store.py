@@ -91,7 +91,8 @@ def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem,
 
 def arrow_s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
     """The session's S3A settings for a bucket, as arguments of Arrow's S3 client."""
-    settings = hadoop_settings(spark, "fs.s3a.") | hadoop_settings(spark, f"fs.s3a.bucket.{bucket}.")
+    settings = hadoop_settings(spark, "fs.s3a.")
+    settings |= hadoop_settings(spark, f"fs.s3a.bucket.{bucket}.")
     scheme, _, endpoint = settings.get("endpoint", "").rpartition("://")
     encrypted = settings.get("connection.ssl.enabled", "true") == "true"
     options = {

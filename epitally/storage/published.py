@@ -5,7 +5,8 @@ no table at all, and a job cannot rewrite the table that it reads. Here each loa
 new folder, and a small commit file then names the folders that make up the table:
 
     totals/_commits/0000000002-batch-1.json
-    totals/load=5c0e.../part-00000-....parquet
+    totals/load-5c0e.../part-00000-....parquet
+    history/snapshot_date=2021-03-24/load_id=77ab.../part-00000-....parquet
 
 Nothing is ever removed; `superseded_folders` tells a retention policy what it may expire.
 A table has one writer at a time, and any number of readers.
@@ -13,7 +14,7 @@ A table has one writer at a time, and any number of readers.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote
@@ -25,9 +26,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from epitally.errors import NoInputError, PublishError
 from epitally.session import literal_frame
 from epitally.storage.filesystem import create_text, escape_glob, find, join_path, read_text
+from epitally.storage.scratch import unique_name
 
 _COMMITS = "_commits"
-_LOAD = "load"
+_LOAD = "load_id"
 
 
 class _Commit(NamedTuple):
@@ -67,13 +69,15 @@ class PublishedTable:
         """The folder that `read_load` reads."""
         return join_path(self.root, self._of_load(load).folders[-1])
 
-    def current_folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return [join_path(self.root, folder) for folder in self._newest().folders]
+    def sole_folder(self) -> str | None:
+        """The folder with all current rows, if the table exists and was last replaced whole."""
+        folders = self._newest().folders
+        is_whole = len(folders) == 1 and "/" not in folders[0]
+        return join_path(self.root, folders[0]) if is_whole else None
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced and unfinished loads, including any load now under way."""
-        found = find(self.spark, self.root, f"{_LOAD}=*")
+        found = find(self.spark, self.root, "load-*")
         found += find(self.spark, self.root, f"*=*/{_LOAD}=*")
         unused = set(found) - set(self._newest().folders)
         return [join_path(self.root, folder) for folder in sorted(unused)]
@@ -87,28 +91,22 @@ class PublishedTable:
 
         `write` returns their schema. If it raises, the table stays as it was.
         """
-        base, folder = self._newest(), f"{_LOAD}={uuid.uuid4().hex}"
+        base, folder = self._newest(), unique_name("load")
         self._commit(base, [folder], write(join_path(self.root, folder)), load)
 
     def append(self, rows: DataFrame, load: str = "") -> None:
         """Add `rows` to the table."""
-        base, folder = self._newest(), f"{_LOAD}={uuid.uuid4().hex}"
+        base, folder = self._newest(), unique_name("load")
         schema = _plain_writer(rows)(join_path(self.root, folder))
         self._commit(base, [*base.folders, folder], schema, load)
 
-    def replace_partitions(
-        self, rows: DataFrame, column: str, load: str = "", emptied: Collection = ()
-    ) -> None:
-        """Replace the values of `column` that `rows` bring, each in a folder of its own.
-
-        The dates or numbers in `emptied` are replaced too, even if `rows` has none for them.
-        """
+    def replace_partitions(self, rows: DataFrame, column: str, load: str = "") -> None:
+        """Replace the values of `column` that `rows` bring, each in a folder of its own."""
         base, load_id = self._newest(), uuid.uuid4().hex
         marked = rows.withColumn(_LOAD, F.lit(load_id))
         marked.write.mode("append").partitionBy(column, _LOAD).parquet(self.root)
         written = find(self.spark, self.root, f"{column}=*/{_LOAD}={load_id}")
         replaced = {_partition(folder) for folder in written}
-        replaced.update(f"{column}={value}" for value in emptied)
         kept = [folder for folder in base.folders if _partition(folder) not in replaced]
         self._commit(base, kept + written, rows.schema, load)
 

@@ -13,7 +13,6 @@ from epitally.functions.measures import rate_per_100k, reaches_rate
 from epitally.operators.filters import keep_filled
 from epitally.plans.series import populated
 from epitally.schemas import schema_of
-from epitally.storage.scratch import materialize
 from epitally.streaming.job import LARGE_STATE, StreamingJob, batch_label
 
 # An area's successive windows share an entry in the state store, which saves most of its lookups.
@@ -27,15 +26,25 @@ class IncidenceAlerts(StreamingJob):
     A window starts every Monday, so a report falls into two. There is no watermark, as a report
     must count however late it is. Each batch looks only at the sums that it changed, and raises,
     updates or withdraws their alerts; doing so twice, after a stop, changes nothing.
+
+    The state grows with the areas. The first run fixes into how many `state_partitions` it is
+    split, by default the session's shuffle partitions.
     """
 
     schema = schema_of("area_id", "date_rep", "cases")
     settings = LARGE_STATE
 
     def __init__(
-        self, spark: SparkSession, inbox: str, work: str, areas: DataFrame, per_100k: int = 500
+        self,
+        spark: SparkSession,
+        inbox: str,
+        work: str,
+        areas: DataFrame,
+        per_100k: int = 500,
+        state_partitions: int | None = None,
     ):
         super().__init__(spark, inbox, work)
+        self.state_partitions = state_partitions
         self.areas, self.per_100k = areas, per_100k
         self.alerts = self._table("alerts")
 
@@ -74,12 +83,16 @@ class IncidenceAlerts(StreamingJob):
         )
 
     def _revise_alerts(self, changed: DataFrame, batch_id: int) -> None:
-        # The state advances as the batch is read, so it is read exactly once and in full.
-        changed = materialize(changed, "changed-sums")
-        current = self._alerts_in(changed)
-        standing = _with_block_start(self.alerts.read(current.schema))
-        unchanged = standing.join(changed, ["area_id", "block_start"], "left_anti")
-        self.alerts.replace(current.unionByName(unchanged.drop("block_start")), batch_label(batch_id))
+        # The state advances as the batch is read, so it is read in full, and only once.
+        changed.persist().count()
+        try:
+            current = self._alerts_in(changed)
+            standing = _with_block_start(self.alerts.read(current.schema))
+            unchanged = standing.join(changed, ["area_id", "block_start"], "left_anti")
+            revised = current.unionByName(unchanged.drop("block_start"))
+            self.alerts.replace(revised, batch_label(batch_id))
+        finally:
+            changed.unpersist()
 
 
 def _with_block_start(windows: DataFrame) -> DataFrame:

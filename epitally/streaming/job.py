@@ -9,13 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from epitally.session import scoped_settings
-from epitally.storage.filesystem import join_path, make_folder
+from epitally.storage.filesystem import escape_glob, join_path, make_folder
 from epitally.storage.published import PublishedTable
 
-# For state with a row per country and period. Tasks sum their rows before the shuffle, so a few
-# stores suffice for any amount of input, and each store costs a file per batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 # For state that grows with the data: off the heap, and checkpointed as changes only.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,9 +34,11 @@ _INBOX_OPTIONS = {
 class StreamingJob(ABC):
     """A job that reads the files arriving in `inbox` and keeps all its own data under `work`."""
 
-    # The columns that the job reads, and the settings that its queries start with.
+    # The columns that the job reads, the settings that its queries start with, and the number of
+    # its state stores, if that is not the session's number of shuffle partitions.
     schema: ClassVar[StructType]
     settings: ClassVar[Mapping[str, str]] = {}
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, inbox: str, work: str):
         self.spark, self.inbox, self.work = spark, inbox, work
@@ -64,8 +62,11 @@ class StreamingJob(ABC):
                 query.stop()
 
     def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the job's queries with any of Spark's triggers, such as `processingTime="1 hour"`."""
-        with scoped_settings(self.spark, self.settings):
+        """Start the job's queries with any trigger, such as `processingTime="1 hour"`."""
+        settings = dict(self.settings)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with scoped_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=join_path(self.work, "checkpoints", name)
@@ -83,7 +84,7 @@ class StreamingJob(ABC):
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive in `folder`, singly or in subfolders, each once."""
     make_folder(spark, folder)
-    return spark.readStream.schema(schema).options(**_INBOX_OPTIONS).parquet(folder)
+    return spark.readStream.schema(schema).options(**_INBOX_OPTIONS).parquet(escape_glob(folder))
 
 
 def batch_label(batch_id: int) -> str:

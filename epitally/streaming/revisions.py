@@ -85,14 +85,16 @@ class RevisedTotals(StreamingJob):
         if self.totals.has_load(label):
             return
         sign = F.col("sign").cast("bigint")
-        changes = clean_records(self.ledger.read_load(label).where(~F.col("deleted")), ["sign"]).select(
+        counted = self.ledger.read_load(label).where(~F.col("deleted"))
+        changes = clean_records(counted, ["sign"]).select(
             *COUNTRY_MONTH,
             sign.alias("n_reports"),
             (sign * F.col("cases")).alias("sum_cases"),
             (sign * F.col("deaths")).alias("sum_deaths"),
         )
         sums = (F.sum(name).alias(name) for name in changes.columns[len(COUNTRY_MONTH) :])
-        totals = self.totals.read(changes.schema).unionByName(changes).groupBy(*COUNTRY_MONTH).agg(*sums)
+        stored = self.totals.read(if_absent=changes.schema)
+        totals = stored.unionByName(changes).groupBy(*COUNTRY_MONTH).agg(*sums)
         self.totals.replace(totals.where(F.col("n_reports") > 0), label)
 
 
@@ -147,7 +149,7 @@ class QuickRevisions(StreamingJob):
         if first is None or self.matches.has_load(label):
             return
         reach = self.within.days + 1
-        nearby = F.col("day").between(F.date_sub(F.lit(first), reach), F.date_add(F.lit(last), reach))
+        nearby = F.col("day").between(F.lit(first) - reach, F.lit(last) + reach)
         found = self._matches_among(self.ledger.read().where(nearby))
         known = self.matches.read(found.schema).where(nearby)
         self.matches.append(found.join(known, "revision_id", "left_anti"), label)

@@ -26,14 +26,18 @@ from epitally.schemas import (
 )
 from epitally.storage.filesystem import join_path
 from epitally.storage.published import PublishedTable
-from epitally.streaming.job import SMALL_STATE, StreamingJob, batch_label
+from epitally.streaming.job import StreamingJob, batch_label
+
+# The state has a row per country and period, and tasks sum their reports before the shuffle. So a
+# few stores suffice for any amount of input, and each one costs a file per batch.
+_FEW_STORES = 4
 
 
 class LiveComparison(StreamingJob):
     """Keeps the monthly comparison of countries on one continent current."""
 
     schema = schema_of(CONTINENT, *RECORD_COLUMNS)
-    settings = SMALL_STATE
+    state_partitions = _FEW_STORES
 
     def __init__(
         self,
@@ -66,7 +70,7 @@ class WeeklyTotals(StreamingJob):
     """
 
     schema = CASE_REPORT_SCHEMA
-    settings = SMALL_STATE
+    state_partitions = _FEW_STORES
 
     def __init__(self, spark: SparkSession, inbox: str, work: str, deadline_days: int = 14):
         super().__init__(spark, inbox, work)
@@ -93,8 +97,8 @@ class WeeklyTotals(StreamingJob):
         late, cases = F.col("late"), F.col("cases")
         return (
             keep_filled(self._arrivals(), "date_rep")
-            .withColumn("late", self._is_late())
-            .groupBy(week_start("date_rep").alias("week_start"), null_if_blank(COUNTRY).alias(COUNTRY))
+            .withColumns({"late": self._is_late(), COUNTRY: null_if_blank(COUNTRY)})
+            .groupBy(week_start("date_rep").alias("week_start"), COUNTRY)
             .agg(
                 F.count_if(~late).alias("n_rows"),
                 total(F.when(~late, cases)).alias("sum_cases"),

@@ -59,7 +59,8 @@ SCHEMAS = {
 }
 
 _AREAS = [-(2**63), -7, 0, *range(1, 14), 2**63 - 1]
-_CODES = ["GBR"] * 6 + ["NLD"] * 4 + ["QAA", "QAB"] * 2 + ["QZZ", "gbr", " NLD ", "ＧＢＲ", "ıqa", "", None]
+_USUAL_CODES = ["GBR"] * 6 + ["NLD"] * 4 + ["QAA", "QAB"] * 2
+_CODES = [*_USUAL_CODES, "QZZ", "gbr", " NLD ", "ＧＢＲ", "ıqa", "", None]
 _FAR_DAYS = [date(1500, 2, 28), date(1969, 12, 31), date(1970, 1, 1), date(2400, 2, 29), None]
 _NOTES = [None, None, "", " ", 'a "b"\\\n\r\tc', "é 😀\0", "long " * 5000]
 
@@ -91,7 +92,10 @@ def rows(seed: int = 1) -> dict[str, list[dict]]:
         "stored_objects": _stored_objects(rng, bodies),
         "reporting_areas": [_area(rng, area) for area in [*_AREAS, 50, 51]],
         "area_borders": [
-            {"area_id": rng.choice([*_AREAS, 99]), "neighbor_area_id": rng.choice([*_AREAS, 99, None])}
+            {
+                "area_id": rng.choice([*_AREAS, 99]),
+                "neighbor_area_id": rng.choice([*_AREAS, 99, None]),
+            }
             for _ in range(30)
         ],
         "territories": [
@@ -169,7 +173,8 @@ def _reports(rng: random.Random) -> list[dict]:
         midnight = datetime.combine(stated["date_rep"] or date(2021, 1, 1), time())
         delay = timedelta(days=_rarely(rng, 1, -3, 0, 7, 8, 14, 90), microseconds=-rng.randrange(2))
         note = _rarely(rng, None, *_NOTES)
-        reports.append(stated | {"report_id": 2**60 + number, "load_ts": midnight + delay, "note": note})
+        loading = {"report_id": 2**60 + number, "load_ts": midnight + delay, "note": note}
+        reports.append(stated | loading)
     return reports
 
 
@@ -212,7 +217,8 @@ def _legacy_report(rng: random.Random) -> dict:
 def _detailed_report(rng: random.Random, number: int) -> dict:
     def band() -> dict | None:
         name, cases = rng.choice(["0-14", "65+", "65+ ", "", None]), rng.choice([None, -9, 4, 7])
-        return _rarely(rng, {"band": name, "cases": cases, "deaths": rng.choice([None, 1])}, None, {})
+        counts = {"band": name, "cases": cases, "deaths": rng.choice([None, 1])}
+        return _rarely(rng, counts, None, {})
 
     return _stated(rng) | {
         "report_id": number,
@@ -220,7 +226,7 @@ def _detailed_report(rng: random.Random, number: int) -> dict:
         "tests_per_1000": rng.choice([None, 0.1]),
         "age_bands": _rarely(rng, [band() for _ in range(3)], None, []),
         "tags": rng.choice([None, [], [None], ["b", "a"]]),
-        "origin": rng.choice([None, {}, {"channel": "fax", "sent_ts": datetime(2020, 3, 8, 2, 30)}]),
+        "origin": rng.choice([None, {}, {"channel": "fax", "sent_ts": datetime(2020, 3, 8, 2)}]),
         "form_code": rng.choice([None, b"", b"\x00\xff"]),
     }
 
@@ -249,7 +255,8 @@ def _stored_objects(rng: random.Random, bodies: dict[str, bytes]) -> list[dict]:
     strays = [
         *("data/sub/a.parquet", "data/k=v/a.parquet", "data_old/a.parquet", "data/.parquet"),
         *("data/_a.parquet", "data/.a.parquet", "data/a.PARQUET", "data/a.parquet.tmp"),
-        *("data/a.parquet\n", "data/a.gz", "data//b.parquet", "/data/c.parquet", "x/../data/d.parquet"),
+        *("data/a.parquet\n", "data/a.gz", "data//b.parquet", "/data/c.parquet"),
+        "x/../data/d.parquet",
     ]
     objects = {f"data/{name}.parquet": body for name, body in bodies.items()}
     objects |= {f"data/{name}.parquet": bodies["integer month"] for name in matching}

@@ -39,7 +39,7 @@ def mounted_bucket(spark, tmp_path):
         yield name
 
 
-def test_the_jobs_run_in_a_bucket_and_never_log_its_keys(spark, url, mounted_bucket, tmp_path, caplog):
+def test_the_jobs_run_in_a_bucket_and_log_no_key(spark, url, mounted_bucket, tmp_path, caplog):
     store = ["--bucket", mounted_bucket, "--endpoint", "store.invalid:9000", "--no-tls"]
     store += ["--access-key", ACCESS_KEY, "--secret-key", SECRET_KEY]
     with caplog.at_level(logging.INFO, logger="epitally"):
@@ -101,12 +101,13 @@ def test_the_daily_command_takes_any_continent_and_countries(spark, url, tmp_pat
     assert compared.first().asDict() == {"year": 2020, "month": "3", "qa_cases": 1, "qa_death": 0}
 
 
-def test_dump_compact_and_preview(spark, tmp_path, capsys):
+def test_the_housekeeping_commands(spark, tmp_path, capsys):
     for name in ("a", "b"):
         put(tmp_path / "data" / f"{name}.parquet", REPORTS)
-    for command in (["dump"], ["compact"], ["preview", "--key", "data/a.parquet", "--rows", "2"]):
-        assert cli.main([*command, "--bucket", str(tmp_path)], spark) == 0
+    for command in ("dump", "audit", "compact", "preview --key data/a.parquet --rows 2"):
+        assert cli.main([*command.split(), "--bucket", str(tmp_path)], spark) == 0
     assert spark.read.text(str(tmp_path / "dump")).count() == 6
+    assert file_rows(tmp_path / "audit") == [2]
     assert file_rows(tmp_path / "compacted") == [6]
     printed = capsys.readouterr().out
     assert "NLD" in printed and "QAA" not in printed

@@ -63,7 +63,7 @@ def test_integer_months_keep_their_type_and_sums_widen(spark):
     columns = f"year short, month short, {COUNTRY} string, cases short, deaths short"
     rows = [(2020, 0, "GBR", 32767, 0), (2020, None, "GBR", 32767, 0), (2020, 0, "NLD", 1, 0)]
     compared = compare_monthly(frame_of(spark, columns, rows))
-    assert compared.dtypes[:3] == [("year", "bigint"), ("month", "smallint"), ("gb_cases", "bigint")]
+    assert [kind for _, kind in compared.dtypes] == ["bigint", "smallint"] + ["bigint"] * 4
     assert_same_rows(compared, [(2020, None, 65534, 0, 1, 0)])
 
 

@@ -127,7 +127,7 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, tmp_path, monkeypa
     monkeypatch.setattr(housekeeping, "sized", lambda rows, *_: rows.limit(1))
     with pytest.raises(PublishError, match="1 rows of 2"):
         housekeeping.compact(spark, str(tmp_path / "data"), str(tmp_path / "compacted"))
-    assert PublishedTable(spark, str(tmp_path / "compacted")).current_folders() == []
+    assert PublishedTable(spark, str(tmp_path / "compacted")).sole_folder() is None
 
 
 def test_a_preview_looks_past_any_number_of_broken_files(spark):
@@ -136,6 +136,7 @@ def test_a_preview_looks_past_any_number_of_broken_files(spark):
         (f"data/{name}.parquet", datetime(2021, 1, 1), parquet_bytes(pa.table({"cases": cases})))
         for name, cases in (("a", [3]), ("B", [7, 7]))
     ]
-    objects = frame_of(spark, "object_key string, modified_ts timestamp_ntz, body binary", broken + sound)
-    head = housekeeping.preview_newest_object(objects, "data").select("row_no", "object_key", "cases")
-    assert_same_rows(head, [(1, "data/B.parquet", 7), (2, "data/B.parquet", 7)])
+    columns = "object_key string, modified_ts timestamp_ntz, body binary"
+    head = housekeeping.preview_newest_object(frame_of(spark, columns, broken + sound), "data")
+    expected = [(1, "data/B.parquet", 7), (2, "data/B.parquet", 7)]
+    assert_same_rows(head.select("row_no", "object_key", "cases"), expected)

@@ -1,4 +1,4 @@
-"""Sketches and models: within their stated bounds, right on known truth, and blind to the future."""
+"""Sketches and models: within their bounds, right on known truth, and blind to the future."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -105,7 +105,8 @@ def test_every_reported_week_after_a_reported_one_gets_a_forecast(spark, data_di
     sql = f"""
         WITH weeks AS ({series_sql("area_id", "week")})
         SELECT w.area_id, w.period, greatest(w.cases, 0), greatest(earlier.cases, 0)
-        FROM weeks w JOIN weeks earlier ON earlier.area_id = w.area_id AND earlier.period = w.period - 7
+        FROM weeks w
+        JOIN weeks earlier ON earlier.area_id = w.area_id AND earlier.period = w.period - 7
         WHERE w.period >= DATE '{TEST_FROM}'"""
     forecasts = tuples(models.forecast_area_weekly_cases(spark, data_dir))
     assert_same_rows((row[:4] for row in forecasts), run_sql(sql, data_dir))
@@ -115,12 +116,13 @@ def test_every_reported_week_after_a_reported_one_gets_a_forecast(spark, data_di
 def test_the_stored_model_beats_repeating_the_last_week(spark, sample_dir, tmp_path):
     reports = case_reports(spark, sample_dir)
     tested = forecast.backtest(reports, TEST_FROM)
-    errors = tested.errors().first()
+    tested.save(str(tmp_path))
+    errors = spark.read.parquet(str(tmp_path / "errors")).first()
     assert errors.n_forecasts >= 2000 and errors.model_error < 0.9 * errors.repeat_error
 
-    tested.model.save(str(tmp_path / "model"))
     weeks = forecast.weeks_to_forecast(reports).where(F.col("week_start") >= TEST_FROM).dropna()
-    assert_same_rows(forecast.predict(PipelineModel.load(str(tmp_path / "model")), weeks), tested.forecasts)
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert_same_rows(forecast.predict(loaded, weeks), tested.forecasts)
 
 
 def test_a_forecast_knows_nothing_of_its_own_week_or_later(spark, sample_dir):
@@ -130,7 +132,8 @@ def test_a_forecast_knows_nothing_of_its_own_week_or_later(spark, sample_dir):
 
     reports, cases = case_reports(spark, sample_dir), F.col("cases")
     changed = F.when(F.col("date_rep") >= TEST_FROM, cases * 50 + 1).otherwise(cases)
-    assert_same_rows(first_forecasts(reports.withColumn("cases", changed)), first_forecasts(reports))
+    other_future = reports.withColumn("cases", changed)
+    assert_same_rows(first_forecasts(other_future), first_forecasts(reports))
 
 
 def epidemic(r: float, n_days: int, rng: np.random.Generator) -> list[int]:
@@ -157,7 +160,8 @@ def test_the_true_reproduction_number_lies_in_the_range_as_often_as_stated(spark
 
 def test_weekly_reports_repeats_corrections_and_outages_do_not_fake_a_trend(spark):
     def steady(area: int, days, per_report: int) -> list[dict]:
-        return [report(area * 1000 + n, area_id=area, date_rep=day(n), cases=per_report) for n in days]
+        stated = {"area_id": area, "cases": per_report}
+        return [report(area * 1000 + n, date_rep=day(n), **stated) for n in days]
 
     reports = [
         *steady(0, range(2, 60, 7), 700),

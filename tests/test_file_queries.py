@@ -40,7 +40,7 @@ def plain_type(table: pa.Table, name: str) -> pa.DataType:
 
 
 def conformed(table: pa.Table | None, names=tuple(REPORT_FILE.names)) -> list[dict]:
-    """A file's rows in the named columns; none if it is unreadable or one of their types clashes."""
+    """A file's rows in the named columns; none if it is unreadable or their types clash."""
     if table is None:
         return []
     for name in set(names) & set(table.column_names):
@@ -62,7 +62,8 @@ def test_scan_gives_the_rows_of_every_sound_file(spark, data_dir):
     scanned = files.scan_schema_drift(spark, data_dir)
     assert scanned.drop("object_key").schema == spark_schema(REPORT_FILE)
     found = raw_files(data_dir).items()
-    assert_same_rows(scanned, [(key, *r.values()) for key, table in found for r in conformed(table)])
+    expected = [(key, *row.values()) for key, table in found for row in conformed(table)]
+    assert_same_rows(scanned, expected)
 
 
 def test_filter_keeps_the_european_rows_of_every_sound_file(spark, data_dir):
@@ -91,7 +92,9 @@ def test_audit_describes_each_file(spark, data_dir):
         if table is None:
             return False, None, None, None, None
         names, kinds = table.column_names, {"string": "text", "int64": "integer", "null": "untyped"}
-        month = kinds.get(str(plain_type(table, "month")), "other") if "month" in names else "absent"
+        month = "absent"
+        if "month" in names:
+            month = kinds.get(str(plain_type(table, "month")), "other")
         missing = ",".join(sorted(set(RECORD_COLUMNS) - set(names)))
         return True, table.num_rows, missing, CONTINENT in names, month
 

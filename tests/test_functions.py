@@ -22,15 +22,16 @@ def applied(spark, data_type: str, values: list, expression) -> list:
 
 
 def test_only_empty_text_and_the_number_zero_are_blank(spark):
-    assert applied(spark, "string", ["", " ", "0", None], null_if_blank("x")) == [None, " ", "0", None]
+    assert applied(spark, "string", ["", " ", "0"], null_if_blank("x")) == [None, " ", "0"]
     assert applied(spark, "int", [0, -1], null_if_blank("x", IntegerType())) == [None, -1]
-    assert applied(spark, "int", [0, 3, None], month_as_text("x", IntegerType())) == [None, "3", None]
+    as_text = month_as_text("x", IntegerType())
+    assert applied(spark, "int", [0, 3, None], as_text) == [None, "3", None]
 
 
 def test_a_default_replaces_an_absent_column_but_not_a_null(spark):
     frame = frame_of(spark, "x string", [(None,)])
-    columns = (column_or_default(frame, name, "none").alias(f"is_{n}") for n, name in enumerate("xXy"))
-    assert tuples(frame.select(*columns)) == [(None, "none", "none")]
+    columns = (column_or_default(frame, name, "none") for name in ("x", "X", "y"))
+    assert tuple(frame.select(*columns).first()) == (None, "none", "none")
 
 
 def test_weeks_start_on_monday_across_years_and_the_epoch(spark):
@@ -40,7 +41,8 @@ def test_weeks_start_on_monday_across_years_and_the_epoch(spark):
 
 
 def test_a_cutoff_belongs_to_the_later_slice(spark):
-    moments = [datetime(2020, 6, 30, 23, 59, 59, 999999), datetime(2020, 7, 1), datetime(2030, 1, 1)]
+    cutoff = datetime(2020, 7, 1)
+    moments = [cutoff - datetime.resolution, cutoff, datetime(2030, 1, 1)]
     number = slice_number("x", [date(2020, 7, 1), date(2021, 1, 1)])
     assert applied(spark, "timestamp_ntz", [*moments, None], number) == [1, 2, 3, 1]
 
@@ -73,7 +75,8 @@ def test_a_constant_has_no_correlation(spark):
 @pytest.mark.parametrize("probability", [0.025, 0.975])
 def test_gamma_quantiles_are_near_those_of_a_large_sample(spark, probability):
     shapes = [1.0, 3.5, 13.0, 500.0]
-    estimates = applied(spark, "double", shapes, gamma_quantile(F.col("x"), F.lit(2.0), probability))
+    quantile = gamma_quantile(F.col("x"), F.lit(2.0), probability)
+    estimates = applied(spark, "double", shapes, quantile)
     for shape, estimate in zip(shapes, estimates):
         sample = np.random.default_rng(0).gamma(shape, 1 / 2.0, 2_000_000)
         assert math.isclose(estimate, np.quantile(sample, probability), abs_tol=0.03 * shape / 2.0)

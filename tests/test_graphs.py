@@ -62,7 +62,8 @@ def test_components_equal_merging_sets(spark, chunk_edges):
             merged = frozenset(ends.union(*(together.get(end, ()) for end in ends)))
             together.update(dict.fromkeys(merged, merged))
 
-    labels = tuples(connected_components(frame_of(spark, "graph string, a long, b long", edges), chunk_edges))
+    frame = frame_of(spark, "graph string, a long, b long", edges)
+    labels = tuples(connected_components(frame, chunk_edges))
     found = defaultdict(set)
     for graph, node, component in labels:
         found[graph, component].add((graph, node))

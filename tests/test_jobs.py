@@ -103,7 +103,8 @@ def test_each_file_is_filtered_by_its_own_columns(spark, raw, target):
     put(raw / "b.parquet", REPORTS.rename_columns({"continent_exp": "Continent_Exp"}))
     put(raw / "c.parquet", REPORTS.append_column("channel", pa.array(["fax"] * 3)))
     kept = jobs.filter_continent(spark, str(raw), target).rows
-    assert_same_rows(kept.select("report_id", "channel"), [(1, None), (2, None), (1, "fax"), (2, "fax")])
+    expected = [(1, None), (2, None), (1, "fax"), (2, "fax")]
+    assert_same_rows(kept.select("report_id", "channel"), expected)
 
 
 @pytest.mark.parametrize("name", ["a.parquet", "b.parquet"], ids=["every file", "one file"])
@@ -163,6 +164,12 @@ def test_replacing_runs_leave_the_same_rows_even_after_a_failed_one(spark, url,
     assert_undisturbed(tables)
 
 
+def test_a_single_job_reads_the_current_version_of_a_replaced_table(spark, url, target):
+    run_replacing(spark, url, target)
+    raw = run_replacing(spark, url, target)["data"]
+    assert_same_rows(jobs.filter_continent(spark, raw.root, target + "2").rows, EUROPEAN)
+
+
 def test_a_run_that_stopped_while_writing_resumes_without_its_source(spark, url, target):
     def stopping_filter(spark, source, folder):
         rows = spark.read.parquet(source)
@@ -170,8 +177,9 @@ def test_a_run_that_stopped_while_writing_resumes_without_its_source(spark, url,
         append_files(rows.where(F.assert_true(F.col("report_id") < 3).isNull()), folder)
 
     run_id = "scheduled 2021-03-01T00:00:00+00:00"
+    stages = daily_stages() | {"filtered": stopping_filter}
     with pytest.raises(Exception, match="is not true"):
-        run_replacing(spark, url, target, daily_stages() | {"filtered": stopping_filter}, run_id=run_id)
+        run_replacing(spark, url, target, stages, run_id=run_id)
     assert_undisturbed(run_replacing(spark, url + ".gone", target, run_id=run_id))
 
 

@@ -66,7 +66,8 @@ def test_reports_are_read_once_and_combined_before_any_shuffle(spark, sample_dir
 
 
 def test_top_areas_are_cut_down_before_a_countrys_areas_meet(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of(trends.top_areas_by_month(spark, sample_dir)))
+    plan = plan_of(trends.top_areas_by_month(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
 def test_areas_are_broadcast_only_while_spark_finds_them_small(spark, sample_dir):

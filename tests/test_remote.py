@@ -22,7 +22,7 @@ BODY = parquet_bytes(REPORTS, row_group_size=20)
 SMALL_PIECES = {"spark.sql.files.maxPartitionBytes": "8k"}
 
 
-def server(body: bytes = BODY, status: int = 200, versions: tuple[str, str] | None = None) -> Network:
+def server(body: bytes = BODY, status: int = 200, versions: tuple[str, ...] = ()) -> Network:
     """A server that sends byte ranges if it has `versions`: the one it announces, and its own."""
 
     def open_url(request, timeout):
@@ -57,7 +57,7 @@ def test_a_large_file_is_read_in_ranges_by_many_tasks(spark):
 
 
 def test_a_file_that_changes_while_it_is_read_fails_the_job(spark):
-    with scoped_settings(spark, SMALL_PIECES), pytest.raises(Exception, match="cannot reach .* 412"):
+    with scoped_settings(spark, SMALL_PIECES), pytest.raises(Exception, match="cannot reach.*412"):
         read_url(spark, URL, server(versions=('"1"', '"2"')))
 
 
@@ -79,7 +79,8 @@ def test_silence_is_accounted_for(spark, tmp_path):
     def silent(request, timeout):
         raise TimeoutError
 
-    account = ingest_url_list(entries(spark, URL, "no url"), str(tmp_path), Network(open_url=silent))
+    listed = entries(spark, URL, "no url")
+    account = ingest_url_list(listed, str(tmp_path), Network(open_url=silent))
     assert_same_rows(account, [(0, "no_answer", 0, 0), (1, "no_answer", 0, 0)])
 
 

@@ -21,13 +21,13 @@ def test_no_file_exceeds_a_hundred_batches(spark, tmp_path):
 
 
 def test_thinly_spread_rows_are_gathered_into_full_files(spark, tmp_path):
-    append_files(sized(spark.range(350, numPartitions=20), 100), str(tmp_path), 100)
+    append_files(sized(spark.range(350, numPartitions=20), 100, 350), str(tmp_path), 100)
     assert sum(file_rows(tmp_path)) == 350 and min(file_rows(tmp_path)) >= 100
 
 
 def test_rows_that_fill_every_task_are_not_shuffled(spark):
     frame = spark.range(3500, numPartitions=20)
-    assert sized(frame, 100) is frame
+    assert sized(frame, 100, 3500) is frame
 
 
 def test_a_batch_size_must_be_positive(spark, tmp_path):
@@ -64,7 +64,8 @@ def test_years_of_any_size_get_files_within_bounds(spark, tmp_path):
     manifest = write_by_year(reports, str(tmp_path / "years"), str(tmp_path / "manifest"), 50)
     for year, n_rows in {2020: 30_000, 2021: 700, 0: 150, 20: 3}.items():
         on_disk = file_rows(tmp_path / "years" / f"year_folder={year}")
-        assert sum(on_disk) == n_rows and max(on_disk) <= 5000 and len(on_disk) <= math.ceil(n_rows / 50)
+        assert sum(on_disk) == n_rows
+        assert max(on_disk) <= 5000 and len(on_disk) <= math.ceil(n_rows / 50)
         assert sorted(row.n_rows for row in manifest.collect() if row.year == year) == on_disk
     assert_same_rows(spark.read.parquet(str(tmp_path / "years")).drop("year_folder"), rows)
 
@@ -77,7 +78,8 @@ def test_the_branches_together_equal_the_source(spark, odd_dir, tmp_path):
 
 
 def test_sound_and_quarantined_reports_together_equal_the_source(spark, odd_dir, tmp_path):
-    tables = [read_table(spark, odd_dir, n) for n in ("case_reports", "territories", "reporting_areas")]
+    names = ("case_reports", "territories", "reporting_areas")
+    tables = [read_table(spark, odd_dir, name) for name in names]
     validation = validate_reports(*tables, str(tmp_path))
     sound = spark.read.parquet(str(tmp_path / "verdict=sound" / "reason=none"))
     assert_same_rows(sound, validation.sound)
@@ -86,8 +88,8 @@ def test_sound_and_quarantined_reports_together_equal_the_source(spark, odd_dir,
 
 def test_no_object_is_restored_outside_its_root(spark, tmp_path):
     keys = ["data/a b.gz", "../escaped", "/absolute", "data/./a b.gz", "data/"]
-    objects = frame_of(spark, "object_key string, body binary", [(key, key.encode()) for key in keys])
+    objects = frame_of(spark, "object_key string, body binary", zip(keys, map(str.encode, keys)))
     assert restore_objects(objects, str(tmp_path / "bucket")) == 5
     assert [path.name for path in tmp_path.iterdir()] == ["bucket"]
-    assert [path.read_bytes() for path in (tmp_path / "bucket" / "data").iterdir()] == [b"data/a b.gz"]
+    assert [path.read_bytes() for path in tmp_path.glob("bucket/data/*")] == [b"data/a b.gz"]
     assert len(list((tmp_path / "bucket" / "_unsafe_keys").iterdir())) == 4
