@@ -22,9 +22,11 @@ from epitally.storage.filesystem import exists
 from epitally.storage.object_store import arrow_location
 
 # Opening a file is reckoned to cost as much as reading this many bytes.
-OPEN_COST_BYTES = 64 << 10
+_OPEN_COST_BYTES = 64 << 10
 # A file up to this size is fetched in one request.
-SMALL_FILE_BYTES = 1 << 20
+_SMALL_FILE_BYTES = 1 << 20
+# Files are cut no finer than this merely to keep all task slots busy.
+_MIN_PIECE_BYTES = 4 << 20
 
 FILES_SCHEMA = StructType([StructField("name", StringType()), StructField("n_bytes", LongType())])
 
@@ -55,15 +57,16 @@ class FileSet:
     def pieces(self) -> DataFrame:
         """One row per piece of a file, with `piece` and `n_pieces`, spread over enough tasks."""
         spark = self.files.sparkSession
-        limit = piece_bytes(spark)
-        work = math.ceil((self.n_bytes + self.n_files * OPEN_COST_BYTES) / limit)
+        slots = task_slots(spark)
+        limit = min(max_piece_bytes(spark), max(_MIN_PIECE_BYTES, math.ceil(self.n_bytes / slots)))
+        work = math.ceil((self.n_bytes + self.n_files * _OPEN_COST_BYTES) / max_piece_bytes(spark))
         most_pieces = self.n_files + self.n_bytes // limit
-        n_tasks = max(1, min(most_pieces, max(work, task_slots(spark))))
+        n_tasks = max(1, min(most_pieces, max(work, slots)))
         n_pieces = F.greatest(F.ceil(F.col("n_bytes") / limit), F.lit(1))
         return (
             self.files.withColumn("n_pieces", n_pieces)
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-            .repartition(n_tasks, "name", "piece")
+            .repartition(n_tasks)
         )
 
 
@@ -82,8 +85,8 @@ class Listing:
         return FileSet(files, self.read_range, len(self.entries), n_bytes)
 
 
-def piece_bytes(spark: SparkSession) -> int:
-    """The size of a piece, which is that of the session's file splits."""
+def max_piece_bytes(spark: SparkSession) -> int:
+    """The greatest size of a piece, which is that of the session's file splits."""
     setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower().removesuffix("b")
     digits = setting.rstrip("kmgt")
     return int(digits) << 10 * ["", "k", "m", "g", "t"].index(setting[len(digits) :])
@@ -127,7 +130,7 @@ def range_reader(filesystem: arrow_fs.FileSystem, folder: str) -> ReadRange:
 def open_parquet(read_range: ReadRange, name: str, n_bytes: int) -> pq.ParquetFile:
     """Open a file. A failure of the store is a `StoreError`; any other is the file's own fault."""
     source = _RangeFile(read_range, name, n_bytes)
-    if n_bytes <= SMALL_FILE_BYTES:
+    if n_bytes <= _SMALL_FILE_BYTES:
         source = pa.BufferReader(source.read())
     return pq.ParquetFile(
         source, pre_buffer=False, coerce_int96_timestamp_unit="us", page_checksum_verification=True

@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from epitally.errors import FetchError, NoInputError
 from epitally.session import Batches, literal_frame, map_batches, task_slots
-from epitally.sources.files import FileSet, Listing, StoredFile, piece_bytes, range_reader
+from epitally.sources.files import FileSet, Listing, StoredFile, max_piece_bytes, range_reader
 from epitally.sources.prefix import FileRules, Scan, scan_prefix, take_inventory
 from epitally.storage.filesystem import join_path, make_folder, resolve
 from epitally.storage.object_store import arrow_location
@@ -174,7 +174,7 @@ def read_url(spark: SparkSession, url: str, network: Network = Network()) -> Sca
             raise FetchError(str(error)) from error
 
     listing = _ranged_listing(url, network)
-    if listing and listing.entries[0].n_bytes > piece_bytes(spark):
+    if listing and listing.entries[0].n_bytes > max_piece_bytes(spark):
         inventory = take_inventory(listing.file_set(spark), FileRules())
         return Scan(inventory.read(), inventory.n_rows, inventory)
 

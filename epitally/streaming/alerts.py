@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from epitally.functions.dates import week_start
 from epitally.functions.defaults import zero_if_null
-from epitally.functions.measures import rate_per_100k, reaches_rate
+from epitally.functions.measures import rate_per_100k, reaches_rate, total
+from epitally.operators.aggregates import latest_per_key
 from epitally.operators.filters import keep_filled
 from epitally.plans.series import populated
 from epitally.schemas import schema_of
-from epitally.streaming.job import LARGE_STATE, StreamingJob, batch_label
+from epitally.streaming.job import StreamingJob, batch_label
 
 # An area's successive windows share an entry in the state store, which saves most of its lookups.
 _WINDOWS_PER_BLOCK = 8
@@ -24,15 +25,24 @@ class IncidenceAlerts(StreamingJob):
     """Keeps a table of the areas and two-week windows with at least `per_100k` cases.
 
     A window starts every Monday, so a report falls into two. There is no watermark, as a report
-    must count however late it is. Each batch looks only at the sums that it changed, and raises,
-    updates or withdraws their alerts; doing so twice, after a stop, changes nothing.
+    must count however late it is. A batch appends the alerts that it raises, updates or withdraws,
+    so its cost does not grow with the table; the latest entry of an area and window holds. Every
+    `batches_per_rewrite` batches the table is rewritten with only the standing alerts.
 
     The state grows with the areas. The first run fixes into how many `state_partitions` it is
     split, by default the session's shuffle partitions.
     """
 
     schema = schema_of("area_id", "date_rep", "cases")
-    settings = LARGE_STATE
+    batches_per_rewrite = 30
+    # The state lies off the heap, and only its changes are checkpointed.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
     def __init__(
         self,
@@ -44,57 +54,62 @@ class IncidenceAlerts(StreamingJob):
         state_partitions: int | None = None,
     ):
         super().__init__(spark, inbox, work)
-        self.state_partitions = state_partitions
-        self.areas, self.per_100k = areas, per_100k
+        self.areas, self.per_100k, self.state_partitions = areas, per_100k, state_partitions
         self.alerts = self._table("alerts")
 
     def result(self) -> DataFrame:
-        return self.alerts.read(self._alerts_in(self._blocks()).schema)
+        return self._standing().drop("active", "batch_id")
 
     def _writers(self) -> Mapping[str, DataStreamWriter]:
         changes = self._blocks().writeStream.outputMode("update")
         return {"alerts": changes.foreachBatch(self._revise_alerts)}
 
     def _blocks(self) -> DataFrame:
-        """Per area and block, the `sums` of cases in each of the block's windows."""
+        """Per area and block: each window's sum of cases, and what `corrections` took off them."""
         week = week_start("date_rep")
-        in_windows = keep_filled(self._arrivals(), "area_id", "date_rep").select(
-            "area_id", "cases", F.explode(F.array(F.date_sub(week, 7), week)).alias("window_start")
-        )
-        days_in = F.datediff("window_start", "block_start")
+        days_in = F.pmod(F.datediff("window_start", F.lit(_A_MONDAY)), 7 * _WINDOWS_PER_BLOCK)
         sums = (
             F.sum(F.when(days_in == 7 * window, zero_if_null("cases")))
             for window in range(_WINDOWS_PER_BLOCK)
         )
-        blocks = _with_block_start(in_windows).groupBy("area_id", "block_start")
-        return blocks.agg(F.array(*sums).alias("sums"))
+        return (
+            keep_filled(self._arrivals(), "area_id", "date_rep")
+            .withColumn("window_start", F.explode(F.array(F.date_sub(week, 7), week)))
+            .groupBy("area_id", F.date_sub("window_start", days_in).alias("block_start"))
+            .agg(
+                F.array(*sums).alias("sums"),
+                total(-F.least("cases", F.lit(0))).alias("corrections"),
+            )
+        )
 
-    def _alerts_in(self, blocks: DataFrame) -> DataFrame:
+    def _entries(self, blocks: DataFrame, batch_id: int) -> DataFrame:
+        """The windows that have an alert, or may once have had one, and whether it is `active`."""
+        at_its_highest = F.col("cases") + F.col("corrections")
         return (
             blocks.join(populated(self.areas), "area_id")
             .select("*", F.posexplode("sums").alias("window", "cases"))
-            .where(reaches_rate("cases", "population", self.per_100k))
+            .where(reaches_rate(at_its_highest, "population", self.per_100k))
             .select(
                 "area_id",
                 F.date_add("block_start", 7 * F.col("window")).alias("window_start"),
                 "cases",
                 rate_per_100k("cases", "population").alias("rate"),
+                reaches_rate("cases", "population", self.per_100k).alias("active"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
         )
 
+    def _standing(self) -> DataFrame:
+        entries = self.alerts.read(if_absent=self._entries(self._blocks(), 0).schema)
+        return latest_per_key(entries, ["area_id", "window_start"], ["batch_id"]).where("active")
+
     def _revise_alerts(self, changed: DataFrame, batch_id: int) -> None:
-        # The state advances as the batch is read, so it is read in full, and only once.
+        # The state advances as the batch is read, so even a replayed batch is read in full, once.
         changed.persist().count()
         try:
-            current = self._alerts_in(changed)
-            standing = _with_block_start(self.alerts.read(current.schema))
-            unchanged = standing.join(changed, ["area_id", "block_start"], "left_anti")
-            revised = current.unionByName(unchanged.drop("block_start"))
-            self.alerts.replace(revised, batch_label(batch_id))
+            if not self.alerts.has_load(batch_label(batch_id)):
+                self.alerts.append(self._entries(changed, batch_id), batch_label(batch_id))
         finally:
             changed.unpersist()
-
-
-def _with_block_start(windows: DataFrame) -> DataFrame:
-    days_in = F.pmod(F.datediff("window_start", F.lit(_A_MONDAY)), F.lit(7 * _WINDOWS_PER_BLOCK))
-    return windows.withColumn("block_start", F.date_sub("window_start", days_in))
+        if (batch_id + 1) % self.batches_per_rewrite == 0:
+            self.alerts.replace(self._standing())

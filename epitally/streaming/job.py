@@ -12,15 +12,6 @@ from epitally.session import scoped_settings
 from epitally.storage.filesystem import escape_glob, join_path, make_folder
 from epitally.storage.published import PublishedTable
 
-# For state that grows with the data: off the heap, and checkpointed as changes only.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _INBOX_OPTIONS = {
     "pathGlobFilter": "*.parquet",
     "recursiveFileLookup": "true",

@@ -96,9 +96,11 @@ def test_lateness_begins_exactly_at_the_deadline(spark, folders):
     assert_same_rows(job.late_or_undated().select("report_id"), [(1,), (2,)])
 
 
-def test_alerts_are_raised_updated_and_withdrawn(spark, folders):
+@pytest.mark.parametrize("batches_per_rewrite", [2, 30])
+def test_alerts_are_raised_updated_and_withdrawn(spark, folders, batches_per_rewrite):
     areas = frame_of(spark, "area_id long, population long", [(1, 1000), (2, 1000)])
     job = IncidenceAlerts(spark, *folders, areas)
+    job.batches_per_rewrite = batches_per_rewrite
     standing = [(2, day(-7), 5, 500.0), (2, day(0), 5, 500.0)]
     assert_same_rows(process(job, report(1, cases=4), report(2, area_id=2, cases=5)), standing)
 
