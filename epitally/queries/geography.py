@@ -36,13 +36,14 @@ links AS (
         UNION SELECT neighbor_area_id, area_id FROM area_borders)
     JOIN hot here ON here.area_id = a
     JOIN hot there ON there.area_id = b AND there.period = here.period),
-reach(period, area_id, other) AS (
+reach(period, origin, area_id) AS (
     SELECT period, area_id, area_id FROM hot
     UNION
-    SELECT period, area_id, b FROM reach JOIN links USING (period) WHERE a = other)
+    SELECT reach.period, origin, b
+    FROM reach JOIN links ON links.period = reach.period AND a = area_id WHERE b > origin)
 SELECT period AS month_start, area_id, cluster_id, count(*) OVER outbreak AS n_areas,
     (sum(cases) OVER outbreak)::BIGINT AS cluster_cases
-FROM hot JOIN (SELECT period, area_id, min(other) AS cluster_id FROM reach GROUP BY ALL)
+FROM hot JOIN (SELECT period, area_id, min(origin) AS cluster_id FROM reach GROUP BY ALL)
     USING (period, area_id)
 WINDOW outbreak AS (PARTITION BY period, cluster_id)"""
 

@@ -94,7 +94,8 @@ QUICK_REVISIONS_SQL = """
 SELECT DISTINCT revision_id, report_id, change_type, load_ts, revised_ts,
     CASE change_type WHEN 'upsert' THEN coalesce(v.cases, 0) ELSE 0 END - coalesce(r.cases, 0)
         AS cases_change
-FROM case_revisions v JOIN case_reports r USING (report_id)
+FROM case_revisions v
+JOIN (SELECT DISTINCT report_id, load_ts, cases FROM case_reports) r USING (report_id)
 WHERE change_type IN ('upsert', 'delete')
     AND revised_ts BETWEEN load_ts AND load_ts + INTERVAL 168 HOURS"""
 
