@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
 
+from epitally.errors import EpitallyError
 from epitally.functions.defaults import zero_if_null
 from epitally.plans import series
 from epitally.session import literal_frame
@@ -19,6 +20,7 @@ from epitally.storage.scratch import materialize
 # The clusters are settled once no centre moves further than this. By the triangle inequality no
 # area is then nearer to another centre than to its own by more than twice as much.
 TOLERANCE = 0.0004
+_MAX_PASSES = 500
 
 _CENTRES = StructType(
     [
@@ -50,7 +52,7 @@ def cluster_curves(
     curves, months = _curves(reports, areas)
     dividing, means = [[]], []
     if months:
-        k_means = KMeans(k=n_clusters, seed=seed, tol=TOLERANCE / 2, maxIter=100)
+        k_means = KMeans(k=n_clusters, seed=seed, tol=TOLERANCE / 2, maxIter=_MAX_PASSES)
         model = k_means.fit(curves.select(array_to_vector(F.col("curve")).alias("features")))
         start = [centre.tolist() for centre in model.clusterCenters()]
         dividing, means = _settle(curves, start, n_clusters)
@@ -94,7 +96,7 @@ def _settle(
 
     Spark's k-means may stop early or leave a cluster empty; this carries on from there.
     """
-    while True:
+    for _ in range(_MAX_PASSES):
         means = _cluster_means(curves, centres)
         if len(means) < wanted:
             wanted = curves.select("curve").distinct().limit(wanted).count()
@@ -105,6 +107,7 @@ def _settle(
             return centres, means
         else:
             centres = means
+    raise EpitallyError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _cluster_means(curves: DataFrame, centres: list[Curve]) -> list[Curve]:

@@ -35,7 +35,7 @@ links AS (
     FROM (SELECT area_id AS a, neighbor_area_id AS b FROM area_borders
         UNION SELECT neighbor_area_id, area_id FROM area_borders)
     JOIN hot here ON here.area_id = a
-    JOIN hot there ON there.area_id = b AND there.period = here.period),
+    SEMI JOIN hot there ON there.area_id = b AND there.period = here.period),
 reach(period, origin, area_id) AS (
     SELECT period, area_id, area_id FROM hot
     UNION

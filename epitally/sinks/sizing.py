@@ -38,8 +38,11 @@ def sized(frame: DataFrame, batch_size: int, n_rows: int) -> DataFrame:
     return frame.repartition(_file_count(n_rows, batch_size, task_slots(frame.sparkSession)))
 
 
-def sized_per_value(frame: DataFrame, column: str, batch_size: int) -> DataFrame:
-    """Like `sized`, for a write with one subfolder per value of `column`, which is never null."""
+def sized_per_value(frame: DataFrame, column: str, batch_size: int, spread_by: str) -> DataFrame:
+    """Like `sized`, for a write with one subfolder per value of `column`, which is never null.
+
+    Where a value's rows are gathered into several files, `spread_by` deals them out.
+    """
     n_tasks, slots = frame.rdd.getNumPartitions(), task_slots(frame.sparkSession)
     if n_tasks <= 1:
         return frame
@@ -52,7 +55,7 @@ def sized_per_value(frame: DataFrame, column: str, batch_size: int) -> DataFrame
     planned = F.map_from_arrays(F.lit(list(thin)), F.lit(list(thin.values())))
     n_files = F.coalesce(planned[F.col(column)], F.lit(1))
     # Hashing the task's number too spreads equal rows, and a retried task repeats its choices.
-    file_number = F.pmod(F.xxhash64(F.spark_partition_id(), frame.columns[0]), n_files)
+    file_number = F.pmod(F.xxhash64(F.spark_partition_id(), spread_by), n_files)
     in_place = F.col(column).isin(dense)
     n_gathering = max(slots, min(n_tasks, sum(thin.values())))
     gathered = frame.where(~in_place).repartition(n_gathering, column, file_number)

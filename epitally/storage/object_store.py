@@ -84,7 +84,10 @@ def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem,
         return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
     authority, _, key = rest.removeprefix("//").partition("/")
     if scheme in ("s3", "s3a"):
-        return arrow_fs.S3FileSystem(**arrow_s3_options(spark, authority)), f"{authority}/{key}"
+        options = arrow_s3_options(spark, authority)
+        if not options.keys() & {"region", "endpoint_override"}:
+            options["region"] = arrow_fs.resolve_s3_region(authority)
+        return arrow_fs.S3FileSystem(**options), f"{authority}/{key}"
     filesystem, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return filesystem, f"{root.rstrip('/')}/{key}"
 

@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epitally.functions.defaults import zero_if_null
 from epitally.operators.cleaning import clean_records
@@ -47,9 +47,13 @@ class RevisedTotals(StreamingJob):
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _writers(self) -> Mapping[str, DataStreamWriter]:
+    def start(self, **trigger) -> list[StreamingQuery]:
+        """Book the original reports, unless an earlier run has, and start on the revisions."""
         originals = original_versions(self.reports, RECORD_COLUMNS)
         self._book(originals.withColumn("sign", F.lit(1)), _ORIGINALS)
+        return super().start(**trigger)
+
+    def _writers(self) -> Mapping[str, DataStreamWriter]:
         versions = revised_versions(self._arrivals(), RECORD_COLUMNS)
         return {"totals": versions.writeStream.foreachBatch(self._apply)}
 

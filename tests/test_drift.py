@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from epitally.errors import PublishError, UnusableFileError
-from epitally.plans import housekeeping, jobs
+from epitally.plans import archives, daily, housekeeping, jobs
 from epitally.schemas import REPORT_FILE_SCHEMA
 from epitally.session import scoped_settings
 from epitally.sources.files import FileSet, list_parquet_files
@@ -78,6 +78,16 @@ def test_an_ingested_untyped_column_still_fits_later_loads(spark, tmp_path):
     assert jobs.filter_continent(spark, raw, str(tmp_path / "filtered")).rows.count() == 1
 
 
+def test_untyped_columns_pass_through_the_whole_chain(spark, tmp_path):
+    untyped = {name: pa.nulls(2) for name in ("year", "month", "deaths")}
+    stated = {"country_territory_code": ["GBR", "NLD"], "continent_exp": ["Europe"] * 2}
+    source = pa.table({"cases": [1, 2], "tags": [[], None], **stated, **untyped})
+    url = put(tmp_path / "source.parquet", source).as_uri()
+    tables = daily.run_replacing(spark, url, str(tmp_path / "bucket"))
+    assert_same_rows(tables["data"].read().collect(), source)
+    assert_same_rows(tables["aggregated"].read(), [(0, None, 1, 0, 2, 0)])
+
+
 def test_old_style_timestamps_stay_instants(spark, tmp_path):
     table = pa.table({"at": [datetime(2020, 3, 8, 2, 30, tzinfo=UTC)]})
     put(tmp_path / "old.parquet", table, use_deprecated_int96_timestamps=True, store_schema=False)
@@ -137,6 +147,6 @@ def test_a_preview_looks_past_any_number_of_broken_files(spark):
         for name, cases in (("a", [3]), ("B", [7, 7]))
     ]
     columns = "object_key string, modified_ts timestamp_ntz, body binary"
-    head = housekeeping.preview_newest_object(frame_of(spark, columns, broken + sound), "data")
+    head = archives.preview_newest_object(frame_of(spark, columns, broken + sound), "data")
     expected = [(1, "data/B.parquet", 7), (2, "data/B.parquet", 7)]
     assert_same_rows(head.select("row_no", "object_key", "cases"), expected)

@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.plans.housekeeping import write_by_continent, write_by_year
 from epitally.plans.quality import validate_reports
+from epitally.plans.subfolders import write_by_continent, write_by_year
 from epitally.sinks.objects import restore_objects
 from epitally.sinks.parquet import append_files
 from epitally.sinks.sizing import sized
