@@ -7,6 +7,7 @@ output. `epitally.plans.daily` chains them into a run that can be repeated.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from epitally.plans.comparison import compare_monthly
 from epitally.schemas import (
@@ -14,9 +15,9 @@ from epitally.schemas import (
     COUNTRY,
     DEFAULT_CONTINENT,
     DEFAULT_COUNTRIES,
+    JOB_SCHEMA,
     RECORD_COLUMNS,
     RECORD_SCHEMA,
-    REPORT_FILE_SCHEMA,
 )
 from epitally.session import time_limit
 from epitally.sinks.parquet import WrittenFiles, append_files
@@ -53,15 +54,17 @@ def filter_continent(
     target: str,
     *,
     continent: str = DEFAULT_CONTINENT,
+    declared: StructType = JOB_SCHEMA,
     batch_size: int = DEFAULT_BATCH_SIZE,
     strict: bool = True,
 ) -> WrittenFiles:
     """Append the reports of exactly this continent, with all their columns, to `target`.
 
-    A file without the continent column gives no rows. An unusable file fails a `strict` job;
-    otherwise it is skipped and listed in `set_aside_folder(target)`.
+    A file without the continent column gives no rows. Files that differ are read as the `declared`
+    columns and whichever others they have. One that is unreadable or does not fit those types
+    fails a `strict` job; otherwise it is skipped and listed in `set_aside_folder(target)`.
     """
-    rules = FileRules(REPORT_FILE_SCHEMA, strict=strict)
+    rules = FileRules(declared, strict=strict)
     scan = scan_prefix(spark, source, rules, Match(CONTINENT, [continent]))
     report_set_aside(scan.inventory, target)
     # Counting the kept rows would take a second scan, so files are sized by the rows read.
@@ -90,7 +93,7 @@ def aggregate(
 
 def dump(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Append every row under `source` to `target` as a line of JSON; return the lines parsed."""
-    rows = scan_prefix(spark, source, FileRules(REPORT_FILE_SCHEMA)).rows
+    rows = scan_prefix(spark, source, FileRules(JOB_SCHEMA, keep_clashes=True)).rows
     append_json_lines(rows, target)
     return read_json_lines(spark, target, rows.schema)
 

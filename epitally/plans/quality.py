@@ -1,10 +1,11 @@
 """How sound the raw reports are, and what can be done about the unsound ones."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,15 +18,13 @@ from epitally.operators.lookup import flag_unlisted
 from epitally.schemas import (
     CONTINENT,
     COUNTRY,
-    COUNTS,
     DEFAULT_CONTINENT,
     DEFAULT_COUNTRIES,
+    JOB_COLUMNS,
     PERIOD,
 )
 from epitally.sinks.parquet import append_files
 
-PROFILED_COLUMNS = (*PERIOD, COUNTRY, CONTINENT, *COUNTS)
-
 
 @dataclass(frozen=True)
 class Validation:
@@ -86,7 +85,7 @@ def repair_keys(reports: DataFrame, territories: DataFrame) -> DataFrame:
     better = {**_period_of_date(), COUNTRY: F.col("_code"), CONTINENT: F.col("_continent")}
     mended = {name: F.coalesce(value, name) for name, value in better.items()}
     unchanged = [value.eqNullSafe(F.col(name)) for name, value in mended.items()]
-    repaired = ~reduce(lambda a, b: a & b, unchanged)
+    repaired = ~reduce(operator.and_, unchanged)
     return (
         reports.join(listed, code == F.col("_code"), "left")
         .withColumns({**mended, "repaired": repaired})
@@ -134,7 +133,7 @@ def stage_losses(
     return groups.withColumn("fate", fate).groupBy("fate").agg(*sums)
 
 
-def profile_columns(frame: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
+def profile_columns(frame: DataFrame, columns: Sequence[str] = JOB_COLUMNS) -> DataFrame:
     """One row per column with exact counts of its null, blank, negative and distinct values.
 
     Blank means empty text or the number 0. Each column is scanned on its own and reduced to its
@@ -159,5 +158,5 @@ def profile_columns(frame: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     return reduce(DataFrame.unionByName, map(profile, columns))
 
 
-def _period_of_date() -> dict:
+def _period_of_date() -> dict[str, Column]:
     return {"year": F.year("date_rep").cast("bigint"), "month": F.month("date_rep").cast("string")}

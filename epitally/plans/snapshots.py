@@ -5,7 +5,7 @@ Rows with the same report and snapshot date are copies of each other.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitally.schemas import COUNTS, REPORT_COLUMNS
@@ -104,5 +104,5 @@ def _calendar(snapshots: DataFrame) -> DataFrame:
     return issues.withColumn("next_date", F.get("dates", F.col("issue") + 1)).drop("dates")
 
 
-def _report_order():
+def _report_order() -> WindowSpec:
     return Window.partitionBy("report_id").orderBy("issue")

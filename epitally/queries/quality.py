@@ -11,7 +11,7 @@ from epitally.queries.common import (
     reporting_areas,
     stored,
 )
-from epitally.schemas import CONTINENT, COUNTRY, COUNTS, PERIOD
+from epitally.schemas import CONTINENT, COUNTRY, COUNTS, JOB_COLUMNS
 from epitally.sources.tables import read_table
 
 QUARANTINE_REASONS_SQL = """
@@ -88,7 +88,7 @@ def repair_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with its country, continent, year and month mended where that is possible."""
     territories = read_table(spark, data_dir, "territories")
     mended = quality.repair_keys(case_reports(spark, data_dir), territories)
-    return mended.select("report_id", *PERIOD, COUNTRY, CONTINENT, *COUNTS, "repaired")
+    return mended.select("report_id", *JOB_COLUMNS, "repaired")
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(

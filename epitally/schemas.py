@@ -23,9 +23,10 @@ PERIOD = ("year", "month")
 COUNTRY_MONTH = ("year", COUNTRY, "month")
 COUNTS = ("cases", "deaths")
 
-# What the aggregate job needs of a report, and everything that a report states.
+# What the aggregate job needs of a report, what it and the filter need, and all that a report says.
 RECORD_COLUMNS = (*PERIOD, COUNTRY, *COUNTS)
-REPORT_COLUMNS = ("area_id", "date_rep", *PERIOD, COUNTRY, CONTINENT, *COUNTS)
+JOB_COLUMNS = (*PERIOD, COUNTRY, CONTINENT, *COUNTS)
+REPORT_COLUMNS = ("area_id", "date_rep", *JOB_COLUMNS)
 
 COLUMN_TYPES = {
     "report_id": LongType(),
@@ -52,5 +53,6 @@ def schema_of(*names: str) -> StructType:
 
 
 RECORD_SCHEMA = schema_of(*RECORD_COLUMNS)
+JOB_SCHEMA = schema_of(*JOB_COLUMNS)
 CASE_REPORT_SCHEMA = schema_of("report_id", *REPORT_COLUMNS, "country_name", "load_ts", "note")
-REPORT_FILE_SCHEMA = schema_of("report_id", "date_rep", *PERIOD, COUNTRY, CONTINENT, *COUNTS)
+REPORT_FILE_SCHEMA = schema_of("report_id", "date_rep", *JOB_COLUMNS)

@@ -5,7 +5,7 @@ as text or as a number, and no type at all where a batch held only nulls.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -96,6 +96,17 @@ def accepted_kinds(declared: T.StructField) -> list[str]:
     return [*kinds, INTEGER] if declared.name == "month" else kinds
 
 
+def own_layout(columns: Sequence[FileColumn], declared: T.StructType) -> CommonLayout:
+    """The `columns` of files that agree, as they are, but for declared untyped ones."""
+    fields = [
+        declared[column.name]
+        if column.kind == UNTYPED and column.name in declared.names
+        else T.StructField(column.name, column.data_type())
+        for column in columns
+    ]
+    return CommonLayout(T.StructType(fields), dict(zip(columns, count())))
+
+
 def common_layout(
     columns: Iterable[FileColumn], declared: T.StructType, extras: bool = True
 ) -> CommonLayout:

@@ -6,7 +6,7 @@ columns and read into a common schema.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +25,7 @@ from epitally.sources.layouts import (
     accepted_kinds,
     common_layout,
     file_columns,
+    own_layout,
 )
 from epitally.storage.filesystem import escape_glob, join_path
 from epitally.storage.published import PublishedTable
@@ -61,8 +62,8 @@ class Inventory:
     """A set of files, sorted by some `FileRules` into the usable ones and the rest.
 
     `findings` are those of `inspect_files`, with each file's `problem`, if it has one. `columns`
-    are the distinct columns of the usable files, and `uniform` says whether each of those files
-    has all of them.
+    are the distinct columns of the usable files, and `uniform` says whether they make one schema
+    that each of those files has.
     """
 
     rules: FileRules
@@ -92,7 +93,7 @@ class Inventory:
 class Scan:
     """The `rows` under a prefix, and how many the files hold before any filter.
 
-    There is an `inventory` unless Spark's own reader scans all the files.
+    A few files that agree need no `inventory`.
     """
 
     rows: DataFrame
@@ -115,14 +116,18 @@ def scan_prefix(
         raise NoInputError(f"there is no Parquet file directly under {prefix}")
 
     n_rows = _rows_if_few_and_uniform(listing, rules) if rules.strict else None
-    if n_rows is None:
-        inventory = take_inventory(listing.file_set(spark), rules)
-        n_rows = inventory.n_rows
-        if not (rules.strict and inventory.uniform and _suits_spark(listing, inventory.columns)):
-            return Scan(inventory.read(match), n_rows, inventory)
+    if n_rows is not None:
+        return Scan(_matching(_read_natively(spark, prefix, listing), match), n_rows)
 
-    rows = _read_natively(spark, prefix, listing)
-    return Scan(keep_listed(rows, *match) if match else rows, n_rows)
+    inventory = take_inventory(listing.file_set(spark), rules)
+    if not (rules.strict and inventory.uniform):
+        rows = inventory.read(match)
+    elif _suits_spark(listing, inventory.columns):
+        rows = _matching(_read_natively(spark, prefix, listing), match)
+    else:
+        layout = own_layout(inventory.columns, rules.declared)
+        rows = _matching(read_conformed(inventory.usable, layout), match)
+    return Scan(rows, inventory.n_rows, inventory)
 
 
 def inventory_of(spark: SparkSession, prefix: str, rules: FileRules) -> Inventory:
@@ -165,7 +170,7 @@ def take_inventory(file_set: FileSet, rules: FileRules) -> Inventory:
         n_rows=totals["n_rows"],
         n_set_aside=n_set_aside,
         columns=list(n_files_with),
-        uniform=set(n_files_with.values()) == {totals["n_files"]},
+        uniform=set(n_files_with.values()) == {totals["n_files"]} and _distinct_names(n_files_with),
     )
 
 
@@ -226,11 +231,19 @@ def _suits_spark(listing: Listing, columns: Sequence[FileColumn]) -> bool:
     """Whether Spark's reader can take these columns, and Hadoop these file names."""
     return (
         all(column.native for column in columns)
-        and len({column.name.lower() for column in columns}) == len(columns)
+        and _distinct_names(columns)
         and not any(re.search(r"^[_.]|:", entry.name) for entry in listing.entries)
     )
 
 
+def _distinct_names(columns: Collection[FileColumn]) -> bool:
+    return len({column.name.lower() for column in columns}) == len(columns)
+
+
+def _matching(rows: DataFrame, match: Match | None) -> DataFrame:
+    return keep_listed(rows, *match) if match else rows
+
+
 def _read_natively(spark: SparkSession, prefix: str, listing: Listing) -> DataFrame:
     if listing.has_subfolders:
         # Given the folder, Spark would take subfolders for partitions.

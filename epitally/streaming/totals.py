@@ -21,8 +21,7 @@ from epitally.schemas import (
     COUNTRY,
     DEFAULT_CONTINENT,
     DEFAULT_COUNTRIES,
-    RECORD_COLUMNS,
-    schema_of,
+    JOB_SCHEMA,
 )
 from epitally.storage.filesystem import join_path
 from epitally.storage.published import PublishedTable
@@ -36,7 +35,7 @@ _FEW_STORES = 4
 class LiveComparison(StreamingJob):
     """Keeps the monthly comparison of countries on one continent current."""
 
-    schema = schema_of(CONTINENT, *RECORD_COLUMNS)
+    schema = JOB_SCHEMA
     state_partitions = _FEW_STORES
 
     def __init__(

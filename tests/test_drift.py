@@ -88,6 +88,17 @@ def test_untyped_columns_pass_through_the_whole_chain(spark, tmp_path):
     assert_same_rows(tables["aggregated"].read(), [(0, None, 1, 0, 2, 0)])
 
 
+@pytest.mark.parametrize("other_cases", ["int16", "int64"], ids=["files agree", "files differ"])
+def test_the_filter_carries_a_feed_of_another_make(spark, tmp_path, other_cases):
+    moment = datetime(2020, 3, 2)
+    for number, cases in enumerate(("int16", other_cases)):
+        columns = {"date_rep": pa.array([moment], "timestamp[ns]"), "cases": pa.array([4], cases)}
+        put(tmp_path / f"raw/{number}.parquet", pa.table(columns | {"continent_exp": ["Europe"]}))
+    kept = jobs.filter_continent(spark, str(tmp_path / "raw"), str(tmp_path / "filtered")).rows
+    assert_same_rows(kept.select("date_rep", "cases"), [(moment, 4)] * 2)
+    assert ("deaths" in kept.columns) == (other_cases == "int64")
+
+
 def test_old_style_timestamps_stay_instants(spark, tmp_path):
     table = pa.table({"at": [datetime(2020, 3, 8, 2, 30, tzinfo=UTC)]})
     put(tmp_path / "old.parquet", table, use_deprecated_int96_timestamps=True, store_schema=False)
@@ -98,7 +109,7 @@ def test_old_style_timestamps_stay_instants(spark, tmp_path):
 @pytest.mark.parametrize("n_files", [2, FEW_FILES + 1])
 def test_files_that_agree_are_left_to_sparks_reader(spark, tmp_path, n_files):
     scan = scanned(spark, tmp_path, *[pa.table({"month": [0, 3]})] * n_files)
-    assert scan.inventory is None and scan.n_rows == 2 * n_files
+    assert len(scan.rows.inputFiles()) == n_files and scan.n_rows == 2 * n_files
     assert_same_rows(scan.rows, [(0,), (3,)] * n_files)
 
 
