@@ -12,6 +12,11 @@ from epitally.functions.columns import ColumnLike
 SALTS = 4096
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """A narrow table, marked for broadcast if a count finds it small, else left to a shuffle."""
+    return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else frame
+
+
 def key_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row as two structs: its `key`, and the whole row as `value`."""
     return frame.select(F.struct(*keys).alias("key"), F.struct("*").alias("value"))

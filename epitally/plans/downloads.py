@@ -29,7 +29,7 @@ def ingest_url_list(
     fails the job before the target is touched.
     """
     downloads = fetch_all(entries, transport, strict=strict)
-    rules = FileRules(REPORT_FILE_SCHEMA, keep_clashes=True, strict=strict)
+    rules = FileRules(REPORT_FILE_SCHEMA, keep_clashes=True, strict=strict, verify=True)
     inventory = take_inventory(downloads.fetched, rules)
     rows = sized(inventory.read(carry=["file_id"]), batch_size, inventory.n_rows)
     written = append_files(rows, target, batch_size)

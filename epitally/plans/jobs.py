@@ -44,7 +44,7 @@ def ingest(
     An error status, a missing file or running for over `seconds` fails the job and adds nothing.
     """
     with time_limit(spark, seconds):
-        scan = read_url(spark, url, network)
+        scan = read_url(spark, url, network, seconds)
         return append_files(sized(scan.rows, batch_size, scan.n_rows), target, batch_size)
 
 

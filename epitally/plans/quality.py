@@ -14,6 +14,7 @@ from epitally.functions.measures import row_and_count_totals, total
 from epitally.functions.text import ascii_upper
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.cleaning import clean_records
+from epitally.operators.joins import broadcast_if_small
 from epitally.operators.lookup import flag_unlisted
 from epitally.schemas import (
     CONTINENT,
@@ -51,7 +52,7 @@ def with_failure_reason(reports: DataFrame, territories: DataFrame, areas: DataF
         .when(F.col("_unknown_area"), "unknown_area")
         .when(F.col("cases").isNull() | F.col("deaths").isNull(), "no_count")
     )
-    listed = territories.select(COUNTRY, F.struct("continent").alias("_listed"))
+    listed = broadcast_if_small(territories.select(COUNTRY, F.struct("continent").alias("_listed")))
     looked_up = flag_unlisted(reports, areas, "area_id", "_unknown_area")
     return looked_up.join(listed, COUNTRY, "left").select(*reports.columns, reason.alias("reason"))
 
@@ -87,7 +88,7 @@ def repair_keys(reports: DataFrame, territories: DataFrame) -> DataFrame:
     unchanged = [value.eqNullSafe(F.col(name)) for name, value in mended.items()]
     repaired = ~reduce(operator.and_, unchanged)
     return (
-        reports.join(listed, code == F.col("_code"), "left")
+        reports.join(broadcast_if_small(listed), code == F.col("_code"), "left")
         .withColumns({**mended, "repaired": repaired})
         .drop(*listed.columns)
     )

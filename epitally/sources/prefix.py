@@ -46,8 +46,9 @@ class FileRules:
     extras: whether columns beyond the declared ones are kept.
     keep_clashes: whether a file still counts if it stores a declared column as an unfit type.
         That column then becomes an extra one.
-    strict: whether an unusable file fails the scan. If not, it is set aside, and all files are
-        decoded once beforehand so that a damaged one adds no row at all.
+    strict: whether an unusable file fails the scan. If not, it is set aside.
+    verify: whether all files are decoded beforehand, to find damage that no footer shows. A scan
+        that is not strict always does that, so that a damaged file adds no row at all.
     """
 
     declared: StructType = field(default_factory=StructType)
@@ -55,6 +56,7 @@ class FileRules:
     extras: bool = True
     keep_clashes: bool = False
     strict: bool = True
+    verify: bool = False
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,7 @@ def scan_prefix(
     if rules.strict and not listing.entries:
         raise NoInputError(f"there is no Parquet file directly under {prefix}")
 
-    n_rows = _rows_if_few_and_uniform(listing, rules) if rules.strict else None
+    n_rows = _rows_if_few_and_uniform(listing, rules)
     if n_rows is not None:
         return Scan(_matching(_read_natively(spark, prefix, listing), match), n_rows)
 
@@ -140,7 +142,7 @@ def take_inventory(file_set: FileSet, rules: FileRules) -> Inventory:
     usable = F.col("problem").isNull()
     summary = Observation()
     judged = (
-        inspect_files(file_set, verify=not rules.strict)
+        inspect_files(file_set, verify=rules.verify or not rules.strict)
         .withColumn("missing", missing_columns(rules.required))
         .withColumn("problem", _problem(rules))
         .observe(
@@ -214,7 +216,7 @@ def _problem(rules: FileRules) -> Column:
 
 def _rows_if_few_and_uniform(listing: Listing, rules: FileRules) -> int | None:
     """The row count of a few sound files that Spark's reader can scan as one; otherwise None."""
-    if len(listing.entries) > FEW_FILES:
+    if rules.verify or not rules.strict or len(listing.entries) > FEW_FILES:
         return None
     try:
         files = [open_parquet(listing.read_range, *entry) for entry in listing.entries]

@@ -161,11 +161,14 @@ def fetch_all(
     return Downloads(staging, fetched, failed)
 
 
-def read_url(spark: SparkSession, url: str, network: Network = Network()) -> Scan:
+def read_url(
+    spark: SparkSession, url: str, network: Network = Network(), seconds: float = DOWNLOAD_SECONDS
+) -> Scan:
     """The rows of the Parquet data at `url`, under the source's own schema.
 
     Data on a file system is read where it lies. A large file on the web is read by many tasks at
-    once if its server sends byte ranges. Any other is streamed to scratch space first.
+    once if its server sends byte ranges. Any other is first streamed to scratch space, which may
+    take up to `seconds`.
     """
     if urlsplit(url).scheme not in WEB_SCHEMES:
         try:
@@ -178,7 +181,8 @@ def read_url(spark: SparkSession, url: str, network: Network = Network()) -> Sca
         inventory = take_inventory(listing.file_set(spark), FileRules())
         return Scan(inventory.read(), inventory.n_rows, inventory)
 
-    downloads = fetch_all(literal_frame(spark, [(0, url)], _ENTRIES), network, strict=True)
+    entry = literal_frame(spark, [(0, url)], _ENTRIES)
+    downloads = fetch_all(entry, network, strict=True, seconds_each=seconds)
     return scan_prefix(spark, join_path(downloads.staging, downloads.fetched.files.first()["name"]))
 
 
@@ -194,24 +198,31 @@ def without_secrets(url: str) -> str:
 
 
 def _download(answer: Answer, filesystem: arrow_fs.FileSystem, folder: str, seconds: float) -> dict:
-    """Store one answer. Trouble with the sender is a result; trouble with the store is an error."""
-    status, deadline = answer.status, time.monotonic() + seconds
+    """Store one answer, and return its row of the ledger."""
+    status, name = answer.status, f"{uuid.uuid4().hex}.parquet"
     with answer.body as body:
         if status is None or status in range(400, 600):
             return {"status": status, "failure": NO_ANSWER if status is None else HTTP_ERROR}
-        name = f"{uuid.uuid4().hex}.parquet"
         with filesystem.open_output_stream(f"{folder}/{name}") as staged:
-            while time.monotonic() < deadline:
-                try:
-                    chunk = body.read(_CHUNK_BYTES)
-                except _NETWORK_ERRORS:
-                    break
-                if not chunk:
-                    return {"status": status, "name": name, "n_bytes": staged.tell()}
-                staged.write(chunk)
+            if _copy(body, staged, time.monotonic() + seconds):
+                return {"status": status, "name": name, "n_bytes": staged.tell()}
     return {"status": status, "failure": NO_ANSWER}
 
 
+def _copy(body: BinaryIO, staged: BinaryIO, deadline: float) -> bool:
+    """Whether all of a body arrived in time. Only trouble with the store is an error."""
+    while time.monotonic() < deadline:
+        try:
+            chunk = body.read(_CHUNK_BYTES)
+        except _NETWORK_ERRORS:
+            return False
+        if not chunk:
+            # A connection that closes early raises nothing, but leaves some `length` outstanding.
+            return not getattr(body, "length", None)
+        staged.write(chunk)
+    return False
+
+
 def _ranged_listing(url: str, network: Network) -> Listing | None:
     """The file at `url` as one that can be read in ranges, if its server allows that safely."""
     try:

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from epitally.operators.joins import broadcast_if_small
 from epitally.plans.comparison import compare_monthly
 from epitally.queries import comparisons, geography, models, quality, steps, totals, trends
 from epitally.queries.common import case_reports, european
@@ -73,3 +74,10 @@ def test_top_areas_are_cut_down_before_a_countrys_areas_meet(spark, sample_dir):
 def test_areas_are_broadcast_only_while_spark_finds_them_small(spark, sample_dir):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "Broadcast" not in plan_of(trends.area_incidence_14_day(spark, sample_dir))
+
+
+@pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (11, False)])
+def test_a_broadcast_hint_depends_on_a_count(spark, n_rows, is_broadcast):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(broadcast_if_small(spark.range(n_rows), max_rows=10), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast

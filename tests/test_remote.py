@@ -3,7 +3,9 @@
 import io
 import re
 from email.message import Message
+from http.client import HTTPResponse
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -13,7 +15,7 @@ from epitally.errors import FetchError, UnusableFileError
 from epitally.plans import jobs
 from epitally.plans.downloads import ingest_url_list
 from epitally.session import scoped_settings
-from epitally.sources.remote import Answer, Network, fetch_all, read_url, without_secrets
+from epitally.sources.remote import Network, fetch_all, read_url, without_secrets
 from tests.support import as_table, assert_same_rows, frame_of, parquet_bytes, put, report
 
 URL = "https://feed.invalid/cases.parquet"
@@ -63,8 +65,13 @@ def test_a_file_that_changes_while_it_is_read_fails_the_job(spark):
 
 @pytest.mark.parametrize(
     ("network", "error"),
-    [(server(status=404), FetchError), (server(b"<html>"), UnusableFileError)],
-    ids=["error status", "error page"],
+    [
+        (server(status=404), FetchError),
+        (server(b"<html>"), UnusableFileError),
+        # Deliberately damaged between an intact header and footer.
+        (server(BODY[:4] + b"\xff" * 90 + BODY[94:]), UnusableFileError),
+    ],
+    ids=["error status", "error page", "damaged file"],
 )
 def test_a_failed_fetch_leaves_the_target_untouched(spark, tmp_path, network, error):
     target = tmp_path / "data"
@@ -92,18 +99,15 @@ def test_a_download_that_takes_too_long_is_given_up(spark):
 def test_a_download_that_breaks_off_is_retried_and_adds_its_rows_once(spark, tmp_path):
     marker, body = str(tmp_path / "tried"), BODY
 
-    def flaky(entry) -> Answer:
-        class BreakingOff(io.BytesIO):
-            def read(self, size):
-                if self.tell():
-                    raise ConnectionResetError
-                return super().read(size)
-
-        is_first = not Path(marker).exists()
+    def flaky(request, timeout) -> HTTPResponse:
+        sent = body if Path(marker).exists() else body[:100]
         Path(marker).touch()
-        return Answer(200, BreakingOff(body) if is_first else io.BytesIO(body))
+        wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(body) + sent)
+        response = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+        response.begin()
+        return response
 
-    account = ingest_url_list(entries(spark, URL), str(tmp_path / "data"), flaky)
+    account = ingest_url_list(entries(spark, URL), str(tmp_path / "data"), Network(open_url=flaky))
     assert_same_rows(account, [(0, "loaded", 400, 800)])
     assert spark.read.parquet(str(tmp_path / "data")).count() == 400
 
