@@ -168,7 +168,7 @@ def read_url(
 
     Data on a file system is read where it lies. A large file on the web is read by many tasks at
     once if its server sends byte ranges. Any other is first streamed to scratch space, which may
-    take up to `seconds`.
+    take up to `seconds`, and checked for damage.
     """
     if urlsplit(url).scheme not in WEB_SCHEMES:
         try:
@@ -183,7 +183,8 @@ def read_url(
 
     entry = literal_frame(spark, [(0, url)], _ENTRIES)
     downloads = fetch_all(entry, network, strict=True, seconds_each=seconds)
-    return scan_prefix(spark, join_path(downloads.staging, downloads.fetched.files.first()["name"]))
+    staged = join_path(downloads.staging, downloads.fetched.files.first()["name"])
+    return scan_prefix(spark, staged, FileRules(verify=True))
 
 
 def url_of(spark: SparkSession, path: str) -> str:
