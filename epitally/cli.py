@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from epitally.plans import daily, housekeeping, jobs
 from epitally.plans.daily import AGGREGATED, FILTERED, RAW
+from epitally.queries.index import all_queries
 from epitally.schemas import DEFAULT_CONTINENT, DEFAULT_COUNTRIES
 from epitally.session import build_session
 from epitally.sinks.parquet import append_files
@@ -20,6 +21,9 @@ from epitally.sinks.sizing import DEFAULT_BATCH_SIZE
 from epitally.sources.remote import without_secrets
 from epitally.storage.filesystem import join_path
 from epitally.storage.object_store import bucket_root
+from epitally.storage.published import PublishedTable
+from epitally.streaming.forwarding import ContinentFilter, FirstDeliveries
+from epitally.streaming.totals import LiveComparison, WeeklyTotals
 
 log = logging.getLogger(__name__)
 
@@ -141,6 +145,19 @@ def _preview(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     housekeeping.preview_file(spark, join_path(root, flags.key), flags.rows).show(flags.rows)
 
 
+def _stream(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
+    """Let a streaming job process the files that are new under a prefix."""
+    inbox, work = _source_and_target(root, flags)
+    _STREAMS[flags.kind](spark, inbox, join_path(work, flags.kind)).catch_up()
+
+
+def _query(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and publish its result."""
+    tables, results = _source_and_target(root, flags)
+    rows = all_queries()[flags.name](spark, tables)
+    PublishedTable(spark, join_path(results, flags.name)).replace(rows)
+
+
 def _source_and_target(root: str, flags: argparse.Namespace) -> tuple[str, str]:
     return join_path(root, flags.input_prefix), join_path(root, flags.output_prefix)
 
@@ -149,6 +166,19 @@ def _tagged_countries(text: str) -> dict[str, str]:
     return dict(pair.split("=") for pair in text.split(","))
 
 
+def _query_name(text: str) -> str:
+    if text not in all_queries():
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(all_queries())}")
+    return text
+
+
+_STREAMS = {
+    "filter": ContinentFilter,
+    "drop-repeats": FirstDeliveries,
+    "comparison": LiveComparison,
+    "weekly-totals": WeeklyTotals,
+}
+
 _SWITCH = argparse.BooleanOptionalAction
 
 _FLAGS = {
@@ -167,6 +197,8 @@ _FLAGS = {
     "--retry-delay": dict(type=float, default=300.0, help="seconds to wait before that"),
     "--key": dict(required=True, help="the object's path within the bucket"),
     "--rows": dict(type=int, default=5, help="how many rows to print"),
+    "--kind": dict(choices=_STREAMS, default="filter", help="which streaming job"),
+    "--name": dict(type=_query_name, required=True, help="which query"),
 }
 
 _BUCKET_FLAGS = {
@@ -200,6 +232,8 @@ _COMMANDS = {
     "audit": _Command(_audit, RAW, "audit"),
     "compact": _Command(_compact, RAW, "compacted", ["--batch-size"]),
     "preview": _Command(_preview, None, None, ["--key", "--rows"]),
+    "stream": _Command(_stream, RAW, "streams", ["--kind"]),
+    "query": _Command(_query, "tables", "results", ["--name"]),
 }
 
 

@@ -9,6 +9,7 @@ from epitally.operators.aggregates import latest_per_key
 from epitally.schemas import REPORT_COLUMNS
 from epitally.storage.filesystem import join_path
 from epitally.storage.published import PublishedTable
+from epitally.storage.scratch import materialize
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -70,24 +71,35 @@ class RevisedReports:
         """Fill the table with each of `reports` once."""
         self.versions.replace(original_versions(reports))
 
-    def merge(self, revisions: DataFrame) -> None:
+    def merge(self, revisions: DataFrame, rewrite: bool = True) -> None:
         """Apply upserts and deletes, and keep revisions of any other type in `set_aside`.
 
-        Only revised reports are ranked. The others pass through an anti-join, which needs no
-        shuffle of them while the feed is small enough for Spark to broadcast.
+        Without `rewrite` only the feed's winners are written, and readers apply them until the
+        next merge that rewrites. That suits small, frequent feeds into a large table.
         """
-        stored, offered = self.versions.read(), revised_versions(revisions)
-        is_original = F.col("revision_id").isNull()
-        untouched = stored.where(is_original).join(
-            offered.select("report_id").distinct(), "report_id", "left_anti"
-        )
-        contested = stored.where(~is_original).unionByName(offered)
-        winners = latest_per_key(contested, ["report_id"], VERSION_ORDER)
-
         others = revisions.where(~is_applicable())
         self.set_aside.replace(self.set_aside.read(others.schema).unionByName(others).distinct())
-        self.versions.replace(untouched.unionByName(winners))
+        offered = revised_versions(revisions)
+        if rewrite:
+            self.versions.replace(_holding(self.versions.read().unionByName(offered)))
+        else:
+            self.versions.append(latest_per_key(offered, ["report_id"], VERSION_ORDER))
 
     def read(self) -> DataFrame:
         """The remaining reports, each with the `revision_id` that last changed it, if any."""
-        return self.versions.read().where(~F.col("deleted")).drop("revised_ts", "deleted")
+        stored = self.versions.read()
+        holding = stored if self.versions.sole_folder() else _holding(stored)
+        return holding.where(~F.col("deleted")).drop("revised_ts", "deleted")
+
+
+def _holding(versions: DataFrame) -> DataFrame:
+    """The version of each report that outranks its others.
+
+    Only revised reports are ranked. The rest pass through an anti-join, which needs no shuffle of
+    them while the revised ids are few enough for Spark to broadcast.
+    """
+    is_original = F.col("revision_id").isNull()
+    # Stored, so that the planner sees how few they are.
+    winners = latest_per_key(versions.where(~is_original), ["report_id"], VERSION_ORDER)
+    winners = materialize(winners, "winners")
+    return versions.where(is_original).join(winners, "report_id", "left_anti").unionByName(winners)

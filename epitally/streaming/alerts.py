@@ -30,7 +30,8 @@ class IncidenceAlerts(StreamingJob):
     `batches_per_rewrite` batches the table is rewritten with only the standing alerts.
 
     The state grows with the areas. The first run fixes into how many `state_partitions` it is
-    split, by default the session's shuffle partitions.
+    split, by default the session's shuffle partitions. Another level or other populations call for
+    a new work folder, since windows that no report changes are not judged again.
     """
 
     schema = schema_of("area_id", "date_rep", "cases")

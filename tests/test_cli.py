@@ -1,6 +1,7 @@
 """The commands, on folders and on a bucket."""
 
 import logging
+import re
 import subprocess
 import sys
 import uuid
@@ -9,12 +10,15 @@ from pathlib import Path
 import pytest
 
 from epitally import cli
+from epitally.queries.index import all_queries
 from epitally.queries.jobs import object_store_access
 from epitally.session import scoped_settings
 from epitally.storage.object_store import ObjectStore, arrow_s3_options
 from epitally.storage.published import PublishedTable
 from tests.support import as_table, assert_same_rows, file_rows, put, report
 
+PROJECT = Path(__file__).parent.parent
+
 # This key pair is made up for the tests.
 ACCESS_KEY, SECRET_KEY = "made-up-access-key", "made-up-secret-key"
 
@@ -113,9 +117,27 @@ def test_the_housekeeping_commands(spark, tmp_path, capsys):
     assert "NLD" in printed and "QAA" not in printed
 
 
+def test_the_stream_command_takes_each_ingested_file_once(spark, url, tmp_path):
+    for command in (["ingest", "--url", url], ["stream"], ["stream"]) * 2:
+        assert cli.main([*command, "--bucket", str(tmp_path)], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "streams" / "filter" / "filtered")).count() == 2 * 2
+
+
+def test_the_query_command_replaces_its_result(spark, tmp_path):
+    put(tmp_path / "tables" / "case_reports.parquet", REPORTS)
+    for name, status in (("clean_case_records", 0), ("clean_case_records", 0), ("unknown", 2)):
+        assert cli.main(["query", "--name", name, "--bucket", str(tmp_path)], spark) == status
+    result = PublishedTable(spark, str(tmp_path / "results" / "clean_case_records"))
+    assert result.read().count() == 3
+
+
+def test_every_query_is_listed_in_the_documentation():
+    listed = (PROJECT / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == set(all_queries())
+
+
 def test_a_job_runs_in_a_process_of_its_own(url, tmp_path):
     command = [sys.executable, "-m", "epitally", "ingest", "--url", url, "--bucket", str(tmp_path)]
-    project = Path(__file__).parent.parent
-    done = subprocess.run(command, cwd=project, capture_output=True, text=True, timeout=180)
+    done = subprocess.run(command, cwd=PROJECT, capture_output=True, text=True, timeout=180)
     assert done.returncode == 0 and "Job ingest completed" in done.stdout
     assert file_rows(tmp_path / "data") == [3]

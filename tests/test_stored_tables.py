@@ -86,7 +86,8 @@ def test_a_load_counts_once_whether_it_stopped_or_finished_before(spark, table):
     assert_same_rows(table.read(), [(2020, None, None, 10, 0, 2)])
 
 
-def test_feeds_of_revisions_merge_in_any_order_and_any_number_of_times(spark, tmp_path):
+@pytest.mark.parametrize("rewrites", [(True, True, True), (False, True, False), (False,) * 3])
+def test_feeds_of_revisions_merge_in_any_order_and_any_number_of_times(spark, tmp_path, rewrites):
     early, late = datetime(2020, 1, 1), datetime(2020, 6, 1)
     newer = [revision(11, 1, "delete", late), revision(12, 2, "upsert", late, cases=None)]
     older = [revision(n + 20, n, "upsert", early, cases=9) for n in (1, 2, 4)]
@@ -94,8 +95,8 @@ def test_feeds_of_revisions_merge_in_any_order_and_any_number_of_times(spark, tm
 
     stored = RevisedReports(spark, str(tmp_path))
     stored.start_from(as_frame(spark, [report(1), report(2), report(3), report(3)]))
-    for feed in (newer, older, older):
-        stored.merge(as_frame(spark, feed, REVISIONS))
+    for feed, rewrite in zip((newer, older, older), rewrites):
+        stored.merge(as_frame(spark, feed, REVISIONS), rewrite)
     with pytest.raises(Exception, match="is not true"):
         stored.merge(failing(as_frame(spark, newer, REVISIONS)))
 
