@@ -32,10 +32,13 @@ def sized(frame: DataFrame, batch_size: int, n_rows: int) -> DataFrame:
 
     Meant for scans, whose `n_rows` the footers tell without a pass over the data.
     """
-    n_tasks = frame.rdd.getNumPartitions()
-    if n_tasks <= 1 or _fills_every_task(n_rows, n_tasks, batch_size):
+    n_tasks = max(1, _most_tasks(n_rows, batch_size))
+    if frame.rdd.getNumPartitions() <= n_tasks:
         return frame
-    return frame.repartition(_file_count(n_rows, batch_size, task_slots(frame.sparkSession)))
+    # Only rows too few to give every slot a file are worth a shuffle, to read them in parallel.
+    if n_tasks < task_slots(frame.sparkSession):
+        return frame.repartition(n_tasks)
+    return frame.coalesce(n_tasks)
 
 
 def sized_per_value(frame: DataFrame, column: str, batch_size: int, spread_by: str) -> DataFrame:
@@ -47,7 +50,7 @@ def sized_per_value(frame: DataFrame, column: str, batch_size: int, spread_by: s
     if n_tasks <= 1:
         return frame
     largest = frame.groupBy(column).count().orderBy(F.desc("count")).take(_PLANNED_VALUES)
-    dense = [value for value, n_rows in largest if _fills_every_task(n_rows, n_tasks, batch_size)]
+    dense = [value for value, n_rows in largest if n_tasks <= _most_tasks(n_rows, batch_size)]
     if len(dense) == len(largest) < _PLANNED_VALUES:
         return frame
 
@@ -62,8 +65,9 @@ def sized_per_value(frame: DataFrame, column: str, batch_size: int, spread_by: s
     return frame.where(in_place).unionByName(gathered)
 
 
-def _fills_every_task(n_rows: int, n_tasks: int, batch_size: int) -> bool:
-    return n_tasks + n_rows // max_file_rows(batch_size) <= n_rows // batch_size
+def _most_tasks(n_rows: int, batch_size: int) -> int:
+    """How many tasks may write these rows, allowing for new files at the upper bound."""
+    return n_rows // batch_size - n_rows // max_file_rows(batch_size)
 
 
 def _file_count(n_rows: int, batch_size: int, slots: int) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epitally.plans.quality import validate_reports
 from epitally.plans.subfolders import write_by_continent, write_by_year
+from epitally.session import task_slots
 from epitally.sinks.objects import restore_objects
 from epitally.sinks.parquet import append_files
 from epitally.sinks.sizing import sized
@@ -25,11 +26,20 @@ def test_thinly_spread_rows_are_gathered_into_full_files(spark, tmp_path):
     assert sum(file_rows(tmp_path)) == 350 and min(file_rows(tmp_path)) >= 100
 
 
-def test_rows_that_fill_every_task_are_not_shuffled(spark):
+def test_rows_that_fill_every_task_are_left_alone(spark):
     frame = spark.range(3500, numPartitions=20)
     assert sized(frame, 100, 3500) is frame
 
 
+def test_a_large_table_of_thin_partitions_is_not_shuffled(spark, tmp_path, capsys):
+    slots = task_slots(spark)
+    arranged = sized(spark.range(100 * slots, numPartitions=4 * slots), 100, 100 * slots)
+    arranged.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    append_files(arranged, str(tmp_path), 100)
+    assert file_rows(tmp_path) == [100] * slots
+
+
 def test_a_batch_size_must_be_positive(spark, tmp_path):
     with pytest.raises(ValueError):
         append_files(spark.range(1), str(tmp_path), batch_size=0)
