@@ -12,12 +12,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from epitally.operators.skew import join_salted
 from epitally.session import Batches, map_batches
-from epitally.storage.scratch import materialize
+from epitally.storage.scratch import materialize, materialize_counted
 
 # The most edges that a task holds in memory at a time.
 CHUNK_EDGES = 1_000_000
@@ -30,18 +31,18 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     own. No column is null. A component is named by one of its nodes, and a node without an edge
     to another gets no row.
     """
-    edges = materialize(_simple(edges), "edges")
-    merges = []
+    edges, n_edges = materialize_counted(_simple(edges), "edges")
+    most_nodes, merges = 2 * n_edges, []
     for seed in count():
-        merged = materialize(_merge_targets(edges, seed, chunk_edges), "merges")
-        merges.append(merged)
-        edges = materialize(_simple(_contract(edges, merged)), "edges")
-        if edges.isEmpty():
+        merges.append(materialize(_merge_targets(edges, seed, chunk_edges), "merges"))
+        contracted = _simple(_contract(edges, merges[-1], n_edges))
+        edges, n_edges = materialize_counted(contracted, "edges")
+        if not n_edges:
             break
 
     labels = merges.pop()
     while merges:
-        labels = _follow(merges.pop(), labels)
+        labels = _follow(merges.pop(), labels, most_nodes)
     return labels
 
 
@@ -53,7 +54,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     """For each node, the lowest-ranked node that any chunk connects it to."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         # With the seed fixed, this hash is a bijection on 64-bit ids, so ranks never tie.
         return F.xxhash64(F.lit(seed), node)
 
@@ -71,18 +72,21 @@ def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     return roots.groupBy("graph", "node").agg(F.min_by("root", rank("root")).alias("component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataFrame:
+    """The edges with each end replaced by the node that it merged into."""
+    moved = edges
     for end in ("a", "b"):
-        moved = edges.join(merged.withColumnRenamed("node", end), ["graph", end])
-        edges = moved.drop(end).withColumnRenamed("component", end)
-    return edges
+        targets, counts = merged.withColumnRenamed("node", end), edges.groupBy("graph", end).count()
+        moved = join_salted(moved, targets, ["graph", end], counts=counts, n_rows=n_edges)
+        moved = moved.drop(end).withColumnRenamed("component", end)
+    return moved
 
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def _follow(earlier: DataFrame, later: DataFrame, most_nodes: int) -> DataFrame:
+    """One pass's merges, carried on through the passes after it."""
     later = later.withColumnRenamed("component", "next").withColumnRenamed("node", "component")
-    return earlier.join(later, ["graph", "component"], "left").select(
-        "graph", "node", F.coalesce("next", "component").alias("component")
-    )
+    followed = join_salted(earlier, later, ["graph", "component"], "left", n_rows=most_nodes)
+    return followed.select("graph", "node", F.coalesce("next", "component").alias("component"))
 
 
 def _chunks(batches: Batches, size: int) -> Iterator[pa.Table]:

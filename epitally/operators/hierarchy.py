@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import with_group_values
-from epitally.storage.scratch import materialize
+from epitally.operators.skew import join_salted, with_group_values
+from epitally.storage.scratch import materialize, materialize_counted
 
 
 def family_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -> DataFrame:
@@ -29,12 +29,12 @@ def family_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[s
         # Sums go around a loop again and again until it is found, so they get room to spare.
         *(F.col(name).cast("decimal(38,0)").alias(family) for name, family in sums.items()),
     )
-    state = materialize(state, "hierarchy")
+    state, n_nodes = materialize_counted(state, "hierarchy")
 
     finished, n_reached = [], None
     while True:
         progress = Observation()
-        doubled = _double(state, sums).observe(
+        doubled = _double(state, sums, n_nodes).observe(
             progress,
             F.count_if("reached").alias("n_reached"),
             F.count_if("unsettled").alias("n_unsettled"),
@@ -61,7 +61,7 @@ def family_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[s
     )
 
 
-def _double(state: DataFrame, sums: dict[str, str]) -> DataFrame:
+def _double(state: DataFrame, sums: dict[str, str], n_nodes: int) -> DataFrame:
     """One pass: hand each node's sums to its ancestor, and jump on to that one's ancestor.
 
     `least` is the smallest node on the way up so far, which ends up naming each loop.
@@ -71,12 +71,9 @@ def _double(state: DataFrame, sums: dict[str, str]) -> DataFrame:
         F.col("ancestor").alias("ancestor_above"),
         F.col("least").alias("least_above"),
     )
-    jumped = (
-        # A node past its root looks itself up, so that such nodes do not pile up on a null key.
-        state.withColumn("target", F.coalesce("ancestor", "node"))
-        .join(above, "target", "left")
-        .withColumn("handed", F.lit(False))
-    )
+    # A node past its root looks itself up, so that such nodes do not pile up on a null key.
+    asking = state.withColumns({"target": F.coalesce("ancestor", "node"), "handed": F.lit(False)})
+    jumped = join_salted(asking, above, ["target"], "left", n_rows=n_nodes)
     handed_up = state.where(F.col("ancestor").isNotNull()).select(
         F.col("ancestor").alias("node"), *sums.values(), F.lit(True).alias("handed")
     )

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import rate_per_100k, reaches_rate, total
+from epitally.functions.statistics import varies
 from epitally.operators.components import connected_components
 from epitally.operators.hierarchy import family_totals
-from epitally.operators.joins import with_group_values
+from epitally.operators.skew import join_salted, with_group_values
 from epitally.plans import series
 from epitally.schemas import COUNTS
 from epitally.storage.scratch import materialize
@@ -44,9 +45,10 @@ def outbreaks(
     )
     hot = materialize(hot, "hot-areas")
     links = (
-        distinct_borders(borders)
-        .join(hot.select("graph", F.col("node").alias("a")), "a")
-        .join(hot.select("graph", F.col("node").alias("b")), ["graph", "b"], "left_semi")
+        join_salted(_border_ends(borders, "node"), hot, ["node"])
+        .groupBy("graph", "a", "b")
+        .agg(varies("node").alias("both_hot"))
+        .where("both_hot")
     )
     members = hot.join(connected_components(links), ["graph", "node"], "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -68,16 +70,17 @@ def neighborhood_rates(reports: DataFrame, areas: DataFrame, borders: DataFrame)
     surroundings has a local outbreak or a reporting fault; one far below them may be next.
     """
     months = series.monthly(reports, "area_id").join(series.populated(areas), "area_id")
-    other_end = F.create_map("a", "b", "b", "a")
-    around = distinct_borders(borders).select(F.explode(other_end).alias("area_id", "centre"))
+    other_end = F.when(F.col("area_id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    ends = _border_ends(borders, "area_id").select("area_id", other_end.alias("centre"))
     itself = areas.select("area_id", F.col("area_id").alias("centre"))
+    members, counts = ends.distinct().unionByName(itself), ends.groupBy("area_id").count()
 
-    def rate_of(members: Column) -> Column:
-        return rate_per_100k(*(F.sum(F.when(members, F.col(c))) for c in ("cases", "population")))
+    def rate_of(chosen: Column) -> Column:
+        return rate_per_100k(*(F.sum(F.when(chosen, F.col(c))) for c in ("cases", "population")))
 
     is_centre = F.col("area_id") == F.col("centre")
     return (
-        months.join(around.unionByName(itself), "area_id")
+        join_salted(members, months, ["area_id"], counts=counts)
         .groupBy("centre", "month_start")
         .agg(
             rate_of(is_centre).alias("own_rate"),
@@ -89,11 +92,11 @@ def neighborhood_rates(reports: DataFrame, areas: DataFrame, borders: DataFrame)
     )
 
 
-def distinct_borders(borders: DataFrame) -> DataFrame:
-    """Each border between two different areas once, as `a` and `b` with the smaller id first."""
-    ends = ("area_id", "neighbor_area_id")
-    return (
-        borders.where(F.col("area_id") != F.col("neighbor_area_id"))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .distinct()
+def _border_ends(borders: DataFrame, end: str) -> DataFrame:
+    """Each listed border between two areas `a` < `b`, once for each of them as its `end`."""
+    sides = ("area_id", "neighbor_area_id")
+    return borders.where(F.col("area_id") != F.col("neighbor_area_id")).select(
+        F.least(*sides).alias("a"),
+        F.greatest(*sides).alias("b"),
+        F.explode(F.array(*sides)).alias(end),
     )

@@ -15,7 +15,7 @@ from epitally.functions.text import ascii_upper
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.cleaning import clean_records
 from epitally.operators.joins import broadcast_if_small
-from epitally.operators.lookup import flag_unlisted
+from epitally.operators.skew import flag_unlisted
 from epitally.schemas import (
     CONTINENT,
     COUNTRY,

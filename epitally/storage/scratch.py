@@ -4,7 +4,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.errors import EpitallyError
 from epitally.storage.filesystem import escape_glob, join_path
@@ -32,6 +33,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(escape_glob(folder))
 
 
+def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, counted as they are written."""
+    written = Observation()
+    stored = materialize(frame.observe(written, F.count("*").alias("n_rows")), purpose)
+    return stored, written.get["n_rows"]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

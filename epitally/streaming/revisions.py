@@ -1,8 +1,8 @@
 """Streaming jobs on the feed of corrections and withdrawals.
 
 They must remember every report, for good. That much state is kept as append-only Parquet ledgers
-rather than in a state store, and each batch is a batch join against them, in which Spark can
-broadcast a small batch and split a report that has very many revisions.
+rather than in a state store, and each batch is a batch join against them. Unlike a stateful
+operator, that can broadcast a small batch and split a report that has very many revisions.
 """
 
 from collections.abc import Mapping
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from epitally.functions.defaults import zero_if_null
 from epitally.operators.cleaning import clean_records
 from epitally.operators.filters import keep_within_range_of
+from epitally.operators.skew import join_salted
 from epitally.plans.revisions import (
     UPSERT,
     VERSION_ORDER,
@@ -27,6 +28,9 @@ from epitally.streaming.job import StreamingJob, batch_label, read_inbox
 
 _REVISION_HEAD = ("revision_id", "report_id", "change_type", "revised_ts")
 _ORIGINALS = "originals"
+_MATCH = schema_of("revision_id", "report_id", "change_type", "load_ts", "revised_ts").add(
+    "cases_change", "long"
+)
 
 
 class RevisedTotals(StreamingJob):
@@ -126,7 +130,7 @@ class QuickRevisions(StreamingJob):
         self.ledger, self.matches = self._table("ledger"), self._table("matches")
 
     def result(self) -> DataFrame:
-        return self.matches.read(self._matches_among(self._events()).schema).drop("day")
+        return self.matches.read(if_absent=_MATCH).select(*_MATCH.names)
 
     def _writers(self) -> Mapping[str, DataStreamWriter]:
         return {"matches": self._events().writeStream.foreachBatch(self._match)}
@@ -166,16 +170,9 @@ class QuickRevisions(StreamingJob):
         revisions = events.where(~is_report).withColumnRenamed("at", "revised_ts")
         new_cases = zero_if_null(F.when(F.col("change_type") == UPSERT, F.col("cases")))
         return (
-            revisions.join(reports, "report_id")
+            join_salted(revisions, reports, ["report_id"])
             .where(F.col("revised_ts").between(F.col("load_ts"), F.col("load_ts") + self.within))
-            .select(
-                "revision_id",
-                "report_id",
-                "change_type",
-                "load_ts",
-                "revised_ts",
-                (new_cases - F.col("old_cases")).alias("cases_change"),
-                "day",
-            )
+            .withColumn("cases_change", new_cases - F.col("old_cases"))
+            .select(*_MATCH.names, "day")
             .distinct()
         )

@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epitally.schemas import CASE_REPORT_SCHEMA, REPORT_COLUMNS, schema_of
-from epitally.session import literal_frame
+from epitally.session import literal_frame, scoped_settings
 
 REPORTS = to_arrow_schema(CASE_REPORT_SCHEMA)
 REVISIONS = to_arrow_schema(
@@ -101,6 +103,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    text = io.StringIO()
+    with scoped_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with redirect_stdout(text):
+            frame.explain()
+    return text.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

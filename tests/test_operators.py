@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from epitally.operators.aggregates import group_sum, latest_per_key
 from epitally.operators.filters import keep_equal, keep_filled, keep_listed, keep_within_range_of
-from epitally.operators.joins import cogroup, join_null_safe, key_by, with_group_values
-from epitally.operators.lookup import flag_unlisted
-from epitally.session import scoped_settings
+from epitally.operators.joins import cogroup, join_null_safe, key_by
 from tests.support import assert_same_rows, frame_of
 
 
@@ -66,24 +64,3 @@ def test_cogroup_gives_every_key_and_empty_lists(left, right):
         grouped.select("k", F.col("left.a").alias("left"), F.col("right.a").alias("right")),
         [("x", [1, 2], [7]), (None, [3], [8]), ("", [None], []), ("X", [], [9])],
     )
-
-
-def test_group_values_equal_a_window_over_the_whole_group(spark):
-    frame = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("k"))
-    salted = with_group_values(frame, ["k"], "id", {"all": (F.sum, "id"), "least": (F.min, "id")})
-    windows = (f"{name}(id) OVER (PARTITION BY k)" for name in ("sum", "min"))
-    assert_same_rows(salted, frame.selectExpr("*", *windows))
-
-
-@pytest.mark.parametrize("hot_key", [4, 5, None])
-def test_a_shuffled_lookup_is_right_and_spreads_a_hot_key(spark, hot_key):
-    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 101)
-    rows = spark.range(4000, numPartitions=32).select(key.alias("id"))
-    shuffled = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with scoped_settings(spark, shuffled):
-        flagged = flag_unlisted(rows, spark.range(0, 101, 2), "id", "odd", hot_rows=100)
-        assert_same_rows(flagged, rows.selectExpr("id", "coalesce(id % 2 = 1, true)"))
-        assert max(flagged.rdd.glom().map(len).collect()) < 1200

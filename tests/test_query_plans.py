@@ -1,8 +1,6 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
@@ -11,6 +9,7 @@ from epitally.plans.comparison import compare_monthly
 from epitally.queries import comparisons, geography, models, quality, steps, totals, trends
 from epitally.queries.common import case_reports, european
 from epitally.session import scoped_settings
+from tests.support import plan_of
 
 # Each of these reads the main feed once, and shuffles no more often than this.
 MAX_SHUFFLES = {
@@ -39,14 +38,6 @@ MAX_SHUFFLES = {
 }
 
 
-def plan_of(frame) -> str:
-    text = io.StringIO()
-    with scoped_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        with redirect_stdout(text):
-            frame.explain()
-    return text.getvalue()
-
-
 def test_the_comparison_pushes_both_filters_down_and_shuffles_once(spark, sample_dir):
     plan = plan_of(compare_monthly(european(case_reports(spark, sample_dir))))
     assert "EqualTo(continent_exp,Europe)" in plan
