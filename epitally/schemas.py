@@ -17,6 +17,7 @@ CONTINENT = "continent_exp"
 DEFAULT_CONTINENT = "Europe"
 DEFAULT_COUNTRIES = {"gb": "GBR", "nl": "NLD"}
 
+# The continents as the feeds spell them.
 CONTINENTS = ("Europe", "Asia", "Africa", "America", "Oceania", "Other")
 
 PERIOD = ("year", "month")

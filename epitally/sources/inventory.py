@@ -1,6 +1,9 @@
 """Finding out, in tasks, what each file of a set holds."""
 
+from collections.abc import Iterable
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,12 +53,33 @@ def inspect_files(file_set: FileSet, verify: bool = False) -> DataFrame:
 def _inspect_piece(read_range: ReadRange, piece: dict, verify: bool) -> dict:
     try:
         parquet = open_parquet(read_range, piece["name"], piece["n_bytes"])
-        groups = row_groups_of(parquet, piece["piece"], piece["n_pieces"])
-        if verify and groups:
-            batches = parquet.iter_batches(row_groups=groups, use_threads=False)
-            promised = sum(parquet.metadata.row_group(group).num_rows for group in groups)
-            if sum(batch.num_rows for batch in batches) != promised:
-                return {"error": "the pages do not hold the rows that the footer promises"}
+        _check_footer(parquet)
+        if verify:
+            _check_pages(parquet, row_groups_of(parquet, piece["piece"], piece["n_pieces"]))
         return {"n_rows": parquet.metadata.num_rows, "columns": file_columns(parquet)}
     except (OSError, ValueError, NotImplementedError) as error:
         return {"error": str(error).strip()}
+
+
+def _check_footer(parquet: pq.ParquetFile) -> None:
+    names = parquet.schema_arrow.names
+    if len(set(names)) < len(names):
+        raise ValueError("two columns have the same name")
+    if _promised_rows(parquet, range(parquet.num_row_groups)) != parquet.metadata.num_rows:
+        raise ValueError("the row groups do not add up to the rows that the footer promises")
+
+
+def _check_pages(parquet: pq.ParquetFile, groups: list[int]) -> None:
+    n_rows = 0
+    for batch in parquet.iter_batches(row_groups=groups, use_threads=False) if groups else ():
+        n_rows += batch.num_rows
+        for column in batch.columns:
+            if column.type == pa.uint64():
+                # Raises for a value that Spark's widest integer cannot hold.
+                column.cast(pa.int64())
+    if n_rows != _promised_rows(parquet, groups):
+        raise ValueError("the pages do not hold the rows that the footer promises")
+
+
+def _promised_rows(parquet: pq.ParquetFile, groups: Iterable[int]) -> int:
+    return sum(parquet.metadata.row_group(group).num_rows for group in groups)

@@ -125,6 +125,15 @@ def test_damage_in_one_piece_of_a_large_file_sets_all_of_it_aside(spark, tmp_pat
     assert [row.name for row in scan.inventory.set_aside.collect()] == ["damaged.parquet"]
 
 
+def test_files_that_no_table_could_hold_are_set_aside(spark, tmp_path):
+    sound = pa.table({"cases": pa.array([1], pa.uint64())})
+    too_large = pa.table({"cases": pa.array([2**64 - 1], pa.uint64())})
+    named_twice = pa.table([[1], [2]], ["cases", "cases"])
+    scan = scanned(spark, tmp_path, sound, too_large, named_twice, rules=FileRules(strict=False))
+    assert scan.inventory.n_set_aside == 2
+    assert_same_rows(scan.rows, [(1,)])
+
+
 def test_an_outage_of_the_store_is_not_taken_for_a_broken_file(spark, tmp_path):
     def unreachable(name, offset, length):
         raise OSError("timed out")

@@ -38,7 +38,7 @@ def even_keys(spark):
 
 
 def assert_spread(frame) -> None:
-    sizes = frame.rdd.glom().map(len).collect()
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 7
 
 
