@@ -21,7 +21,7 @@ def fit_death_lines(
     """
     that_week = days_ago("area_id", "week_start", 7 * lag_weeks)
     observations = (
-        series.weekly(reports, "area_id", counts=COUNTS)
+        series.area_weeks(reports, COUNTS)
         .join(keep_filled(areas, COUNTRY).select("area_id", COUNTRY), "area_id")
         .select(COUNTRY, F.max("cases").over(that_week).alias("x"), F.col("deaths").alias("y"))
         .where(F.col("x").isNotNull())

@@ -11,7 +11,7 @@ from epitally.plans import series
 def incidence(reports: DataFrame, areas: DataFrame, n_days: int = 14) -> DataFrame:
     """On each day that a known area reports: its cases of the last `n_days`, and their rate."""
     cases = trailing_sum("cases", "area_id", "date_rep", n_days)
-    days = series.daily(reports, "area_id").join(areas.select("area_id", "population"), "area_id")
+    days = series.area_days(reports).join(areas.select("area_id", "population"), "area_id")
     return days.withColumn("cases", cases).select(
         "area_id",
         "date_rep",
@@ -23,7 +23,7 @@ def incidence(reports: DataFrame, areas: DataFrame, n_days: int = 14) -> DataFra
 def surges(reports: DataFrame, areas: DataFrame, per_100k: int = 100) -> DataFrame:
     """Each area's unbroken runs of weeks with at least `per_100k` cases, with their first peaks."""
     high = (
-        series.weekly(reports, "area_id")
+        series.area_weeks(reports)
         .join(series.populated(areas), "area_id")
         .where(reaches_rate("cases", "population", per_100k))
     )
@@ -59,7 +59,7 @@ def backlog_spikes(
     earlier = {f"back_{k}": F.lag("cases", k).over(order) for k in range(1, n_earlier + 1)}
     baseline = F.sort_array(F.array(*earlier))[n_earlier // 2]
     return (
-        series.daily(reports, "area_id")
+        series.area_days(reports)
         .withColumns(earlier)
         .where((F.col("cases") >= min_cases) & F.col(f"back_{n_earlier}").isNotNull())
         .select("area_id", "date_rep", "cases", baseline.alias("baseline"))
@@ -83,7 +83,7 @@ def absorb_corrections(reports: DataFrame) -> DataFrame:
     adjusted_total = F.greatest("lowest", F.lit(0))
     adjusted_before = F.greatest(F.least("lowest", "before"), F.lit(0))
     return (
-        series.daily(reports, "area_id")
+        series.area_days(reports)
         .withColumn("before", before)
         .withColumn("lowest", lowest)
         .select(

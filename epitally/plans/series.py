@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.blocks import Blocks
 from epitally.functions.dates import month_start, week_start
 from epitally.functions.measures import total
 from epitally.operators.filters import keep_filled
@@ -29,6 +30,16 @@ def monthly(reports: DataFrame, *keys: str, counts: Sequence[str] = ("cases",))
     return _series(reports, keys, month_start("date_rep").alias("month_start"), counts)
 
 
+def area_days(reports: DataFrame) -> DataFrame:
+    """`daily` cases per area, with each area's days in one task, ready for a window."""
+    return _area_series(reports, Blocks(period_days=1, n_periods=16), "date_rep", ["cases"])
+
+
+def area_weeks(reports: DataFrame, counts: Sequence[str] = ("cases",)) -> DataFrame:
+    """Like `area_days`, per `week_start`."""
+    return _area_series(reports, Blocks(period_days=7, n_periods=8), "week_start", counts)
+
+
 def populated(areas: DataFrame) -> DataFrame:
     """The id and population of the areas that have people."""
     return areas.where(F.col("population") > 0).select("area_id", "population")
@@ -39,3 +50,22 @@ def _series(
 ) -> DataFrame:
     sums = (total(name).alias(name) for name in counts)
     return keep_filled(reports, "date_rep", *keys).groupBy(*keys, period).agg(*sums)
+
+
+def _area_series(
+    reports: DataFrame, blocks: Blocks, period: str, counts: Sequence[str]
+) -> DataFrame:
+    """An area's series is nearly as long as its reports, so it crosses both shuffles in blocks."""
+    return (
+        keep_filled(reports, "date_rep", "area_id")
+        .groupBy("area_id", blocks.start("date_rep").alias("block_start"))
+        .agg(*(blocks.sums(name, "date_rep").alias(name) for name in counts))
+        .repartition("area_id")
+        .withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(blocks.n_periods - 1))))
+        .select(
+            "area_id",
+            blocks.period_start("block_start", "index").alias(period),
+            *(F.get(name, "index").alias(name) for name in counts),
+        )
+        .where(F.col(counts[0]).isNotNull())
+    )

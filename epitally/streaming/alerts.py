@@ -1,14 +1,12 @@
 """A live table of the areas whose two-week case rate reaches an alert level."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from epitally.functions.dates import week_start
-from epitally.functions.defaults import zero_if_null
+from epitally.functions.blocks import Blocks
 from epitally.functions.measures import rate_per_100k, reaches_rate, total
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.filters import keep_filled
@@ -17,8 +15,7 @@ from epitally.schemas import schema_of
 from epitally.streaming.job import StreamingJob, batch_label
 
 # An area's successive windows share an entry in the state store, which saves most of its lookups.
-_WINDOWS_PER_BLOCK = 8
-_A_MONDAY = date(1970, 1, 5)
+_WINDOWS = Blocks(period_days=7, n_periods=8)
 
 
 class IncidenceAlerts(StreamingJob):
@@ -67,18 +64,14 @@ class IncidenceAlerts(StreamingJob):
 
     def _blocks(self) -> DataFrame:
         """Per area and block: each window's sum of cases, and what `corrections` took off them."""
-        week = week_start("date_rep")
-        days_in = F.pmod(F.datediff("window_start", F.lit(_A_MONDAY)), 7 * _WINDOWS_PER_BLOCK)
-        sums = (
-            F.sum(F.when(days_in == 7 * window, zero_if_null("cases")))
-            for window in range(_WINDOWS_PER_BLOCK)
-        )
+        # A window is named by its first week, so a report counts for its own and the one before.
+        both_weeks = F.array("date_rep", F.date_sub("date_rep", 7))
         return (
             keep_filled(self._arrivals(), "area_id", "date_rep")
-            .withColumn("window_start", F.explode(F.array(F.date_sub(week, 7), week)))
-            .groupBy("area_id", F.date_sub("window_start", days_in).alias("block_start"))
+            .withColumn("day", F.explode(both_weeks))
+            .groupBy("area_id", _WINDOWS.start("day").alias("block_start"))
             .agg(
-                F.array(*sums).alias("sums"),
+                _WINDOWS.sums("cases", "day").alias("sums"),
                 total(-F.least("cases", F.lit(0))).alias("corrections"),
             )
         )
@@ -92,7 +85,7 @@ class IncidenceAlerts(StreamingJob):
             .where(reaches_rate(at_its_highest, "population", self.per_100k))
             .select(
                 "area_id",
-                F.date_add("block_start", 7 * F.col("window")).alias("window_start"),
+                _WINDOWS.period_start("block_start", "window").alias("window_start"),
                 "cases",
                 rate_per_100k("cases", "population").alias("rate"),
                 reaches_rate("cases", "population", self.per_100k).alias("active"),
