@@ -1,13 +1,14 @@
 """Column expressions at the edges of their domains."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from epitally.functions.blocks import Blocks
 from epitally.functions.dates import slice_number, trailing_sum, week_start
 from epitally.functions.defaults import column_or_default, month_as_text, null_if_blank
 from epitally.functions.measures import reaches_rate, share
@@ -54,6 +55,14 @@ def test_a_trailing_sum_counts_days_not_rows(spark):
     assert_same_rows(sums, [(1,), (11,), (110,), (1000,), (5,)])
 
 
+def test_blocks_of_weeks_start_on_monday_and_tell_no_rows_from_no_cases(spark):
+    monday, weeks = date(1969, 12, 15), Blocks(period_days=7, n_periods=3)
+    rows = [(monday, 1), (monday + timedelta(6), 2), (monday + timedelta(20), None)]
+    frame = frame_of(spark, "day date, n int", rows)
+    packed = frame.groupBy(weeks.start("day")).agg(weeks.sums("n", "day"))
+    assert_same_rows(packed, [(monday, [3, None, 0])])
+
+
 def test_a_share_needs_a_positive_whole(spark):
     assert applied(spark, "int", [4, 0, -4, None], share(F.lit(1), "x")) == [0.25, None, None, None]
 
