@@ -72,7 +72,7 @@ FROM (SELECT {RECORD_COLUMNS_SQL} FROM ({REVISED_REPORTS_SQL})) GROUP BY ALL"""
 def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly country totals once all revisions have arrived, out of order."""
     job = RevisedTotals(spark, *_folders(spark), case_reports(spark, data_dir))
-    return replay(job, _revision_waves(spark, data_dir, job.schema))
+    return replay(job, _revision_waves(spark, data_dir, job.inbox, job.schema))
 
 
 INCIDENCE_ALERTS_SQL = f"""
@@ -104,11 +104,11 @@ def stream_match_quick_revisions(spark: SparkSession, data_dir: str) -> DataFram
     """The revisions made within a week of their report's loading, and what they changed."""
     inbox, work = _folders(spark)
     job = QuickRevisions(spark, inbox, scratch_folder(spark, "revision-inbox"), work)
-    report_waves = _report_waves(spark, data_dir, job.schema)
-    revision_waves = _revision_waves(spark, data_dir, job.revision_schema)
+    report_waves = _report_waves(job, data_dir)
+    revision_waves = _revision_waves(spark, data_dir, job.revision_inbox, job.revision_schema)
     for reports, revisions in zip(report_waves, revision_waves):
-        reports.deliver(job.inbox)
-        revisions.deliver(job.revision_inbox)
+        reports.deliver()
+        revisions.deliver()
         job.catch_up()
     return job.result()
 
@@ -118,15 +118,18 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 
 
 def _replay_reports(job: StreamingJob, data_dir: str) -> DataFrame:
-    return replay(job, _report_waves(job.spark, data_dir, job.schema))
+    return replay(job, _report_waves(job, data_dir))
 
 
-def _report_waves(spark: SparkSession, data_dir: str, schema: StructType) -> list[Wave]:
-    return prepare_waves(case_reports(spark, data_dir), schema, "load_ts", LOAD_CUTOFFS)
+def _report_waves(job: StreamingJob, data_dir: str) -> list[Wave]:
+    reports = case_reports(job.spark, data_dir)
+    return prepare_waves(reports, job.inbox, job.schema, "load_ts", LOAD_CUTOFFS)
 
 
-def _revision_waves(spark: SparkSession, data_dir: str, schema: StructType) -> list[Wave]:
+def _revision_waves(
+    spark: SparkSession, data_dir: str, inbox: str, schema: StructType
+) -> list[Wave]:
     """The oldest revisions come last: after newer ones, which in turn precede their reports."""
     revisions = read_table(spark, data_dir, "case_revisions")
-    oldest, *newer = prepare_waves(revisions, schema, "revised_ts", LOAD_CUTOFFS)
+    oldest, *newer = prepare_waves(revisions, inbox, schema, "revised_ts", LOAD_CUTOFFS)
     return [*newer, oldest]

@@ -44,16 +44,21 @@ class StreamingJob(ABC):
 
     def catch_up(self) -> None:
         """Process every file that has arrived, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with scoped_settings(self.spark, {"spark.sql.caseSensitive": "true"}):
+            queries = self.start(availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
     def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the job's queries with any trigger, such as `processingTime="1 hour"`."""
+        """Start the job's queries with any trigger, such as `processingTime="1 hour"`.
+
+        Files are read under the session's settings, so set `spark.sql.caseSensitive` there to match
+        their columns by exact name, as `catch_up` does.
+        """
         settings = dict(self.settings)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)

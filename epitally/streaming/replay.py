@@ -1,6 +1,7 @@
 """Playing stored history through a streaming job, as when a new job is first filled."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,37 +10,39 @@ from pyspark.sql.types import StructType
 from epitally.functions.dates import slice_number
 from epitally.sinks.parquet import append_files
 from epitally.storage.filesystem import exists, join_path, make_folder, move
-from epitally.storage.scratch import scratch_folder, unique_name
+from epitally.storage.scratch import unique_name
 from epitally.streaming.job import StreamingJob
 
 
+@dataclass(frozen=True)
 class Wave:
-    """A part of history that `prepare_waves` has written to scratch space."""
+    """A part of history that `prepare_waves` has written to a `folder` beside the `inbox`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    spark: SparkSession
+    folder: str
+    inbox: str
 
-    def deliver(self, inbox: str) -> None:
-        """Let the wave's files appear in `inbox`. A wave without rows has none."""
-        if exists(self._spark, self._folder):
-            make_folder(self._spark, inbox)
-            move(self._spark, self._folder, join_path(inbox, unique_name("wave")))
+    def deliver(self) -> None:
+        """Let the wave's files appear in the inbox. A wave without rows has none."""
+        if exists(self.spark, self.folder):
+            make_folder(self.spark, self.inbox)
+            move(self.spark, self.folder, join_path(self.inbox, unique_name("wave")))
 
 
 def prepare_waves(
-    history: DataFrame, schema: StructType, time_column: str, cutoffs: Sequence[date]
+    history: DataFrame, inbox: str, schema: StructType, time_column: str, cutoffs: Sequence[date]
 ) -> list[Wave]:
     """All rows of `history` with the columns of `schema`, divided at `cutoffs` in a single pass."""
-    spark = history.sparkSession
-    folder = scratch_folder(spark, "waves")
+    staging = unique_name(f"{inbox.rstrip('/')}_waves")
     numbered = history.select(*schema.names, slice_number(time_column, cutoffs).alias("wave"))
-    append_files(numbered, folder, partition_by=["wave"])
-    return [Wave(spark, join_path(folder, f"wave={n}")) for n in range(1, len(cutoffs) + 2)]
+    append_files(numbered, staging, partition_by=["wave"])
+    folders = (join_path(staging, f"wave={number}") for number in range(1, len(cutoffs) + 2))
+    return [Wave(history.sparkSession, folder, inbox) for folder in folders]
 
 
 def replay(job: StreamingJob, waves: Iterable[Wave]) -> DataFrame:
     """Deliver each wave, let the job catch up and stop, and return its final result."""
     for wave in waves:
-        wave.deliver(job.inbox)
+        wave.deliver()
         job.catch_up()
     return job.result()

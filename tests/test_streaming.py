@@ -72,6 +72,13 @@ def test_the_filter_reads_each_file_once(spark, folders):
     assert_same_rows(process(job, report(3)).select("report_id"), [(1,), (1,), (3,)])
 
 
+def test_a_miscased_continent_column_passes_no_row(spark, folders):
+    job = ContinentFilter(spark, *folders)
+    miscased = as_table([report(1)]).rename_columns({"continent_exp": "Continent_Exp"})
+    put(Path(job.inbox, "miscased.parquet"), miscased)
+    assert_same_rows(process(job, report(2)).select("report_id"), [(2,)])
+
+
 def test_repeats_are_dropped_however_late_and_first_deliveries_never(spark, folders):
     process(FirstDeliveries(spark, *folders), report(5), report(5), report(9))
     job = FirstDeliveries(spark, *folders)
