@@ -37,7 +37,7 @@ def join_salted(
     keys with their `count`, or an upper bound `n_rows` too low for any key to be hot.
     """
     spark, keys = rows.sparkSession, list(keys)
-    hot_rows = _hot_rows(spark)
+    hot_rows = hot_key_rows(spark)
     if n_rows is not None and n_rows <= hot_rows:
         return rows.join(lookup, keys, how)
 
@@ -69,7 +69,7 @@ def flag_unlisted(frame: DataFrame, listed: DataFrame, key: str, flag: str) -> D
     """
     known = listed.select(key).distinct().withColumn("known", F.lit(True))
     usage = frame.groupBy(key).count().join(known, key, "left")
-    is_hot, is_unlisted = F.col("count") > _hot_rows(frame.sparkSession), F.col("known").isNull()
+    is_hot, is_unlisted = F.col("count") > hot_key_rows(frame.sparkSession), F.col("known").isNull()
     notable = materialize(usage.where(is_hot | is_unlisted), "notable-keys")
 
     unlisted = notable.where(is_unlisted).select(key, F.lit(True).alias(flag))
@@ -100,5 +100,6 @@ def with_group_values(
     return join_null_safe(salted, combined, [*keys, "_salt"]).select(*frame.columns, *values)
 
 
-def _hot_rows(spark: SparkSession) -> int:
+def hot_key_rows(spark: SparkSession) -> int:
+    """With how many rows a key still goes to one task."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))

@@ -1,5 +1,6 @@
 """Building a Spark session, and small services on top of any session."""
 
+import sys
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import epitally
 from epitally.errors import TimeLimitError
 
 SESSION_SETTINGS = {
@@ -53,11 +53,16 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def ship_package() -> None:
+    """Send this package's code along with the functions that use it, so executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def map_batches(
-    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType
+    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` that ships this package's code along, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(epitally)
+    """`mapInArrow` for a function of this package."""
+    ship_package()
     return frame.mapInArrow(function, schema)
 
 
