@@ -117,7 +117,9 @@ def fit_quality_model(
 
     examples, _ = store(statistics.join(binary_labels(labels, "quality"), "doc_id"), "examples")
     products = _normal_equations(examples, features)
-    inverse = np.linalg.inv(products[:, :-1] + ridge * np.eye(len(products)))
+    # By eigenvectors, as OpenBLAS's LU routines can deadlock in a process that has forked the JVM.
+    variances, axes = np.linalg.eigh(products[:, :-1])
+    inverse = axes / (variances + ridge) @ axes.T
     weights = inverse @ products[:, -1]
 
     def leave_one_out(batches: Batches) -> Batches:
