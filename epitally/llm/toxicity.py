@@ -5,6 +5,7 @@ word in a long document does not condemn it. Words and weights are learned from
 is no built-in list, and so no preferred language.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,23 +30,27 @@ from epitally.session import Batches, map_batches, ship_package
 
 THRESHOLD = 0.5
 
-# Length begins to dilute toxic words at about this many words.
-_SHORT_TEXT = 200
 # Examples whose least hash of this many consecutive words agrees count as copies of each other.
 _FAMILY_WORDS = 8
-# Where the fit starts from, and is drawn towards: the factors of weight, of length and of 1.
-_PRIOR_FACTORS, _FACTOR_PENALTY, _WEIGHT_PENALTY = np.array([8.0, -1.0, -6.0]), 0.01, 1.0
-_STEPS, _WEIGHT_RATE, _FACTOR_RATE = 400, 0.05, 0.3
+# Where the fit of the curve starts from, and how firmly it is drawn back there.
+_PRIOR_CURVE, _CURVE_PENALTIES = (8.0, math.log(500), -6.0), (0.01, 0.5, 0.01)
+# Each word's weight is drawn to its prior less this, so that doubtful words end at exactly 0.
+_SHRINKAGE = 0.25
+_STEPS, _WEIGHT_RATE, _CURVE_RATES = 400, 0.05, (0.3, 0.1, 0.3)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, the `weights` of a sorted `lexicon` of word hashes, and three `factors`."""
+    """A character model, the `weights` of a sorted `lexicon` of word hashes, and a `curve`.
+
+    The curve has a slope, the logarithm of the length at which toxic words begin to be diluted,
+    and an intercept. Short texts are thus judged by their count of toxic words, long ones by density.
+    """
 
     characters: CharacterModel
     lexicon: np.ndarray
     weights: np.ndarray
-    factors: np.ndarray
+    curve: np.ndarray
 
     def score(self, text: Column) -> Column:
         """The chance that a text, which is not null, is toxic."""
@@ -75,7 +80,8 @@ class ToxicityModel:
         words = _letter_words(restored)
         found, entries = arrays.look_up(words.hashes.view(np.int64), self.lexicon)
         load = np.bincount(words.rows[found], self.weights[entries], len(restored))
-        return _sigmoid((_inputs(load, words.counts) * self.factors).sum(axis=1))
+        slope, log_length, intercept = self.curve
+        return _sigmoid(slope * _concentration(load, words.counts, log_length) + intercept)
 
 
 def fit_toxicity_model(
@@ -117,8 +123,8 @@ def _letter_words(texts: Sequence[str]) -> Words:
     return hash_runs(codes.astype(np.uint16), is_letter(codes), bounds)
 
 
-def _inputs(load: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.log1p(load), np.log1p(n_words / _SHORT_TEXT), np.ones(len(load))])
+def _concentration(load: np.ndarray, n_words: np.ndarray, log_length: float) -> np.ndarray:
+    return np.log1p(load) - np.log1p(n_words / math.exp(log_length))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -194,23 +200,23 @@ def _fit(usage: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows, entries = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     counts = usage["counts"].combine_chunks().flatten().to_numpy()
 
-    def per_value(of_weights: float, of_factors: float) -> np.ndarray:
-        return np.repeat([of_weights, of_factors], [len(priors), len(_PRIOR_FACTORS)])
-
-    start = np.concatenate([priors, _PRIOR_FACTORS])
-    rates, penalties = per_value(_WEIGHT_RATE, _FACTOR_RATE), per_value(_WEIGHT_PENALTY, _FACTOR_PENALTY)
-    values, drift, spread = start.copy(), 0.0, 0.0
-    weights, factors = np.split(values, [len(priors)])
+    start = np.append(priors - _SHRINKAGE, _PRIOR_CURVE)
+    rates = np.append(np.full(len(priors), _WEIGHT_RATE), _CURVE_RATES)
+    penalties = np.append(np.ones(len(priors)), _CURVE_PENALTIES)
+    values, drift, spread = np.append(priors, _PRIOR_CURVE), 0.0, 0.0
+    weights, curve = np.split(values, [len(priors)])
     for step in range(1, _STEPS + 1):
+        slope, log_length, intercept = curve
         load = np.bincount(rows, counts * weights[entries], len(labels))
-        inputs = _inputs(load, n_words)
-        errors = _sigmoid(inputs @ factors) - labels
-        per_use = counts * (errors * factors[0] / (1 + load))[rows]
-        gradient = np.concatenate([np.bincount(entries, per_use, len(priors)), errors @ inputs])
-        gradient += penalties * (values - start)
+        concentration = _concentration(load, n_words, log_length)
+        errors = _sigmoid(slope * concentration + intercept) - labels
+        by_weight = np.bincount(entries, counts * (errors * slope / (1 + load))[rows], len(priors))
+        diluted = n_words / (n_words + math.exp(log_length))
+        by_curve = errors @ concentration, slope * (errors @ diluted), errors.sum()
+        gradient = np.append(by_weight, by_curve) + penalties * (values - start)
 
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.95 * spread + 0.05 * gradient**2
         direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-6)
         values -= rates * (1 - step / _STEPS) * direction
         weights.clip(0, 1, out=weights)
-    return weights, factors
+    return weights, curve
