@@ -27,10 +27,11 @@ def daily_stages(
     continent: str = DEFAULT_CONTINENT,
     countries: Mapping[str, str] = DEFAULT_COUNTRIES,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    ingest_seconds: float = jobs.INGEST_SECONDS,
 ) -> dict[str, Stage]:
     """The three jobs in order, each under the name of the folder that it writes."""
     return {
-        RAW: partial(jobs.ingest, batch_size=batch_size),
+        RAW: partial(jobs.ingest, batch_size=batch_size, seconds=ingest_seconds),
         FILTERED: partial(jobs.filter_continent, continent=continent, batch_size=batch_size),
         AGGREGATED: partial(jobs.aggregate, countries=countries, batch_size=batch_size),
     }
@@ -81,6 +82,7 @@ def run_replacing(
                 log.warning("Stage %s failed with %s; trying again", name, type(error).__name__)
                 time.sleep(retry_seconds)
         source = table.load_folder(run_id)
+        log.info("The files of %s for run %s lie directly under %s", name, run_id, source)
     return tables
 
 

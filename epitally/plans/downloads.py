@@ -1,16 +1,20 @@
 """Ingesting a whole list of URLs, with an account of every entry."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import total
-from epitally.schemas import REPORT_FILE_SCHEMA
+from epitally.plans.jobs import report_kept_apart
+from epitally.schemas import COUNTS, REPORT_FILE_SCHEMA
 from epitally.sinks.parquet import append_files
 from epitally.sinks.sizing import DEFAULT_BATCH_SIZE, sized
 from epitally.sources.prefix import FileRules, take_inventory
-from epitally.sources.remote import Network, Transport, fetch_all
+from epitally.sources.remote import RETRY_WAITS, UNREADABLE, Network, Transport, entry_of, fetch_all
 
-LOADED, UNREADABLE = "loaded", "unreadable"
+LOADED = "loaded"
 
 
 def ingest_url_list(
@@ -20,24 +24,33 @@ def ingest_url_list(
     *,
     batch_size: int = DEFAULT_BATCH_SIZE,
     strict: bool = False,
+    retry_waits: Sequence[float] = RETRY_WAITS,
+    seconds_each: float = math.inf,
 ) -> DataFrame:
     """Fetch `entries(file_id, url)` and append the good ones' rows to `target`.
 
     The rows share one schema and keep their `file_id`. The result has one row per entry: its
     `outcome` (no_answer, http_error, unreadable or loaded) and the `n_rows` and `sum_cases` that
     it added, measured from the written files. With `strict`, any entry that cannot be loaded
-    fails the job before the target is touched.
+    fails the job before the target is touched. So does, in either mode, one that takes over
+    `seconds_each`.
+
+    A file's own `file_id` becomes `file_id__2`. Counts stored as whole floats or decimals are
+    converted. Files with values that cannot be are listed beside `target`; see `report_kept_apart`.
     """
-    downloads = fetch_all(entries, transport, strict=strict)
-    rules = FileRules(REPORT_FILE_SCHEMA, keep_clashes=True, strict=strict, verify=True)
+    downloads = fetch_all(
+        entries, transport, strict=strict, retry_waits=retry_waits, seconds_each=seconds_each
+    )
+    rules = FileRules(REPORT_FILE_SCHEMA, keep_clashes=True, strict=strict, counts=COUNTS)
     inventory = take_inventory(downloads.fetched, rules)
-    rows = sized(inventory.read(carry=["file_id"]), batch_size, inventory.n_rows)
-    written = append_files(rows, target, batch_size)
+    rows = inventory.read(name_as="file_id").withColumn("file_id", entry_of("file_id"))
+    written = append_files(sized(rows, batch_size, inventory.n_rows), target, batch_size)
+    report_kept_apart(inventory, target)
 
     outcomes = (
         downloads.failed.select("file_id", F.col("failure").alias("outcome"))
         .union(inventory.set_aside.select("file_id", F.lit(UNREADABLE)))
-        .union(inventory.usable.files.select("file_id", F.lit(LOADED)))
+        .union(inventory.usable.select("file_id", F.lit(LOADED)))
     )
     added = written.rows.groupBy("file_id").agg(
         F.count("*").alias("n_rows"), total("cases").alias("sum_cases")

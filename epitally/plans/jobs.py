@@ -4,6 +4,7 @@ Each reads everything at its source and appends to its target, so running one tw
 output. `epitally.plans.daily` chains them into a run that can be repeated.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from epitally.schemas import (
     RECORD_COLUMNS,
     RECORD_SCHEMA,
 )
-from epitally.session import time_limit
+from epitally.session import literal_frame, time_limit
 from epitally.sinks.parquet import WrittenFiles, append_files
 from epitally.sinks.sizing import DEFAULT_BATCH_SIZE, sized
 from epitally.sinks.text import append_json_lines, read_json_lines
@@ -27,6 +28,8 @@ from epitally.sources.conformed import Match
 from epitally.sources.prefix import FileRules, Inventory, scan_prefix
 from epitally.sources.remote import Network, read_url
 
+log = logging.getLogger(__name__)
+
 INGEST_SECONDS = 6 * 3600.0
 
 
@@ -57,18 +60,23 @@ def filter_continent(
     declared: StructType = JOB_SCHEMA,
     batch_size: int = DEFAULT_BATCH_SIZE,
     strict: bool = True,
+    allow_empty: bool = False,
 ) -> WrittenFiles:
     """Append the reports of exactly this continent, with all their columns, to `target`.
 
     A file without the continent column gives no rows. Files that differ are read as the `declared`
     columns and whichever others they have. One that is unreadable or does not fit those types
     fails a `strict` job; otherwise it is skipped and listed in `set_aside_folder(target)`.
+    A source without files is an error, unless `allow_empty` is set. Files that lack a column which
+    the aggregate job needs are listed in `incomplete_folder(target)`, as it may read as null there.
     """
     rules = FileRules(declared, strict=strict)
-    scan = scan_prefix(spark, source, rules, Match(CONTINENT, [continent]))
+    scan = scan_prefix(spark, source, rules, Match(CONTINENT, [continent]), allow_empty)
     report_set_aside(scan.inventory, target)
-    # Counting the kept rows would take a second scan, so files are sized by the rows read.
-    return append_files(sized(scan.rows, batch_size, scan.n_rows), target, batch_size)
+    written = append_files(sized(scan.rows, batch_size), target, batch_size)
+    if scan.inventory and scan.inventory.lacking(RECORD_COLUMNS):
+        append_files(incomplete_files(scan.inventory).coalesce(1), incomplete_folder(target))
+    return written
 
 
 def aggregate(
@@ -79,14 +87,16 @@ def aggregate(
     countries: Mapping[str, str] = DEFAULT_COUNTRIES,
     batch_size: int = DEFAULT_BATCH_SIZE,
     strict: bool = True,
+    allow_empty: bool = False,
 ) -> WrittenFiles:
     """Append the countries' monthly cases and deaths, side by side, to `target`.
 
     A file that is unusable or lacks one of the five record columns fails a `strict` job;
     otherwise it is skipped and listed in `set_aside_folder(target)`.
+    A source without files is an error, unless `allow_empty` is set.
     """
     rules = FileRules(RECORD_SCHEMA, RECORD_COLUMNS, extras=False, strict=strict)
-    scan = scan_prefix(spark, source, rules, Match(COUNTRY, list(countries.values())))
+    scan = scan_prefix(spark, source, rules, Match(COUNTRY, list(countries.values())), allow_empty)
     report_set_aside(scan.inventory, target)
     return append_files(compare_monthly(scan.rows, countries), target, batch_size)
 
@@ -106,4 +116,25 @@ def set_aside_folder(target: str) -> str:
 def report_set_aside(inventory: Inventory | None, target: str) -> None:
     """Add the unusable files and their problems, if there are any, to the list beside `target`."""
     if inventory and inventory.n_set_aside:
-        append_files(inventory.set_aside, set_aside_folder(target))
+        append_files(inventory.set_aside.coalesce(1), set_aside_folder(target))
+
+
+def incomplete_folder(target: str) -> str:
+    """Where a filter that writes to `target` lists the files that lacked a record column."""
+    return f"{target.rstrip('/')}_incomplete"
+
+
+def incomplete_files(inventory: Inventory) -> DataFrame:
+    """The `name` and `missing_columns` of the usable files that lack a record column."""
+    lacking = inventory.lacking(sorted(RECORD_COLUMNS))
+    rows = [(name, ",".join(missing)) for name, missing in lacking.items()]
+    schema = StructType().add("name", "string").add("missing_columns", "string")
+    return literal_frame(inventory.file_set.files.sparkSession, rows, schema)
+
+
+def report_kept_apart(inventory: Inventory, target: str) -> None:
+    """List under `<target>_kept_apart` the files whose values did not fit a declared column."""
+    if (files := inventory.kept_apart) is not None:
+        folder = f"{target.rstrip('/')}_kept_apart"
+        log.warning("Some values went to extra columns; their files are listed in %s", folder)
+        append_files(files.coalesce(1), folder)

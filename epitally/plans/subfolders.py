@@ -35,10 +35,13 @@ def write_by_continent(
     continents: Sequence[str] = CONTINENTS,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> WrittenFiles:
-    """Append each report to the subfolder `branch=<continent>`, in one pass and with no shuffle.
+    """Append each report to the subfolder `branch=<continent>`, as size-bounded files.
 
     Reports that name none of `continents` exactly go to `branch=unmatched`.
     """
     continent = column_or_default(reports, CONTINENT, "")
     branch = F.when(continent.isin(list(continents)), continent).otherwise(UNMATCHED)
-    return append_files(reports.withColumn("branch", branch), target, batch_size, ["branch"])
+    arranged = sized_per_value(
+        reports.withColumn("branch", branch), "branch", batch_size, "report_id"
+    )
+    return append_files(arranged, target, batch_size, ["branch"])

@@ -1,8 +1,8 @@
 """Arranging rows so that the files written from them are neither tiny nor huge.
 
 Files aim at `batch_size` rows or more and never exceed 100 times that. The writer enforces the
-upper bound by itself. The functions here see to the lower one, and shuffle only rows that are
-spread too thinly to fill a file per task; the bulk of a large table is written where it is read.
+upper bound by itself. The functions here see to the lower one, and shuffle only if rows are
+spread too thinly to fill a file per task.
 """
 
 import math
@@ -27,12 +27,15 @@ def max_file_rows(batch_size: int) -> int:
     return batch_size * MAX_BATCHES_PER_FILE
 
 
-def sized(frame: DataFrame, batch_size: int, n_rows: int) -> DataFrame:
+def sized(frame: DataFrame, batch_size: int, n_rows: int | None = None) -> DataFrame:
     """`frame` in so few partitions that its files average at least `batch_size` rows.
 
-    Meant for scans, whose `n_rows` the footers tell without a pass over the data.
+    Meant for scans, whose `n_rows` the footers tell. Otherwise the rows are counted, which for a
+    filtered scan reads only the filter's columns.
     """
-    n_tasks = max(1, _most_tasks(n_rows, batch_size))
+    if frame.rdd.getNumPartitions() <= 1:
+        return frame
+    n_tasks = max(1, _most_tasks(frame.count() if n_rows is None else n_rows, batch_size))
     if frame.rdd.getNumPartitions() <= n_tasks:
         return frame
     # Only rows too few to give every slot a file are worth a shuffle, to read them in parallel.
@@ -44,25 +47,29 @@ def sized(frame: DataFrame, batch_size: int, n_rows: int) -> DataFrame:
 def sized_per_value(frame: DataFrame, column: str, batch_size: int, spread_by: str) -> DataFrame:
     """Like `sized`, for a write with one subfolder per value of `column`, which is never null.
 
-    Where a value's rows are gathered into several files, `spread_by` deals them out.
+    It takes a count over that one column, and then a single pass. A thin value is gathered into
+    one file, and a large one is dealt out by `spread_by` over as many tasks as it was read by.
     """
     n_tasks, slots = frame.rdd.getNumPartitions(), task_slots(frame.sparkSession)
     if n_tasks <= 1:
         return frame
     largest = frame.groupBy(column).count().orderBy(F.desc("count")).take(_PLANNED_VALUES)
-    dense = [value for value, n_rows in largest if n_tasks <= _most_tasks(n_rows, batch_size)]
-    if len(dense) == len(largest) < _PLANNED_VALUES:
+    if len(largest) < _PLANNED_VALUES and all(
+        n_tasks <= _most_tasks(n, batch_size) for _, n in largest
+    ):
         return frame
 
-    thin = {value: _file_count(n, batch_size, slots) for value, n in largest if value not in dense}
-    planned = F.map_from_arrays(F.lit(list(thin)), F.lit(list(thin.values())))
+    rows_per_task = sum(n for _, n in largest) / n_tasks
+    files = {
+        value: _file_count(
+            n, batch_size, max(slots, round(n / rows_per_task))
+        ) for value, n in largest
+    }
+    planned = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
     n_files = F.coalesce(planned[F.col(column)], F.lit(1))
     # Hashing the task's number too spreads equal rows, and a retried task repeats its choices.
     file_number = F.pmod(F.xxhash64(F.spark_partition_id(), spread_by), n_files)
-    in_place = F.col(column).isin(dense)
-    n_gathering = max(slots, min(n_tasks, sum(thin.values())))
-    gathered = frame.where(~in_place).repartition(n_gathering, column, file_number)
-    return frame.where(in_place).unionByName(gathered)
+    return frame.repartition(max(slots, min(n_tasks, sum(files.values()))), column, file_number)
 
 
 def _most_tasks(n_rows: int, batch_size: int) -> int:
@@ -70,7 +77,7 @@ def _most_tasks(n_rows: int, batch_size: int) -> int:
     return n_rows // batch_size - n_rows // max_file_rows(batch_size)
 
 
-def _file_count(n_rows: int, batch_size: int, slots: int) -> int:
-    """A file for each task slot, as far as the bounds allow, with room for uneven shares."""
+def _file_count(n_rows: int, batch_size: int, wanted: int) -> int:
+    """The `wanted` number of files, as far as the bounds allow, with room for uneven shares."""
     fewest = math.ceil(2 * n_rows / max_file_rows(batch_size))
-    return max(1, min(n_rows // batch_size, max(fewest, slots)))
+    return max(1, min(n_rows // batch_size, max(fewest, wanted)))

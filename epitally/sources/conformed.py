@@ -1,6 +1,7 @@
-"""Reading files of differing schemas into one, batch by batch with Arrow.
+"""Reading files into a common schema with Arrow.
 
-Spark's reader takes one schema per scan and ignores the case of names, so it cannot do this.
+This serves what Spark's reader cannot do: the head of a file, types that it lacks, and names that
+differ only in case.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -10,12 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from epitally.session import Batches, map_batches
 from epitally.sources.files import FileSet, ReadRange, open_parquet, row_groups_of
-from epitally.sources.layouts import CommonLayout, file_columns
+from epitally.sources.layouts import CommonLayout
 
 _BATCH_ROWS = 16_384
 
@@ -28,23 +30,21 @@ class Match(NamedTuple):
 
 
 def read_conformed(
-    file_set: FileSet, layout: CommonLayout, match: Match | None = None, carry: Sequence[str] = ()
+    file_set: FileSet, layout: CommonLayout, name_as: str | None = None
 ) -> DataFrame:
-    """The files' rows in `layout`, each after the `carry` columns of its file.
+    """The files' rows in `layout`, after their file's name if `name_as` is set.
 
-    Columns that `layout` has no place for are not read, and rows that fail `match` are dropped
-    before they are handed to Spark.
+    Every file has all the columns that `layout` has a position for. Any others are not read.
     """
     target = to_arrow_schema(layout.schema)
 
     def read_piece(parquet: pq.ParquetFile, piece: dict) -> Batches:
         groups = row_groups_of(parquet, piece["piece"], piece["n_pieces"])
-        for rows in _conformed_batches(parquet, groups, layout, target):
-            if match:
-                rows = rows.filter(pc.is_in(rows[match.column], pa.array(match.values)))
-            yield rows
+        return _conformed_batches(parquet, groups, layout, target)
 
-    return _read_each(file_set.pieces(), file_set.read_range, read_piece, layout.schema, carry)
+    carry = {name_as: F.col("name")} if name_as else {}
+    pieces = file_set.pieces().withColumns(carry)
+    return _read_each(pieces, file_set.read_range, read_piece, layout.schema, list(carry))
 
 
 def read_heads(
@@ -94,7 +94,7 @@ def _conformed_batches(
 ) -> Batches:
     if not groups:
         return
-    stored = {layout.positions[c]: c.name for c in file_columns(parquet) if c in layout.positions}
+    stored = {position: column.name for column, position in layout.positions.items()}
     wanted = list(stored.values())
     for rows in parquet.iter_batches(_BATCH_ROWS, groups, wanted, use_threads=False):
         columns = [

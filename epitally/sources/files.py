@@ -7,6 +7,7 @@ import io
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from posixpath import dirname
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,12 +44,14 @@ class StoredFile(NamedTuple):
 
 @dataclass(frozen=True)
 class FileSet:
-    """A table of `files` with at least `name` and `n_bytes`, its totals, and a way to the bytes."""
+    """A table of `files` with at least `name` and `n_bytes`, its totals, and the ways to the bytes:
+    `read_range` for Arrow, and their `folder` for Spark."""
 
     files: DataFrame
     read_range: ReadRange
     n_files: int
     n_bytes: int
+    folder: str = ""
 
     def only(self, files: DataFrame) -> "FileSet":
         """Some of these files. The totals stay, as upper bounds."""
@@ -76,13 +79,13 @@ class Listing:
 
     entries: list[StoredFile]
     read_range: ReadRange
-    has_subfolders: bool = False
+    folder: str = ""
 
     def file_set(self, spark: SparkSession) -> FileSet:
         """The listed files as a table."""
         files = literal_frame(spark, self.entries, FILES_SCHEMA)
         n_bytes = sum(entry.n_bytes for entry in self.entries)
-        return FileSet(files, self.read_range, len(self.entries), n_bytes)
+        return FileSet(files, self.read_range, len(self.entries), n_bytes, self.folder)
 
 
 def max_piece_bytes(spark: SparkSession) -> int:
@@ -103,18 +106,16 @@ def list_parquet_files(spark: SparkSession, path: str, recursive: bool = False)
     filesystem, location = arrow_location(spark, path)
     info = filesystem.get_file_info(location)
     if info.is_file:
-        folder = location.rpartition("/")[0]
-        return Listing([StoredFile(info.base_name, info.size)], range_reader(filesystem, folder))
+        read_range = range_reader(filesystem, location.rpartition("/")[0])
+        return Listing([StoredFile(info.base_name, info.size)], read_range, dirname(path) or ".")
 
-    folder = location.rstrip("/")
-    entries, has_subfolders = [], False
+    folder, entries = location.rstrip("/"), []
     for info in filesystem.get_file_info(arrow_fs.FileSelector(folder, recursive=recursive)):
         name = info.path[len(folder) + 1 :]
         hidden = any(part.startswith(("_", ".")) for part in name.split("/"))
-        has_subfolders |= not info.is_file
         if info.is_file and name.endswith(".parquet") and not hidden:
             entries.append(StoredFile(name, info.size))
-    return Listing(sorted(entries), range_reader(filesystem, folder), has_subfolders)
+    return Listing(sorted(entries), range_reader(filesystem, folder), path)
 
 
 def range_reader(filesystem: arrow_fs.FileSystem, folder: str) -> ReadRange:

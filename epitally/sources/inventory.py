@@ -1,17 +1,21 @@
 """Finding out, in tasks, what each file of a set holds."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
 
 from epitally.session import Batches, map_batches
-from epitally.sources.files import FileSet, ReadRange, open_parquet, row_groups_of
-from epitally.sources.layouts import FILE_COLUMN_TYPE, file_columns
+from epitally.sources.files import FileSet, open_parquet, row_groups_of
+from epitally.sources.layouts import FILE_COLUMN_TYPE, INTEGER, UNTYPED, file_columns
+
+# What Arrow raises for a file that is at fault itself.
+FILE_FAULTS = (OSError, ValueError, NotImplementedError)
 
 _FINDINGS = StructType(
     [
@@ -22,46 +26,73 @@ _FINDINGS = StructType(
 )
 
 
-def inspect_files(file_set: FileSet, verify: bool = False) -> DataFrame:
+def inspect_files(file_set: FileSet, verify: bool = False, counts: Sequence[str] = ()) -> DataFrame:
     """The files with their `n_rows` and `columns`, or else the `error` that makes them unreadable.
 
     Footers are enough to answer that. `verify` also decodes every page, and so finds damage in the
-    middle of a file. If the store itself fails, so does the task, which Spark then retries: an
-    outage is never taken for a broken file.
+    middle of a file. So does naming `counts`, each of which adds a column `sum_<name>`. That is
+    null unless all its values are whole numbers, in which case the column is of the integer kind.
+
+    If the store itself fails, so does the task, which Spark then retries: an outage is never taken
+    for a broken file.
     """
-    read_range, carried = file_set.read_range, file_set.files.columns
-    findings_schema = to_arrow_schema(_FINDINGS)
+    read_range, carried, decodes = file_set.read_range, file_set.files.columns, verify or counts
+    sums = {name: f"sum_{name}" for name in counts}
+    added = StructType(
+        [*_FINDINGS, *(StructField(name, DecimalType(38)) for name in sums.values())]
+    )
+    findings_schema = to_arrow_schema(added)
+
+    def inspect_piece(piece: dict) -> dict:
+        try:
+            parquet = open_parquet(read_range, piece["name"], piece["n_bytes"])
+            check_footer(parquet)
+            found = {"n_rows": parquet.metadata.num_rows, "columns": file_columns(parquet)}
+            if decodes:
+                groups = row_groups_of(parquet, piece["piece"], piece["n_pieces"])
+                found.update(
+                    zip(sums.values(), _sum_pages(checked_batches(parquet, groups), counts))
+                )
+            return found
+        except FILE_FAULTS as error:
+            return {"error": str(error).strip()}
 
     def inspect(batches: Batches) -> Batches:
         for batch in batches:
-            found = [_inspect_piece(read_range, piece, verify) for piece in batch.to_pylist()]
+            found = [inspect_piece(piece) for piece in batch.to_pylist()]
             findings = pa.RecordBatch.from_pylist(found, findings_schema)
             yield pa.record_batch(
                 batch.select(carried).columns + findings.columns, carried + findings_schema.names
             )
 
-    schema = StructType([*file_set.files.schema, *_FINDINGS])
-    pieces = map_batches(file_set.pieces(), inspect, schema)
-    error = F.min("error")
-    return pieces.groupBy(*carried).agg(
-        F.when(error.isNull(), F.first("n_rows")).alias("n_rows"),
-        F.when(error.isNull(), F.first("columns")).alias("columns"),
-        error.alias("error"),
+    schema = StructType([*file_set.files.schema, *added])
+    if not decodes:
+        return map_batches(file_set.files, inspect, schema)
+
+    def of_all_pieces(name: str, combined: Column) -> Column:
+        return F.when(F.count(name) == F.count("*"), combined).alias(name)
+
+    def with_kind(column: Column) -> Column:
+        kind = F.when(column["kind"] == UNTYPED, UNTYPED)
+        for name, total in sums.items():
+            kind = kind.when((column["name"] == name) & F.col(total).isNotNull(), INTEGER)
+        return column.withField("kind", kind.otherwise(column["kind"]))
+
+    files = map_batches(file_set.pieces(), inspect, schema).groupBy(*carried).agg(
+        *(of_all_pieces(name, F.first(name)) for name in ("n_rows", "columns")),
+        F.min("error").alias("error"),
+        *(of_all_pieces(name, F.sum(name)) for name in sums.values()),
     )
+    return files.withColumn("columns", F.transform("columns", with_kind))
 
 
-def _inspect_piece(read_range: ReadRange, piece: dict, verify: bool) -> dict:
-    try:
-        parquet = open_parquet(read_range, piece["name"], piece["n_bytes"])
-        _check_footer(parquet)
-        if verify:
-            _check_pages(parquet, row_groups_of(parquet, piece["piece"], piece["n_pieces"]))
-        return {"n_rows": parquet.metadata.num_rows, "columns": file_columns(parquet)}
-    except (OSError, ValueError, NotImplementedError) as error:
-        return {"error": str(error).strip()}
+def missing_columns(required: Sequence[str]) -> Column:
+    """On inspected files: those of `required` that a file lacks; null if it is unreadable."""
+    return F.array_except(F.lit(list(required)).cast("array<string>"), "columns.name")
 
 
-def _check_footer(parquet: pq.ParquetFile) -> None:
+def check_footer(parquet: pq.ParquetFile) -> None:
+    """Fail if a footer contradicts itself."""
     names = parquet.schema_arrow.names
     if len(set(names)) < len(names):
         raise ValueError("two columns have the same name")
@@ -69,7 +100,8 @@ def _check_footer(parquet: pq.ParquetFile) -> None:
         raise ValueError("the row groups do not add up to the rows that the footer promises")
 
 
-def _check_pages(parquet: pq.ParquetFile, groups: list[int]) -> None:
+def checked_batches(parquet: pq.ParquetFile, groups: list[int]) -> Batches:
+    """Decode some row groups, and fail if they are damaged."""
     n_rows = 0
     for batch in parquet.iter_batches(row_groups=groups, use_threads=False) if groups else ():
         n_rows += batch.num_rows
@@ -77,9 +109,29 @@ def _check_pages(parquet: pq.ParquetFile, groups: list[int]) -> None:
             if column.type == pa.uint64():
                 # Raises for a value that Spark's widest integer cannot hold.
                 column.cast(pa.int64())
+        yield batch
     if n_rows != _promised_rows(parquet, groups):
         raise ValueError("the pages do not hold the rows that the footer promises")
 
 
+def _sum_pages(batches: Batches, counts: Sequence[str]) -> list[int | None]:
+    parts = [[_whole_sum(batch, name) for name in counts] for batch in batches]
+    return [None if None in own else sum(own) for own in zip([0] * len(counts), *parts)]
+
+
+def _whole_sum(batch: pa.RecordBatch, name: str) -> int | None:
+    """The sum of a column of whole numbers, 0 if it is absent, and None for any other."""
+    if name not in batch.schema.names or pa.types.is_null(batch[name].type):
+        return 0
+    families = pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal
+    if not any(is_of(batch[name].type) for is_of in families):
+        return None
+    try:
+        whole = batch[name].cast(pa.int64())
+    except pa.ArrowInvalid:
+        return None
+    return int(pc.sum(whole.cast(pa.decimal128(38)), min_count=0).as_py())
+
+
 def _promised_rows(parquet: pq.ParquetFile, groups: Iterable[int]) -> int:
     return sum(parquet.metadata.row_group(group).num_rows for group in groups)

@@ -70,16 +70,25 @@ class CommonLayout:
     schema: T.StructType
     positions: dict[FileColumn, int]
 
+    def only(self, columns: Iterable[FileColumn]) -> "CommonLayout":
+        """The same schema, with the positions of one file's columns."""
+        known = (column for column in columns if column in self.positions)
+        return CommonLayout(self.schema, {column: self.positions[column] for column in known})
+
 
 def file_columns(parquet: pq.ParquetFile) -> list[FileColumn]:
     """The columns of an open file."""
     # The old 96-bit timestamps are instants, although they name no time zone.
     instants = {c.path.split(".")[0] for c in parquet.schema if c.physical_type == "INT96"}
+    chunks = parquet.metadata.row_group(0) if parquet.num_row_groups else None
+    codecs = {chunks.column(n).compression for n in range(chunks.num_columns)} if chunks else set()
     columns = []
     for field in parquet.schema_arrow:
         data_type, native = _spark_type(field.type, field.name in instants)
         kind = OTHER if data_type == T.StringType() and not native else kind_of(data_type)
-        columns.append(FileColumn(field.name, kind, data_type.json(), native))
+        columns.append(
+            FileColumn(field.name, kind, data_type.json(), native and "BROTLI" not in codecs)
+        )
     return columns
 
 
@@ -98,22 +107,27 @@ def accepted_kinds(declared: T.StructField) -> list[str]:
 
 def own_layout(columns: Sequence[FileColumn], declared: T.StructType) -> CommonLayout:
     """The `columns` of files that agree, as they are, but for declared untyped ones."""
-    fields = [
-        declared[column.name]
+    types = [
+        declared[column.name].dataType
         if column.kind == UNTYPED and column.name in declared.names
-        else T.StructField(column.name, column.data_type())
+        else column.data_type()
         for column in columns
     ]
-    return CommonLayout(T.StructType(fields), dict(zip(columns, count())))
+    fields = map(T.StructField, _distinct_names([column.name for column in columns]), types)
+    return CommonLayout(T.StructType(list(fields)), dict(zip(columns, count())))
 
 
 def common_layout(
-    columns: Iterable[FileColumn], declared: T.StructType, extras: bool = True
+    columns: Iterable[FileColumn],
+    declared: T.StructType,
+    extras: bool = True,
+    reserved: Sequence[str] = (),
 ) -> CommonLayout:
     """The `declared` columns and, with `extras`, as many more as it takes to hold all `columns`.
 
     Types widen where they can. Where they cannot, or where two names differ only in case, the
     later column is kept apart under its name with `__2`, `__3` and so on, and no value is lost.
+    So is a column with one of the `reserved` names.
     """
     sources, types = list(declared.names), [field.dataType for field in declared]
     positions = {}
@@ -133,7 +147,7 @@ def common_layout(
             sources.append(column.name)
             types.append(stored)
         positions[column] = position
-    fields = map(T.StructField, _distinct_names(sources), types)
+    fields = map(T.StructField, _distinct_names([*reserved, *sources])[len(reserved) :], types)
     return CommonLayout(T.StructType(list(fields)), positions)
 
 

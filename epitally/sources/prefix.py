@@ -1,40 +1,41 @@
 """All Parquet files directly under a prefix, as one table.
 
-Where the files agree, Spark's own reader scans them. Where they do not, each is judged by its own
-columns and read into a common schema.
+Tasks inspect every file, however few there are. Spark's own reader then scans the files, once for
+each way in which they store their columns.
 """
 
+import json
 import logging
-import re
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.errors import MissingColumnsError, NoInputError, UnusableFileError
 from epitally.operators.cleaning import require_columns
 from epitally.operators.filters import keep_listed
+from epitally.sources import native
 from epitally.sources.conformed import Match, read_conformed
-from epitally.sources.files import FileSet, Listing, list_parquet_files, open_parquet
+from epitally.sources.files import FileSet, Listing, StoredFile, list_parquet_files
 from epitally.sources.inventory import inspect_files
 from epitally.sources.layouts import (
     CommonLayout,
     FileColumn,
     accepted_kinds,
     common_layout,
-    file_columns,
     own_layout,
 )
-from epitally.storage.filesystem import escape_glob, join_path
 from epitally.storage.published import PublishedTable
-from epitally.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Up to this many footers are read sooner than a job that reads them would start.
-FEW_FILES = 32
+_UNREADABLE, _LACKS, _UNFIT = "is unreadable", "lacks the required columns", "has an unfit type in"
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,12 @@ class FileRules:
     extras: whether columns beyond the declared ones are kept.
     keep_clashes: whether a file still counts if it stores a declared column as an unfit type.
         That column then becomes an extra one.
-    strict: whether an unusable file fails the scan. If not, it is set aside.
+    strict: whether an unusable file fails the scan. If not, it is set aside. Files that all agree
+        pass a strict scan whatever their types, as nothing has to be converted.
     verify: whether all files are decoded beforehand, to find damage that no footer shows. A scan
         that is not strict always does that, so that a damaged file adds no row at all.
+    counts: declared integer columns that are summed as files are decoded. A file may also store
+        them as floats or decimals, provided that all its values are whole.
     """
 
     declared: StructType = field(default_factory=StructType)
@@ -57,45 +61,135 @@ class FileRules:
     keep_clashes: bool = False
     strict: bool = True
     verify: bool = False
+    counts: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Inventory:
     """A set of files, sorted by some `FileRules` into the usable ones and the rest.
 
-    `findings` are those of `inspect_files`, with each file's `problem`, if it has one. `columns`
-    are the distinct columns of the usable files, and `uniform` says whether they make one schema
-    that each of those files has.
+    `findings` has a short row per file, much as Spark's own file index has: its `n_rows`, its
+    `layout`, which is a key of `layouts`, and any `clash` of types and any `problem`.
     """
 
     rules: FileRules
-    findings: DataFrame
-    usable: FileSet
-    n_rows: int
-    n_set_aside: int
-    columns: list[FileColumn]
-    uniform: bool
+    file_set: FileSet
+    findings: pa.Table
+    layouts: dict[int, list[FileColumn]]
+
+    @property
+    def n_set_aside(self) -> int:
+        """How many files are not usable."""
+        return len(self.findings) - self.n_usable
+
+    @property
+    def n_usable(self) -> int:
+        """How many files are usable."""
+        return self.findings["problem"].null_count
+
+    @property
+    def n_rows(self) -> int:
+        """How many rows the usable files hold."""
+        return self._total("n_rows")
+
+    @property
+    def sums(self) -> dict[str, int]:
+        """The totals of the rules' `counts`, over the usable files in which they are whole."""
+        return {name: self._total(f"sum_{name}") for name in self.rules.counts}
+
+    @property
+    def usable(self) -> DataFrame:
+        """The usable files, each with its `n_rows`."""
+        return self._frame(self._usable(), "n_rows")
 
     @property
     def set_aside(self) -> DataFrame:
         """The files that are not usable, each with its `problem`."""
-        rejected = self.findings.where(F.col("problem").isNotNull())
-        return rejected.select(*self.usable.files.columns, "problem")
+        return self._frame(self.findings.filter(pc.field("problem").is_valid()), "problem")
 
-    def layout(self) -> CommonLayout:
-        """The one schema that the usable files are read as."""
-        return common_layout(self.columns, self.rules.declared, self.rules.extras)
+    @property
+    def kept_apart(self) -> DataFrame | None:
+        """The usable files with a `clash`, whose values go to an extra column, if there are any."""
+        clashing = self._usable().filter(pc.field("clash").is_valid())
+        return self._frame(clashing, "clash") if len(clashing) else None
 
-    def read(self, match: Match | None = None, carry: Sequence[str] = ()) -> DataFrame:
-        """The rows of the usable files; see `read_conformed`."""
-        return read_conformed(self.usable, self.layout(), match, carry)
+    @property
+    def columns(self) -> list[FileColumn]:
+        """The usable files' distinct columns: the commonest first, else in the files' order."""
+        n_files, places = Counter(), defaultdict(list)
+        for key, count in Counter(self._usable()["layout"].to_pylist()).items():
+            for place, column in enumerate(self.layouts[key]):
+                n_files[column] += count
+                places[column].append(place)
+        return sorted(n_files, key=lambda column: (-n_files[column], min(places[column]), column))
+
+    def lacking(self, names: Sequence[str]) -> dict[str, list[str]]:
+        """For each usable file that lacks some of these columns, which they are."""
+        missing = {key: _missing(columns, names) for key, columns in self.layouts.items()}
+        return {name: missing[key] for name, _, key in self._usable_files() if missing[key]}
+
+    def layout(self, reserved: Sequence[str] = ()) -> CommonLayout:
+        """The one schema that the usable files are read as. It avoids the `reserved` names."""
+        return common_layout(self.columns, self.rules.declared, self.rules.extras, reserved)
+
+    def read(
+        self,
+        match: Match | None = None,
+        name_as: str | None = None,
+        layout: CommonLayout | None = None,
+    ) -> DataFrame:
+        """The usable files' rows that pass `match`, after their file's name if `name_as` is set.
+
+        Only files that Spark's reader cannot take are decoded with Arrow.
+        """
+        spark, folder = self.file_set.files.sparkSession, self.file_set.folder
+        layout = layout or self.layout([name_as] if name_as else [])
+        readings = {
+            key: native.reading_of(columns, layout) for key, columns in self.layouts.items()
+        }
+        alike, others = defaultdict(list), defaultdict(list)
+        for name, n_bytes, key in self._usable_files():
+            is_native = readings[key] is not None and native.can_open(name)
+            (alike[readings[key]] if is_native else others[key]).append(StoredFile(name, n_bytes))
+
+        def decode(files: list[StoredFile], columns: Sequence[FileColumn]) -> DataFrame:
+            file_set = Listing(files, self.file_set.read_range).file_set(spark)
+            return read_conformed(file_set, layout.only(columns), name_as)
+
+        scans = [
+            native.read_alike(spark, folder, files, reading, layout.schema, name_as)
+            for reading, files in alike.items()
+        ]
+        scans += [decode(files, self.layouts[key]) for key, files in others.items()]
+        return _matching(reduce(DataFrame.union, scans or [decode([], [])]), match)
+
+    def layout_of(self, file: str | None) -> CommonLayout:
+        """`layout`, with the positions of one usable file's columns, or of none."""
+        keys = (key for name, _, key in self._usable_files() if name == file)
+        return self.layout().only(self.layouts.get(next(keys, None), ()))
+
+    def _usable_files(self) -> Iterator[tuple[str, int, int]]:
+        return zip(*self._usable().select(["name", "n_bytes", "layout"]).to_pydict().values())
+
+    def _usable(self) -> pa.Table:
+        return self.findings.filter(pc.field("problem").is_null())
+
+    def _total(self, column: str) -> int:
+        return int(pc.sum(self._usable()[column], min_count=0).as_py())
+
+    def _frame(self, findings: pa.Table, column: str) -> DataFrame:
+        files = self.file_set.files
+        chosen = findings.select([*files.columns, column])
+        return files.sparkSession.createDataFrame(
+            chosen if len(chosen) else chosen.schema.empty_table()
+        )
 
 
 @dataclass(frozen=True)
 class Scan:
-    """The `rows` under a prefix, and how many the files hold before any filter.
+    """The `rows` under a prefix, and how many there are before any filter.
 
-    A few files that agree need no `inventory`.
+    A published table has one schema, and needs no `inventory`.
     """
 
     rows: DataFrame
@@ -104,32 +198,29 @@ class Scan:
 
 
 def scan_prefix(
-    spark: SparkSession, prefix: str, rules: FileRules = FileRules(), match: Match | None = None
+    spark: SparkSession,
+    prefix: str,
+    rules: FileRules = FileRules(),
+    match: Match | None = None,
+    allow_empty: bool = False,
 ) -> Scan:
-    """Read the Parquet files directly under `prefix`, or the one file or table it names.
+    """Read the Parquet files directly under `prefix`, or the one file or published table it names.
 
-    A strict scan of files that share one schema keeps that schema. Any other scan gives the
-    declared columns and types. A strict scan also fails if no file matches.
+    A strict scan of files that share one schema keeps that schema. Any other scan of files gives
+    the declared columns and types. If no file matches the scan fails, unless `allow_empty` is set.
     """
-    listing = list_parquet_files(spark, prefix)
-    if not listing.entries and (version := PublishedTable(spark, prefix).sole_folder()):
-        return scan_prefix(spark, version, rules, match)
-    if rules.strict and not listing.entries:
+    listing, table = list_parquet_files(spark, prefix), PublishedTable(spark, prefix)
+    if not listing.entries and table.exists():
+        rows = table.read()
+        require_columns(rows.columns, rules.required, prefix)
+        return Scan(_matching(rows, match), rows.count())
+    if not (listing.entries or allow_empty):
         raise NoInputError(f"there is no Parquet file directly under {prefix}")
 
-    n_rows = _rows_if_few_and_uniform(listing, rules)
-    if n_rows is not None:
-        return Scan(_matching(_read_natively(spark, prefix, listing), match), n_rows)
-
     inventory = take_inventory(listing.file_set(spark), rules)
-    if not (rules.strict and inventory.uniform):
-        rows = inventory.read(match)
-    elif _suits_spark(listing, inventory.columns):
-        rows = _matching(_read_natively(spark, prefix, listing), match)
-    else:
-        layout = own_layout(inventory.columns, rules.declared)
-        rows = _matching(read_conformed(inventory.usable, layout), match)
-    return Scan(rows, inventory.n_rows, inventory)
+    keeps_schema = rules.strict and _agree(inventory.layouts)
+    layout = own_layout(inventory.columns, rules.declared) if keeps_schema else None
+    return Scan(inventory.read(match, layout=layout), inventory.n_rows, inventory)
 
 
 def inventory_of(spark: SparkSession, prefix: str, rules: FileRules) -> Inventory:
@@ -138,118 +229,62 @@ def inventory_of(spark: SparkSession, prefix: str, rules: FileRules) -> Inventor
 
 
 def take_inventory(file_set: FileSet, rules: FileRules) -> Inventory:
-    """Judge each file by `rules`. What is said of one file does not depend on the others."""
-    usable = F.col("problem").isNull()
-    summary = Observation()
-    judged = (
-        inspect_files(file_set, verify=rules.verify or not rules.strict)
-        .withColumn("missing", missing_columns(rules.required))
-        .withColumn("problem", _problem(rules))
-        .observe(
-            summary,
-            F.count_if(usable).alias("n_files"),
-            F.sum(F.when(usable, F.col("n_bytes"))).alias("n_bytes"),
-            F.sum(F.when(usable, F.col("n_rows"))).alias("n_rows"),
+    """Judge each file by `rules`. Unless they are strict, no file's fate depends on the others."""
+    findings, layouts = _inspect(file_set, rules)
+    lacks = {key: _listed(_LACKS, _missing(own, rules.required)) for key, own in layouts.items()}
+    clashes = {key: _listed(_UNFIT, _unfit(own, rules.declared)) for key, own in layouts.items()}
+    tolerates = rules.keep_clashes or (rules.strict and _agree(layouts))
+
+    keys = findings["layout"].to_pylist()
+    problems = [
+        f"{_UNREADABLE}: {error}" if key is None else lacks[key] or (
+            None if tolerates else clashes[key]
         )
-    )
-    judged = materialize(judged, "inventory")
-    totals = {name: value or 0 for name, value in summary.get.items()}
-
-    n_set_aside = file_set.n_files - totals["n_files"]
-    if n_set_aside and rules.strict:
-        example = judged.where(~usable).orderBy("name").first()
-        error = MissingColumnsError if example["missing"] else UnusableFileError
-        raise error(f"{n_set_aside} files are unusable; {example['name']} {example['problem']}")
-    if n_set_aside:
-        log.warning("Set aside %d of %d files", n_set_aside, file_set.n_files)
-
-    n_files_with = _count_columns(judged.where(usable))
-    files = judged.where(usable).select(*file_set.files.columns)
-    return Inventory(
-        rules=rules,
-        findings=judged,
-        usable=FileSet(files, file_set.read_range, totals["n_files"], totals["n_bytes"]),
-        n_rows=totals["n_rows"],
-        n_set_aside=n_set_aside,
-        columns=list(n_files_with),
-        uniform=set(n_files_with.values()) == {totals["n_files"]} and _distinct_names(n_files_with),
-    )
-
-
-def missing_columns(required: Sequence[str]) -> Column:
-    """On inspected files: those of `required` that a file lacks; null if it is unreadable."""
-    return F.array_except(F.lit(list(required)).cast("array<string>"), "columns.name")
-
-
-def _count_columns(findings: DataFrame) -> dict[FileColumn, int]:
-    """How many files have each column: the commonest first, and otherwise in the files' order.
-
-    There is one entry per name and type, so no more than in a schema that holds them all.
-    """
-    seen = (
-        findings.select(F.posexplode("columns").alias("place", "column"))
-        .select("place", "column.*")
-        .groupBy(*FileColumn._fields)
-        .agg(F.count("*").alias("n_files"), F.min("place").alias("place"))
-    )
-    in_order = sorted(seen.collect(), key=lambda row: (-row.n_files, row.place, row))
-    return {FileColumn(*column): n_files for *column, n_files, _ in in_order}
-
-
-def _problem(rules: FileRules) -> Column:
-    def clashes(column: Column) -> Column:
-        unfit = F.lit(False)
-        for declared in () if rules.keep_clashes else rules.declared:
-            fits = column["kind"].isin(accepted_kinds(declared))
-            unfit |= (column["name"] == declared.name) & ~fits
-        return unfit
-
-    def listing(text: str, names: Column) -> Column:
-        return F.when(F.size(names) > 0, F.concat(F.lit(text), F.array_join(names, ", ")))
-
-    return F.coalesce(
-        F.concat(F.lit("is unreadable: "), "error"),
-        listing("lacks the required columns: ", F.col("missing")),
-        listing("has an unfit type in: ", F.filter("columns", clashes)["name"]),
-    )
-
-
-def _rows_if_few_and_uniform(listing: Listing, rules: FileRules) -> int | None:
-    """The row count of a few sound files that Spark's reader can scan as one; otherwise None."""
-    if rules.verify or not rules.strict or len(listing.entries) > FEW_FILES:
-        return None
-    try:
-        files = [open_parquet(listing.read_range, *entry) for entry in listing.entries]
-    except (OSError, ValueError):
-        return None
-    columns = file_columns(files[0])
-    if any(file_columns(file) != columns for file in files) or not _suits_spark(listing, columns):
-        return None
-    require_columns([column.name for column in columns], rules.required, listing.entries[0].name)
-    return sum(file.metadata.num_rows for file in files)
-
-
-def _suits_spark(listing: Listing, columns: Sequence[FileColumn]) -> bool:
-    """Whether Spark's reader can take these columns, and Hadoop these file names."""
-    return (
-        all(column.native for column in columns)
-        and _distinct_names(columns)
-        and not any(re.search(r"^[_.]|:", entry.name) for entry in listing.entries)
-    )
-
-
-def _distinct_names(columns: Collection[FileColumn]) -> bool:
-    return len({column.name.lower() for column in columns}) == len(columns)
+        for key, error in zip(keys, findings["error"].to_pylist())
+    ]
+    unusable = [pair for pair in zip(findings["name"].to_pylist(), problems) if pair[1]]
+    if unusable and rules.strict:
+        name, problem = min(unusable)
+        error = MissingColumnsError if problem.startswith(_LACKS) else UnusableFileError
+        raise error(f"{len(unusable)} files are unusable; {name} {problem}")
+    if unusable:
+        log.warning("Set aside %d of %d files", len(unusable), len(findings))
 
+    findings = findings.append_column("problem", pa.array(problems, pa.string()))
+    findings = findings.append_column("clash", pa.array(map(clashes.get, keys), pa.string()))
+    return Inventory(rules, file_set, findings, layouts)
+
+
+def _inspect(file_set: FileSet, rules: FileRules) -> tuple[pa.Table, dict[int, list[FileColumn]]]:
+    """Each file's findings with a key in place of its columns, and the columns of each key."""
+    found = inspect_files(file_set, rules.verify or not rules.strict, rules.counts)
+    readable, distinct = F.col("error").isNull(), Observation()
+    keyed = found.withColumn("layout", F.when(readable, F.xxhash64("columns")))
+    layouts = F.to_json(F.collect_set(F.when(readable, F.struct("layout", "columns"))))
+    findings = keyed.observe(distinct, layouts.alias("layouts")).drop("columns").toArrow()
+    listed = json.loads(distinct.get["layouts"]) if len(findings) else []
+    return findings, {one["layout"]: [FileColumn(**c) for c in one["columns"]] for one in listed}
+
+
+def _agree(layouts: dict[int, list[FileColumn]]) -> bool:
+    return len(set(map(frozenset, layouts.values()))) == 1
 
-def _matching(rows: DataFrame, match: Match | None) -> DataFrame:
-    return keep_listed(rows, *match) if match else rows
 
+def _missing(columns: Sequence[FileColumn], names: Sequence[str]) -> list[str]:
+    present = {column.name for column in columns}
+    return [name for name in names if name not in present]
 
-def _read_natively(spark: SparkSession, prefix: str, listing: Listing) -> DataFrame:
-    if listing.has_subfolders:
-        # Given the folder, Spark would take subfolders for partitions.
-        paths = [join_path(prefix, entry.name) for entry in listing.entries]
-        return spark.read.parquet(*map(escape_glob, paths))
-    names = "*.parquet" if listing.entries[0].name.endswith(".parquet") else "*"
-    return spark.read.option("pathGlobFilter", names).parquet(escape_glob(prefix))
+
+def _unfit(columns: Sequence[FileColumn], declared: StructType) -> list[str]:
+    known = (column for column in columns if column.name in declared.names)
+    return [
+        column.name for column in known if column.kind not in accepted_kinds(declared[column.name])
+    ]
+
+
+def _listed(problem: str, names: Sequence[str]) -> str | None:
+    return f"{problem}: {', '.join(names)}" if names else None
+
+
+def _matching(rows: DataFrame, match: Match | None) -> DataFrame:
+    return keep_listed(rows, *match) if match else rows

@@ -1,10 +1,11 @@
 """Parquet data behind URLs. Tasks do all the fetching."""
 
 import io
+import math
 import re
 import time
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
 from http.client import HTTPException
@@ -14,29 +15,42 @@ from urllib.parse import quote, unquote, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from epitally.errors import FetchError, NoInputError
+from epitally.errors import FetchError, NoInputError, TimeLimitError, UnusableFileError
 from epitally.session import Batches, literal_frame, map_batches, task_slots
-from epitally.sources.files import FileSet, Listing, StoredFile, max_piece_bytes, range_reader
+from epitally.sources.files import (
+    FileSet,
+    Listing,
+    StoredFile,
+    open_parquet,
+    range_reader,
+    row_groups_of,
+)
+from epitally.sources.inventory import FILE_FAULTS, check_footer, checked_batches
 from epitally.sources.prefix import FileRules, Scan, scan_prefix, take_inventory
-from epitally.storage.filesystem import join_path, make_folder, resolve
+from epitally.storage.filesystem import make_folder, resolve
 from epitally.storage.object_store import arrow_location
 from epitally.storage.scratch import materialize, scratch_folder
 
-NO_ANSWER, HTTP_ERROR = "no_answer", "http_error"
+NO_ANSWER, HTTP_ERROR, UNREADABLE, _TOO_SLOW = "no_answer", "http_error", "unreadable", "too_slow"
 
 WEB_SCHEMES = ("http", "https")
-DOWNLOAD_SECONDS = 3600.0
+# The seconds to wait before each further attempt.
+RETRY_WAITS = (0.5, 2.0)
 
 _CHUNK_BYTES = 1 << 18
 _NETWORK_ERRORS = (OSError, HTTPException, ValueError)
 
 _ENTRIES = StructType([StructField("file_id", LongType()), StructField("url", StringType())])
+_COPIES = (
+    StructType().add("name", StringType()).add("n_bytes", LongType()).add("error", StringType())
+)
 _LEDGER = StructType(
     [
         StructField("file_id", LongType()),
@@ -94,12 +108,11 @@ def from_recording(entry: Mapping) -> Answer:
 
 @dataclass(frozen=True)
 class Downloads:
-    """The files that a list of URLs gave, in the `staging` folder, and the entries that `failed`.
+    """The files `fetched` for a list of URLs, and the entries that `failed`.
 
     Both carry each entry's `file_id`; `failed` adds its `status` and `failure`.
     """
 
-    staging: str
     fetched: FileSet
     failed: DataFrame
 
@@ -109,14 +122,17 @@ def fetch_all(
     transport: Transport = Network(),
     *,
     strict: bool = False,
-    attempts: int = 2,
-    seconds_each: float = DOWNLOAD_SECONDS,
+    retry_waits: Sequence[float] = RETRY_WAITS,
+    seconds_each: float = math.inf,
 ) -> Downloads:
     """Stream each of `entries(file_id, url, ...)` into shared scratch space.
 
-    An entry is tried again after silence or a server error. Every attempt writes a file of its
-    own, and only the one named in the stored ledger is ever read, so neither these retries nor
-    Spark's own add a row twice. With `strict`, any failed entry is an error.
+    An entry is tried again after silence, a server error or a body that breaks off. Every attempt
+    writes a file of its own, and only the one named in the stored ledger is ever read, so neither
+    these retries nor Spark's own add a row twice. With `strict`, any failed entry is an error.
+
+    A download may take as long as it makes progress. One that exceeds `seconds_each` is an error
+    in either mode, since nothing is wrong with its file.
     """
     spark = entries.sparkSession
     staging = scratch_folder(spark, "downloads")
@@ -125,9 +141,10 @@ def fetch_all(
     ledger_schema = to_arrow_schema(_LEDGER)
 
     def fetch_entry(entry: dict) -> dict:
-        for _ in range(attempts):
-            result = _download(transport(entry), filesystem, folder, seconds_each)
-            if result.get("failure") != NO_ANSWER and result["status"] not in range(500, 600):
+        for _ in _attempts(retry_waits):
+            path = f"{folder}/{entry['file_id']}_{uuid.uuid4().hex}.parquet"
+            result = _download(transport(entry), filesystem, path, seconds_each)
+            if result.get("failure") != UNREADABLE and not _may_pass(result["status"]):
                 break
         return {"file_id": entry["file_id"], **result}
 
@@ -145,9 +162,12 @@ def fetch_all(
         F.count("name").alias("n_files"),
         F.sum("n_bytes").alias("n_bytes"),
         F.count("failure").alias("n_failed"),
+        F.min(F.when(F.col("failure") == _TOO_SLOW, F.col("file_id"))).alias("too_slow"),
     )
     ledger = materialize(ledger, "ledger")
     totals = summary.get
+    if totals["too_slow"] is not None:
+        raise TimeLimitError(f"entry {totals['too_slow']} took over {seconds_each:g} seconds")
 
     failed = ledger.where(F.col("failure").isNotNull()).select("file_id", "status", "failure")
     if strict and totals["n_failed"]:
@@ -157,18 +177,23 @@ def fetch_all(
         )
     files = ledger.where(F.col("failure").isNull()).select("file_id", "name", "n_bytes")
     read_range = range_reader(filesystem, folder)
-    fetched = FileSet(files, read_range, totals["n_files"], totals["n_bytes"] or 0)
-    return Downloads(staging, fetched, failed)
+    fetched = FileSet(files, read_range, totals["n_files"], totals["n_bytes"] or 0, staging)
+    return Downloads(fetched, failed)
+
+
+def entry_of(file_name: str) -> Column:
+    """The `file_id` of the entry that a fetched file, named in this column, came from."""
+    return F.substring_index(file_name, "_", 1).cast("bigint")
 
 
 def read_url(
-    spark: SparkSession, url: str, network: Network = Network(), seconds: float = DOWNLOAD_SECONDS
+    spark: SparkSession, url: str, network: Network = Network(), seconds: float = math.inf
 ) -> Scan:
     """The rows of the Parquet data at `url`, under the source's own schema.
 
-    Data on a file system is read where it lies. A large file on the web is read by many tasks at
-    once if its server sends byte ranges. Any other is first streamed to scratch space, which may
-    take up to `seconds`, and checked for damage.
+    Data on a file system is read where it lies. A file on the web is first copied to scratch space:
+    by many tasks at once if its server sends byte ranges, and else as one stream, which may take up
+    to `seconds`. Whatever its size, the copy is checked for damage before any row is used.
     """
     if urlsplit(url).scheme not in WEB_SCHEMES:
         try:
@@ -176,15 +201,13 @@ def read_url(
         except NoInputError as error:
             raise FetchError(str(error)) from error
 
-    listing = _ranged_listing(url, network)
-    if listing and listing.entries[0].n_bytes > max_piece_bytes(spark):
-        inventory = take_inventory(listing.file_set(spark), FileRules())
-        return Scan(inventory.read(), inventory.n_rows, inventory)
-
-    entry = literal_frame(spark, [(0, url)], _ENTRIES)
-    downloads = fetch_all(entry, network, strict=True, seconds_each=seconds)
-    staged = join_path(downloads.staging, downloads.fetched.files.first()["name"])
-    return scan_prefix(spark, staged, FileRules(verify=True))
+    if listing := _ranged_listing(url, network):
+        staged = _stage_pieces(listing.file_set(spark))
+    else:
+        entry = literal_frame(spark, [(0, url)], _ENTRIES)
+        staged = fetch_all(entry, network, strict=True, seconds_each=seconds).fetched
+    inventory = take_inventory(staged, FileRules(verify=True))
+    return Scan(inventory.read(), inventory.n_rows, inventory)
 
 
 def url_of(spark: SparkSession, path: str) -> str:
@@ -198,39 +221,95 @@ def without_secrets(url: str) -> str:
     return parts._replace(netloc=parts.netloc.rpartition("@")[2], query="", fragment="").geturl()
 
 
-def _download(answer: Answer, filesystem: arrow_fs.FileSystem, folder: str, seconds: float) -> dict:
+def _attempts(waits: Sequence[float]) -> Iterator[None]:
+    """A first turn at once, and another after each of the `waits`."""
+    for seconds in (0, *waits):
+        time.sleep(seconds)
+        yield
+
+
+def _may_pass(status: int | None) -> bool:
+    """Whether silence or a status is trouble of the kind that is worth another attempt."""
+    return status in (None, HTTPStatus.TOO_MANY_REQUESTS) or status in range(500, 600)
+
+
+def _download(answer: Answer, filesystem: arrow_fs.FileSystem, path: str, seconds: float) -> dict:
     """Store one answer, and return its row of the ledger."""
-    status, name = answer.status, f"{uuid.uuid4().hex}.parquet"
+    status = answer.status
     with answer.body as body:
         if status is None or status in range(400, 600):
             return {"status": status, "failure": NO_ANSWER if status is None else HTTP_ERROR}
-        with filesystem.open_output_stream(f"{folder}/{name}") as staged:
-            if _copy(body, staged, time.monotonic() + seconds):
-                return {"status": status, "name": name, "n_bytes": staged.tell()}
-    return {"status": status, "failure": NO_ANSWER}
+        with filesystem.open_output_stream(path) as staged:
+            if failure := _copy(body, staged, time.monotonic() + seconds):
+                return {"status": status, "failure": failure}
+            return {"status": status, "name": path.rpartition("/")[2], "n_bytes": staged.tell()}
 
 
-def _copy(body: BinaryIO, staged: BinaryIO, deadline: float) -> bool:
-    """Whether all of a body arrived in time. Only trouble with the store is an error."""
+def _copy(body: BinaryIO, staged: BinaryIO, deadline: float) -> str | None:
+    """What kept a body from arriving whole, if anything. Only trouble with the store raises."""
     while time.monotonic() < deadline:
         try:
             chunk = body.read(_CHUNK_BYTES)
         except _NETWORK_ERRORS:
-            return False
+            return UNREADABLE
         if not chunk:
             # A connection that closes early raises nothing, but leaves some `length` outstanding.
-            return not getattr(body, "length", None)
+            return UNREADABLE if getattr(body, "length", None) else None
         staged.write(chunk)
-    return False
+    return _TOO_SLOW
+
+
+def _stage_pieces(remote: FileSet) -> FileSet:
+    """Copy each piece of a remote file, in parallel, to a file of its own in scratch space."""
+    spark, read_range = remote.files.sparkSession, remote.read_range
+    staging = scratch_folder(spark, "downloads")
+    make_folder(spark, staging)
+    filesystem, folder = arrow_location(spark, staging)
+
+    def copy(piece: dict) -> dict:
+        name, sink = f"{uuid.uuid4().hex}.parquet", pa.BufferOutputStream()
+        try:
+            parquet = open_parquet(read_range, piece["name"], piece["n_bytes"])
+            check_footer(parquet)
+            groups = row_groups_of(parquet, piece["piece"], piece["n_pieces"])
+            old = any(column.physical_type == "INT96" for column in parquet.schema)
+            schema = parquet.schema_arrow
+            with pq.ParquetWriter(sink, schema, use_deprecated_int96_timestamps=old) as writer:
+                for batch in checked_batches(parquet, groups):
+                    writer.write_batch(batch)
+        except FILE_FAULTS as error:
+            return {"error": f"{piece['name']} is unreadable: {error}"}
+        with filesystem.open_output_stream(f"{folder}/{name}") as staged:
+            return {"name": name, "n_bytes": staged.write(sink.getvalue())}
+
+    def copy_all(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(copy, batch.to_pylist())), copies_schema)
+
+    copies_schema = to_arrow_schema(_COPIES)
+    copies = map_batches(remote.pieces(), copy_all, _COPIES).collect()
+    if errors := [row.error for row in copies if row.error]:
+        raise UnusableFileError(errors[0])
+    files = [StoredFile(row.name, row.n_bytes) for row in copies]
+    return Listing(files, range_reader(filesystem, folder), staging).file_set(spark)
+
+
+def _first_byte(url: str, network: Network) -> tuple[int, Mapping[str, str]]:
+    """The status and headers of the answer to a request for one byte."""
+    for _ in _attempts(RETRY_WAITS):
+        try:
+            with network.get(url, {"Range": "bytes=0-0"}) as response:
+                return response.status, response.headers
+        except _NETWORK_ERRORS as error:
+            failure = error
+            if not _may_pass(getattr(error, "code", None)):
+                break
+    raise FetchError(f"cannot fetch {without_secrets(url)}: {failure}") from failure
 
 
 def _ranged_listing(url: str, network: Network) -> Listing | None:
     """The file at `url` as one that can be read in ranges, if its server allows that safely."""
-    try:
-        with network.get(url, {"Range": "bytes=0-0"}) as response:
-            status, headers = response.status, response.headers
-    except _NETWORK_ERRORS as error:
-        raise FetchError(f"cannot fetch {without_secrets(url)}: {error}") from error
+    status, headers = _first_byte(url, network)
     size = re.fullmatch(r"bytes 0-0/(\d+)", headers.get("Content-Range", ""))
     # A strong entity tag makes the server refuse, rather than mix in, a file published meanwhile.
     version = headers.get("ETag", "")

@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, as Spark names the files that it reads."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def resolve(spark: SparkSession, path: str) -> str:
     """The full address of an existing path, with its scheme, and with mounts followed."""
     filesystem, location = _locate(spark, path)
@@ -52,6 +58,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> int:
+    """Remove a folder that the caller itself made in this run, and return its size in bytes."""
+    filesystem, location = _locate(spark, folder)
+    n_bytes = filesystem.getContentSummary(location).getLength()
+    if not filesystem.delete(location, True):
+        raise OSError(f"cannot remove {folder}")
+    return n_bytes
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, relative to it and sorted."""
     filesystem, location = _locate(spark, join_path(escape_glob(folder), pattern))

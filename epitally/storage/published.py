@@ -8,14 +8,16 @@ new folder, and a small commit file then names the folders that make up the tabl
     totals/load-5c0e.../part-00000-....parquet
     history/snapshot_date=2021-03-24/load_id=77ab.../part-00000-....parquet
 
-Nothing is ever removed; `superseded_folders` tells a retention policy what it may expire.
+A writer may `expire` the superseded loads that it wrote itself. Those of earlier processes are
+left to a retention policy, which `superseded_folders` tells what it may remove.
 A table has one writer at a time, and any number of readers.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -25,9 +27,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from epitally.errors import NoInputError, PublishError
 from epitally.session import literal_frame
-from epitally.storage.filesystem import create_text, escape_glob, find, join_path, read_text
+from epitally.storage.filesystem import (
+    create_text,
+    escape_glob,
+    find,
+    join_path,
+    read_text,
+    remove_own_folder,
+)
 from epitally.storage.scratch import unique_name
 
+log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _LOAD = "load_id"
 
@@ -48,6 +59,7 @@ class PublishedTable:
 
     spark: SparkSession
     root: str
+    _own_folders: list[str] = field(default_factory=list, init=False, compare=False, repr=False)
 
     def read(self, if_absent: StructType | None = None) -> DataFrame:
         """The current rows. Before the first load: no rows of schema `if_absent`, or an error."""
@@ -56,6 +68,14 @@ class PublishedTable:
             raise NoInputError(f"nothing has been published under {self.root}")
         return self._scan(commit.folders, commit.schema or if_absent)
 
+    def exists(self) -> bool:
+        """Whether anything was ever published."""
+        return bool(self._commit_files())
+
+    def current_folders(self) -> list[str]:
+        """The folders whose plain Parquet files are the current rows, for any other reader."""
+        return [join_path(self.root, folder) for folder in self._newest().folders]
+
     def has_load(self, load: str) -> bool:
         """Whether a load with this label was ever published."""
         return bool(self._commit_files(load))
@@ -93,12 +113,14 @@ class PublishedTable:
         """
         base, folder = self._newest(), unique_name("load")
         self._commit(base, [folder], write(join_path(self.root, folder)), load)
+        self._own_folders.append(folder)
 
     def append(self, rows: DataFrame, load: str = "") -> None:
         """Add `rows` to the table."""
         base, folder = self._newest(), unique_name("load")
         schema = _plain_writer(rows)(join_path(self.root, folder))
         self._commit(base, [*base.folders, folder], schema, load)
+        self._own_folders.append(folder)
 
     def replace_partitions(self, rows: DataFrame, column: str, load: str = "") -> None:
         """Replace the values of `column` that `rows` bring, each in a folder of its own."""
@@ -110,6 +132,23 @@ class PublishedTable:
         kept = [folder for folder in base.folders if _partition(folder) not in replaced]
         self._commit(base, kept + written, rows.schema, load)
 
+    def expire(self, keep_loads: int) -> dict[str, int]:
+        """Remove superseded loads, and return the bytes freed per folder.
+
+        Only folders that this very object named and wrote are touched, and none that one of the
+        newest `keep_loads` versions uses. So the table stays readable wherever this stops.
+        """
+        if keep_loads < 1:
+            raise ValueError("at least the current load must be kept")
+        kept = map(self._read_commit, self._commit_files()[-keep_loads:])
+        in_use, freed = {folder for commit in kept for folder in commit.folders}, {}
+        for folder in [own for own in self._own_folders if own not in in_use]:
+            path = join_path(self.root, folder)
+            freed[path] = remove_own_folder(self.spark, path)
+            self._own_folders.remove(folder)
+            log.info("Removed %s, which held %d bytes", path, freed[path])
+        return freed
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], schema)
@@ -124,9 +163,10 @@ class PublishedTable:
 
     def _newest(self, load: str | None = None) -> _Commit:
         files = self._commit_files(load)
-        if not files:
-            return _Commit(0, [], None)
-        record = json.loads(read_text(self.spark, join_path(self.root, files[-1])))
+        return self._read_commit(files[-1]) if files else _Commit(0, [], None)
+
+    def _read_commit(self, file: str) -> _Commit:
+        record = json.loads(read_text(self.spark, join_path(self.root, file)))
         return _Commit(record["version"], record["folders"], StructType.fromJson(record["schema"]))
 
     def _of_load(self, load: str) -> _Commit:

@@ -135,6 +135,8 @@ def report_files(rng: random.Random) -> dict[str, bytes]:
         "reversed": changed(channel=pa.array(["fax"] * 40)).select(range(8, -1, -1)),
         "numbered channel": changed(channel=pa.array(range(40))),
         "text date": changed(date_rep=pa.array(["1 March"] * 40)),
+        "own id": changed(file_id=pa.array(range(40)), name=pa.array(["x"] * 40)),
+        "float cases": changed(cases=pa.array([5.0, None] * 20)),
         "foreign": pa.table({"x": [1.5]}),
     }
     bodies = {name: parquet_bytes(table, row_group_size=3) for name, table in tables.items()}
@@ -257,16 +259,19 @@ def _stored_objects(rng: random.Random, bodies: dict[str, bytes]) -> list[dict]:
         *("data/_a.parquet", "data/.a.parquet", "data/a.PARQUET", "data/a.parquet.tmp"),
         *("data/a.parquet\n", "data/a.gz", "data//b.parquet", "/data/c.parquet"),
         "x/../data/d.parquet",
+        # Each of these needs a name as a file that another key needs as a folder, or the reverse.
+        *("data", "data/sub", "data/usual.parquet/a.parquet"),
     ]
     objects = {f"data/{name}.parquet": body for name, body in bodies.items()}
     objects |= {f"data/{name}.parquet": bodies["integer month"] for name in matching}
     objects |= dict.fromkeys(strays, bodies["usual"])
     # Whatever a preview must pass over is newest.
     newest = {*strays, *(f"data/{name}.parquet" for name in ("rowless", "cut", "empty", "garbled"))}
+    days = dict.fromkeys(newest, 9) | {"data/float cases.parquet": 8}
     return [
         {
             "object_key": key,
-            "modified_ts": datetime(2021, 3, 9 if key in newest else rng.randint(1, 2)),
+            "modified_ts": datetime(2021, 3, days.get(key) or rng.randint(1, 2)),
             "body": body,
         }
         for key, body in objects.items()

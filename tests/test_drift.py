@@ -11,11 +11,12 @@ from epitally.errors import PublishError, UnusableFileError
 from epitally.plans import archives, daily, housekeeping, jobs
 from epitally.schemas import REPORT_FILE_SCHEMA
 from epitally.session import scoped_settings
+from epitally.sources.conformed import Match
 from epitally.sources.files import FileSet, list_parquet_files
 from epitally.sources.inventory import inspect_files
-from epitally.sources.prefix import FEW_FILES, FileRules, scan_prefix
+from epitally.sources.prefix import FileRules, scan_prefix
 from epitally.storage.published import PublishedTable
-from tests.support import assert_same_rows, fingerprint, frame_of, parquet_bytes, put
+from tests.support import assert_same_rows, fingerprint, frame_of, parquet_bytes, plan_of, put
 
 
 def scanned(spark, folder, *tables: pa.Table, rules: FileRules = FileRules()):
@@ -106,7 +107,7 @@ def test_old_style_timestamps_stay_instants(spark, tmp_path):
     assert_same_rows(rows.select("at"), pa.concat_tables([table, table]))
 
 
-@pytest.mark.parametrize("n_files", [2, FEW_FILES + 1])
+@pytest.mark.parametrize("n_files", [2, 33])
 def test_files_that_agree_are_left_to_sparks_reader(spark, tmp_path, n_files):
     scan = scanned(spark, tmp_path, *[pa.table({"month": [0, 3]})] * n_files)
     assert len(scan.rows.inputFiles()) == n_files and scan.n_rows == 2 * n_files
@@ -170,3 +171,35 @@ def test_a_preview_looks_past_any_number_of_broken_files(spark):
     head = archives.preview_newest_object(frame_of(spark, columns, broken + sound), "data")
     expected = [(1, "data/B.parquet", 7), (2, "data/B.parquet", 7)]
     assert_same_rows(head.select("row_no", "object_key", "cases"), expected)
+
+
+def test_drifted_files_are_scanned_by_spark_with_the_filter_pushed_down(spark, tmp_path):
+    usual = {"country_territory_code": ["GBR", "QAA"], "month": ["3", "3"], "cases": [1, 1]}
+    variants = [
+        {}, {"cases": pa.array([2, 2], pa.int32())}, {"month": [0, 4]}, {"month": pa.nulls(2)}
+    ]
+    for number, variant in enumerate(variants):
+        put(tmp_path / f"{number}.parquet", pa.table(usual | variant))
+    rules, match = FileRules(REPORT_FILE_SCHEMA), Match("country_territory_code", ["GBR"])
+    rows = scan_prefix(spark, str(tmp_path), rules, match).rows.select("month", "cases")
+    plan = plan_of(rows)
+    assert plan.count("FileScan") == plan.count("EqualTo(country_territory_code,GBR)") == 3
+    assert "Arrow" not in plan
+    assert_same_rows(rows, [("3", 1), ("3", 2), (None, 1), (None, 1)])
+
+
+def test_whole_floats_and_decimals_count_and_other_values_are_reported(spark, tmp_path):
+    stored = {"a": [1], "b": [5.0, None], "c": [Decimal("20.00")], "d": [0.5, 300.0]}
+    for name, cases in stored.items():
+        put(tmp_path / "data" / f"{name}.parquet", pa.table({"cases": cases}))
+    done = housekeeping.compact(spark, str(tmp_path / "data"), str(tmp_path / "compacted"))
+    assert_same_rows(done.table.read().groupBy().sum("cases", "cases__2"), [(26, 300.5)])
+    listed = spark.read.parquet(str(tmp_path / "compacted_kept_apart")).drop("n_bytes")
+    assert_same_rows(listed, [("d.parquet", "has an unfit type in: cases")])
+
+
+def test_a_compaction_that_loses_cases_is_not_published(spark, tmp_path, monkeypatch):
+    put(tmp_path / "data" / "a.parquet", pa.table({"cases": [1, 2]}))
+    monkeypatch.setattr(housekeeping, "sized", lambda rows, *_: rows.replace(2, 0))
+    with pytest.raises(PublishError, match="1 cases of 3"):
+        housekeeping.compact(spark, str(tmp_path / "data"), str(tmp_path / "compacted"))

@@ -2,6 +2,7 @@
 
 import io
 import re
+import time
 from email.message import Message
 from http.client import HTTPResponse
 from pathlib import Path
@@ -11,7 +12,7 @@ from urllib.response import addinfourl
 
 import pytest
 
-from epitally.errors import FetchError, UnusableFileError
+from epitally.errors import FetchError, TimeLimitError, UnusableFileError
 from epitally.plans import jobs
 from epitally.plans.downloads import ingest_url_list
 from epitally.session import scoped_settings
@@ -55,6 +56,7 @@ def test_a_large_file_is_read_in_ranges_by_many_tasks(spark):
     with scoped_settings(spark, SMALL_PIECES):
         rows = read_url(spark, URL, server(versions=('"1"', '"1"'))).rows
         assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert len(rows.inputFiles()) > 1
         assert_same_rows(rows, REPORTS)
 
 
@@ -91,9 +93,29 @@ def test_silence_is_accounted_for(spark, tmp_path):
     assert_same_rows(account, [(0, "no_answer", 0, 0), (1, "no_answer", 0, 0)])
 
 
-def test_a_download_that_takes_too_long_is_given_up(spark):
-    downloads = fetch_all(entries(spark, URL), server(), seconds_each=0)
-    assert_same_rows(downloads.failed, [(0, 200, "no_answer")])
+def test_a_download_that_takes_too_long_fails_even_a_lenient_job(spark, tmp_path):
+    with pytest.raises(TimeLimitError, match="entry 0"):
+        ingest_url_list(entries(spark, URL), str(tmp_path / "data"), server(), seconds_each=0)
+    assert not (tmp_path / "data").exists()
+
+
+def test_a_server_error_is_retried_after_a_wait(spark, tmp_path):
+    marker, refusing, willing = tmp_path / "refused", server(status=503), server()
+
+    def recovering(request, timeout):
+        if not marker.exists():
+            marker.write_text(str(time.time()))
+        has_recovered = time.time() - float(marker.read_text()) > 0.3
+        return (willing if has_recovered else refusing).open_url(request, timeout)
+
+    assert_same_rows(read_url(spark, URL, Network(open_url=recovering)).rows, REPORTS)
+
+
+def test_a_large_damaged_file_is_refused_like_a_small_one(spark):
+    # Deliberately damaged between an intact header and footer.
+    damaged = server(BODY[:4] + b"\xff" * 90 + BODY[94:], versions=('"1"', '"1"'))
+    with scoped_settings(spark, SMALL_PIECES), pytest.raises(UnusableFileError):
+        read_url(spark, URL, damaged)
 
 
 def test_a_download_that_breaks_off_is_retried_and_adds_its_rows_once(spark, tmp_path):

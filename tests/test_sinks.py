@@ -103,3 +103,14 @@ def test_no_object_is_restored_outside_its_root(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["bucket"]
     assert [path.read_bytes() for path in tmp_path.glob("bucket/data/*")] == [b"data/a b.gz"]
     assert len(list((tmp_path / "bucket" / "_unsafe_keys").iterdir())) == 4
+
+
+def test_each_branch_gets_full_files_and_a_large_one_several_tasks(spark, tmp_path):
+    sizes = {"Europe": 3000, "Oceania": 120, "Other": 30}
+    rows = [(n, continent) for continent, n_rows in sizes.items() for n in range(n_rows)]
+    reports = frame_of(spark, "report_id long, continent_exp string", rows).repartition(24)
+    write_by_continent(reports, str(tmp_path), batch_size=50)
+    for continent, n_rows in sizes.items():
+        on_disk = file_rows(tmp_path / f"branch={continent}")
+        assert sum(on_disk) == n_rows and len(on_disk) <= math.ceil(n_rows / 50)
+        assert max(on_disk) < 1000

@@ -105,6 +105,21 @@ def test_feeds_of_revisions_merge_in_any_order_and_any_number_of_times(spark, tm
     assert_same_rows(stored.set_aside.read().select("revision_id"), [(30,)])
 
 
+def test_expiry_removes_only_superseded_loads_that_the_same_writer_made(spark, table):
+    PublishedTable(spark, table.root).replace(spark.range(9), "of another run")
+    for number in (1, 2, 3):
+        table.replace(spark.range(number), str(number))
+    foreign = Path(table.root, "load-notes.txt")
+    foreign.write_text("kept by someone else")
+
+    assert list(table.expire(keep_loads=2)) == [table.load_folder("1")]
+    assert not Path(table.load_folder("1")).exists() and table.expire(keep_loads=2) == {}
+    assert [table.read_load(load).count() for load in ("of another run", "2", "3")] == [9, 2, 3]
+    assert foreign.read_text() == "kept by someone else"
+    with pytest.raises(ValueError):
+        table.expire(keep_loads=0)
+
+
 def session_like(master: str, shared: str | None) -> SimpleNamespace:
     chosen = [None]
     context = SimpleNamespace(
