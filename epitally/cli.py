@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from epitally.errors import NoInputError
 from epitally.plans import daily, housekeeping, jobs
 from epitally.plans.daily import AGGREGATED, FILTERED, RAW
 from epitally.queries.index import all_queries
@@ -22,7 +24,7 @@ from epitally.sources.remote import without_secrets
 from epitally.storage.filesystem import join_path
 from epitally.storage.object_store import bucket_root
 from epitally.storage.published import PublishedTable
-from epitally.streaming.forwarding import ContinentFilter, FirstDeliveries
+from epitally.streaming.forwarding import ContinentFilter, DriftingFilter, FirstDeliveries
 from epitally.streaming.totals import LiveComparison, WeeklyTotals
 
 log = logging.getLogger(__name__)
@@ -117,13 +119,22 @@ def _daily(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
         spark,
         flags.url,
         join_path(root, flags.output_prefix),
-        daily.daily_stages(flags.continent, flags.countries, flags.batch_size),
+        daily.daily_stages(flags.continent, flags.countries, flags.batch_size, flags.time_limit),
         run_id=flags.run_id,
         retries=flags.retries,
         retry_seconds=flags.retry_delay,
     )
 
 
+def _folders(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
+    """Print the folders in which any Parquet reader finds a published table."""
+    table = PublishedTable(spark, join_path(root, flags.input_prefix))
+    if not table.exists():
+        raise NoInputError(f"nothing has been published under {table.root}")
+    for folder in table.superseded_folders() if flags.superseded else table.current_folders():
+        print(folder)
+
+
 def _dump(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Write every row under a prefix as a line of JSON."""
     jobs.dump(spark, *_source_and_target(root, flags))
@@ -148,7 +159,10 @@ def _preview(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
     """Let a streaming job process the files that are new under a prefix."""
     inbox, work = _source_and_target(root, flags)
-    _STREAMS[flags.kind](spark, inbox, join_path(work, flags.kind)).catch_up()
+    job, parameters = _STREAMS[flags.kind]
+    given = vars(flags) | {"schema": flags.schema and StructType.fromDDL(flags.schema)}
+    options = {name: given[name] for name in parameters if given[name]}
+    job(spark, inbox, join_path(work, flags.kind), **options).catch_up()
 
 
 def _query(spark: SparkSession, root: str, flags: argparse.Namespace) -> None:
@@ -172,18 +186,20 @@ def _query_name(text: str) -> str:
     return text
 
 
+# Each streaming job, and the flags that it takes.
 _STREAMS = {
-    "filter": ContinentFilter,
-    "drop-repeats": FirstDeliveries,
-    "comparison": LiveComparison,
-    "weekly-totals": WeeklyTotals,
+    "filter": (DriftingFilter, ["continent", "schema"]),
+    "fixed-filter": (ContinentFilter, ["continent", "schema"]),
+    "drop-repeats": (FirstDeliveries, ["schema"]),
+    "comparison": (LiveComparison, ["continent", "countries"]),
+    "weekly-totals": (WeeklyTotals, []),
 }
 
 _SWITCH = argparse.BooleanOptionalAction
 
 _FLAGS = {
     "--url": dict(required=True, help="where the Parquet data is published"),
-    "--time-limit": dict(type=float, default=jobs.INGEST_SECONDS, help="in seconds"),
+    "--time-limit": dict(type=float, default=jobs.INGEST_SECONDS, help="seconds for the ingest"),
     "--continent": dict(default=DEFAULT_CONTINENT, help="the continent to keep"),
     "--countries": dict(type=_tagged_countries, default=DEFAULT_COUNTRIES, help="as gb=GBR,nl=NLD"),
     "--strict": dict(action=_SWITCH, default=True, help="fail on an unusable file"),
@@ -195,9 +211,11 @@ _FLAGS = {
     "--run-id": dict(help="names the run, such as by its date; the same name resumes it"),
     "--retries": dict(type=int, default=1, help="how often a failed stage is tried again"),
     "--retry-delay": dict(type=float, default=300.0, help="seconds to wait before that"),
+    "--superseded": dict(action="store_true", help="print the folders no longer in use instead"),
     "--key": dict(required=True, help="the object's path within the bucket"),
     "--rows": dict(type=int, default=5, help="how many rows to print"),
     "--kind": dict(choices=_STREAMS, default="filter", help="which streaming job"),
+    "--schema": dict(help="the declared columns, as in 'report_id bigint, cases bigint'"),
     "--name": dict(type=_query_name, required=True, help="which query"),
 }
 
@@ -227,12 +245,15 @@ _COMMANDS = {
     "aggregate": _Command(
         _aggregate, FILTERED, AGGREGATED, ["--countries", "--strict", "--batch-size"]
     ),
-    "daily": _Command(_daily, None, "daily", [*_DAILY_FLAGS, "--batch-size"]),
+    "daily": _Command(_daily, None, "daily", [*_DAILY_FLAGS, "--time-limit", "--batch-size"]),
+    "folders": _Command(_folders, f"daily/{AGGREGATED}", None, ["--superseded"]),
     "dump": _Command(_dump, RAW, "dump"),
     "audit": _Command(_audit, RAW, "audit"),
     "compact": _Command(_compact, RAW, "compacted", ["--batch-size"]),
     "preview": _Command(_preview, None, None, ["--key", "--rows"]),
-    "stream": _Command(_stream, RAW, "streams", ["--kind"]),
+    "stream": _Command(
+        _stream, RAW, "streams", ["--kind", "--schema", "--continent", "--countries"]
+    ),
     "query": _Command(_query, "tables", "results", ["--name"]),
 }
 

@@ -4,7 +4,11 @@ They compare the stored column itself, never a cleaned form of it, so that Spark
 the Parquet scan. Filter first and clean afterwards.
 """
 
+import operator
 from collections.abc import Collection, Mapping
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +16,9 @@ from pyspark.sql.types import StringType
 
 from epitally.functions.defaults import column_or_default
 
+# Values are summarised in about 2^12 buckets, which are then joined into so many ranges.
+_BUCKET_BITS, _MAX_RANGES = 12, 64
+
 
 def keep_listed(frame: DataFrame, column: str, values: Collection) -> DataFrame:
     """The rows whose `column` is exactly one of `values`.
@@ -45,9 +52,20 @@ def split_by_value(
 
 
 def keep_within_range_of(frame: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` lies between its least and greatest value in `other`.
+    """The rows whose integer `column` lies in one of a few ranges that cover its values in `other`.
 
-    Before a join with `other`, this lets a scan skip the row groups that cannot match.
+    Before a join with `other`, this lets a scan skip the files and pages that cannot match. The
+    ranges leave out the widest gaps, so an outlying value costs only its own neighbourhood.
     """
-    least, greatest = other.agg(F.min(column), F.max(column)).first()
-    return frame.where(F.col(column).between(least, greatest))
+    value = F.col(column)
+    least, greatest = other.agg(F.min(value), F.max(value)).first()
+    if least is None:
+        return frame.where(F.lit(False))
+    bucket = F.shiftright(value, max((greatest - least).bit_length() - _BUCKET_BITS, 0))
+    spans = sorted(
+        row[1:] for row in other.groupBy(bucket).agg(F.min(value), F.max(value)).collect()
+    )
+    gaps = ((before[1], after[0]) for before, after in pairwise(spans))
+    widest = nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = [least, *chain.from_iterable(sorted(widest)), greatest]
+    return frame.where(reduce(operator.or_, map(value.between, edges[::2], edges[1::2])))

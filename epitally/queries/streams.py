@@ -4,8 +4,12 @@ History arrives in three waves, and the job is stopped and started again after e
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epitally.functions.defaults import column_or_default
+from epitally.plans.archives import restore_prefix
+from epitally.plans.daily import RAW
 from epitally.queries.common import (
     LOAD_CUTOFFS,
     RECORD_COLUMNS_SQL,
@@ -14,16 +18,20 @@ from epitally.queries.common import (
     series_sql,
 )
 from epitally.queries.history import REVISED_REPORTS_SQL
-from epitally.session import task_slots
+from epitally.schemas import REPORT_FILE_SCHEMA
 from epitally.sources.tables import read_table
+from epitally.storage.filesystem import join_path
 from epitally.storage.scratch import scratch_folder
 from epitally.streaming.alerts import IncidenceAlerts
-from epitally.streaming.forwarding import ContinentFilter, FirstDeliveries
+from epitally.streaming.forwarding import ContinentFilter, DriftingFilter, FirstDeliveries
 from epitally.streaming.job import StreamingJob
 from epitally.streaming.replay import Wave, prepare_waves, replay
 from epitally.streaming.revisions import QuickRevisions, RevisedTotals
 from epitally.streaming.totals import LiveComparison, WeeklyTotals
 
+# The number of state stores is fixed for good, so it follows the data and not the cluster.
+_LEAST_STORES, _AREAS_PER_STORE = 8, 20_000
+
 
 def stream_filter_europe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Europe's reports from a growing folder, after a last run that found nothing new."""
@@ -33,6 +41,23 @@ def stream_filter_europe(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_carry_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Europe's reports from arriving raw files, with a `channel` that only later files have."""
+    bucket, work = _folders(spark)
+    inbox, expected = join_path(bucket, RAW), StructType.fromDDL("channel string")
+    job = DriftingFilter(spark, inbox, work, schema=REPORT_FILE_SCHEMA, if_present=expected)
+    objects = read_table(spark, data_dir, "stored_objects")
+    lot = F.pmod(F.xxhash64("object_key"), F.lit(3))
+    is_newer = F.col("body").contains(F.lit(b"channel"))
+    wave = F.when(is_newer, F.greatest(lot, F.lit(1))).otherwise(lot)
+    for number in range(3):
+        restore_prefix(objects, RAW, bucket, only=wave == number)
+        job.catch_up()
+    rows = job.result()
+    channel = column_or_default(rows, "channel", None).cast("string").alias("channel")
+    return rows.select(*REPORT_FILE_SCHEMA.names, channel)
+
+
 def stream_compare_gb_nl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monthly comparison once all reports have arrived."""
     return _replay_reports(LiveComparison(spark, *_folders(spark)), data_dir)
@@ -86,7 +111,8 @@ HAVING sum(cases) * 100000 >= population::HUGEINT * 500"""
 def stream_incidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas and two-week windows left with at least 500 cases per 100,000 people."""
     areas = reporting_areas(spark, data_dir)
-    job = IncidenceAlerts(spark, *_folders(spark), areas, state_partitions=task_slots(spark))
+    n_stores = max(_LEAST_STORES, areas.count() // _AREAS_PER_STORE)
+    job = IncidenceAlerts(spark, *_folders(spark), areas, state_partitions=n_stores)
     return _replay_reports(job, data_dir)
 
 

@@ -4,23 +4,42 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-
-from epitally.operators.filters import keep_equal, keep_within_range_of
-from epitally.schemas import CASE_REPORT_SCHEMA, CONTINENT, DEFAULT_CONTINENT
+from pyspark.sql.types import NullType, StructType
+
+from epitally.operators.filters import keep_equal
+from epitally.schemas import CASE_REPORT_SCHEMA, CONTINENT, DEFAULT_CONTINENT, JOB_SCHEMA
+from epitally.sinks.sizing import DEFAULT_BATCH_SIZE, sized
+from epitally.sources.conformed import Match
+from epitally.sources.files import Listing, StoredFile, range_reader
+from epitally.sources.layouts import FileColumn, common_layout, kind_of
+from epitally.sources.native import file_name
+from epitally.sources.prefix import FileRules, take_inventory
 from epitally.storage.filesystem import join_path
-from epitally.streaming.job import StreamingJob, batch_label
+from epitally.storage.object_store import arrow_location
+from epitally.streaming.job import StreamingJob, batch_label, read_inbox
+from epitally.streaming.ledger import Ledger
+
+_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
+# The key under which a learned column's metadata keeps its name in the arriving files.
+_STORED_AS = "stored_as"
 
 
 class ContinentFilter(StreamingJob):
-    """The filter job on a growing folder. It keeps no state but the list of files it has read."""
+    """The filter job on a growing folder of files with one known `schema`.
 
-    schema = CASE_REPORT_SCHEMA
+    It keeps no state but the list of files that it has read.
+    """
 
     def __init__(
-        self, spark: SparkSession, inbox: str, work: str, continent: str = DEFAULT_CONTINENT
+        self,
+        spark: SparkSession,
+        inbox: str,
+        work: str,
+        continent: str = DEFAULT_CONTINENT,
+        schema: StructType = CASE_REPORT_SCHEMA,
     ):
         super().__init__(spark, inbox, work)
-        self.continent, self.output = continent, join_path(work, "filtered")
+        self.continent, self.schema, self.output = continent, schema, join_path(work, "filtered")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.output)
@@ -30,6 +49,69 @@ class ContinentFilter(StreamingJob):
         return {"filtered": kept.writeStream.format("parquet").option("path", self.output)}
 
 
+class DriftingFilter(StreamingJob):
+    """The filter job on a growing folder whose files change their layout.
+
+    What streams is the list of new files, and each batch of them is read as the batch job would:
+    as the columns of `schema`, and whichever others they have. A column is null in the rows stored
+    before it first appeared. Files that are damaged, or do not fit the types in `schema` and in
+    `if_present`, are listed in `set_aside`; Spark does not announce those without any bytes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        work: str,
+        continent: str = DEFAULT_CONTINENT,
+        schema: StructType = JOB_SCHEMA,
+        if_present: StructType = StructType(),
+    ):
+        super().__init__(spark, inbox, work)
+        self.continent, self.schema = continent, schema
+        self.rules = FileRules(StructType([*schema, *if_present]), strict=False)
+        self.filtered, self.set_aside = self._table("filtered"), self._table("set_aside")
+
+    def result(self) -> DataFrame:
+        return self.filtered.read(if_absent=self.schema)
+
+    def _writers(self) -> Mapping[str, DataStreamWriter]:
+        files = read_inbox(self.spark, self.inbox, StructType.fromDDL(_FILE_ENTRY), "binaryFile")
+        listed = files.select(file_name(files), "length")
+        return {"filtered": listed.writeStream.foreachBatch(self._filter)}
+
+    def _filter(self, files: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        if self.filtered.has_load(label):
+            return
+        entries = [StoredFile(*file) for file in files.collect()]
+        listing = Listing(
+            entries, range_reader(*arrow_location(self.spark, self.inbox)), self.inbox
+        )
+        inventory = take_inventory(listing.file_set(self.spark), self.rules)
+        if inventory.n_set_aside and not self.set_aside.has_load(label):
+            self.set_aside.append(inventory.set_aside.coalesce(1), label)
+
+        layout = common_layout([*self._learned_columns(), *inventory.columns], self.schema)
+        rows = inventory.read(Match(CONTINENT, [self.continent]), layout=layout)
+        sources = {position: column.name for column, position in layout.positions.items()}
+        stored = StructType(list(self.schema))
+        for position, field in enumerate(layout.schema):
+            if position >= len(self.schema) and field.dataType != NullType():
+                stored.add(field.name, field.dataType, metadata={_STORED_AS: sources[position]})
+        self.filtered.append(sized(rows.to(stored), DEFAULT_BATCH_SIZE), label)
+
+    def _learned_columns(self) -> list[FileColumn]:
+        """The undeclared columns stored so far, which keep their names and can only widen."""
+        return [
+            FileColumn(
+                field.metadata[_STORED_AS], kind_of(field.dataType), field.dataType.json(), True
+            )
+            for field in self.result().schema
+            if _STORED_AS in field.metadata
+        ]
+
+
 class FirstDeliveries(StreamingJob):
     """Passes each report on once, however often and however late it comes again.
 
@@ -38,18 +120,20 @@ class FirstDeliveries(StreamingJob):
     their own copies of a much-repeated report before the shuffle.
     """
 
-    schema = CASE_REPORT_SCHEMA
+    def __init__(
+        self, spark: SparkSession, inbox: str, work: str, schema: StructType = CASE_REPORT_SCHEMA
+    ):
+        super().__init__(spark, inbox, work)
+        self.schema, self.delivered = schema, Ledger(spark, join_path(work, "delivered"))
 
     def result(self) -> DataFrame:
-        return self._table("delivered").read(self.schema)
+        return self.delivered.read(if_absent=self.schema)
 
     def _writers(self) -> Mapping[str, DataStreamWriter]:
         return {"delivered": self._arrivals().writeStream.foreachBatch(self._pass_on)}
 
     def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
-        delivered, label = self._table("delivered"), batch_label(batch_id)
-        if delivered.has_load(label):
-            return
-        earlier = keep_within_range_of(self.result(), batch, "report_id")
-        fresh = batch.dropDuplicates(["report_id"]).join(earlier, "report_id", "left_anti")
-        delivered.append(fresh, label)
+        fresh = batch.dropDuplicates(["report_id"])
+        if self.delivered.exists():
+            fresh = fresh.join(self.delivered.near(batch), "report_id", "left_anti")
+        self.delivered.add(fresh.select(batch.columns), batch_label(batch_id))

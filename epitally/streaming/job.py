@@ -1,19 +1,23 @@
 """What all streaming jobs share: their inbox, their checkpoints, and starting and stopping."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from epitally.errors import NoInputError
 from epitally.session import scoped_settings
-from epitally.storage.filesystem import escape_glob, join_path, make_folder
+from epitally.storage.filesystem import escape_glob, join_path, make_folder, qualify
 from epitally.storage.published import PublishedTable
 
 _INBOX_OPTIONS = {
     "pathGlobFilter": "*.parquet",
+    # Keeps Spark from taking subfolders for partitions. Their files are never opened; see below.
     "recursiveFileLookup": "true",
     # A backlog is worked off in batches of this size, each of which is committed on its own.
     "maxBytesPerTrigger": str(256 << 30),
@@ -27,7 +31,7 @@ class StreamingJob(ABC):
 
     # The columns that the job reads, the settings that its queries start with, and the number of
     # its state stores, if that is not the session's number of shuffle partitions.
-    schema: ClassVar[StructType]
+    schema: StructType
     settings: ClassVar[Mapping[str, str]] = {}
     state_partitions: int | None = None
 
@@ -77,10 +81,18 @@ class StreamingJob(ABC):
         return PublishedTable(self.spark, join_path(self.work, name))
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive in `folder`, singly or in subfolders, each once."""
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows of the Parquet files that arrive directly in `folder`, each once."""
+    if PublishedTable(spark, folder).exists():
+        raise NoInputError(f"{folder} is a published table, not a folder in which files arrive")
     make_folder(spark, folder)
-    return spark.readStream.schema(schema).options(**_INBOX_OPTIONS).parquet(escape_glob(folder))
+    reader = spark.readStream.format(file_format).schema(schema).options(**_INBOX_OPTIONS)
+    rows = reader.load(escape_glob(folder))
+    # A condition on the path is applied to the list of files, before any is read.
+    depth = F.regexp_count(rows.metadataColumn("_metadata")["file_path"], F.lit("[^/]+"))
+    return rows.where(depth == len(re.findall("[^/]+", qualify(spark, folder))) + 1)
 
 
 def batch_label(batch_id: int) -> str:

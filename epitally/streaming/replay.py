@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from epitally.functions.dates import slice_number
 from epitally.sinks.parquet import append_files
-from epitally.storage.filesystem import exists, join_path, make_folder, move
+from epitally.storage.filesystem import find, join_path, make_folder, move
 from epitally.storage.scratch import unique_name
 from epitally.streaming.job import StreamingJob
 
@@ -24,9 +24,10 @@ class Wave:
 
     def deliver(self) -> None:
         """Let the wave's files appear in the inbox. A wave without rows has none."""
-        if exists(self.spark, self.folder):
-            make_folder(self.spark, self.inbox)
-            move(self.spark, self.folder, join_path(self.inbox, unique_name("wave")))
+        make_folder(self.spark, self.inbox)
+        wave = unique_name("wave")
+        for name in find(self.spark, self.folder, "*.parquet"):
+            move(self.spark, join_path(self.folder, name), join_path(self.inbox, f"{wave}-{name}"))
 
 
 def prepare_waves(

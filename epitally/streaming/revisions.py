@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epitally.functions.defaults import zero_if_null
 from epitally.operators.cleaning import clean_records
-from epitally.operators.filters import keep_within_range_of
 from epitally.operators.skew import join_salted
 from epitally.plans.revisions import (
     UPSERT,
@@ -24,7 +23,9 @@ from epitally.plans.revisions import (
     revised_versions,
 )
 from epitally.schemas import COUNTRY_MONTH, RECORD_COLUMNS, schema_of
+from epitally.storage.filesystem import join_path
 from epitally.streaming.job import StreamingJob, batch_label, read_inbox
+from epitally.streaming.ledger import Ledger
 
 _REVISION_HEAD = ("revision_id", "report_id", "change_type", "revised_ts")
 _ORIGINALS = "originals"
@@ -46,7 +47,7 @@ class RevisedTotals(StreamingJob):
     def __init__(self, spark: SparkSession, inbox: str, work: str, reports: DataFrame):
         super().__init__(spark, inbox, work)
         self.reports = reports
-        self.ledger, self.totals = self._table("ledger"), self._table("totals")
+        self.ledger, self.totals = Ledger(spark, join_path(work, "ledger")), self._table("totals")
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -66,7 +67,7 @@ class RevisedTotals(StreamingJob):
 
     def _entries_for(self, offered: DataFrame) -> DataFrame:
         """The ledger entries for those offered versions that outrank the ones holding now."""
-        ledger = keep_within_range_of(self.ledger.read(), offered, "report_id")
+        ledger = self.ledger.near(offered)
         booked = ledger.join(offered.select("report_id").distinct(), "report_id", "left_semi")
         # Structs compare field by field, so the greatest one is the version that holds.
         version = F.struct(*VERSION_ORDER, "deleted", *RECORD_COLUMNS)
@@ -88,8 +89,7 @@ class RevisedTotals(StreamingJob):
         )
 
     def _book(self, entries: DataFrame, label: str) -> None:
-        if not self.ledger.has_load(label):
-            self.ledger.append(entries, label)
+        self.ledger.add(entries, label)
         if self.totals.has_load(label):
             return
         sign = F.col("sign").cast("bigint")
@@ -110,8 +110,8 @@ class QuickRevisions(StreamingJob):
     """Matches arriving reports with the revisions made `within` some time of their loading.
 
     Reports arrive in `inbox` and revisions in `revision_inbox`, in either order and any number of
-    times. A batch is matched only against the stretch of the ledger that lies near it in time, so
-    its cost follows the time that it spans and not the age of the job.
+    times. A batch's rows are matched only with the stored rows of their own reports, so its cost
+    follows its size and not the age of the job.
     """
 
     schema = schema_of("report_id", "load_ts", "cases")
@@ -127,7 +127,8 @@ class QuickRevisions(StreamingJob):
     ):
         super().__init__(spark, inbox, work)
         self.revision_inbox, self.within = revision_inbox, within
-        self.ledger, self.matches = self._table("ledger"), self._table("matches")
+        self.ledger = Ledger(spark, join_path(work, "ledger"))
+        self.matches = Ledger(spark, join_path(work, "matches"))
 
     def result(self) -> DataFrame:
         return self.matches.read(if_absent=_MATCH).select(*_MATCH.names)
@@ -136,43 +137,37 @@ class QuickRevisions(StreamingJob):
         return {"matches": self._events().writeStream.foreachBatch(self._match)}
 
     def _events(self) -> DataFrame:
-        """Both streams as one, with each row's time as `at`. Only a revision has a `revision_id`.
-
-        The `day` is kept too, as Spark skips row groups by dates but not by such timestamps.
-        """
+        """Both streams as one, with each row's time as `at`. Only a revision has an id."""
         reports = self._arrivals().withColumnRenamed("load_ts", "at")
         revisions = (
             read_inbox(self.spark, self.revision_inbox, self.revision_schema)
             .where(is_applicable())
             .withColumnRenamed("revised_ts", "at")
         )
-        events = revisions.unionByName(reports, allowMissingColumns=True)
-        return events.withColumn("day", F.col("at").cast("date"))
+        return revisions.unionByName(reports, allowMissingColumns=True)
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        if not self.ledger.has_load(label):
-            self.ledger.append(events.distinct(), label)
-        first, last = self.ledger.read_load(label).agg(F.min("day"), F.max("day")).first()
-        if first is None or self.matches.has_load(label):
+        self.ledger.add(events.distinct(), label)
+        if self.matches.has_load(label):
             return
-        reach = self.within.days + 1
-        nearby = F.col("day").between(F.lit(first) - reach, F.lit(last) + reach)
-        found = self._matches_among(self.ledger.read().where(nearby))
-        known = self.matches.read(found.schema).where(nearby)
-        self.matches.append(found.join(known, "revision_id", "left_anti"), label)
-
-    def _matches_among(self, events: DataFrame) -> DataFrame:
+        new = self.ledger.read_load(label)
+        stored = self.ledger.near(new)
+        found = self._pairs(new, stored).union(self._pairs(stored, new)).distinct()
+        if self.matches.exists():
+            found = found.join(self.matches.near(new), "revision_id", "left_anti")
+        self.matches.add(found, label)
+
+    def _pairs(self, with_reports: DataFrame, with_revisions: DataFrame) -> DataFrame:
         is_report = F.col("revision_id").isNull()
-        reports = events.where(is_report).select(
+        reports = with_reports.where(is_report).select(
             "report_id", F.col("at").alias("load_ts"), zero_if_null("cases").alias("old_cases")
         )
-        revisions = events.where(~is_report).withColumnRenamed("at", "revised_ts")
+        revisions = with_revisions.where(~is_report).withColumnRenamed("at", "revised_ts")
         new_cases = zero_if_null(F.when(F.col("change_type") == UPSERT, F.col("cases")))
         return (
             join_salted(revisions, reports, ["report_id"])
             .where(F.col("revised_ts").between(F.col("load_ts"), F.col("load_ts") + self.within))
             .withColumn("cases_change", new_cases - F.col("old_cases"))
-            .select(*_MATCH.names, "day")
-            .distinct()
+            .select(*_MATCH.names)
         )

@@ -1,18 +1,22 @@
 """The commands, on folders and on a bucket."""
 
 import logging
+import pickle
 import re
 import subprocess
 import sys
 import uuid
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from epitally import cli
+from epitally.plans import jobs
 from epitally.queries.index import all_queries
 from epitally.queries.jobs import object_store_access
 from epitally.session import scoped_settings
+from epitally.storage import object_store
 from epitally.storage.object_store import ObjectStore, arrow_s3_options
 from epitally.storage.published import PublishedTable
 from tests.support import as_table, assert_same_rows, file_rows, put, report
@@ -120,7 +124,47 @@ def test_the_housekeeping_commands(spark, tmp_path, capsys):
 def test_the_stream_command_takes_each_ingested_file_once(spark, url, tmp_path):
     for command in (["ingest", "--url", url], ["stream"], ["stream"]) * 2:
         assert cli.main([*command, "--bucket", str(tmp_path)], spark) == 0
-    assert spark.read.parquet(str(tmp_path / "streams" / "filter" / "filtered")).count() == 2 * 2
+    assert PublishedTable(spark, str(tmp_path / "streams/filter/filtered")).read().count() == 2 * 2
+
+
+def test_the_stream_command_takes_a_schema_and_a_continent(spark, tmp_path):
+    put(tmp_path / "data" / "a.parquet", as_table([report(1), report(2, continent_exp="Africa")]))
+    flags = ["--continent", "Africa", "--schema", "report_id long, continent_exp string"]
+    assert cli.main(
+        ["stream", "--kind", "fixed-filter", *flags, "--bucket", str(tmp_path)], spark
+    ) == 0
+    written = spark.read.parquet(str(tmp_path / "streams/fixed-filter/filtered"))
+    assert_same_rows(written, [(2, "Africa")])
+
+
+def test_the_folders_command_prints_current_and_superseded_loads(spark, tmp_path, capsys):
+    table = PublishedTable(spark, str(tmp_path / "daily" / "aggregated"))
+    for load in ("old", "new"):
+        table.replace(spark.range(1), load)
+    for load, flags in (("new", []), ("old", ["--superseded"])):
+        assert cli.main(["folders", *flags, "--bucket", str(tmp_path)], spark) == 0
+        assert capsys.readouterr().out.splitlines() == [table.load_folder(load)]
+
+
+def test_the_daily_command_passes_its_time_limit_on(spark, url, tmp_path, monkeypatch):
+    limits = []
+    monkeypatch.setattr(jobs, "time_limit", lambda _, seconds: nullcontext(limits.append(seconds)))
+    assert cli.main(
+        ["daily", "--url", url, "--time-limit", "inf", "--bucket", str(tmp_path)], spark
+    ) == 0
+    assert limits == [float("inf")]
+
+
+def test_tasks_get_a_client_for_the_buckets_endpoint(spark, monkeypatch):
+    store = ObjectStore("reports", "store.invalid:9000", ACCESS_KEY, SECRET_KEY, tls=False)
+    monkeypatch.setattr(object_store, "resolve", lambda _, path: path)
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    with scoped_settings(spark, store.settings()):
+        client, location = object_store.arrow_location(spark, "s3a://reports/data/a b.parquet")
+    (options,) = pickle.loads(pickle.dumps(client)).__reduce__()[1]
+    assert location == "reports/data/a b.parquet"
+    assert (options["scheme"], options["endpoint_override"]) == ("http", "store.invalid:9000")
+    assert (options["access_key"], options["secret_key"]) == (ACCESS_KEY, SECRET_KEY)
 
 
 def test_the_query_command_replaces_its_result(spark, tmp_path):

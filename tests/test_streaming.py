@@ -4,12 +4,16 @@ import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from epitally.errors import NoInputError
+from epitally.plans import jobs
 from epitally.storage import published
 from epitally.streaming.alerts import IncidenceAlerts
-from epitally.streaming.forwarding import ContinentFilter, FirstDeliveries
+from epitally.streaming.forwarding import ContinentFilter, DriftingFilter, FirstDeliveries
+from epitally.streaming.ledger import Ledger
 from epitally.streaming.revisions import QuickRevisions, RevisedTotals
 from epitally.streaming.totals import LiveComparison, WeeklyTotals
 from tests.support import (
@@ -21,6 +25,7 @@ from tests.support import (
     day,
     fingerprint,
     frame_of,
+    plan_of,
     put,
     report,
     revision,
@@ -144,3 +149,52 @@ def test_a_revision_waits_for_its_report_and_matches_once(spark, folders, tmp_pa
     arrive(job.revision_inbox, just_in_time, revision(3, 7, "delete", LOADED, cases=99))
     matches = process(job, report(7, cases=10))
     assert_same_rows(matches.select("revision_id", "cases_change"), [(1, -6), (3, -10)])
+
+
+@pytest.mark.parametrize("kind", [ContinentFilter, DriftingFilter])
+def test_streams_skip_subfolders_as_the_batch_filter_does(spark, folders, tmp_path, kind):
+    names = ["a.parquet", "sub/b.parquet", "k=v/c.parquet", "d.parquet/e.parquet", "_f.parquet"]
+    for number, name in enumerate(names):
+        put(Path(folders[0], name), as_table([report(number, continent_exp="Asia"), report(9)]))
+    put(Path(folders[0], "sub/broken.parquet"), b"not a table")
+    job = kind(spark, *folders, continent="Asia")
+    job.catch_up()
+    batch = jobs.filter_continent(spark, job.inbox, str(tmp_path / "batch"), continent="Asia").rows
+    for rows in (batch, job.result()):
+        assert_same_rows(rows.select("report_id"), [(0,)])
+
+
+def test_a_published_table_is_refused_as_an_inbox(spark, folders):
+    published.PublishedTable(spark, folders[0]).replace(as_frame(spark, [report(1)]))
+    with pytest.raises(NoInputError, match="published table"):
+        ContinentFilter(spark, *folders).catch_up()
+
+
+def test_learned_columns_widen_and_keep_their_names_across_restarts(spark, folders):
+    def deliver(name: str, **columns) -> DriftingFilter:
+        put(Path(folders[0], f"{name}.parquet"), pa.table({"continent_exp": ["Europe"], **columns}))
+        return DriftingFilter(spark, *folders)
+
+    deliver("a", cases=[1], x=pa.nulls(1)).catch_up()
+    stop_and_resume(deliver("b", cases=[2], x=pa.array([7], pa.int16())))
+    deliver("c", cases=[3], x=["text"]).catch_up()
+    deliver("unfit", cases=["many"])
+    deliver("d", cases=[4], x=["more"])
+    job = deliver("e", cases=[5], x=[2**40])
+    job.catch_up()
+    expected = [
+        (1, None, None), (2, 7, None), (3, None, "text"), (4, None, "more"), (5, 2**40, None)
+    ]
+    assert_same_rows(job.result().select("cases", "x", "x__2"), expected)
+    assert_same_rows(job.set_aside.read().select("name"), [("unfit.parquet",)])
+
+
+def test_a_ledger_compacts_itself_and_is_read_only_near_a_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Ledger, "max_loads", 2)
+    ledger = Ledger(spark, str(tmp_path))
+    for load in (0, 1, 2, 1):
+        ledger.add(spark.range(1000 * load, 1000 * load + 1000).toDF("report_id"), str(load))
+    assert len(ledger.current_folders()) == 1 and ledger.read().count() == 3000
+    near = ledger.near(frame_of(spark, "report_id long", [(3,), (2998,), (2999,)]))
+    assert "LessThanOrEqual(report_id,3)" in plan_of(near)
+    assert_same_rows(near, [(3,), (2998,), (2999,)])
