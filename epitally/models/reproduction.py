@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.functions.dates import day_order, days_ago, week_start
+from epitally.functions.dates import day_order, days_ago, trailing_days, week_start
+from epitally.functions.measures import total
 from epitally.functions.statistics import gamma_quantile
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.filters import keep_filled
@@ -28,8 +29,8 @@ from epitally.session import Batches, map_batches
 PRIOR_SHAPE = PRIOR_RATE = 1.0
 # With this many cases in a week, the posterior's spread is under 30% of its mean.
 RELIABLE_CASES = 12
-# The cases of a report that covers more days than this cannot be dated well enough.
-MAX_COVERED_DAYS = 14
+# The cases of a report that covers more days than this are dated too roughly to rely on.
+RELIABLE_COVERED_DAYS = 14
 # A day is judged only if the known days before it carry this much of the interval's weight.
 MIN_KNOWN_WEIGHT = 0.5
 
@@ -50,12 +51,17 @@ def reproduction_numbers(
     areas: DataFrame,
     interval: Sequence[float] = tuple(serial_interval()),
     credibility: float = 0.95,
+    reliable_covered_days: int = RELIABLE_COVERED_DAYS,
 ) -> DataFrame:
     """For each known area and each week that its reports cover: `r_mean`, `r_low` and `r_high`.
 
     `n_days` counts the week's days that could be judged, and `cases` and `pressure` are summed over
     those. Without pressure there is no estimate. The range reflects chance in the counts alone,
     not backlogs, imported cases or a wrong `interval`.
+
+    `unjudged_cases` holds the rest: first reports, corrections, and days with too little known
+    before them. With `cases` it adds up to the latest reports of all days. A week is not `reliable`
+    if it or its pressure rests on a report that covers over `reliable_covered_days`.
     """
     known_areas = areas.select("area_id", COUNTRY)
     weeks = _weeks_of_daily_cases(reports).join(known_areas, "area_id")
@@ -68,7 +74,9 @@ def reproduction_numbers(
             "r_mean": shape / rate,
             "r_low": gamma_quantile(shape, rate, (1 - credibility) / 2),
             "r_high": gamma_quantile(shape, rate, (1 + credibility) / 2),
-            "reliable": rate.isNotNull() & (F.col("cases") >= RELIABLE_CASES),
+            "reliable": rate.isNotNull()
+            & (F.col("cases") >= RELIABLE_CASES)
+            & (F.col("longest_gap") <= reliable_covered_days),
         }
     )
 
@@ -77,19 +85,22 @@ def _weeks_of_daily_cases(reports: DataFrame) -> DataFrame:
     """Per area and week, the cases of its seven `days`, null where they are unknown.
 
     The latest report of a day counts, spread evenly over the days since the area's last report.
-    A first report, a null count and a negative correction say nothing about new cases.
+    A first report, a null count and a negative correction say nothing about new cases, and are
+    summed as `undated`.
     """
     stated = keep_filled(reports, "area_id", "date_rep")
     stated = stated.select("area_id", "date_rep", "load_ts", "report_id", "cases")
     latest = latest_per_key(stated, ["area_id", "date_rep"], ["load_ts", "report_id"])
 
     gap = F.datediff("date_rep", F.lag("date_rep").over(day_order("area_id", "date_rep")))
-    datable = (F.col("gap") <= MAX_COVERED_DAYS) & (F.col("cases") >= 0)
+    datable = F.col("gap").isNotNull() & (F.col("cases") >= 0)
     spans = latest.withColumn("gap", gap).select(
         "area_id",
         F.date_sub("date_rep", F.when(datable, F.col("gap") - 1).otherwise(0)).alias("first_day"),
         F.col("date_rep").alias("last_day"),
         F.when(datable, F.col("cases") / F.col("gap")).alias("per_day"),
+        F.when(datable, F.col("gap")).otherwise(0).alias("gap"),
+        F.when(datable, 0).otherwise(F.col("cases")).cast("double").alias("undated"),
     )
     mondays = F.sequence(F.unix_date(week_start("first_day")), F.unix_date("last_day"), F.lit(7))
 
@@ -101,7 +112,11 @@ def _weeks_of_daily_cases(reports: DataFrame) -> DataFrame:
         spans.withColumn("monday", F.explode(mondays))
         .withColumn("week_start", F.date_from_unix_date("monday"))
         .groupBy("area_id", "week_start")
-        .agg(F.array(*map(cases_on, range(7))).alias("days"))
+        .agg(
+            F.array(*map(cases_on, range(7))).alias("days"),
+            F.max("gap").alias("gap"),
+            total("undated").alias("undated"),
+        )
     )
 
 
@@ -114,9 +129,11 @@ def _cases_and_pressure(weeks: DataFrame, interval: Sequence[float]) -> DataFram
         that_week = days_ago("area_id", "week_start", 7 * weeks_back)
         return F.coalesce(F.first("days").over(that_week), unknown_week)
 
-    keys = ["area_id", COUNTRY, "week_start"]
+    keys = ["area_id", COUNTRY, "week_start", "longest_gap"]
+    longest_gap = F.max("gap").over(trailing_days("area_id", "week_start", 7 * n_earlier_weeks + 1))
     history = F.concat(*map(days_of, range(n_earlier_weeks, 0, -1)), "days")
-    histories = weeks.select(*keys, history.alias("history"))
+    histories = weeks.withColumns({"longest_gap": longest_gap, "history": history})
+    histories = histories.select(*keys, "undated", "history")
 
     # weights[i, j] is the weight of the history's day i in the pressure on the week's day j.
     weights = np.zeros((7 * (n_earlier_weeks + 1), 7))
@@ -133,14 +150,18 @@ def _cases_and_pressure(weeks: DataFrame, interval: Sequence[float]) -> DataFram
             judged = known[:, -7:] & (known_weight >= MIN_KNOWN_WEIGHT)
             # Unknown days are taken to be like the known ones around them.
             pressure = np.einsum("ri,ij->rj", cases, weights) / np.where(judged, known_weight, 1)
+            unjudged = cases[:, -7:].sum(axis=1, where=~judged)
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in keys},
                     "n_days": judged.sum(axis=1),
                     "cases": cases[:, -7:].sum(axis=1, where=judged),
                     "pressure": pressure.sum(axis=1, where=judged),
+                    "unjudged_cases": batch["undated"].to_numpy() + unjudged,
                 }
             )
 
-    added = StructType.fromDDL("n_days bigint, cases double, pressure double")
+    added = StructType.fromDDL(
+        "n_days bigint, cases double, pressure double, unjudged_cases double"
+    )
     return map_batches(histories, weigh, StructType([*histories.schema[: len(keys)], *added]))

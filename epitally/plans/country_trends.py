@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import day_order, month_start, trailing_days, trailing_sum
+from epitally.functions.dates import day_order, month_start, trailing_days, trailing_sum, week_start
 from epitally.functions.measures import share, total
 from epitally.functions.statistics import correlation
 from epitally.plans import series
 from epitally.schemas import COUNTRY, COUNTS
 from epitally.storage.scratch import materialize
 
+# The slope that floating-point error can give a flat line.
+_ROUNDING_NOISE = 1e-12
+
 
 def running_totals(reports: DataFrame, average_days: int = 7) -> DataFrame:
     """Each country's daily counts, its totals so far, and its mean cases over the last days."""
@@ -93,26 +96,42 @@ def lead_lag(
 
 
 def growth_rates(reports: DataFrame, n_weeks: int = 4, min_weeks: int = 3) -> DataFrame:
-    """How fast each country's weekly cases grow, by a log-linear fit over the last `n_weeks`.
+    """How fast each country's cases per day grow, by a log-linear fit over the last `n_weeks`.
 
+    A day's reports cover the days since the country's last ones; its first cover as many as its
+    second. A week's `covered_days` follow from that, and with fewer than seven it is `partial`.
     Only weeks with positive cases count, and a fit needs `min_weeks` of them. `weekly_factor` is 1
-    for a steady epidemic. `doubling_days` is given where cases would double within a year.
+    for a steady epidemic, and `doubling_days` is given wherever cases grow.
     """
+    in_order, today = day_order(COUNTRY, "date_rep"), F.unix_date("date_rep")
+    since, until = today - F.lag(today).over(in_order), F.lead(today).over(in_order) - today
+    weeks = (
+        series.daily(reports, COUNTRY)
+        .withColumn("covered_days", F.coalesce(since, until, F.lit(1)))
+        .groupBy(COUNTRY, week_start("date_rep").alias("week_start"))
+        .agg(
+            total("cases").alias("cases"),
+            total("covered_days").alias("covered_days"),
+            (F.max(today) - F.sum("covered_days") / 2).alias("middle"),
+        )
+    )
     lately = trailing_days(COUNTRY, "week_start", 7 * n_weeks)
-    day, level = F.col("day"), F.col("level")
-    per_day = F.try_divide(F.covar_pop(day, level).over(lately), F.var_pop(day).over(lately))
-    doubling_days = share(F.log(F.lit(2.0)), "per_day")
+    level = F.log(F.col("cases") / F.col("covered_days"))
+    slope = F.try_divide(
+        F.covar_pop("middle", level).over(lately), F.var_pop("middle").over(lately)
+    )
+    grows = F.col("slope") > _ROUNDING_NOISE
     return (
-        series.weekly(reports, COUNTRY)
-        .where(F.col("cases") > 0)
-        .withColumns({"day": F.unix_date("week_start"), "level": F.log("cases")})
-        .withColumns({"n_weeks": F.count("*").over(lately), "per_day": per_day})
+        weeks.where(F.col("cases") > 0)
+        .withColumns({"n_weeks": F.count("*").over(lately), "slope": slope})
         .where(F.col("n_weeks") >= min_weeks)
         .select(
             COUNTRY,
             "week_start",
             "cases",
-            F.exp(7 * F.col("per_day")).alias("weekly_factor"),
-            F.when(doubling_days <= 365, doubling_days).alias("doubling_days"),
+            F.exp(7 * F.col("slope")).alias("weekly_factor"),
+            F.when(grows, F.log(F.lit(2.0)) / F.col("slope")).alias("doubling_days"),
+            "covered_days",
+            (F.col("covered_days") < 7).alias("partial"),
         )
     )

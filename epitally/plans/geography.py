@@ -53,6 +53,7 @@ def outbreaks(
     members = hot.join(connected_components(links), ["graph", "node"], "left").withColumn(
         "component", F.coalesce("component", "node")
     )
+    members = materialize(members, "outbreak-members")
     figures = {
         "cluster_id": (F.min, "node"),
         "n_areas": (F.sum, F.lit(1)),

@@ -1,7 +1,7 @@
 """How sound the raw reports are, and what can be done about the unsound ones."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from epitally.functions.defaults import null_if_blank
+from epitally.functions.defaults import null_if_blank, zero_if_null
 from epitally.functions.measures import row_and_count_totals, total
 from epitally.functions.text import ascii_upper
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.cleaning import clean_records
+from epitally.operators.filters import keep_listed
 from epitally.operators.joins import broadcast_if_small
-from epitally.operators.skew import flag_unlisted
+from epitally.operators.skew import flag_unlisted, join_salted
+from epitally.plans.revisions import with_revisions
 from epitally.schemas import (
     CONTINENT,
     COUNTRY,
@@ -25,6 +27,10 @@ from epitally.schemas import (
     PERIOD,
 )
 from epitally.sinks.parquet import append_files
+from epitally.storage.scratch import materialize, materialize_counted
+
+# Up to this many contested days are broadcast, so that all other reports stay where they are.
+_BROADCAST_CONTESTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -98,12 +104,48 @@ def latest_per_area_day(reports: DataFrame) -> DataFrame:
     """The last loaded report of each area and day, with the `n_dropped` rows that it stands for.
 
     Ties go to the greatest id. A report without an area or a date has only its own repeats to beat.
+    Few days are contested. A count over the keys alone finds them, and only their rows are ranked.
     """
     unplaced = F.col("area_id").isNull() | F.col("date_rep").isNull()
-    contests = reports.withColumn("_alone", F.when(unplaced, F.col("report_id")))
-    keys, order = ["area_id", "date_rep", "_alone"], ["load_ts", "report_id"]
-    winners = latest_per_key(contests, keys, order, count_as="_n_rows")
-    return winners.select(*reports.columns, (F.col("_n_rows") - 1).alias("n_dropped"))
+    contest = F.struct("area_id", "date_rep", F.when(unplaced, F.col("report_id")).alias("alone"))
+    keyed = reports.withColumn("_contest", contest)
+    counts = keyed.groupBy("_contest").count()
+    contested, n_contested = materialize_counted(counts.where("count > 1"), "contested-days")
+    sizes = contested.select("_contest", (F.col("count") - 1).alias("n_dropped"))
+    if n_contested <= _BROADCAST_CONTESTS:
+        marked = keyed.join(F.broadcast(sizes), "_contest", "left")
+    else:
+        marked = join_salted(
+            keyed, sizes.hint("shuffle_hash"), ["_contest"], "left", counts=contested
+        )
+
+    is_alone = F.col("n_dropped").isNull()
+    winners = latest_per_key(marked.where(~is_alone), ["_contest"], ["load_ts", "report_id"])
+    kept = marked.where(is_alone).unionByName(winners)
+    return kept.select(*reports.columns, zero_if_null("n_dropped").alias("n_dropped"))
+
+
+def corrected_reports(
+    reports: DataFrame, revisions: DataFrame, territories: DataFrame, codes: Collection[str]
+) -> DataFrame:
+    """The reports of some countries with revisions applied, restatements dropped and keys mended.
+
+    Only the areas for which some version of a report names one of the countries are worked on.
+    """
+    names_one = F.col(COUNTRY).isin(list(codes)) | ascii_upper(F.trim(COUNTRY)).isin(list(codes))
+    versions = reports.select("area_id", COUNTRY).union(revisions.select("area_id", COUNTRY))
+    per_area = versions.groupBy("area_id").agg(
+        F.count("*").alias("count"), F.bool_or(names_one).alias("_concerned")
+    )
+    per_area = materialize(per_area, "areas")
+    areas = per_area.where("_concerned").drop("count")
+
+    def concerned(rows: DataFrame) -> DataFrame:
+        marked = join_salted(rows, areas, ["area_id"], "left", counts=per_area)
+        return marked.where(F.col("_concerned") | names_one)
+
+    current = materialize(with_revisions(reports, revisions, concerned), "revised-reports")
+    return keep_listed(repair_keys(latest_per_area_day(current), territories), COUNTRY, codes)
 
 
 def stage_losses(

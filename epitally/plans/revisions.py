@@ -1,6 +1,6 @@
 """Applying a feed of corrections and withdrawals to stored reports."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +44,26 @@ def revised_versions(revisions: DataFrame, columns: Sequence[str] = REPORT_COLUM
     return applicable.select("report_id", *columns, "revision_id", "revised_ts", deleted)
 
 
-def with_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Each report once, as the revisions leave it, without storing a table.
+def with_revisions(
+    reports: DataFrame,
+    revisions: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+) -> DataFrame:
+    """Each report once, as the revisions leave it.
 
-    A revised report counts as loaded when its winning revision was made.
+    A revised report keeps its `load_ts`, so correcting a restated report does not bring it back.
+    One that a revision adds counts as loaded when its winning revision was made. `keep` filters the
+    result by its report columns, and is applied before the reports are shuffled.
     """
     columns = ["report_id", *REPORT_COLUMNS]
-    originals = reports.select(*columns, "load_ts", F.lit(False).alias("deleted"))
-    versions = originals.unionByName(revised_versions(revisions), allowMissingColumns=True)
-    current = latest_per_key(versions, ["report_id"], VERSION_ORDER).where(~F.col("deleted"))
-    return current.select(*columns, F.coalesce("revised_ts", "load_ts").alias("load_ts"))
+    winners = latest_per_key(revised_versions(revisions), ["report_id"], VERSION_ORDER)
+    winners = materialize(winners, "winners")
+    untouched = keep(reports).select(*columns, "load_ts").distinct()
+    load_times = reports.groupBy("report_id").agg(F.max("load_ts").alias("load_ts"))
+    revised = keep(winners.where(~F.col("deleted"))).join(load_times, "report_id", "left")
+    return untouched.join(winners, "report_id", "left_anti").unionByName(
+        revised.select(*columns, F.coalesce("load_ts", "revised_ts").alias("load_ts"))
+    )
 
 
 class RevisedReports:

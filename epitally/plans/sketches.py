@@ -1,5 +1,7 @@
 """Estimates from summaries of fixed size, which tasks build and merge whatever a group's size."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from epitally.schemas import COUNTRY
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 _SKETCH_BITS = 14
+# A KLL sketch of size k errs in rank by less than this many k-ths.
+_KLL_ERROR_FACTOR = 4
 
 
 def area_sketches(reports: DataFrame) -> DataFrame:
@@ -36,15 +40,16 @@ def estimate_area_counts(sketches: DataFrame) -> DataFrame:
 def report_size_percentiles(reports: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Per country and year: the 50th, 90th and 99th percentile of cases per report.
 
-    Each is a value that occurs, at a rank within `rank_error` of the one asked for.
+    Each is a value that occurs, however large, as the KLL sketches keep 64-bit integers. Its rank
+    is all but surely within `rank_error` of the one asked for.
     """
-    percents = (50, 90, 99)
-    estimates = F.percentile_approx("cases", [p / 100 for p in percents], int(1 / rank_error))
+    sketch = F.kll_sketch_agg_bigint("cases", math.ceil(_KLL_ERROR_FACTOR / rank_error))
+    estimates = (
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    )
     return (
         keep_filled(reports, "cases")
         .groupBy(null_if_blank(COUNTRY).alias(COUNTRY), zero_if_null("year").alias("year"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-        )
+        .agg(F.count("*").alias("n_rows"), *estimates)
     )

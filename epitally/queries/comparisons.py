@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.plans import comparison, quality
-from epitally.plans.revisions import with_revisions
 from epitally.queries.common import (
     EUROPEAN_REPORTS_SQL,
     RECORD_COLUMNS_SQL,
@@ -15,6 +14,7 @@ from epitally.queries.common import (
 )
 from epitally.queries.history import WINNING_REVISIONS_SQL
 from epitally.queries.quality import latest_per_area_day_sql, repaired_keys_sql
+from epitally.schemas import DEFAULT_COUNTRIES
 from epitally.sources.tables import read_table
 
 DAILY_LISTS_BY_MONTH_SQL = f"""
@@ -147,7 +147,10 @@ def compare_gb_nl_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 _REVISED_FEED = f"""
 WITH winners AS ({WINNING_REVISIONS_SQL})
 SELECT * FROM case_reports ANTI JOIN winners USING (report_id)
-UNION ALL BY NAME SELECT *, revised_ts AS load_ts FROM winners WHERE change_type = 'upsert'"""
+UNION ALL BY NAME
+SELECT winners.*, coalesce(load_ts, revised_ts) AS load_ts
+FROM winners LEFT JOIN (SELECT DISTINCT report_id, load_ts FROM case_reports) USING (report_id)
+WHERE change_type = 'upsert'"""
 
 CORRECTED_COMPARISON_SQL = comparison_sql(
     f"FROM ({repaired_keys_sql(latest_per_area_day_sql(_REVISED_FEED))})"
@@ -157,7 +160,7 @@ CORRECTED_COMPARISON_SQL = comparison_sql(
 
 def compare_gb_nl_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Europe's monthly comparison with revisions applied, restatements dropped and keys mended."""
-    revisions = read_table(spark, data_dir, "case_revisions")
-    current = quality.latest_per_area_day(with_revisions(case_reports(spark, data_dir), revisions))
-    mended = quality.repair_keys(current, read_table(spark, data_dir, "territories"))
-    return comparison.compare_monthly(european(mended))
+    names = ("case_reports", "case_revisions", "territories")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    corrected = quality.corrected_reports(*tables, DEFAULT_COUNTRIES.values())
+    return comparison.compare_monthly(european(corrected))

@@ -14,6 +14,8 @@ from epitally.queries.common import (
     new_folder,
     stored,
 )
+from epitally.schemas import RECORD_COLUMNS
+from epitally.sinks.parquet import append_files
 from epitally.sources.tables import read_table
 from epitally.storage.published import PublishedTable
 
@@ -89,10 +91,12 @@ FROM (SELECT load_ts, {RECORD_COLUMNS_SQL} FROM case_reports) GROUP BY ALL"""
 
 def incremental_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored monthly totals after three loads, and after the second was offered once more."""
-    reports, load = case_reports(spark, data_dir), slice_number("load_ts", LOAD_CUTOFFS)
+    load = slice_number("load_ts", LOAD_CUTOFFS).alias("load")
+    numbered = case_reports(spark, data_dir).select(*RECORD_COLUMNS, load)
+    loads = append_files(numbered, new_folder(spark, "loads"), partition_by=["load"]).rows
     table = PublishedTable(spark, new_folder(spark, "monthly_totals"))
     for number in (1, 2, 3, 2):
-        totals.add_load_to_totals(table, reports.where(load == number), number)
+        totals.add_load_to_totals(table, loads.where(loads["load"] == number), number)
     return table.read()
 
 

@@ -75,14 +75,24 @@ def lead_lag_against_gb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROWTH_RATES_SQL = f"""
-WITH fits AS (
-    SELECT *, regr_slope(ln(cases), period - DATE '1970-01-01') OVER lately AS per_day
-    FROM ({series_sql("country_territory_code", "week")}) WHERE cases > 0
+WITH days AS (
+    SELECT *, coalesce(period - lag(period) OVER own, lead(period) OVER own - period, 1) AS covered
+    FROM ({series_sql("country_territory_code", "day")})
+    WINDOW own AS (PARTITION BY country_territory_code ORDER BY period)),
+weeks AS (
+    SELECT country_territory_code, date_trunc('week', period)::DATE AS week_start,
+        sum(cases)::BIGINT AS cases, sum(covered)::BIGINT AS covered_days,
+        (max(period) - DATE '1970-01-01') - sum(covered) / 2 AS middle
+    FROM days GROUP BY ALL),
+fits AS (
+    SELECT *, regr_slope(ln(cases / covered_days), middle) OVER lately AS slope
+    FROM weeks WHERE cases > 0
     WINDOW lately AS (
-        PARTITION BY country_territory_code ORDER BY period RANGE INTERVAL 21 DAYS PRECEDING)
+        PARTITION BY country_territory_code ORDER BY week_start RANGE INTERVAL 21 DAYS PRECEDING)
     QUALIFY count(*) OVER lately >= 3)
-SELECT country_territory_code, period AS week_start, cases, exp(7 * per_day) AS weekly_factor,
-    CASE WHEN per_day >= ln(2) / 365 THEN ln(2) / per_day END AS doubling_days
+SELECT country_territory_code, week_start, cases, exp(7 * slope) AS weekly_factor,
+    CASE WHEN slope > 1e-12 THEN ln(2) / slope END AS doubling_days,
+    covered_days, covered_days < 7 AS partial
 FROM fits"""
 
 

@@ -53,7 +53,7 @@ def test_a_country_that_trails_by_two_weeks_correlates_fully_at_that_lag(spark):
 
 def test_cases_that_double_each_week_have_a_doubling_time_of_seven_days(spark):
     rates = growth_rates(as_frame(spark, weekly([10, 0, 40, 80])))
-    assert_same_rows(rates, [("GBR", day(21), 80, 2.0, 7.0)])
+    assert_same_rows(rates, [("GBR", day(21), 80, 2.0, 7.0, 7, False)])
 
 
 def test_a_correction_comes_off_the_latest_earlier_days_and_then_off_later_ones(spark):

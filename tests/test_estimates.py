@@ -175,6 +175,11 @@ def test_weekly_reports_repeats_corrections_and_outages_do_not_fake_a_trend(spar
     assert {row.area_id for row in estimated} == {0, 1, 2}
     assert all(row.r_mean == pytest.approx(1) for row in estimated)
 
+    totals = weeks.groupBy("area_id").agg(F.sum(F.col("cases") + F.col("unjudged_cases")))
+    assert_same_rows(totals, [(0, 6300.0), (1, 5400.0), (2, 7000.0)])
+    in_outage = weeks.where((F.col("area_id") == 2) & (F.col("week_start") == day(35)))
+    assert_same_rows(in_outage.select("cases", "longest_gap", "reliable"), [(700.0, 31, False)])
+
 
 def test_every_reported_week_gets_one_consistent_reproduction_row(spark, data_dir):
     sql = f"""

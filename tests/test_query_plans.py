@@ -6,6 +6,7 @@ import pytest
 
 from epitally.operators.joins import broadcast_if_small
 from epitally.plans.comparison import compare_monthly
+from epitally.plans.quality import latest_per_area_day
 from epitally.queries import comparisons, geography, models, quality, steps, totals, trends
 from epitally.queries.common import case_reports, european
 from epitally.session import scoped_settings
@@ -72,3 +73,26 @@ def test_a_broadcast_hint_depends_on_a_count(spark, n_rows, is_broadcast):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = spark.range(100).join(broadcast_if_small(spark.range(n_rows), max_rows=10), "id")
         assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
+def test_only_the_rows_of_contested_days_are_sorted(spark, sample_dir):
+    plan = plan_of(latest_per_area_day(case_reports(spark, sample_dir)))
+    uncontested, _, contested = plan.partition("SortAggregate")
+    assert "BroadcastHashJoin" in uncontested and not re.search("Sort|- Exchange", uncontested)
+    assert "BroadcastHashJoin" in contested.rpartition("Sort ")[2]
+
+
+def test_each_load_of_the_incremental_totals_scans_only_its_own_files(
+    spark, sample_dir, monkeypatch
+):
+    add, plans = totals.totals.add_load_to_totals, []
+
+    def recording(table, reports, number):
+        plans.append(plan_of(reports))
+        add(table, reports, number)
+
+    monkeypatch.setattr(totals.totals, "add_load_to_totals", recording)
+    totals.incremental_monthly_totals(spark, sample_dir)
+    assert plans and all(
+        re.search(r"PartitionFilters: \[[^]]*load#\d+ = \d", plan) for plan in plans
+    )
