@@ -1,13 +1,18 @@
 """Queries on how reports change: daily publications, and the feed of revisions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epitally.functions.measures import row_and_count_totals
 from epitally.plans import snapshots
 from epitally.plans.revisions import RevisedReports
 from epitally.queries.common import case_reports, new_folder, stored
+from epitally.session import literal_frame
 from epitally.sources.tables import read_table
+from epitally.storage.filesystem import create_text, join_path
 from epitally.storage.published import PublishedTable
 
 _VALUES = "area_id, date_rep, year, month, country_territory_code, continent_exp, cases, deaths"
@@ -106,5 +111,25 @@ def merge_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def expire_superseded_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each publication's load once all but the newest two have been expired."""
+    feed, table = _feed(spark, data_dir), PublishedTable(spark, new_folder(spark, "reports"))
+    sizes = sorted(feed.groupBy("snapshot_date").count().collect())
+    for day, _ in sizes:
+        snapshots.reload_publication(table, feed, day)
+    create_text(spark, join_path(table.root, "README.txt"), "_commits names the current load.\n")
+    freed = table.expire(keep_loads=2)
+
+    def outcome(day: date, n_loaded: int) -> tuple:
+        load = day.isoformat()
+        if (folder := table.load_folder(load)) in freed:
+            return day, "expired", n_loaded, 0, freed[folder]
+        state = "current" if folder in table.current_folders() else "retained"
+        return day, state, n_loaded, table.read_load(load).count(), 0
+
+    columns = "snapshot_date date, state string, n_loaded long, n_left long, bytes_freed long"
+    return literal_frame(spark, [outcome(*size) for size in sizes], StructType.fromDDL(columns))
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "case_snapshots")

@@ -7,12 +7,14 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from epitally.queries import files, jobs
+from epitally.queries import files, jobs, streams
 from epitally.queries.common import EUROPEAN_REPORTS_SQL
 from epitally.schemas import CONTINENT, COUNTRY, RECORD_COLUMNS
 from tests.odd_tables import REPORT_FILE
 from tests.support import assert_same_rows, load_table, run_sql, spark_schema
 
+WITH_CHANNEL = REPORT_FILE.append(pa.field("channel", pa.string()))
+
 
 def opened(body: bytes | None) -> pa.Table | None:
     try:
@@ -44,7 +46,7 @@ def conformed(table: pa.Table | None, names=tuple(REPORT_FILE.names)) -> list[di
     if table is None:
         return []
     for name in set(names) & set(table.column_names):
-        fitting = [REPORT_FILE.field(name).type, pa.null(), *[pa.int64()] * (name == "month")]
+        fitting = [WITH_CHANNEL.field(name).type, pa.null(), *[pa.int64()] * (name == "month")]
         if plain_type(table, name) not in fitting:
             return []
     rows = [{name: row.get(name) for name in names} for row in table.to_pylist()]
@@ -55,7 +57,7 @@ def conformed(table: pa.Table | None, names=tuple(REPORT_FILE.names)) -> list[di
 
 
 def summed(tables: list[pa.Table], name: str) -> int:
-    return sum(row.get(name) or 0 for table in tables for row in table.to_pylist())
+    return sum(int(row.get(name) or 0) for table in tables for row in table.to_pylist())
 
 
 def test_scan_gives_the_rows_of_every_sound_file(spark, data_dir):
@@ -72,6 +74,14 @@ def test_filter_keeps_the_european_rows_of_every_sound_file(spark, data_dir):
     assert_same_rows(files.filter_drifted_files(spark, data_dir), european)
 
 
+def test_the_streaming_filter_carries_a_column_that_appears_late(spark, data_dir):
+    tables = raw_files(data_dir).values()
+    rows = [row for table in tables for row in conformed(table, WITH_CHANNEL.names)]
+    filtered = streams.stream_carry_new_columns(spark, data_dir)
+    assert filtered.dtypes == spark.createDataFrame([], spark_schema(WITH_CHANNEL)).dtypes
+    assert_same_rows(filtered, [row.values() for row in rows if row[CONTINENT] == "Europe"])
+
+
 def test_aggregate_uses_the_files_that_have_all_record_columns(spark, data_dir):
     sums = defaultdict(lambda: defaultdict(Counter))
     for table in raw_files(data_dir).values():
@@ -87,6 +97,27 @@ def test_aggregate_uses_the_files_that_have_all_record_columns(spark, data_dir):
     assert_same_rows(files.aggregate_drifted_files(spark, data_dir), expected)
 
 
+def test_the_trace_accounts_for_every_file_with_european_rows(spark, data_dir):
+    def period(row: dict) -> tuple:
+        return row["year"] or 0, row["month"] or None
+
+    kept, missing, reported = {}, {}, defaultdict(set)
+    for key, table in raw_files(data_dir).items():
+        if rows := [row for row in conformed(table) if row[CONTINENT] == "Europe"]:
+            kept[key] = rows
+            missing[key] = ",".join(sorted(set(RECORD_COLUMNS) - set(table.column_names)))
+            for row in [] if missing[key] else rows:
+                reported[row[COUNTRY]].add(period(row))
+    paired, expected = reported["GBR"] & reported["NLD"], []
+    for key, rows in kept.items():
+        own = [
+            r for r in rows if r[COUNTRY] in ("GBR", "NLD") and period(r) in paired
+        ] * (not missing[key])
+        sums = (sum(row[name] or 0 for row in own) for name in ("cases", "deaths"))
+        expected.append((key, len(rows), missing[key], len(own), *sums))
+    assert_same_rows(files.trace_comparison_to_files(spark, data_dir), expected)
+
+
 def test_audit_describes_each_file(spark, data_dir):
     def findings(table: pa.Table | None) -> tuple:
         if table is None:
@@ -103,11 +134,14 @@ def test_audit_describes_each_file(spark, data_dir):
 
 
 def test_preview_shows_the_head_of_the_newest_file_with_rows(spark, data_dir):
+    def with_whole_cases(table: pa.Table) -> pa.Table:
+        return table.drop_columns("cases").append_column("cases", table["cases"].cast(pa.int64()))
+
     newest = [(key, table) for key, table in raw_files(data_dir).items() if table][:1]
     expected = [
         (number, key, *row.values())
         for key, table in newest
-        for number, row in enumerate(conformed(table)[:5], start=1)
+        for number, row in enumerate(conformed(with_whole_cases(table))[:5], start=1)
     ]
     assert_same_rows(files.preview_object_head(spark, data_dir), expected)
 

@@ -18,8 +18,10 @@ from epitally.errors import (
 )
 from epitally.plans import jobs
 from epitally.plans.daily import daily_stages, run_appending, run_replacing
+from epitally.plans.tracing import filter_and_trace
 from epitally.session import time_limit
 from epitally.sinks.parquet import append_files
+from epitally.storage.published import PublishedTable
 from tests.support import as_table, assert_same_rows, file_rows, fingerprint, put, report
 
 REPORTS = as_table(
@@ -85,11 +87,12 @@ def test_filtering_again_changes_nothing(spark, raw, target):
 
 
 @pytest.mark.parametrize("job", [jobs.filter_continent, jobs.aggregate])
-def test_a_prefix_without_files_is_an_error(spark, tmp_path, target, job):
+@pytest.mark.parametrize("strict", [True, False])
+def test_a_prefix_without_files_is_an_error(spark, tmp_path, target, job, strict):
     put(tmp_path / "raw" / "notes.txt", b"not a table")
     for prefix in ("raw", "absent"):
         with pytest.raises(NoInputError):
-            job(spark, str(tmp_path / prefix), target)
+            job(spark, str(tmp_path / prefix), target, strict=strict)
 
 
 def test_without_the_continent_column_the_result_is_empty_but_readable(spark, tmp_path, target):
@@ -193,3 +196,56 @@ def test_a_stage_is_retried_only_as_often_as_allowed(spark, url, target):
     with pytest.raises(OSError):
         run_replacing(spark, url, target, {"data": failing}, retries=1)
     assert len(attempts) == 2
+
+
+@pytest.mark.parametrize("n_files", [1, 32, 33])
+def test_files_that_agree_pass_whatever_their_number_and_types(spark, tmp_path, target, n_files):
+    floating = REPORTS.drop_columns("cases").append_column("cases", [[1.5, 2.0, 4.0]])
+    for number in range(n_files):
+        put(tmp_path / "raw" / f"{number}.parquet", floating)
+    assert jobs.filter_continent(spark, str(tmp_path / "raw"), target).rows.count() == 2 * n_files
+    compared = jobs.aggregate(spark, str(tmp_path / "raw"), target + "2").rows
+    assert_same_rows(compared, [(2020, "3", 1.5 * n_files, 0, 6.0 * n_files, 0)])
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_appended_and_partitioned_tables_give_all_their_rows(spark, raw, tmp_path, target, strict):
+    reports = spark.read.parquet(str(raw))
+    appended, partitioned = (PublishedTable(spark, str(tmp_path / name)) for name in "ab")
+    appended.append(reports.where("report_id = 1"))
+    appended.append(reports.where("report_id > 1"))
+    partitioned.replace_partitions(reports, "continent_exp")
+    for table in (appended, partitioned):
+        assert_same_rows(
+            jobs.filter_continent(spark, table.root, target, strict=strict).rows, EUROPEAN
+        )
+
+
+def test_a_selective_filter_sizes_its_files_by_the_rows_kept(spark, tmp_path, target):
+    mostly_asian = pa.concat_tables([REPORTS, *[REPORTS.slice(2)] * 30])
+    for number in range(12):
+        put(tmp_path / "raw" / f"{number}.parquet", mostly_asian)
+    jobs.filter_continent(spark, str(tmp_path / "raw"), target, batch_size=20)
+    assert file_rows(Path(target)) == [24]
+
+
+def test_the_filter_lists_the_files_that_lack_a_record_column(spark, raw, target):
+    put(raw / "b.parquet", REPORTS.drop_columns(["year", "deaths"]))
+    jobs.filter_continent(spark, str(raw), target)
+    listed = spark.read.parquet(jobs.incomplete_folder(target))
+    assert_same_rows(listed, [("b.parquet", "deaths,year")])
+
+
+def test_a_strict_trace_fails_on_a_filtered_row_that_lacked_a_column(spark, raw, target):
+    put(raw / "b.parquet", REPORTS.drop_columns("deaths"))
+    with pytest.raises(MissingColumnsError, match="b.parquet lacks the required columns: deaths"):
+        filter_and_trace(spark, str(raw), target, target + "2", strict=True)
+    assert not Path(target + "2").exists()
+
+
+def test_any_reader_finds_the_current_rows_in_the_logged_folder(spark, url, target, caplog):
+    run_replacing(spark, url, target)
+    with caplog.at_level("INFO", "epitally.plans.daily"):
+        (folder,) = run_replacing(spark, url, target)["filtered"].current_folders()
+    assert folder in caplog.text
+    assert_same_rows(spark.read.parquet(f"{folder}/*.parquet"), EUROPEAN)
