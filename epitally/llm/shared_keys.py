@@ -28,9 +28,9 @@ from epitally.session import Batches, map_batches
 BUCKET_RECORDS = 1_000_000
 # Beyond the commonest this many keys, each has too small a share of the records to need spreading.
 _MAX_HOT_KEYS = 500_000
-# The shuffle is planned from about one document per this many bytes for each row that makes a key
-# hot. The plan decides where records meet, and has no bearing on the result.
-_PLANNING_BYTES_PER_HOT_ROW = 10
+# The shuffle is planned from a few documents: enough that a hot key shows in about this many, and
+# one more for so many bytes. The plan decides where records meet, and has no bearing on the result.
+_PLANNING_HITS, _PLANNING_BYTES = 100, 4 << 20
 
 KeyFinder = Callable[[np.ndarray, pa.Array], Records]
 
@@ -92,7 +92,8 @@ def _plan(texts: DataFrame, find_keys: KeyFinder) -> tuple[float, Records]:
             yield pa.record_batch({"key": keys, "n": np.bincount(which, counts).astype(float)})
             yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "n": [counts.sum()]})
 
-    chance = F.least(F.octet_length("text") / (_PLANNING_BYTES_PER_HOT_ROW * hot_rows), F.lit(1.0))
+    by_size = F.octet_length("text") / _PLANNING_BYTES
+    chance = F.least(_PLANNING_HITS / hot_rows + by_size, F.lit(1.0))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     drawn = texts.withColumn("chance", chance).where(lot < F.col("chance"))
     counted = map_batches(drawn, estimate, "key long, n double").groupBy("key")

@@ -10,7 +10,6 @@ suffix array is built in independent parts:
 3. Each task sorts its suffixes by the difference-cover algorithm and compares adjacent prefixes.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -27,15 +26,17 @@ from epitally.llm.corpus import chunks, rows_of, store, texts_by_id
 from epitally.llm.difference_cover import least_owners
 from epitally.llm.shared_keys import exchange_shared_keys
 from epitally.llm.words import eight_bytes, hash_spans, text_bytes
+from epitally.operators.skew import hot_key_rows
 from epitally.session import Batches, map_batches
 
-# Anchors that occur up to so often share a part if they first occur within so many bytes. The
-# strings of still commoner anchors are dealt out one by one, which bounds every part.
+# Anchors that occur up to so often share a part if they first occur within so many bytes.
 _OCCURRENCES, _PART_WIDTHS = np.array([32, 256, 2048]), np.array([4096, 512, 64, 1])
-_ONE_BY_ONE = 0
+# In place of a part: the strings of a still commoner anchor are dealt out by a longer one, and
+# those of a hot anchor one by one, which bounds every part.
+_COMMON, _HOT = 0, 2
 # Small parts are sorted together, up to about this many bytes.
 _SORTED_BYTES = 1 << 16
-# How many very common strings a task remembers, so as to send each on only once.
+# How many common stretches a task remembers, so as to send each on only once.
 _REMEMBERED = 200_000
 
 _SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
@@ -63,7 +64,12 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     texts = texts_by_id(docs)
-    shared = exchange_shared_keys(texts, partial(_anchors, min_bytes), _choose_parts, _join_stretches)
+    shared = exchange_shared_keys(
+        texts,
+        partial(_anchors, min_bytes, min_bytes // 2),
+        partial(_choose_parts, hot_key_rows(docs.sparkSession)),
+        _join_stretches,
+    )
     shared, _ = store(shared, "shared-stretches")
 
     raw = texts.withColumn("text", F.col("text").cast("binary"))
@@ -83,10 +89,9 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     )
 
 
-def _anchors(length: int, ids: np.ndarray, texts: pa.Array) -> Records:
+def _anchors(length: int, anchor_bytes: int, ids: np.ndarray, texts: pa.Array) -> Records:
     """Each anchor, with the `n_strings` strings from `start` on that choose it."""
     data, bounds = text_bytes(texts)
-    anchor_bytes = length // 2
     order = eight_bytes(data) * np.uint64(arrays.GOLDEN)
     chosen = arrays.window_minima(order, length - anchor_bytes + 1)
     changes = np.zeros(len(data) + 1, bool)
@@ -105,15 +110,16 @@ def _anchors(length: int, ids: np.ndarray, texts: pa.Array) -> Records:
     }
 
 
-def _choose_parts(shared: Records) -> Records:
-    level = np.searchsorted(_OCCURRENCES, shared["count"])
+def _choose_parts(hot_rows: int, shared: Records) -> Records:
+    count = shared["count"]
+    level = np.searchsorted(_OCCURRENCES, count)
     place = shared["first_start"] // _PART_WIDTHS[level] * len(_PART_WIDTHS) + level
     part = (arrays.scramble(shared["first_doc"]).view(np.int64) + 2 * place) | 1
     return {
         "doc_id": shared["doc_id"],
         "start": shared["start"],
         "n_strings": shared["n_strings"],
-        "part": np.where(level < len(_OCCURRENCES), part, _ONE_BY_ONE),
+        "part": np.select([count > hot_rows, count > _OCCURRENCES[-1]], [_HOT, _COMMON], part),
     }
 
 
@@ -123,38 +129,47 @@ def _join_stretches(answers: Records) -> pa.RecordBatch:
 
 
 def _cut_stretches(length: int, batches: Batches) -> Batches:
-    """The text of the strings that begin in each `[start, end)`.
-
-    A very common stretch or string that this task has already sent for a smaller id is sent
-    without its text and stays with its document, so that no part gets all its copies.
-    """
+    """The text of the strings that begin in each `[start, end)`, and the part that it goes to."""
     sent: dict[bytes, int] = {}
-
-    def spread(doc_id: int, text: bytes, start: int, end: int) -> Iterator[tuple]:
-        stretch = text[start : end + length - 1]
-        if sent.get(stretch, doc_id) < doc_id:
-            yield doc_id, start, end, doc_id, None
-            return
-        if len(sent) >= _REMEMBERED:
-            sent.clear()
-        sent[stretch] = doc_id
-        if end - start == 1:
-            yield doc_id, start, end, xxhash.xxh3_64_intdigest(stretch) >> 1, stretch
-        else:
-            middle = (start + end) // 2
-            yield from spread(doc_id, text, start, middle)
-            yield from spread(doc_id, text, middle, end)
-
     for chunk in chunks(batches):
-        stretches = []
+        if len(sent) > _REMEMBERED:
+            sent.clear()
+        placed, unplaced = [], {_COMMON: [], _HOT: []}
         for doc_id, text, *lists in rows_of(chunk):
             for start, end, part in zip(*(values.tolist() for values in lists)):
-                if part != _ONE_BY_ONE:
-                    stretches.append((doc_id, start, end, part, text[start : end + length - 1]))
-                    continue
-                for first in range(start, end, 8 * length):
-                    stretches.extend(spread(doc_id, text, first, min(first + 8 * length, end)))
-        yield pa.record_batch(list(zip(*stretches)), _STRETCHES)
+                stretch = doc_id, start, end, part, text[start : end + length - 1]
+                unplaced.get(part, placed).append(stretch)
+        placed += _spread(unplaced[_COMMON], length, 3 * length // 4, sent)
+        placed += _spread(unplaced[_HOT], length, length, sent)
+        yield pa.record_batch(list(zip(*placed)), _STRETCHES)
+
+
+def _spread(stretches: list[tuple], length: int, anchor_bytes: int, sent: dict) -> list[tuple]:
+    """Divide stretches among parts by longer anchors.
+
+    What this task has already `sent` for a smaller id goes on without its text, to a part of its
+    own document, so that no part gets all the copies.
+    """
+    placed = []
+
+    def is_new(doc_id: int, start: int, end: int, text: bytes) -> bool:
+        if sent.setdefault(xxhash.xxh3_128_digest(text), doc_id) >= doc_id:
+            return True
+        if placed and placed[-1][2:] == (start, doc_id, None):
+            start = placed.pop()[1]
+        placed.append((doc_id, start, end, doc_id, None))
+        return False
+
+    new = [stretch for stretch in stretches if is_new(*stretch[:3], stretch[-1])]
+    texts = pa.array([stretch[-1] for stretch in new], pa.binary())
+    anchors = _anchors(length, anchor_bytes, np.arange(len(new)), texts)
+    for part, number, offset, n_strings in zip(*(column.tolist() for column in anchors.values())):
+        doc_id, start, *_, text = new[number]
+        span = doc_id, start + offset, start + offset + n_strings
+        piece = text[offset : offset + n_strings + length - 1]
+        if is_new(*span, piece):
+            placed.append((*span, part, piece))
+    return placed
 
 
 def _find_repeats(length: int, batches: Batches) -> Batches:

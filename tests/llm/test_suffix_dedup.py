@@ -67,10 +67,11 @@ def test_copies_passages_and_periodic_text_match_brute_force(spark, length):
     assert removed_from(documents(spark, shuffled), length) == brute_force(shuffled, length)
 
 
-def test_a_line_and_a_text_that_most_documents_have(spark):
+@pytest.mark.parametrize("hot_rows", [500, 100_000])
+def test_a_line_and_a_text_that_most_documents_have(spark, hot_rows):
     line, copy = prose("line", 14), prose("copy", 90)
     texts = [copy if n % 2 else f"{prose(n, 3)} {line} {prose(-n, 2)}" for n in range(4400)]
-    with hot_from(spark, 500):
+    with hot_from(spark, hot_rows):
         assert removed_from(documents(spark, texts)) == brute_force(dict(enumerate(texts)))
 
 
