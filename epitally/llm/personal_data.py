@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.measures import total
 from epitally.llm.corpus import broadcast_if_few, store, whole_text
 from epitally.operators.skew import join_salted
 
@@ -38,6 +39,8 @@ _ORDINARY = (
 _CONTEXT_TOKEN, _CONTEXT_CHARS = r"\p{L}+|[:=#]", 48
 # What counts against a pattern: a token of unknown kind, an ordinary one, and the prior doubt.
 _UNKNOWN_WEIGHT, _ORDINARY_WEIGHT, _DOUBT = 0.25, 2.0, 1.0
+# The rounds end once no token is new and confidences have risen by this little on average.
+_SETTLED = 0.01
 
 
 @dataclass(frozen=True)
@@ -230,11 +233,12 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     is_seed, unknown = F.col("is_seed"), edges.where(F.col("is_seed").isNull())
 
     # Decimals add up alike in any order.
-    belief = F.coalesce(is_seed.cast("int"), F.col("confidence").cast("decimal(7, 6)"), F.lit(0))
+    confidence = F.col("confidence").cast("decimal(7, 6)")
+    belief = F.coalesce(is_seed.cast("int"), confidence, F.lit(0))
     doubt = F.when(~is_seed, _ORDINARY_WEIGHT).otherwise(_UNKNOWN_WEIGHT).cast("decimal(3, 2)")
     support, against = F.sum(belief).cast("double"), F.sum((1 - belief) * doubt).cast("double")
 
-    known, n_known = unknown.select("instance", F.lit(0.0).alias("confidence")).where(F.lit(False)), 0
+    known, mass = unknown.select("instance", F.lit(0.0).alias("confidence")).limit(0), 0.0
     for _ in range(bootstrap.max_rounds):
         trusted = (
             join_salted(edges, known, ["instance"], "left", n_rows=n_edges)
@@ -243,8 +247,8 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
         matched = join_salted(unknown, trusted, ["pattern"], n_rows=n_edges).groupBy("instance")
-        n_before = n_known
         known, n_known = store(matched.agg(F.max("confidence").alias("confidence")), "identifiers")
-        if n_known == n_before:
+        mass_before, mass = mass, float(known.agg(total(confidence)).first()[0])
+        if mass - mass_before <= min(_SETTLED * n_known, bootstrap.min_confidence / 2):
             break
     return known
