@@ -15,10 +15,13 @@ from pyspark.sql.types import StructType
 from epitally.errors import TimeLimitError
 
 SESSION_SETTINGS = {
+    # Noting the Python call site of every column expression would double the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Sketches per country and month stay in a hash table, rather than forcing a sort of the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.session.timeZone": "UTC",
