@@ -57,7 +57,9 @@ def least_owners(
     offsets = sorted({*range(0, length - 8, 8), length - 8})
     firsts, sizes = runs(*(octets[starts + offset] for offset in offsets))
     least = np.empty(len(order), np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(np.repeat(owners, n_strings)[order], firsts), sizes)
+    least[order] = np.repeat(
+        np.minimum.reduceat(np.repeat(owners, n_strings)[order], firsts), sizes
+    )
     return least
 
 

@@ -85,7 +85,9 @@ def pack(
                 sequence, offset = packer.place(length)
                 places.append((sequence * n_groups + group, offset))
             sequences, offsets = zip(*places)
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})
+            yield pa.record_batch(
+                {"row": batch["row"], "sequence_id": sequences, "offset": offsets}
+            )
 
     group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_groups)).alias("group")
     n_needed = F.ceil(F.sum("length").over(Window.partitionBy("group")) / capacity)

@@ -161,7 +161,9 @@ def _match(shared: Records) -> Records:
 def _chain(rules: PassageRules, seeds: Records) -> pa.RecordBatch:
     seeds["end"] = seeds["start"] + seeds.pop("length")
     merged = arrays.merge_spans(seeds, ["doc_id", "source_id", "shift"])
-    rows = zip(*(merged[name].tolist() for name in ("doc_id", "start", "end", "source_id", "shift")))
+    rows = zip(
+        *(merged[name].tolist() for name in ("doc_id", "start", "end", "source_id", "shift"))
+    )
     found, margin = [], rules.min_equal
     for doc_id, own in groupby(rows, itemgetter(0)):
         needed = _thin_out(sorted(row[1:] for row in own), rules.min_equal)
@@ -179,7 +181,7 @@ def _chain(rules: PassageRules, seeds: Records) -> pa.RecordBatch:
 
 
 def _thin_out(matches: list[tuple], sure_length: int) -> list[tuple]:
-    """Drop the sorted `(start, end, ...)` that add no word to matches long enough to be passages."""
+    """Drop the sorted `(start, end, ...)` that add no word to matches of passage length."""
     cover = []
     for match in matches:
         start, end = match[:2]
@@ -234,7 +236,9 @@ def _remove(rules: PassageRules, batches: Batches) -> Batches:
 
 def _passages(rules: PassageRules, words: list[bytes], chains, pages) -> list[tuple]:
     """The aligned passages of one document in order, but for those that lie within another."""
-    page_words = {(page["source_id"], page["page"]): page["words"].lower().split() for page in pages}
+    page_words = {
+        (page["source_id"], page["page"]): page["words"].lower().split() for page in pages
+    }
     found = (passage for chain in chains for passage in _align(rules, words, page_words, **chain))
     outermost = []
     for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], passage[2:])):

@@ -79,7 +79,8 @@ def redact_personal_data(
     """All rows and columns, with each span of `find_personal_data` replaced, as by `[EMAIL]`.
 
     Overlapping spans become one, named after the first. Rows without spans, null texts included,
-    are unchanged. In the others `length_column`, if `docs` has it, gets the new number of characters.
+    are unchanged. In the others `length_column`, if `docs` has it, gets the new number of
+    characters.
     """
     spans, n_spans = _spans(docs, bootstrap)
     earlier = Window.partitionBy("row_key").orderBy("first_byte", F.desc("end_byte"), "kind")
@@ -115,7 +116,9 @@ def redact_personal_data(
 
 def _row_key() -> Column:
     """Equal only for rows with the same id, null or not, and the same text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("digest"))
+    return F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("digest")
+    )
 
 
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, int]:
@@ -130,7 +133,7 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, int]:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Seeds (`is_seed`), ordinary tokens (not `is_seed`) and unknown ones (null), with their places.
+    """The places of seeds (`is_seed`), ordinary tokens (not `is_seed`) and unknown ones (null).
 
     A mention's value is kept only as a hash, its `instance`.
     """
@@ -144,7 +147,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
         )
         for kind, pattern in (SEED_PATTERNS | {DISCOVERED: _IDENTIFIER_LIKE}).items()
     )
-    value, before, after = F.col("value"), F.get("gaps", "number"), F.get("gaps", F.col("number") + 1)
+    value, before, after = (
+        F.col("value"), F.get("gaps", "number"), F.get("gaps", F.col("number") + 1)
+    )
     matches = (
         texts.select("row_key", F.inline(F.array(*searches)))
         .select("row_key", "kind", "gaps", F.posexplode("values").alias("number", "value"))
@@ -177,11 +182,13 @@ def _mentions(docs: DataFrame) -> DataFrame:
         )
         .where(F.col("is_seed") | (F.col("kind") == DISCOVERED))
     )
-    return placed.withColumn("stays", F.col("is_seed") | ~_overlaps_seed()).where("stays").drop("stays")
+    return placed.withColumn(
+        "stays", F.col("is_seed") | ~_overlaps_seed()
+    ).where("stays").drop("stays")
 
 
 def _is_seed(kind: Column, value: Column) -> Column:
-    """Whether a match passes the check of its kind. Identifier-like tokens are ordinary or unknown."""
+    """Whether a match passes its kind's check. Any other token is ordinary (false) or unknown."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     octet = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     return (

@@ -86,10 +86,14 @@ class PrefixTree:
 
     def _split(self, node: _Node, grams: list[int]) -> _Node:
         """A new parent that takes over the part of a node's path with which `grams` agree."""
-        n_common = next((n for n, (a, b) in enumerate(zip(node.grams, grams)) if a != b), len(grams))
+        n_common = next(
+            (n for n, (a, b) in enumerate(zip(node.grams, grams)) if a != b), len(grams)
+        )
         common, node.grams = node.grams[:n_common], node.grams[n_common:]
         most_left = node.most_left + sum(map(self._weights.get, node.grams))
-        return _Node(common, node.least_size, most_left, set(node.labels), [], {node.grams[0]: node})
+        return _Node(
+            common, node.least_size, most_left, set(node.labels), [], {node.grams[0]: node}
+        )
 
 
 def similar_pairs(sets: Iterable[GramSet], threshold: Fraction) -> Iterator[tuple[int, int, float]]:

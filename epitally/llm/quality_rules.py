@@ -119,7 +119,9 @@ def judge_by_divergence(
     def judge(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             counts = count_texts(chunk["text"])
-            repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
+            repetitive = (
+                100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
+            )
             failed = (counts["n_words"] < rules.min_words) | repetitive
             diverges, *closest = _compare(chunk["text"], counts["characters"], profiles, rules)
             base = (counts[name] for name in _BASE_COUNTS)

@@ -73,7 +73,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in shards of equal counts, clustered by language, source and length."""
+    """Every document's place in equally full shards, clustered by language, source and length."""
     checksum = F.crc32(F.col("text").cast("string").cast("binary")).alias("text_crc32")
     docs, law = _documents(spark, data_dir), "rows"
     return sharding.assign_shards(docs, SHARD_DIMENSIONS, N_SHARDS, law, [checksum]).select(

@@ -26,7 +26,9 @@ Law = Literal["rows", "bytes"]
 
 def row_size() -> Column:
     """The UTF-8 bytes of `text`, none if it is null, plus `ROW_BYTES`."""
-    return F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + ROW_BYTES
+    return (
+        F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + ROW_BYTES
+    )
 
 
 def assign_shards(
@@ -200,6 +202,8 @@ def _step_at(steps: Column, value: Column) -> Column:
     strides = F.lit([1 << power for power in reversed(range(24))])
 
     def advance(place: Column, stride: Column) -> Column:
-        return F.when(F.get(steps, place + stride)["value"] <= value, place + stride).otherwise(place)
+        return (
+            F.when(F.get(steps, place + stride)["value"] <= value, place + stride).otherwise(place)
+        )
 
     return F.get(steps, F.aggregate(strides, F.lit(0), advance))["step"]

@@ -51,7 +51,9 @@ def neighbour_keys(fingerprint: Column, size: Column, radius: int) -> Column:
     own = block_keys(fingerprint, size)
 
     def near(block: int, masks: list[int]) -> Column:
-        return F.transform(F.lit(masks).cast("array<long>"), lambda mask: own[block].bitwiseXOR(mask))
+        return F.transform(
+            F.lit(masks).cast("array<long>"), lambda mask: own[block].bitwiseXOR(mask)
+        )
 
     return F.concat(*(near(block, masks) for block, masks in enumerate(block_masks(radius))))
 
@@ -64,7 +66,9 @@ def block_masks(radius: int) -> list[list[int]]:
     """
     shares = (len(range(block, radius + 1, N_BLOCKS)) for block in range(N_BLOCKS))
     bits = [1 << bit for bit in range(BLOCK_BITS)]
-    return [[sum(flips) for n in range(share) for flips in combinations(bits, n)] for share in shares]
+    return [
+        [sum(flips) for n in range(share) for flips in combinations(bits, n)] for share in shares
+    ]
 
 
 def _add(digits: list[list[Column]], finish: bool) -> list[list[Column]]:

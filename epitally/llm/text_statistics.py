@@ -22,7 +22,9 @@ _LISTED_CHARACTERS = {
     "symbol": "#*$%&|<>",
 }
 # The classes of all other characters, by Unicode category or by its first letter.
-_CATEGORIES = {"Lu": "upper", "L": "other_letter", "M": "other_letter", "N": "digit", "P": "punctuation"}
+_CATEGORIES = {
+    "Lu": "upper", "L": "other_letter", "M": "other_letter", "N": "digit", "P": "punctuation"
+}
 
 REPEAT_WORDS = 5
 _SHORT_WORD_BYTES = 3
@@ -47,7 +49,9 @@ def character_histograms(texts: pa.Array) -> np.ndarray:
     distinct, which = np.unique(codes[rare], return_inverse=True)
     classes[rare] = np.array([_class_of(code) for code in distinct.tolist()], np.uint8)[which]
     n_classes = len(CHARACTER_CLASSES)
-    return np.array([np.bincount(classes[a : b - 1], minlength=n_classes) for a, b in pairwise(bounds)])
+    return np.array(
+        [np.bincount(classes[a : b - 1], minlength=n_classes) for a, b in pairwise(bounds)]
+    )
 
 
 def count_texts(texts: pa.Array) -> Records:

@@ -44,7 +44,8 @@ class ToxicityModel:
     """A character model, the `weights` of a sorted `lexicon` of word hashes, and a `curve`.
 
     The curve has a slope, the logarithm of the length at which toxic words begin to be diluted,
-    and an intercept. Short texts are thus judged by their count of toxic words, long ones by density.
+    and an intercept. Short texts are thus judged by their count of toxic words, long ones by
+    density.
     """
 
     characters: CharacterModel
@@ -90,8 +91,9 @@ def fit_toxicity_model(
     """Count the character model over all `docs`, and learn `labels(doc_id, toxic)`.
 
     The classifier is fitted to at most `max_examples` labelled ids, chosen by a hash, and keeps at
-    most `lexicon_size` words. Copies and most near copies among the examples count once. Labels that
-    are null or match no document are ignored, and without toxic examples nothing is found toxic.
+    most `lexicon_size` words. Copies and most near copies among the examples count once. Labels
+    that are null or match no document are ignored, and without toxic examples nothing is found
+    toxic.
     """
     characters = CharacterModel(count_character_grams(docs))
     texts = texts_of(docs)
@@ -167,7 +169,9 @@ def _choose_lexicon(examples: DataFrame, n_examples: int, size: int) -> tuple:
     parts = map_batches(examples, count_examples, "word long, toxic long, n long")
     counts = parts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     toxic, clean, n = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n")
-    evidence = toxic * F.log(toxic / (n * rate)) + F.zeroifnull(clean * F.log(clean / (n * (1 - rate))))
+    evidence = toxic * F.log(toxic / (n * rate)) + F.zeroifnull(
+        clean * F.log(clean / (n * (1 - rate)))
+    )
     leaning = counts.where((toxic >= 2) & (toxic * (1 - rate) > 3 * clean * rate))
     best = leaning.select("word", evidence.alias("evidence")).orderBy(F.desc("evidence"), "word")
     chosen = best.limit(size).toArrow().sort_by("word")

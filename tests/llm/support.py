@@ -66,7 +66,9 @@ def odd_documents(spark) -> DataFrame:
     nothing = F.lit(None).cast("string")
     extras = {name: F.lit(name) for name in CLASHING_NAMES}
     rows = frame_of(spark, "doc_id long, text string", ODD_ROWS).coalesce(3)
-    return rows.withColumns({"lang": nothing, "source": nothing, "n_chars": F.length("text"), **extras})
+    return rows.withColumns(
+        {"lang": nothing, "source": nothing, "n_chars": F.length("text"), **extras}
+    )
 
 
 def no_documents(spark) -> DataFrame:

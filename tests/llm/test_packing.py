@@ -53,7 +53,9 @@ def test_the_sequences_give_back_every_document(spark, name):
         assert piece["start"] == 64 * piece["piece"] == len(restored[piece["doc_id"]])
         ids = np.frombuffer(sequences[piece["sequence_id"]], "<u4")
         restored[piece["doc_id"]] += ids[piece["offset"] :][: piece["length"]].tolist()
-    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch(
+        texts, add_special_tokens=False
+    )
     assert restored == {n: [*encoding.ids, 0] for n, encoding in enumerate(encoded)}
     assert max(map(len, sequences.values())) == 4 * 64
     assert sum(map(len, sequences.values())) == 4 * sum(map(len, restored.values()))

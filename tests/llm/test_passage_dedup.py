@@ -61,7 +61,9 @@ def test_exact_edited_and_reordered_passages_go_and_the_rest_stays(spark):
     kept = [texts[0], " before\nafter\n", "before after", "between ", *texts[4:]]
     assert [rows[n]["text"] for n in range(6)] == kept
     assert [rows[n]["n_removed"] for n in range(6)] == [0, 60, 60, 360, 0, 0]
-    assert [tuple(found.values()) for found in rows[2]["passages"]] == [(1, 61, 0, 200, 260, 56 / 61)]
+    assert [tuple(found.values()) for found in rows[2]["passages"]] == [
+        (1, 61, 0, 200, 260, 56 / 61)
+    ]
 
 
 def test_a_passage_whose_short_parts_all_occur_earlier(spark):

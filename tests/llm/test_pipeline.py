@@ -35,12 +35,16 @@ def sample_texts(sample_dir) -> dict[int, str]:
 
 def test_each_stage_acts_on_its_cases_and_passes_odd_rows(spark, tables):
     texts = {n: prose(n, 60) + " idiot loser idiot" * (n < 112) for n in range(100, 160)}
-    texts |= {200: edited(texts[150], [0]), 201: f"{prose(1, 50)} {ITEM}", 202: "Mail a@example.org"}
+    texts |= {
+        200: edited(texts[150], [0]), 201: f"{prose(1, 50)} {ITEM}", 202: "Mail a@example.org"
+    }
     docs = odd_documents(spark).unionByName(documents(spark, texts), allowMissingColumns=True)
     columns, dropped = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept, _ = store(stage(spark, docs, tables), name)
-        dropped.append(sorted(row[0] for row in docs[["doc_id"]].exceptAll(kept[["doc_id"]]).collect()))
+        dropped.append(
+            sorted(row[0] for row in docs[["doc_id"]].exceptAll(kept[["doc_id"]]).collect())
+        )
         docs = kept
         assert docs.dtypes == columns
     assert dropped == [list(range(100, 112)), [6, 7, 200, 2**62], [201], []]

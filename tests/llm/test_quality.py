@@ -63,7 +63,9 @@ def test_counts_match_plain_counting(spark):
 
 
 def test_jensen_shannon_distance():
-    distances = jensen_shannon_distance(np.array([[4, 0], [0, 2], [3, 3], [0, 0]]), np.array([1, 0]))
+    distances = jensen_shannon_distance(
+        np.array([[4, 0], [0, 2], [3, 3], [0, 0]]), np.array([1, 0])
+    )
     assert distances == pytest.approx([0, 1, (1.5 - 0.75 * np.log2(3)) ** 0.5, 1])
 
 
@@ -120,7 +122,9 @@ def test_odd_rows(spark):
     verdicts = [row[:7] for row in tuples(judge_by_divergence(docs, profile_languages(docs)))]
     assert_same_rows(verdicts, [(doc_id, *plain_counts(text or "")) for doc_id, text in ODD_ROWS])
 
-    labels = labels_of(spark, [(-5, 0), (2, 0), (3, 1), (4, 1), (6, 1), (6, 1), (7, None), (None, 0)])
+    labels = labels_of(
+        spark, [(-5, 0), (2, 0), (3, 1), (4, 1), (6, 1), (6, 1), (7, None), (None, 0)]
+    )
     scores = tuples(score_quality(docs, labels))
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[-5] == dict(scores)[1] and dict(scores)[4] == dict(scores)[2**62]

@@ -26,7 +26,9 @@ def corpus(spark, n_rows: int = 2003):
         else (n, "é", "l0", "s00", 0)
         for n in range(n_rows)
     ]
-    return frame_of(spark, "doc_id long, text string, lang string, source string, n_chars long", rows)
+    return frame_of(
+        spark, "doc_id long, text string, lang string, source string, n_chars long", rows
+    )
 
 
 @pytest.mark.parametrize("n_axes, bits", [(1, 4), (2, 4), (3, 3)])

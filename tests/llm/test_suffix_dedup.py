@@ -61,7 +61,9 @@ def test_fifty_bytes_repeat_but_not_fewer_nor_across_or_within_documents(spark):
 def test_copies_passages_and_periodic_text_match_brute_force(spark, length):
     base, passage = prose(0, 2500), prose(1, 30)
     texts = [edited(base, range(seed, 2500, 90), seed) for seed in range(6)] + [base, base]
-    texts += [f"{prose(seed, 9)} {passage[seed % 40 :]} {prose(-seed, 4)}" for seed in range(10, 310)]
+    texts += [
+        f"{prose(seed, 9)} {passage[seed % 40 :]} {prose(-seed, 4)}" for seed in range(10, 310)
+    ]
     texts += ["é" * 70, "é" * 400 + "x", "ab" * 300, "ba" * 90]
     shuffled = {number * 7919 % 1009 - 500: text for number, text in enumerate(texts)}
     assert removed_from(documents(spark, shuffled), length) == brute_force(shuffled, length)

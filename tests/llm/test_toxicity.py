@@ -1,4 +1,7 @@
-"""Decoding against trying all paths, and held-out accuracy. The insults are made up for the tests."""
+"""Decoding against trying all paths, and held-out accuracy.
+
+The insults and their disguises are made up for the tests.
+"""
 
 import random
 from itertools import product
@@ -36,7 +39,9 @@ def text_with(seed: int, words: list[str]) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    insults = [random.Random(n).choices(INSULTS, k=3) if n % 4 == 0 else [""] * 3 for n in range(240)]
+    insults = [
+        random.Random(n).choices(INSULTS, k=3) if n % 4 == 0 else [""] * 3 for n in range(240)
+    ]
     docs = documents(spark, [text_with(*pair) for pair in enumerate(insults)])
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(None, 1), (201, None), (0, 1), (999, 1)]
     return fit_toxicity_model(docs, labels_of(spark, labels))
