@@ -54,16 +54,14 @@ def sized_per_value(frame: DataFrame, column: str, batch_size: int, spread_by: s
     if n_tasks <= 1:
         return frame
     largest = frame.groupBy(column).count().orderBy(F.desc("count")).take(_PLANNED_VALUES)
-    if len(largest) < _PLANNED_VALUES and all(
-        n_tasks <= _most_tasks(n, batch_size) for _, n in largest
-    ):
+    all_are_dense = all(n_tasks <= _most_tasks(n_rows, batch_size) for _, n_rows in largest)
+    if all_are_dense and len(largest) < _PLANNED_VALUES:
         return frame
 
-    rows_per_task = sum(n for _, n in largest) / n_tasks
+    rows_per_task = sum(n_rows for _, n_rows in largest) / n_tasks
     files = {
-        value: _file_count(
-            n, batch_size, max(slots, round(n / rows_per_task))
-        ) for value, n in largest
+        value: _file_count(n_rows, batch_size, max(slots, round(n_rows / rows_per_task)))
+        for value, n_rows in largest
     }
     planned = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
     n_files = F.coalesce(planned[F.col(column)], F.lit(1))

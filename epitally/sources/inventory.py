@@ -1,6 +1,7 @@
 """Finding out, in tasks, what each file of a set holds."""
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,9 +51,7 @@ def inspect_files(file_set: FileSet, verify: bool = False, counts: Sequence[str]
             found = {"n_rows": parquet.metadata.num_rows, "columns": file_columns(parquet)}
             if decodes:
                 groups = row_groups_of(parquet, piece["piece"], piece["n_pieces"])
-                found.update(
-                    zip(sums.values(), _sum_pages(checked_batches(parquet, groups), counts))
-                )
+                found.update(zip(sums.values(), _sum_pages(parquet, groups, counts)))
             return found
         except FILE_FAULTS as error:
             return {"error": str(error).strip()}
@@ -114,9 +113,14 @@ def checked_batches(parquet: pq.ParquetFile, groups: list[int]) -> Batches:
         raise ValueError("the pages do not hold the rows that the footer promises")
 
 
-def _sum_pages(batches: Batches, counts: Sequence[str]) -> list[int | None]:
+def _sum_pages(parquet: pq.ParquetFile, groups: list[int], counts: Sequence[str]) -> list:
+    # A batch without rows leads, so that even an empty file is judged by its types.
+    no_rows = pa.record_batch(
+        {field.name: pa.nulls(0, field.type) for field in parquet.schema_arrow}
+    )
+    batches = chain([no_rows], checked_batches(parquet, groups))
     parts = [[_whole_sum(batch, name) for name in counts] for batch in batches]
-    return [None if None in own else sum(own) for own in zip([0] * len(counts), *parts)]
+    return [None if None in own else sum(own) for own in zip(*parts)]
 
 
 def _whole_sum(batch: pa.RecordBatch, name: str) -> int | None:

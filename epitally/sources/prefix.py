@@ -267,7 +267,10 @@ def _inspect(file_set: FileSet, rules: FileRules) -> tuple[pa.Table, dict[int, l
 
 
 def _agree(layouts: dict[int, list[FileColumn]]) -> bool:
-    return len(set(map(frozenset, layouts.values()))) == 1
+    """Whether all files have the same columns, with names that Spark can tell apart."""
+    schemas = set(map(frozenset, layouts.values()))
+    names = [column.name.lower() for columns in schemas for column in columns]
+    return len(schemas) == 1 and len(set(names)) == len(names)
 
 
 def _missing(columns: Sequence[FileColumn], names: Sequence[str]) -> list[str]:

@@ -67,11 +67,15 @@ def remove_own_folder(spark: SparkSession, folder: str) -> int:
     return n_bytes
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below `folder` that match a glob pattern, relative to it and sorted."""
+def find(spark: SparkSession, folder: str, pattern: str, last: int | None = None) -> list[str]:
+    """The paths below `folder` that match a glob pattern, relative to it and sorted.
+
+    With `last`, only so many from the end are fetched from the JVM.
+    """
     filesystem, location = _locate(spark, join_path(escape_glob(folder), pattern))
-    depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    statuses, depth = filesystem.globStatus(location) or (), pattern.count("/") + 1
+    wanted = range(len(statuses))[-(last or 0) :]
+    paths = (statuses[place].getPath().toString() for place in wanted)
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 

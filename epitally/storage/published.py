@@ -140,7 +140,7 @@ class PublishedTable:
         """
         if keep_loads < 1:
             raise ValueError("at least the current load must be kept")
-        kept = map(self._read_commit, self._commit_files()[-keep_loads:])
+        kept = map(self._read_commit, self._commit_files(last=keep_loads))
         in_use, freed = {folder for commit in kept for folder in commit.folders}, {}
         for folder in [own for own in self._own_folders if own not in in_use]:
             path = join_path(self.root, folder)
@@ -157,9 +157,9 @@ class PublishedTable:
         rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
         return rows.to(schema.toNullable())
 
-    def _commit_files(self, load: str | None = None) -> list[str]:
+    def _commit_files(self, load: str | None = None, last: int = 1) -> list[str]:
         label = "*" if load is None else quote(load, safe="")
-        return find(self.spark, self.root, f"{_COMMITS}/{'?' * 10}-{label}.json")
+        return find(self.spark, self.root, f"{_COMMITS}/{'?' * 10}-{label}.json", last)
 
     def _newest(self, load: str | None = None) -> _Commit:
         files = self._commit_files(load)

@@ -110,9 +110,8 @@ def test_the_trace_accounts_for_every_file_with_european_rows(spark, data_dir):
                 reported[row[COUNTRY]].add(period(row))
     paired, expected = reported["GBR"] & reported["NLD"], []
     for key, rows in kept.items():
-        own = [
-            r for r in rows if r[COUNTRY] in ("GBR", "NLD") and period(r) in paired
-        ] * (not missing[key])
+        usable = [] if missing[key] else rows
+        own = [row for row in usable if row[COUNTRY] in ("GBR", "NLD") and period(row) in paired]
         sums = (sum(row[name] or 0 for row in own) for name in ("cases", "deaths"))
         expected.append((key, len(rows), missing[key], len(own), *sums))
     assert_same_rows(files.trace_comparison_to_files(spark, data_dir), expected)
