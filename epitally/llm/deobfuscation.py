@@ -27,7 +27,7 @@ LEETSPEAK = {
     "9": "g", "@": "a", "$": "s", "€": "e", "!": "il", "|": "li", "+": "t", "*": "aeiou",
 }
 # Signs that are put between letters, the last three being invisible.
-SEPARATORS = ".-_*~­​‍"
+SEPARATORS = ".-_*~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
 
 # Costs in nats: a sign for a letter, a sign or digit that means itself, a separator between single
 # letters or between longer parts, and a letter that is doubled or drawn out further.
@@ -160,8 +160,8 @@ def lattice(stretch: str) -> Iterator[Sequence[tuple[str, float]]]:
 def _disguised(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the stretches that may be disguised, in text that ends with a space.
 
-    They are tokens with signs among their letters or with a letter three times over, and rows of
-    three or more single letters.
+    They are tokens with signs among their letters, a letter three times over or two doubled in a
+    row, and rows of three or more single letters.
     """
     margin = 5
     codes = np.pad(codes, margin, constant_values=ord("\n"))
@@ -172,7 +172,9 @@ def _disguised(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     letter, leet = traits == _LETTER, traits & _LEET != 0
     spelling, blank = letter | leet, codes == ord(" ")
-    thrice = (at(codes) == at(codes, 1)) & (at(codes) == at(codes, 2))
+    doubled = codes == np.roll(codes, -1)
+    thrice = at(doubled) & at(doubled, 1)
+    drawn_out = at(letter) & at(letter, 2) & (thrice | (at(doubled) & at(doubled, 2)))
     leads = at(leet) & at(letter, 1)
     trails = at(leet) & at(letter, -1) & ~thrice & (at(codes) != ord("!"))
     splits = (at(traits) & _SEPARATOR != 0) & at(spelling, -1) & at(spelling, 1)
@@ -185,7 +187,7 @@ def _disguised(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for offset in (1, 3):
         at(breaks, offset)[spaced] = False
 
-    signs = np.flatnonzero(leads | trails | splits | spaced | (thrice & at(letter)))
+    signs = np.flatnonzero(leads | trails | splits | spaced | drawn_out)
     edges = np.flatnonzero(breaks) - margin
     following = np.unique(np.searchsorted(edges, signs))
     return edges[following - 1] + 1, edges[following]

@@ -41,7 +41,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths, n_needed):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_sequences_give_back_every_document(spark, name):
-    parts = [*"a~.'s1\n\t\v\x1c\xa0İΣ𝄞́   ", " ~ ", "<|endoftext|>", "don't", "Fußball"]
+    parts = [*"a~.'s1\n\t\v\x1c\xa0İΣ𝄞\N{COMBINING ACUTE ACCENT}   "]
+    parts += [" ~ ", "<|endoftext|>", "don't", "Fußball"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(50))) for _ in range(200)]
     texts += [prose(n, n) for n in range(80)] + ["a " * 63, "a " * 64]

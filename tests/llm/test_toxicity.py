@@ -21,9 +21,10 @@ DISGUISES = {
     "l o s e r": "loser",
     "i.d.i.o.t,": "idiot,",
     "stuuuupiiid": "stupid",
+    "iiddiioott": "idiot",
     "foooool": "fool",
     "f 0 0 l": "fool",
-    "l0​s3r!!": "loser!!",
+    "l0\N{ZERO WIDTH SPACE}s3r!!": "loser!!",
     "st*pid": "stupid",
     "in 2021, $5 too": "in 2021, $5 too",
 }
