@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.operators.skew import join_salted
 from epitally.session import Batches, scoped_settings
 from epitally.storage.scratch import materialize_counted
 
@@ -72,6 +73,14 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table with one narrow row per `key`: by broadcast if it is small, and else salted."""
+    lookup, n_keys = store(lookup, "lookup")
+    if n_keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, [key], how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `doc_id` does not occur in `unwanted`."""
     ids = broadcast_if_few(*store(unwanted.select("doc_id"), "unwanted-ids"))

@@ -22,7 +22,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.llm import arrays, prefix_tree
 from epitally.llm.arrays import Records
-from epitally.llm.corpus import chunks, drop_repeated_ids, rows_of, store, texts_by_id, without
+from epitally.llm.corpus import (
+    chunks,
+    drop_repeated_ids,
+    join_lookup,
+    rows_of,
+    store,
+    texts_by_id,
+    without,
+)
 from epitally.llm.prefix_tree import GramSet
 from epitally.llm.shared_keys import exchange_shared_keys
 from epitally.llm.words import find_words
@@ -60,7 +68,7 @@ def near_duplicate_groups(
     """
     bound = _as_fraction(threshold)
     members, n_docs, sets, n_sets = _gram_sets(docs, shingle_words, bound)
-    labels, _ = store(_connect_by_source(sets, n_sets, bound, block_sets), "set-labels")
+    labels, _ = store(_connect_by_source(sets, bound, block_sets), "set-labels")
 
     def spanning_edges(tile: list[GramSet]) -> Iterator[tuple]:
         return ((a, b) for a, b in prefix_tree.connect(tile, bound).items() if a != b)
@@ -73,9 +81,8 @@ def near_duplicate_groups(
     grouped = join_salted(
         labelled.select("doc_id", "digest", "label"), merged, ["label"], "left", n_rows=n_sets
     ).select("doc_id", "digest", F.coalesce("component", "label").alias("group"))
-    grouped, _ = store(grouped, "grouped-sets")
     least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = join_salted(grouped, least, ["group"], n_rows=n_sets).select("digest", "component_id")
+    named = join_lookup(grouped, least, "group").select("digest", "component_id")
     return join_salted(members, named, ["digest"], "left", n_rows=n_docs).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -201,7 +208,7 @@ def _list_grams(answers: Records) -> pa.RecordBatch:
     )
 
 
-def _connect_by_source(sets: DataFrame, n_sets: int, bound: Fraction, block_sets: int) -> DataFrame:
+def _connect_by_source(sets: DataFrame, bound: Fraction, block_sets: int) -> DataFrame:
     """`(doc_id, label)`, with equal labels only for sets that are connected.
 
     A large group is cut into blocks. Its most typical set, the hub, visits each and so ties them.
@@ -210,8 +217,8 @@ def _connect_by_source(sets: DataFrame, n_sets: int, bound: Fraction, block_sets
         F.ceil(F.count("*") / block_sets).alias("n_blocks"),
         F.min_by("doc_id", F.struct(F.col("rarity") / F.col("size"), "doc_id")).alias("hub"),
     )
-    placed = join_salted(sets, groups, ["source"], n_rows=n_sets)
-    is_hub = F.col("doc_id") == F.col("hub")
+    placed = join_lookup(sets, groups.where("n_blocks > 1"), "source", "left").fillna(1, "n_blocks")
+    is_hub = F.col("doc_id").eqNullSafe(F.col("hub"))
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks"))
     blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
     tiles = placed.withColumn("block", F.explode(blocks)).withColumns(
@@ -225,12 +232,12 @@ def _connect_by_source(sets: DataFrame, n_sets: int, bound: Fraction, block_sets
     return _join_tiles(tiles, label_sets, _LABELS).distinct()
 
 
-def _tiles_by_rare_gram(sets: DataFrame, bound: Fraction, block_sets: int) -> DataFrame:
-    """The sets, repeated so that any two similar ones with different labels share a `tile`.
+def _meetings(sets: DataFrame, bound: Fraction) -> DataFrame:
+    """`(doc_id, host, is_guest)`, such that similar sets with different labels share a host.
 
     If a gram is the rarest that two sets share, they overlap in no more than the weight up to it.
-    That limits which grams a set is sent to, and to partners of what size, its `reach`. Where a
-    gram's sets need several blocks, those with its commonest label are not paired with each other.
+    That limits which grams a set is listed under, and for partners of what size, its `reach`. A
+    gram's host is its commonest label, so a set makes one trip for many grams.
     """
     grams = F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("weights_up_to").alias("most")))
     most, size = F.col("most").cast("long"), F.col("size")
@@ -246,23 +253,38 @@ def _tiles_by_rare_gram(sets: DataFrame, bound: Fraction, block_sets: int) -> Da
     per_gram = per_label.groupBy("gram").agg(
         F.sum("n").alias("count"),
         F.max("n").alias("n_main"),
-        F.max(F.struct("n", "label"))["label"].alias("main_label"),
+        F.max(F.struct("n", "label"))["label"].alias("host"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
     unsettled, _ = store(per_gram.where(F.col("count") > F.col("n_main")), "unsettled-grams")
-
-    is_cut = F.col("count") > 2 * block_sets
-    n_main = F.when(is_cut, F.ceil(F.col("n_main") / block_sets)).otherwise(0)
-    n_other = F.when(is_cut, F.ceil((F.col("count") - F.col("n_main")) / block_sets)).otherwise(1)
-    in_main, lot = is_cut & (F.col("label") == F.col("main_label")), F.xxhash64("doc_id")
-    block = F.when(in_main, n_other + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_other))
-    partners = F.sequence(F.lit(0), n_other + F.when(in_main, 0).otherwise(n_main) - 1)
-    tile = F.concat_ws("/", "gram", F.least("block", "partner"), F.greatest("block", "partner"))
-    trips = (
+    return (
         join_salted(entries, unsettled, ["gram"], counts=unsettled)
         .where((F.col("reach") >= F.col("least_size")) & (size <= F.col("most_reach")))
-        .select("doc_id", "gram", block.alias("block"), F.explode(partners).alias("partner"))
+        .select("doc_id", "host", (F.col("label") != F.col("host")).alias("is_guest"))
+        .distinct()
+    )
+
+
+def _tiles_by_rare_gram(sets: DataFrame, bound: Fraction, block_sets: int) -> DataFrame:
+    """The sets, repeated so that any two similar ones with different labels share a `tile`.
+
+    A large meeting is cut into blocks of guests and blocks of the host's own sets. The latter are
+    connected already, and so are paired with the guests' blocks only.
+    """
+    meetings, _ = store(_meetings(sets, bound), "meetings")
+    is_guest = F.col("is_guest")
+    large = meetings.groupBy("host").agg(
+        F.ceil(F.count_if(is_guest) / block_sets).alias("guest_blocks"),
+        F.ceil(F.count_if(~is_guest) / block_sets).alias("own_blocks"),
+    )
+    n_guest, n_own, lot = F.col("guest_blocks"), F.col("own_blocks"), F.xxhash64("doc_id")
+    block = F.when(is_guest, F.pmod(lot, n_guest)).otherwise(n_guest + F.pmod(lot, n_own))
+    partners = F.sequence(F.lit(0), n_guest + F.when(is_guest, n_own).otherwise(0) - 1)
+    tile = F.concat_ws("/", "host", F.least("block", "partner"), F.greatest("block", "partner"))
+    trips = (
+        join_lookup(meetings, large.where(n_guest + n_own > 2), "host", "left")
+        .select("doc_id", "host", block.alias("block"), F.explode_outer(partners).alias("partner"))
         .select("doc_id", tile.alias("tile"))
     )
     return sets.join(trips, "doc_id").withColumn("turn", F.col("label"))
