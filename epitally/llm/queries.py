@@ -18,6 +18,7 @@ from epitally.llm import (
     tokenizing,
     toxicity,
 )
+from epitally.session import task_slots
 from epitally.sources.tables import read_table
 
 N_SHARDS, SHARD_DIMENSIONS = 40, ("lang", "source", "n_chars")
@@ -25,6 +26,12 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.7
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`, dealt out anew if it is too small to give every task slot a split."""
+    docs, slots = read_table(spark, data_dir, "documents"), task_slots(spark)
+    return docs if docs.rdd.getNumPartitions() > slots else docs.repartition(slots, "doc_id")
+
+
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's `doc_id`, written as text, leaves this remainder."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold
@@ -48,7 +55,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     scores = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
     return _predictions(scores, in_fold(5, 0), toxicity.THRESHOLD)
 
@@ -56,26 +63,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains items of `benchmark`."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return decontamination.flag_contaminated(_documents(spark, data_dir), benchmark)
+    return decontamination.flag_contaminated(read_documents(spark, data_dir), benchmark)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
-    return jaccard_join.near_duplicate_groups(_documents(spark, data_dir))
+    return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether its label was held out."""
     held_out = in_fold(4, 2)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scores = quality_classifier.score_quality(_documents(spark, data_dir), labels)
+    scores = quality_classifier.score_quality(read_documents(spark, data_dir), labels)
     return _predictions(scores, held_out, QUALITY_THRESHOLD)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in equally full shards, clustered by language, source and length."""
     checksum = F.crc32(F.col("text").cast("string").cast("binary")).alias("text_crc32")
-    docs, law = _documents(spark, data_dir), "rows"
+    docs, law = read_documents(spark, data_dir), "rows"
     return sharding.assign_shards(docs, SHARD_DIMENSIONS, N_SHARDS, law, [checksum]).select(
         "doc_id",
         "size",
@@ -99,7 +106,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spelled, ",")
 
     seed_kinds = list(personal_data.SEED_PATTERNS)
-    return personal_data.find_personal_data(_documents(spark, data_dir)).select(
+    return personal_data.find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in seed_kinds),
         F.sha2(listed(of_kinds(*seed_kinds)), 256).alias("base_sha256"),
@@ -110,7 +117,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
-    return suffix_dedup.remove_repeated_strings(_documents(spark, data_dir)).select(
+    return suffix_dedup.remove_repeated_strings(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -121,18 +128,18 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the quality rules, against the corpus's own languages."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     return quality_rules.judge_by_divergence(docs, quality_rules.profile_languages(docs))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
-    return packed_pieces(_documents(spark, data_dir))
+    return packed_pieces(read_documents(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and where they came from."""
-    return passage_dedup.remove_repeated_passages(_documents(spark, data_dir)).select(
+    return passage_dedup.remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "n_removed",
@@ -143,10 +150,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
-
-
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
