@@ -1,7 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
-from itertools import batched, chain
+import re
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,9 @@ ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 1 << 22
 _REMEMBERED_WORDS = 600_000
-# New words are encoded this many at a time, with a marker between them.
-_WORDS_PER_CALL, _MARKER = 256, "~"
+_WORDS_PER_CALL = 256
+# A letter before a stop or comma. Parting them saves encoding each word again with either.
+_STOP_AFTER_WORD = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,])"
 
 _PIECES = pa.schema(
     {
@@ -71,7 +73,8 @@ class _TextEncoder:
         return [self.ids_of(text).tobytes() for text in strings(texts)]
 
     def ids_of(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 class _WordEncoder(_TextEncoder):
@@ -80,31 +83,40 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._known: dict[str, bytes] = {}
-        (self._marker,) = self.ids_of(_MARKER)
+        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        split = pc.ascii_split_whitespace(texts)
+        parted = pc.replace_substring_regex(texts, _STOP_AFTER_WORD, r"\1 \2")
+        split = pc.ascii_split_whitespace(parted)
         words = split.flatten().dictionary_encode()
         distinct = strings(words.dictionary)
-        new = [word for word in distinct if word not in self._known]
-        encoded = chain.from_iterable(map(self._encode_words, batched(new, _WORDS_PER_CALL)))
-        self._known.update(zip(new, encoded))
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
+        self._learn([word for word in distinct if word not in self._known])
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(words.indices)
         return strings(pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b""))
 
-    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
-        ids = self.ids_of(f" {_MARKER} ".join(words))
-        markers = (np.flatnonzero(ids == self._marker) * ids.itemsize).tolist()
-        if len(markers) >= len(words):
-            return [self.ids_of(word).tobytes() for word in words]
-        data, starts = ids.tobytes(), [0, *(marker + ids.itemsize for marker in markers)]
-        return [data[start:end] for start, end in zip(starts, [*markers, len(data)])]
+    def _learn(self, words: list[str]) -> None:
+        """Words of letters are encoded many at a time, and told apart by the ids that end them."""
+        singly = [word for word in words if not word.isalpha()]
+        for some in batched(filter(str.isalpha, words), _WORDS_PER_CALL):
+            ids = self.ids_of(" ".join(some))
+            ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                self._known.update(zip(some, [data[a:b] for a, b in pairwise([0, *ends.tolist()])]))
+            else:
+                singly += some
+        self._known.update((word, self.ids_of(word).tobytes()) for word in singly)
 
 
 def _encodes_words_alone(definition: str) -> bool:
-    """Whether a tokenizer marks the ends of words itself and gives white space no ids."""
-    if not json.loads(definition)["model"].get("end_of_word_suffix"):
+    """Whether a tokenizer marks the ends of words, also before stops, and ignores white space."""
+    parts = json.loads(definition)
+    added = "".join(token["content"] for token in parts["added_tokens"])
+    if not parts["model"].get("end_of_word_suffix") or re.search(r"[\s.,]", added):
         return False
-    return len(_TextEncoder(definition).ids_of(f" \t\n\v\f\r{_MARKER} \t\n\v\f\r")) == 1
+    encoder = _TextEncoder(definition)
+    return np.array_equal(encoder.ids_of("ab.é, c"), encoder.ids_of(" ab\t.é\n, \v\f\rc "))
