@@ -1,6 +1,5 @@
 """What all streaming jobs share: their inbox, their checkpoints, and starting and stopping."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import ClassVar
@@ -91,8 +90,9 @@ def read_inbox(
     reader = spark.readStream.format(file_format).schema(schema).options(**_INBOX_OPTIONS)
     rows = reader.load(escape_glob(folder))
     # A condition on the path is applied to the list of files, before any is read.
-    depth = F.regexp_count(rows.metadataColumn("_metadata")["file_path"], F.lit("[^/]+"))
-    return rows.where(depth == len(re.findall("[^/]+", qualify(spark, folder))) + 1)
+    path = rows.metadataColumn("_metadata")["file_path"]
+    n_parts = len(join_path(qualify(spark, folder), "file").split("/"))
+    return rows.where(F.substring_index(path, "/", n_parts) == path)
 
 
 def batch_label(batch_id: int) -> str:
