@@ -1,7 +1,9 @@
 """Small corpora for the tests. Every text, name and number in them is made up."""
 
 import random
+from contextlib import contextmanager
 from itertools import product
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +85,11 @@ def by_id(frame: DataFrame) -> dict[int, dict]:
     return {row["doc_id"]: row for row in records(frame)}
 
 
+@contextmanager
 def hot_from(spark, n_rows: int):
-    """Within the block, a key counts as hot from so few rows on."""
-    return scoped_settings(spark, {HOT_ROWS_SETTING: str(n_rows)})
+    """Within the block, a key is hot from so few rows on, and hardly anything is broadcast."""
+    with (
+        scoped_settings(spark, {HOT_ROWS_SETTING: str(n_rows)}),
+        patch("epitally.llm.corpus.BROADCAST_ROWS", n_rows // 100),
+    ):
+        yield

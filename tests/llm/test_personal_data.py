@@ -7,7 +7,15 @@ import random
 import re
 
 from epitally.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
-from tests.llm.support import ODD_ROWS, by_id, documents, no_documents, odd_documents, records
+from tests.llm.support import (
+    ODD_ROWS,
+    by_id,
+    documents,
+    hot_from,
+    no_documents,
+    odd_documents,
+    records,
+)
 from tests.support import assert_same_rows, frame_of, plan_of
 
 PLAIN_PATTERNS = {
@@ -68,7 +76,8 @@ def test_discoveries_teach_further_patterns(spark):
 
     first = "Please contact [IDENTIFIER] soon. Signed: [IDENTIFIER]"
     untouched = [*texts[20:22], texts[42]]
-    assert endings(Bootstrap(max_rounds=1)) == [first, *texts[18:20], *untouched]
+    with hot_from(spark, 3):
+        assert endings(Bootstrap(max_rounds=1)) == [first, *texts[18:20], *untouched]
     assert endings(Bootstrap()) == [first, "Signed: [IDENTIFIER]", "Ask [IDENTIFIER].", *untouched]
 
 
