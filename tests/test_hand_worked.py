@@ -55,6 +55,15 @@ def test_report_version_history(run):
     assert_same_rows(versions.select("report_id", "valid_from", "valid_to", "cases"), expected)
 
 
+def test_the_last_loaded_report_wins_and_unplaced_ones_only_lose_their_repeats(run):
+    reports = [late(9, day(0), 1), late(9, day(0), 1), late(1, day(0), 2)]
+    reports += [late(2, day(0), 2, cases=None), late(3, day(1), 0)]
+    reports += [report(4, area_id=None), report(4, area_id=None), report(5, area_id=None)]
+    latest = run(quality.latest_report_per_area_day, case_reports=reports)
+    expected = [(2, None, 3), (3, 1, 0), (4, 1, 1), (5, 1, 0)]
+    assert_same_rows(latest.select("report_id", "cases", "n_dropped"), expected)
+
+
 def test_top_areas_tie_to_the_smaller_id_and_share_only_a_positive_total(run):
     reports = [report(n, area_id=n, cases=c) for n, c in {4: 2, 3: 2, 2: 2, 5: 4}.items()]
     reports += [report(6, area_id=None), report(7, "NLD", cases=None), report(8, "")]

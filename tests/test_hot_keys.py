@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.operators.skew import HOT_ROWS_SETTING, flag_unlisted, join_salted, with_group_values
-from epitally.queries import geography, quality, streams
+from epitally.queries import comparisons, geography, quality, streams
 from epitally.session import scoped_settings
 from tests.support import assert_matches_sql, assert_same_rows
 from tests.test_queries_against_sql import SQL_OF
@@ -77,3 +77,14 @@ def test_group_values_equal_a_window_over_the_whole_group(rows):
 def test_results_hold_when_nearly_every_key_counts_as_hot(spark, odd_dir, query):
     with scoped_settings(spark, {HOT_ROWS_SETTING: "1"}):
         assert_matches_sql(query(spark, odd_dir), SQL_OF[query], odd_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [quality.latest_report_per_area_day, comparisons.compare_gb_nl_corrected],
+    ids=lambda query: query.__name__,
+)
+def test_contested_days_too_many_to_broadcast_are_joined_salted(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr("epitally.plans.quality._BROADCAST_CONTESTS", 0)
+    with scoped_settings(spark, {HOT_ROWS_SETTING: "2"}):
+        assert_matches_sql(query(spark, odd_dir), SQL_OF[query], odd_dir)
