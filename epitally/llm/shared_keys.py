@@ -46,8 +46,9 @@ def exchange_shared_keys(
     - `find_keys(ids, texts)` returns a record per occurrence, with a well-mixed 64-bit `key`, its
       `doc_id`, perhaps its `start`, and any other columns.
     - `answer` gets occurrences of keys that two documents or more have, with the key's `count`,
-      its `first_doc`, its `first_start` there, and `holders`, a hash of the documents that have
-      it an odd number of times. It returns the records to send to each `doc_id`.
+      its `load` as a share of an average task's records, its `first_doc`, its `first_start` there,
+      and `holders`, a hash of the documents that have it an odd number of times. It returns the
+      records to send to each `doc_id`.
     - `gather` gets all the answers to some documents.
 
     All three must accept empty input, from which the schemas are learned.
@@ -66,7 +67,8 @@ def exchange_shared_keys(
         return map(send, _keys_in_bulk(batches, find_keys))
 
     def answer_bucket(bucket: pa.Table) -> pa.Table:
-        answers = answer(_shared(_unpack(bucket), hot))
+        shared = _shared(_unpack(bucket), hot)
+        answers = answer(shared | {"load": shared["count"] * (n_partitions / max(n_records, 1))})
         return pa.table(_pack(answers, scramble(answers["doc_id"]), n_buckets))
 
     def gather_bucket(bucket: pa.Table) -> pa.Table:

@@ -34,13 +34,24 @@ _OCCURRENCES, _PART_WIDTHS = np.array([32, 256, 2048]), np.array([4096, 512, 64,
 # In place of a part: the strings of a still commoner anchor are dealt out by a longer one, and
 # those of a hot anchor one by one, which bounds every part.
 _COMMON, _HOT = 0, 2
+# A common anchor is hot too if it makes up this share of an average task's anchors.
+_HOT_LOAD = 0.2
 # Small parts are sorted together, up to about this many bytes.
 _SORTED_BYTES = 1 << 16
 # How many common stretches a task remembers, so as to send each on only once.
 _REMEMBERED = 200_000
 
 _SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-_STRETCHES = _SPANS.append(pa.field("part", pa.int64())).append(pa.field("bytes", pa.binary()))
+# Some `bytes` that a document has at each of `starts`, and the number of strings within them.
+_STRETCHES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "starts": pa.list_(pa.int32()),
+        "n_strings": pa.int32(),
+        "part": pa.int64(),
+        "bytes": pa.binary(),
+    }
+)
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -115,11 +126,13 @@ def _choose_parts(hot_rows: int, shared: Records) -> Records:
     level = np.searchsorted(_OCCURRENCES, count)
     place = shared["first_start"] // _PART_WIDTHS[level] * len(_PART_WIDTHS) + level
     part = (arrays.scramble(shared["first_doc"]).view(np.int64) + 2 * place) | 1
+    is_common = count > _OCCURRENCES[-1]
+    is_hot = (count > hot_rows) | (is_common & (shared["load"] > _HOT_LOAD))
     return {
         "doc_id": shared["doc_id"],
         "start": shared["start"],
         "n_strings": shared["n_strings"],
-        "part": np.select([count > hot_rows, count > _OCCURRENCES[-1]], [_HOT, _COMMON], part),
+        "part": np.select([is_hot, is_common], [_HOT, _COMMON], part),
     }
 
 
@@ -137,7 +150,7 @@ def _cut_stretches(length: int, batches: Batches) -> Batches:
         placed, unplaced = [], {_COMMON: [], _HOT: []}
         for doc_id, text, *lists in rows_of(chunk):
             for start, end, part in zip(*(values.tolist() for values in lists)):
-                stretch = doc_id, start, end, part, text[start : end + length - 1]
+                stretch = doc_id, [start], end - start, part, text[start : end + length - 1]
                 unplaced.get(part, placed).append(stretch)
         placed += _spread(unplaced[_COMMON], length, 3 * length // 4, sent)
         placed += _spread(unplaced[_HOT], length, length, sent)
@@ -148,50 +161,60 @@ def _spread(stretches: list[tuple], length: int, anchor_bytes: int, sent: dict)
     """Divide stretches among parts by longer anchors.
 
     What this task has already `sent` for a smaller id goes on without its text, to a part of its
-    own document, so that no part gets all the copies.
+    own document, and what a document has several times goes once. So no part gets all the copies.
     """
-    placed = []
+    known, placed = [], {}
 
-    def is_new(doc_id: int, start: int, end: int, text: bytes) -> bool:
-        if sent.setdefault(xxhash.xxh3_128_digest(text), doc_id) >= doc_id:
+    def is_new(doc_id: int, start: int, n_strings: int, text: bytes) -> bool:
+        digest = xxhash.xxh3_128_digest(text)
+        if sent.get(digest, doc_id) >= doc_id:
+            sent[digest] = doc_id
             return True
-        if placed and placed[-1][2:] == (start, doc_id, None):
-            start = placed.pop()[1]
-        placed.append((doc_id, start, end, doc_id, None))
+        if known and (known[-1][0], known[-1][2]) == (doc_id, start):
+            known[-1][2] += n_strings
+        else:
+            known.append([doc_id, start, start + n_strings])
         return False
 
-    new = [stretch for stretch in stretches if is_new(*stretch[:3], stretch[-1])]
-    texts = pa.array([stretch[-1] for stretch in new], pa.binary())
+    new = [(doc, at, text) for doc, (at,), n, _, text in stretches if is_new(doc, at, n, text)]
+    texts = pa.array([text for *_, text in new], pa.binary())
     anchors = _anchors(length, anchor_bytes, np.arange(len(new)), texts)
     for part, number, offset, n_strings in zip(*(column.tolist() for column in anchors.values())):
-        doc_id, start, *_, text = new[number]
-        span = doc_id, start + offset, start + offset + n_strings
+        doc_id, start, text = new[number]
         piece = text[offset : offset + n_strings + length - 1]
-        if is_new(*span, piece):
-            placed.append((*span, part, piece))
-    return placed
+        if is_new(doc_id, start + offset, n_strings, piece):
+            stretch = placed.setdefault((doc_id, piece), (doc_id, [], n_strings, part, piece))
+            stretch[1].append(start + offset)
+    return [*placed.values(), *((doc, [start], end - start, doc, None) for doc, start, end in known)]
 
 
 def _find_repeats(length: int, batches: Batches) -> Batches:
     """The spans in which strings begin that a smaller id has too."""
     for stretches in _whole_parts(batches):
         known = stretches.filter(stretches["bytes"].is_null())
-        yield known.select(_SPANS.names)
+        _, docs, starts, n_strings = _occurrences(known)
+        yield pa.record_batch([docs, starts, starts + n_strings], _SPANS)
         if len(known) < len(stretches):
-            yield from _sort_and_compare(stretches.drop_null(), length)
+            yield _sort_and_compare(stretches.drop_null(), length)
+
+
+def _occurrences(stretches: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """For each start of each stretch: its row, its document, the start, and its strings."""
+    rows = stretches["starts"].value_parent_indices().to_numpy()
+    docs, n_strings = (stretches[name].to_numpy()[rows] for name in ("doc_id", "n_strings"))
+    return rows, docs, stretches["starts"].flatten().to_numpy(), n_strings
 
 
-def _sort_and_compare(stretches: pa.RecordBatch, length: int) -> Batches:
-    docs, starts, ends = (stretches[name].to_numpy() for name in _SPANS.names)
+def _sort_and_compare(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    of_stretch, docs, starts, n_strings = _occurrences(stretches)
     # Equal stretches are sorted once, on behalf of the smallest id among them.
     distinct = stretches["bytes"].dictionary_encode()
-    piece = distinct.indices.to_numpy()
+    piece = distinct.indices.to_numpy()[of_stretch]
     owners = np.full(len(distinct.dictionary), docs.max())
     np.minimum.at(owners, piece, docs)
     data, bounds = text_bytes(distinct.dictionary)
     least = least_owners(data, bounds, owners, length)
 
-    n_strings = ends - starts
     rows = np.repeat(np.arange(len(docs)), n_strings)
     first_string = bounds[piece] - piece * (length - 1)
     strings = arrays.ranges(first_string, n_strings)
@@ -200,7 +223,7 @@ def _sort_and_compare(stretches: pa.RecordBatch, length: int) -> Batches:
     firsts, sizes = firsts[repeats[firsts]], sizes[repeats[firsts]]
     rows = rows[firsts]
     begins = starts[rows] + strings[firsts] - first_string[rows]
-    yield pa.record_batch([docs[rows], begins, begins + sizes], _SPANS)
+    return pa.record_batch([docs[rows], begins, begins + sizes], _SPANS)
 
 
 def _whole_parts(batches: Batches) -> Batches:
