@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.skew import join_salted
@@ -17,6 +17,7 @@ CHUNK_BYTES = 1 << 19
 # The most rows of a few numbers each that are broadcast.
 BROADCAST_ROWS = 1_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -25,8 +26,19 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that go to Python by their bytes, unless the session has its own bound.
+
+    Spark's default lets ten thousand texts into a batch, of which a task holds several copies
+    outside the heap. The setting stays, as it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """`(doc_id, text)` for every row."""
+    prefer_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
@@ -53,7 +65,7 @@ def drop_repeated_ids(docs: DataFrame) -> DataFrame:
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """`(doc_id, label)` for the ids labelled 0 or 1 in `column`. An id labelled both counts as 1."""
+    """`(doc_id, label)` for the ids labelled 0 or 1 in `column`. An id with both counts as 1."""
     given = labels.select(F.col("doc_id").cast("long"), F.col(column).cast("int").alias("label"))
     usable = given.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     return usable.groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import ranges
-from epitally.llm.corpus import chunks, whole_text
+from epitally.llm.corpus import chunks, texts_of
 from epitally.llm.words import code_points, strings
 from epitally.session import Batches, map_batches
 
@@ -54,7 +54,7 @@ _TRAITS = np.array(
 
 def count_character_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[str, int]:
     """Count the character grams of all undisguised words, and return the `max_grams` commonest."""
-    parts = map_batches(docs.select(whole_text()), _count_grams, "gram long, n long")
+    parts = map_batches(texts_of(docs).select("text"), _count_grams, "gram long, n long")
     counts = parts.groupBy("gram").agg(F.sum("n").alias("n"))
     common = counts.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
     spelled = common["gram"].to_numpy().astype(">i8").tobytes().decode("utf-16-be")
