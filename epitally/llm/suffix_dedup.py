@@ -3,7 +3,8 @@
 Only suffixes that begin with the same `min_bytes` need to be ordered against each other, so the
 suffix array is built in independent parts:
 
-1. Every string of `min_bytes` has an anchor, a substring chosen by its content alone. A string whose
+1. Every string of `min_bytes` has an anchor, a substring chosen by its content alone. A string
+whose
    anchor no other document has cannot repeat, and its suffix is not sorted at all.
 2. The other suffixes are dealt out by where their anchor first occurs. Equal strings thus meet, and
    a copied passage travels as one stretch of text, not as a record per suffix.
@@ -70,7 +71,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     Null, empty and shorter texts lose nothing, and neither do repeats within one document. Texts
     of any length are taken whole. Of equal texts, the smallest id keeps its bytes. Rows without an
-    id are left out, rows that share one count once, with their greatest text, and no rows give none.
+    id are left out, rows that share one count once, with their greatest text, and no rows give
+    none.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
@@ -185,7 +187,9 @@ def _spread(stretches: list[tuple], length: int, anchor_bytes: int, sent: dict)
         if is_new(doc_id, start + offset, n_strings, piece):
             stretch = placed.setdefault((doc_id, piece), (doc_id, [], n_strings, part, piece))
             stretch[1].append(start + offset)
-    return [*placed.values(), *((doc, [start], end - start, doc, None) for doc, start, end in known)]
+    return [
+        *placed.values(), *((doc, [start], end - start, doc, None) for doc, start, end in known)
+    ]
 
 
 def _find_repeats(length: int, batches: Batches) -> Batches:
