@@ -14,6 +14,8 @@ from epitally.storage.scratch import materialize_counted
 
 # How much text a task works on at a time. A longer text is taken whole, on its own.
 CHUNK_BYTES = 1 << 19
+# For steps that work on a chunk's distinct words, and so gain from more of them.
+VOCABULARY_CHUNK_BYTES = 1 << 20
 # The most rows of a few numbers each that are broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -114,6 +116,8 @@ def chunks(batches: Batches, size: int = CHUNK_BYTES) -> Batches:
     for batch in batches:
         for part in text_slices(batch["text"], size):
             yield batch[part]
+    # Workers are reused, and what Arrow's allocator keeps is of no use to NumPy's or Python's.
+    pa.default_memory_pool().release_unused()
 
 
 def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:

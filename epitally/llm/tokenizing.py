@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from epitally.llm.corpus import chunks, texts_of
+from epitally.llm.corpus import VOCABULARY_CHUNK_BYTES, chunks, texts_of
 from epitally.llm.words import strings
 from epitally.session import Batches, map_batches
 
 # Token ids are stored as little-endian unsigned 32-bit integers, ready to be memory-mapped.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 1 << 22
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
 # A letter before a stop or comma. Parting them saves encoding each word again with either.
@@ -51,7 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def cut(batches: Batches) -> Batches:
         encoder = None
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks(batches, VOCABULARY_CHUNK_BYTES):
             encoder, pieces = encoder or encoder_type(definition), []
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
                 ids += ending

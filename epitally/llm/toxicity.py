@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from epitally.llm import arrays
 from epitally.llm.corpus import (
+    VOCABULARY_CHUNK_BYTES,
     binary_labels,
     broadcast_if_few,
     chunks,
@@ -157,7 +158,7 @@ def _choose_lexicon(examples: DataFrame, n_examples: int, size: int) -> tuple:
     """The words that lean most clearly to toxic examples, and the chance that each truly does."""
 
     def count_examples(batches: Batches) -> Batches:
-        for chunk in chunks(batches, 1 << 22):
+        for chunk in chunks(batches, VOCABULARY_CHUNK_BYTES):
             words = _letter_words(strings(chunk["text"]))
             vocabulary, entries = np.unique(words.hashes.view(np.int64), return_inverse=True)
             uses = np.sort(entries * len(chunk) + words.rows)
