@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from epitally.llm import arrays, prefix_tree
 from epitally.llm.arrays import Records
 from epitally.llm.corpus import (
+    broadcast_if_few,
     chunks,
     drop_repeated_ids,
     join_lookup,
@@ -73,7 +74,7 @@ def near_duplicate_groups(
     def spanning_edges(tile: list[GramSet]) -> Iterator[tuple]:
         return ((a, b) for a, b in prefix_tree.connect(tile, bound).items() if a != b)
 
-    labelled = sets.join(labels, "doc_id")
+    labelled = sets.join(broadcast_if_few(labels, n_sets), "doc_id")
     edges = _join_tiles(_tiles_by_rare_gram(labelled, bound, block_sets), spanning_edges, _EDGES)
     merged = connected_components(edges.withColumn("graph", F.lit(0)))
     merged = merged.select(F.col("node").alias("label"), "component")
@@ -146,7 +147,8 @@ def _gram_sets(docs: DataFrame, width: int, bound: Fraction) -> tuple:
     distinct = members.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"))
     shared = exchange_shared_keys(texts, shingles, _weigh_grams, _list_grams)
     may_link = F.col("n_shared") * bound.denominator >= F.col("size") * bound.numerator
-    return members, n_docs, *store(shared.join(distinct, "doc_id").where(may_link), "gram-sets")
+    sets = shared.join(broadcast_if_few(distinct, n_docs), "doc_id").where(may_link)
+    return members, n_docs, *store(sets, "gram-sets")
 
 
 def _shingles(width: int, ids: np.ndarray, texts: pa.Array) -> Records:
@@ -239,7 +241,9 @@ def _meetings(sets: DataFrame, bound: Fraction) -> DataFrame:
     That limits which grams a set is listed under, and for partners of what size, its `reach`. A
     gram's host is its commonest label, so a set makes one trip for many grams.
     """
-    grams = F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("weights_up_to").alias("most")))
+    grams = F.inline(
+        F.arrays_zip(F.col("grams").alias("gram"), F.col("weights_up_to").alias("most"))
+    )
     most, size = F.col("most").cast("long"), F.col("size")
     reach = F.ceil(most * (bound.numerator + bound.denominator) / bound.numerator) - size
     entries = (
@@ -272,7 +276,7 @@ def _tiles_by_rare_gram(sets: DataFrame, bound: Fraction, block_sets: int) -> Da
     A large meeting is cut into blocks of guests and blocks of the host's own sets. The latter are
     connected already, and so are paired with the guests' blocks only.
     """
-    meetings, _ = store(_meetings(sets, bound), "meetings")
+    meetings, n_meetings = store(_meetings(sets, bound), "meetings")
     is_guest = F.col("is_guest")
     large = meetings.groupBy("host").agg(
         F.ceil(F.count_if(is_guest) / block_sets).alias("guest_blocks"),
@@ -282,16 +286,16 @@ def _tiles_by_rare_gram(sets: DataFrame, bound: Fraction, block_sets: int) -> Da
     block = F.when(is_guest, F.pmod(lot, n_guest)).otherwise(n_guest + F.pmod(lot, n_own))
     partners = F.sequence(F.lit(0), n_guest + F.when(is_guest, n_own).otherwise(0) - 1)
     tile = F.concat_ws("/", "host", F.least("block", "partner"), F.greatest("block", "partner"))
-    trips = (
-        join_lookup(meetings, large.where(n_guest + n_own > 2), "host", "left")
-        .select("doc_id", "host", block.alias("block"), F.explode_outer(partners).alias("partner"))
-        .select("doc_id", tile.alias("tile"))
+    trips = sets.join(broadcast_if_few(meetings, n_meetings), "doc_id")
+    return (
+        join_lookup(trips, large.where(n_guest + n_own > 2), "host", "left")
+        .select("*", block.alias("block"), F.explode_outer(partners).alias("partner"))
+        .withColumns({"tile": tile, "turn": F.col("label")})
     )
-    return sets.join(trips, "doc_id").withColumn("turn", F.col("label"))
 
 
 def _join_tiles(tiles: DataFrame, join, schema: pa.Schema) -> DataFrame:
-    """The rows that `join` makes of each tile's sets, which it gets in the order of their `turn`."""
+    """The rows that `join` makes of each tile's sets, which it gets in order of their `turn`."""
 
     def join_all(batches: Batches) -> Iterator[tuple]:
         for _, rows in groupby(chain.from_iterable(map(rows_of, batches)), itemgetter(0)):
