@@ -4,21 +4,22 @@ Two histograms are compared with each language's by the Jensen-Shannon distance:
 classes, and that of the language's commonest words, with one bin for all other words.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.llm.arrays import look_up
-from epitally.llm.corpus import chunks, texts_of, whole_text
-from epitally.llm.text_statistics import CHARACTER_CLASSES, character_histograms, count_texts
+from epitally.llm.corpus import chunks, store, texts_of, whole_text
+from epitally.llm.text_statistics import character_histograms, count_texts
 from epitally.llm.words import Words, hash_runs, text_bytes
+from epitally.operators.joins import join_null_safe
 from epitally.session import Batches, map_batches
 
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -36,6 +37,8 @@ _VERDICTS = pa.schema(
 _CLASS, _WORD, _ALL_WORDS = range(3)
 # Texts are counted by the root of each class's share in them, rounded to one of this many levels.
 _LEVELS = 90
+# A common word is at least one in this many, so a language has no more than that many of them.
+_COMMON_WORD_IN = 1000
 # Letters, digits and the bytes of characters beyond ASCII.
 _IN_WORD = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 
@@ -79,29 +82,25 @@ def profile_languages(
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text())
     counts = map_batches(texts, _count_by_language, "lang string, kind int, key long, n long")
-    totals = counts.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key"))
-    top = totals.withColumn("place", place).where(
-        F.col("place") <= max(n_common_words, len(CHARACTER_CLASSES) * _LEVELS)
-    )
-
-    def listed(condition):
-        return F.sort_array(F.collect_list(F.when(condition, F.struct("key", "n"))))
-
-    kind = F.col("kind")
-    languages = top.groupBy("lang").agg(
-        F.sum(F.when(kind == _ALL_WORDS, F.col("n"))).alias("n_words"),
-        listed(kind == _CLASS).alias("classes"),
-        listed((kind == _WORD) & (F.col("place") <= n_common_words)).alias("words"),
-    )
-    largest = languages.where("n_words > 0").orderBy(F.desc("n_words"), "lang").limit(max_languages)
+    totals, _ = store(counts.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")), "counts")
+    kind, n = F.col("kind"), F.col("n")
+    sizes = totals.where((kind == _ALL_WORDS) & (n > 0)).select("lang", n.alias("n_words"))
+    largest = F.broadcast(sizes.orderBy(F.desc("n_words"), "lang").limit(max_languages))
+    is_common = (kind == _WORD) & (n * _COMMON_WORD_IN >= F.col("n_words"))
+    notable = join_null_safe(totals, largest, ["lang"]).where((kind == _CLASS) | is_common)
+
+    languages = defaultdict(lambda: {_CLASS: Counter(), _WORD: Counter()})
+    for row in sorted(notable.collect(), key=lambda row: (-row.n_words, row.lang or "", row.key)):
+        languages[row.lang, row.n_words][row.kind][row.key] = row.n
 
     profiles = []
-    for lang, n_words, classes, words in largest.collect():
+    for (lang, n_words), counted in languages.items():
         if n_words >= min_words or not profiles:
-            common, of_word = np.array(words).T
+            commonest = sorted(counted[_WORD].most_common(n_common_words))
+            common, of_word = np.array(commonest, np.int64).reshape(-1, 2).T
             word_shares = np.append(of_word, n_words - of_word.sum()) / n_words
-            profiles.append(LanguageProfile(lang, _median_shares(classes), common, word_shares))
+            character_shares = _median_shares(list(counted[_CLASS].values()))
+            profiles.append(LanguageProfile(lang, character_shares, common, word_shares))
     return profiles
 
 
@@ -153,7 +152,7 @@ def _compare(
     common = np.unique(np.concatenate([profile.common_words for profile in profiles]))
     found, places = look_up(words.hashes.view(np.int64), common)
     cells = words.rows[found] * len(common) + places
-    usage = np.bincount(cells, minlength=len(texts) * len(common)).reshape(len(texts), -1)
+    usage = np.bincount(cells, minlength=len(texts) * len(common)).reshape(len(texts), len(common))
 
     by_character, by_word = np.empty((2, len(profiles), len(texts)))
     for number, profile in enumerate(profiles):
@@ -191,8 +190,8 @@ def _count_levels(histograms: np.ndarray) -> np.ndarray:
     return np.bincount(cells, lengths.repeat(n_classes), n_classes * _LEVELS).astype(np.int64)
 
 
-def _median_shares(level_counts: Sequence[tuple[int, int]]) -> np.ndarray:
-    up_to = np.array(level_counts)[:, 1].reshape(-1, _LEVELS).cumsum(axis=1)
+def _median_shares(level_counts: Sequence[int]) -> np.ndarray:
+    up_to = np.array(level_counts).reshape(-1, _LEVELS).cumsum(axis=1)
     medians = (2 * up_to < up_to[:, -1:]).sum(axis=1) ** 2 + 1e-9
     return medians / medians.sum()
 
