@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.columns import ColumnLike
 from epitally.operators.joins import join_null_safe
-from epitally.storage.scratch import materialize
+from epitally.storage.scratch import materialize, materialize_counted
 
 # The setting that says with how many rows a key is still joined in one task.
 HOT_ROWS_SETTING, _DEFAULT_HOT_ROWS = "spark.epitally.hotKeyRows", 100_000
@@ -44,13 +44,12 @@ def join_salted(
     counts = rows.groupBy(*keys).count() if counts is None else counts
     n_parts = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_PARTS))
     hottest = counts.where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    hot = hottest.select(*keys, n_parts.alias("_n_parts")).toArrow()
-    if not hot.num_rows:
+    hot, n_hot = materialize_counted(hottest.select(*keys, n_parts.alias("_n_parts")), "hot-keys")
+    if not n_hot:
         return rows.join(lookup, keys, how)
 
     def with_parts(side: DataFrame) -> DataFrame:
-        parts = F.broadcast(spark.createDataFrame(hot))
-        return join_null_safe(side, parts, keys, "left").fillna(1, ["_n_parts"])
+        return join_null_safe(side, F.broadcast(hot), keys, "left").fillna(1, ["_n_parts"])
 
     # Hashing the task's number too spreads equal rows, and a retried task repeats its choices.
     own_part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_n_parts")
