@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_BLOCKS, BLOCK_BITS = 4, 16
+# Within this radius some block is equal, so a fingerprint needs only its own blocks as keys.
+EXACT_RADIUS = N_BLOCKS - 1
 _WORDS_PER_LAYER = 12
 
 
@@ -36,26 +38,19 @@ def with_fingerprints(windows: DataFrame, max_size: int) -> DataFrame:
     return windows.select("owner", "words", "start", "size", digits[top][0].alias("fingerprint"))
 
 
-def block_keys(fingerprint: Column, size: Column) -> Column:
-    """One key for each block of a fingerprint. Windows of different sizes share no key."""
-    blocks = (
-        F.shiftrightunsigned(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
-        + F.shiftleft(size * N_BLOCKS + block, BLOCK_BITS)
-        for block in range(N_BLOCKS)
-    )
-    return F.array(*blocks)
+def with_keys(windows: DataFrame, radius: int) -> DataFrame:
+    """`windows(fingerprint, size, ...)` once for each `key` of the blocks and their `block_masks`.
 
-
-def neighbour_keys(fingerprint: Column, size: Column, radius: int) -> Column:
-    """Keys of which every fingerprint within `radius` bits has one among its `block_keys`."""
-    own = block_keys(fingerprint, size)
-
-    def near(block: int, masks: list[int]) -> Column:
-        return F.transform(
-            F.lit(masks).cast("array<long>"), lambda mask: own[block].bitwiseXOR(mask)
-        )
-
-    return F.concat(*(near(block, masks) for block, masks in enumerate(block_masks(radius))))
+    Two fingerprints within `radius` bits share a key if one is listed with that radius and the
+    other with `EXACT_RADIUS`. Windows of different sizes share none.
+    """
+    by_block = enumerate(block_masks(radius))
+    flips = [block << BLOCK_BITS | mask for block, masks in by_block for mask in masks]
+    shift = F.shiftright("flip", BLOCK_BITS) * BLOCK_BITS
+    shifted = F.call_function("shiftrightunsigned", F.col("fingerprint"), shift)
+    block = shifted.bitwiseAND((1 << BLOCK_BITS) - 1).bitwiseXOR(F.col("flip"))
+    key = block + F.shiftleft(F.col("size") * N_BLOCKS, BLOCK_BITS)
+    return windows.withColumn("flip", F.explode(F.lit(flips))).withColumn("key", key).drop("flip")
 
 
 def block_masks(radius: int) -> list[list[int]]:
