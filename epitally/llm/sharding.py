@@ -4,6 +4,7 @@ Each column is quantised by its exact ranks, which suits skewed numbers and stri
 then sorted by their place on the curve through that grid, and the order is cut into runs.
 """
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
@@ -11,15 +12,16 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from epitally.llm.corpus import store
-from epitally.session import literal_frame
 from epitally.storage.filesystem import escape_glob
 
 # What a row takes beside its text.
 ROW_BYTES = 16
 GRID_BITS = 8
+# How much of a shard one task sorts and writes as a file.
+FILE_BYTES = 1 << 30
 
 Law = Literal["rows", "bytes"]
 
@@ -48,7 +50,8 @@ def assign_shards(
     id and cut like any other run, so a common value fills several shards. Rows whose id is null or
     repeats get a slot each. Fewer rows than shards leave some empty, and no rows give none.
     """
-    return _lay_out(docs, dimensions, n_shards, law, carry, bits)[0]
+    assigned, _ = _lay_out(docs, dimensions, n_shards, law, carry, bits)
+    return assigned.drop("weight_before")
 
 
 def write_shards(
@@ -58,22 +61,32 @@ def write_shards(
     n_shards: int,
     law: Law = "bytes",
     bits: int = GRID_BITS,
+    file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Write the documents in curve order to a new `folder`, with a subfolder `shard=N` for each.
 
     The cuts are those of `assign_shards`, except that rows equal in place and id stay together.
-    The texts are shuffled once, and a column named `shard` is replaced. Returns a manifest for
-    pruning: each shard's `n_rows`, and the `least` and `greatest` value of every dimension.
+    A shard is cut further, into files of up to `file_bytes` and one document, so no task gets more
+    than that. Their names sort in curve order. The texts are shuffled once, and a column named
+    `shard` is replaced. Returns a manifest for pruning: each shard's `n_rows`, and the `least` and
+    `greatest` value of every dimension.
     """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be positive")
     assigned, curve = _lay_out(docs, dimensions, n_shards, law, (), bits)
-    place = F.struct("curve", "doc_id").alias("value")
-    firsts = assigned.where("slot = 0").select(place, F.col("shard").alias("step"))
+    place, before = F.struct("curve", "doc_id").alias("value"), F.col("weight_before")
+    opens_file = (F.col("slot") == 0) | (F.pmod(-before, F.lit(file_bytes)) < F.col("size"))
+    task = (F.col("shard") + _scale(before + F.col("size") - 1, 1, file_bytes)).cast("int")
+    target = F.struct("shard", task.alias("task")).alias("step")
+    firsts, _ = store(assigned.where(opens_file).select(place, target), "shard-files")
+    (last_task,) = firsts.agg(F.zeroifnull(F.max("step.task"))).first()
     rows = docs.select(
         curve.alias("curve"),
         F.col("doc_id").cast("long"),
         F.struct("*").dropFields("shard").alias("row"),
     )
-    dealt = rows.withColumn("shard", _step_at(_steps(firsts), place)).repartition(n_shards, "shard")
+    targeted = rows.withColumn("target", _step_at(_steps(firsts), place))
+    dealt = targeted.select(*rows.columns, "target.*").repartitionById(last_task + 1, "task")
     ordered = dealt.sortWithinPartitions("shard", "curve", "doc_id").select("row.*", "shard")
     ordered.write.partitionBy("shard").parquet(folder)
 
@@ -147,8 +160,10 @@ def _lay_out(
     cut = ranked.withColumn("shard", _scale(F.col(before), n_shards, total).cast("int"))
     starts = cut.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
     slot = (F.col("rows_before") - F.col("first_row")).alias("slot")
-    assigned = cut.join(F.broadcast(starts), "shard")
-    return assigned.select("doc_id", "size", "curve", "shard", slot, "carried"), curve(dimensions)
+    assigned = cut.join(F.broadcast(starts), "shard").select(
+        "doc_id", "size", "curve", "shard", slot, "carried", "weight_before"
+    )
+    return assigned, curve(dimensions)
 
 
 def _grid(narrow: DataFrame, axes: Sequence[str], n_rows: int, bits: int) -> DataFrame:
@@ -171,19 +186,20 @@ def _running_totals(frame: DataFrame, order: Sequence[str], weight: str) -> tupl
     """
     ranged = frame.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     ranged, _ = store(ranged, "ranges")
-    totals = sorted(ranged.groupBy("range").agg(F.count("*"), F.sum(weight)).collect())
-    rows, weights = (list(accumulate((row[n] for row in totals), initial=0)) for n in (1, 2))
-    offsets = literal_frame(
-        frame.sparkSession,
-        list(zip((row[0] for row in totals), rows, weights)),
-        StructType.fromDDL("range int, rows_before long, weight_before long"),
-    )
+    totals = ranged.groupBy("range").agg(F.count("*"), F.sum(weight)).collect()
+    by_range = {number: own for number, *own in totals}
+    in_order = (by_range.get(number, (0, 0)) for number in range(max(by_range, default=0) + 1))
+    rows, weights = (list(accumulate(own, initial=0)) for own in zip(*in_order))
+
+    def before_range(offsets: list[int]) -> Column:
+        return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<long>"), "range")
+
     within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        "rows_before": F.col("rows_before") + F.count("*").over(within) - 1,
-        "weight_before": F.col("weight_before") + F.sum(weight).over(within) - F.col(weight),
+        "rows_before": before_range(rows) + F.count("*").over(within) - 1,
+        "weight_before": before_range(weights) + F.sum(weight).over(within) - F.col(weight),
     }
-    return ranged.join(F.broadcast(offsets), "range").withColumns(running), weights[-1]
+    return ranged.withColumns(running), weights[-1]
 
 
 def _scale(value: Column, factor: int, divisor: int) -> Column:
@@ -192,7 +208,7 @@ def _scale(value: Column, factor: int, divisor: int) -> Column:
 
 
 def _steps(table: DataFrame) -> Column:
-    """A table `(value, step)`, with one row per cell or shard at most, as a sorted constant."""
+    """A table `(value, step)`, with one row per cell or file at most, as a sorted constant."""
     listed = F.sort_array(F.collect_list(F.struct("value", "step")))
     return F.from_json(F.lit(table.agg(F.to_json(listed)).first()[0]), ArrayType(table.schema))
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import pairwise, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,28 @@ def test_written_shards_hold_every_row_and_can_be_skipped_by_each_dimension(spar
         assert sum(row["least"][name] <= value <= row["greatest"][name] for row in manifest) <= 32
 
 
+def test_a_large_shard_is_written_as_bounded_files_in_curve_order(spark, tmp_path):
+    docs, folder = corpus(spark), tmp_path / "shards"
+    write_shards(docs, str(folder), DIMENSIONS, 2, file_bytes=20_000)
+    written = []
+    for shard in range(2):
+        for file in sorted(folder.glob(f"shard={shard}/*.parquet")):
+            rows = pq.ParquetFile(file).read().to_pylist()
+            assert sum(len(row["text"].encode()) + 16 for row in rows[1:]) <= 20_000
+            written += [(shard, row["doc_id"]) for row in rows]
+    assigned = assign_shards(docs, DIMENSIONS, 2, "bytes").orderBy("shard", "slot")
+    assert written == tuples(assigned.select("shard", "doc_id"))
+
+
+@pytest.mark.parametrize("make_docs", [odd_documents, no_documents])
+def test_odd_rows_and_no_rows_are_written_unchanged(spark, tmp_path, make_docs):
+    docs, folder = make_docs(spark), str(tmp_path / "shards")
+    manifest = records(write_shards(docs, folder, DIMENSIONS, 3, file_bytes=100_000))
+    assert sum(row["n_rows"] for row in manifest) == docs.count()
+    given = docs.drop("shard")
+    assert_same_rows(spark.read.schema(given.schema).parquet(folder).drop("shard"), given)
+
+
 def test_odd_rows(spark):
     rows = records(assign_shards(odd_documents(spark), DIMENSIONS, 40))
     sizes = [(doc_id, len((text or "").encode()) + 16, 0) for doc_id, text in ODD_ROWS]
