@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import ranges
-from epitally.llm.corpus import chunks, texts_of
+from epitally.llm.corpus import chunks, store, texts_of
 from epitally.llm.words import code_points, strings
 from epitally.session import Batches, map_batches
 
@@ -53,13 +53,29 @@ _TRAITS = np.array(
 
 
 def count_character_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[str, int]:
-    """Count the character grams of all undisguised words, and return the `max_grams` commonest."""
-    parts = map_batches(texts_of(docs).select("text"), _count_grams, "gram long, n long")
-    counts = parts.groupBy("gram").agg(F.sum("n").alias("n"))
-    common = counts.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
-    spelled = common["gram"].to_numpy().astype(">i8").tobytes().decode("utf-16-be")
-    grams = (spelled[start : start + ORDER] for start in range(0, len(spelled), ORDER))
-    return dict(zip(grams, common["n"].to_pylist()))
+    """Count the character grams of all undisguised words, each occurrence once.
+
+    The `max_grams` commonest of each length keep it. The others lose their first character and
+    count among the shorter ones, down to single characters, which are all kept. So a rare script
+    gets a coarser model rather than none, however large the corpus.
+    """
+    if max_grams < 1:
+        raise ValueError("max_grams must be positive")
+    gram, n, counted = F.col("gram"), F.col("n"), {}
+    pending = map_batches(texts_of(docs).select("text"), _count_grams, "gram long, n long")
+    for length in range(ORDER, 0, -1):
+        counts, n_grams = store(pending.groupBy(gram).agg(F.sum(n).alias("n")), "character-grams")
+        n_kept = max_grams if length > 1 else 1 << 16
+        common = counts.orderBy(n.desc(), gram).limit(n_kept).toArrow()
+        spelled = common["gram"].to_numpy().astype(">i8").tobytes().decode("utf-16-be")
+        grams = (spelled[end - length : end] for end in range(ORDER, len(spelled) + 1, ORDER))
+        counted.update(zip(grams, common["n"].to_pylist()))
+        if n_grams <= n_kept:
+            break
+        (last,) = common[-1:].to_pylist()
+        rarer = counts.where((n < last["n"]) | ((n == last["n"]) & (gram > last["gram"])))
+        pending = rarer.withColumn("gram", gram.bitwiseAND((1 << 16 * (length - 1)) - 1))
+    return counted
 
 
 def is_letter(codes: np.ndarray) -> np.ndarray:
@@ -73,7 +89,7 @@ class CharacterModel:
     def __init__(self, gram_counts: dict[str, int]):
         self._grams, self._contexts = Counter(), Counter()
         for gram, count in gram_counts.items():
-            for start in range(ORDER):
+            for start in range(len(gram)):
                 self._grams[gram[start:]] += count
                 self._contexts[gram[start:-1]] += count
 

@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.llm.deobfuscation import Decoder, count_character_grams, lattice
+from epitally.llm.deobfuscation import CharacterModel, Decoder, count_character_grams, lattice
 from epitally.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.support import LONG, ODD_ROWS, documents, no_documents, odd_documents, prose
 from tests.support import assert_same_rows, frame_of, tuples
@@ -53,6 +53,15 @@ def test_grams_are_counted_within_undisguised_words(spark):
     assert counts == {"   a": 3, "  ab": 3, " abc": 1, "abc ": 1, " ab ": 2}
 
 
+def test_rare_grams_are_shortened_rather_than_dropped(spark):
+    counts = count_character_grams(documents(spark, ["a"] * 5 + ["дом дом", "да"]), max_grams=2)
+    assert counts == {
+        "   a": 5, "  a ": 5, "  д": 3, " до": 2, "м ": 2, "ом": 2, " ": 1, "а": 1
+    }
+    characters = CharacterModel(counts)
+    assert characters.cost(" дом") < characters.cost(" доа") < characters.cost(" доя")
+
+
 def test_disguises_are_undone(spark, model):
     docs = documents(spark, [f"the {disguise} of" for disguise in DISGUISES])
     restored = docs.select("doc_id", model.restore(F.col("text")))
