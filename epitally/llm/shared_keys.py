@@ -2,7 +2,8 @@
 
 A corpus has about as many keys as words, and most occur once. They go through one shuffle by key,
 and only the shared ones come back through a second by document. To keep both small, a row carries
-lists: all the records that one task has for one bucket.
+lists: all the records that one task has for one bucket. Where the buckets are so many that those
+lists would be short, records first travel to a range of buckets, and are dealt out again there.
 
 An occurrence is answered with a summary of its key, never with the other occurrences, so the work
 stays linear however many documents share a key. Hot keys are summarised beforehand and then spread
@@ -26,6 +27,8 @@ from epitally.session import Batches, map_batches
 
 # How many records a task holds at a time.
 BUCKET_RECORDS = 1_000_000
+# Into about how many rows a task deals them at most.
+FAN_OUT = 16_384
 # Beyond the commonest this many keys, each has too small a share of the records to need spreading.
 _MAX_HOT_KEYS = 500_000
 # The shuffle is planned from a few documents: enough that a hot key shows in about this many, and
@@ -33,6 +36,7 @@ _MAX_HOT_KEYS = 500_000
 _PLANNING_HITS, _PLANNING_BYTES = 100, 4 << 20
 
 KeyFinder = Callable[[np.ndarray, pa.Array], Records]
+Router = Callable[[Records], np.ndarray]
 
 
 def exchange_shared_keys(
@@ -56,32 +60,55 @@ def exchange_shared_keys(
     n_records, hot = _plan(texts, find_keys)
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(n_partitions, math.ceil(n_records / BUCKET_RECORDS))
+    widths = _range_widths(n_buckets)
 
-    def send(found: Records) -> pa.RecordBatch:
+    def by_key(found: Records) -> np.ndarray:
         routes = found["key"].astype(np.uint64)
         spread, _ = look_up(found["key"], hot["key"])
         routes[spread] += scramble(found["doc_id"][spread])
-        return _pack(found, routes, n_buckets)
+        return routes % np.uint64(n_buckets)
+
+    def by_document(answers: Records) -> np.ndarray:
+        return scramble(answers["doc_id"]) % np.uint64(n_buckets)
 
     def send_all(batches: Batches) -> Batches:
-        return map(send, _keys_in_bulk(batches, find_keys))
+        return (_pack(found, by_key, widths[0]) for found in _keys_in_bulk(batches, find_keys))
 
     def answer_bucket(bucket: pa.Table) -> pa.Table:
         shared = _shared(_unpack(bucket), hot)
         answers = answer(shared | {"load": shared["count"] * (n_partitions / max(n_records, 1))})
-        return pa.table(_pack(answers, scramble(answers["doc_id"]), n_buckets))
+        return pa.table(_pack(answers, by_document, widths[0]))
 
     def gather_bucket(bucket: pa.Table) -> pa.Table:
         return pa.table(gather(_unpack(bucket)))
 
-    nothing = pa.table(send(_no_keys(find_keys)))
+    nothing = pa.table(_pack(_no_keys(find_keys), by_key, widths[0]))
     frame = map_batches(texts, send_all, _schema_of(nothing))
-    for step in (answer_bucket, gather_bucket):
+    for route, step in ((by_key, answer_bucket), (by_document, gather_bucket)):
+        for width in widths[1:]:
+            frame = _relay(frame, route, width)
         nothing = step(nothing)
         frame = frame.groupBy("bucket").applyInArrow(step, _schema_of(nothing))
     return frame
 
 
+def _range_widths(n_buckets: int) -> list[int]:
+    """How many buckets a row stands for in each successive shuffle, down to one."""
+    width = math.ceil(n_buckets / FAN_OUT)
+    return [width, *_range_widths(width)] if width > 1 else [1]
+
+
+def _relay(packed: DataFrame, route: Router, width: int) -> DataFrame:
+    """Bring the rows of each range together, and deal their records into narrower ranges."""
+
+    def deal_again(batches: Batches) -> Batches:
+        bulks = _in_bulk(_unpack(pa.table(batch)) for batch in batches)
+        return (_pack(records, route, width) for records in bulks)
+
+    ranges = packed.repartition("bucket").sortWithinPartitions("bucket")
+    return map_batches(ranges, deal_again, packed.schema)
+
+
 def _plan(texts: DataFrame, find_keys: KeyFinder) -> tuple[float, Records]:
     """An estimate of the number of records, and exact summaries of the keys that look hot."""
     hot_rows = hot_key_rows(texts.sparkSession)
@@ -165,10 +192,14 @@ def _shared(found: Records, hot: Records) -> Records:
 
 
 def _keys_in_bulk(batches: Iterable[pa.RecordBatch], find_keys: KeyFinder) -> Iterator[Records]:
+    return _in_bulk(find_keys(part["doc_id"].to_numpy(), part["text"]) for part in chunks(batches))
+
+
+def _in_bulk(parts: Iterable[Records]) -> Iterator[Records]:
     pending, size = [], 0
-    for chunk in chunks(batches):
-        pending.append(find_keys(chunk["doc_id"].to_numpy(), chunk["text"]))
-        size += len(pending[-1]["key"])
+    for part in parts:
+        pending.append(part)
+        size += len(part["doc_id"])
         if size >= BUCKET_RECORDS:
             yield concatenate(pending)
             pending, size = [], 0
@@ -180,8 +211,10 @@ def _no_keys(find_keys: KeyFinder) -> Records:
     return find_keys(np.zeros(1, np.int64), pa.array([""]))
 
 
-def _pack(records: Records, routes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+def _pack(records: Records, route: Router, width: int) -> pa.RecordBatch:
+    """One row for each range of `width` buckets to which some of the records go."""
+    buckets = route(records) // np.uint64(width)
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(buckets, kind="stable")
     return nest({"bucket": buckets[order].astype(np.int32), **take(records, order)}, "bucket")
 

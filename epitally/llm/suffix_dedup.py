@@ -4,8 +4,7 @@ Only suffixes that begin with the same `min_bytes` need to be ordered against ea
 suffix array is built in independent parts:
 
 1. Every string of `min_bytes` has an anchor, a substring chosen by its content alone. A string
-whose
-   anchor no other document has cannot repeat, and its suffix is not sorted at all.
+   whose anchor no other document has cannot repeat, and its suffix is not sorted at all.
 2. The other suffixes are dealt out by where their anchor first occurs. Equal strings thus meet, and
    a copied passage travels as one stretch of text, not as a record per suffix.
 3. Each task sorts its suffixes by the difference-cover algorithm and compares adjacent prefixes.
