@@ -19,17 +19,25 @@ from epitally.llm import (
     toxicity,
 )
 from epitally.session import task_slots
-from epitally.sources.tables import read_table
+from epitally.sources.tables import read_table, table_path
+from epitally.storage.filesystem import escape_glob
 
 N_SHARDS, SHARD_DIMENSIONS = 40, ("lang", "source", "n_chars")
 TOKENIZER_NAME = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.7
 
+# By default Spark cuts a file into splits no smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents`, dealt out anew if it is too small to give every task slot a split."""
     docs, slots = read_table(spark, data_dir, "documents"), task_slots(spark)
-    return docs if docs.rdd.getNumPartitions() > slots else docs.repartition(slots, "doc_id")
+    if len(docs.inputFiles()) >= slots:
+        return docs
+    files = spark.read.format("binaryFile").load(escape_glob(table_path(data_dir, "documents")))
+    n_bytes = sum(length for (length,) in files.select("length").collect())
+    return docs if n_bytes >= slots * _LEAST_SPLIT_BYTES else docs.repartition(slots, "doc_id")
 
 
 def in_fold(n_folds: int, fold: int) -> Column:
