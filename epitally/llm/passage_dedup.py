@@ -3,6 +3,7 @@
 1. Seeds (runs of words, thinned out by winnowing) are joined with their first occurrence.
 2. The matches between a document and each earlier source are chained, with a cost for gaps.
 3. The chains are aligned with the source's words, which are fetched a page at a time.
+4. Seeds that are in no passage then are chained with their other earlier holders, and aligned too.
 """
 
 import math
@@ -23,24 +24,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from epitally.llm import arrays, chaining
 from epitally.llm.arrays import Records
 from epitally.llm.chaining import Match
-from epitally.llm.corpus import chunks, rows_of, store, texts_by_id
+from epitally.llm.corpus import broadcast_if_few, chunks, rows_of, store, texts_by_id
+from epitally.llm.passage_sources import CHAINS, PAGE_WORDS, SEED, chain_row, further_chains
 from epitally.llm.shared_keys import exchange_shared_keys
 from epitally.llm.words import find_words
 from epitally.operators.skew import join_salted
 from epitally.session import Batches, map_batches
 
-_PAGE_WORDS = 128
 _WORD = r"[^\x20\x09-\x0D]+"
 
-_CHAINS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "source_id": pa.int64(),
-        "first_page": pa.int32(),
-        "last_page": pa.int32(),
-        "matches": pa.list_(pa.int32()),
-    }
-)
 _PASSAGE = pa.struct(
     {
         "start": pa.int32(),
@@ -89,6 +81,11 @@ class PassageRules:
         """The fewest equal words in a passage; also the longest gap and extension of a chain."""
         return math.ceil(round(self.words * self.min_identity, 6))
 
+    @property
+    def reach(self) -> int:
+        """How far a passage of `words` words can extend on either side of one of its seeds."""
+        return self.words - self.seed_words
+
     @property
     def edit_cost(self) -> float:
         """How many equal words make up for one edit."""
@@ -107,9 +104,26 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     left out, rows that share one count once, with their greatest text, and no rows give none.
     """
     texts = texts_by_id(docs)
-    chains = exchange_shared_keys(texts, partial(_seeds, rules), _match, partial(_chain, rules))
-    chains, _ = store(chains, "chains")
-
+    shared = exchange_shared_keys(texts, partial(_seeds, rules), _match, partial(_gather, rules))
+    shared, _ = store(shared, "chains")
+    seeds = shared.where(F.col("seeds").isNotNull()).select("doc_id", "seeds")
+    chains = shared.where(F.col("source_id").isNotNull()).drop("seeds")
+
+    first, n_first = store(_aligned(rules, texts, chains), "passages")
+    chains, n_further = store(further_chains(rules, texts, seeds, first), "chains")
+    passages = first
+    if n_further:
+        further, _ = store(_aligned(rules, texts, chains), "passages")
+        both = first.union(further).groupBy("doc_id")
+        passages = both.agg(F.flatten(F.collect_list("passages")).alias("passages"))
+    complete = texts.join(broadcast_if_few(passages, n_first + n_further), "doc_id", "left")
+    return map_batches(complete, _remove, from_arrow_schema(_RESULT))
+
+
+def _aligned(rules: PassageRules, texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """`(doc_id, passages)` for the documents that have chains."""
+    involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    texts = texts.join(broadcast_if_few(*store(involved, "chained-ids")), "doc_id", "left_semi")
     page = F.explode(F.sequence("first_page", "last_page")).alias("page")
     wanted = chains.select("doc_id", "source_id", page)
     fetched = join_salted(wanted, _pages(texts, wanted), ["source_id", "page"])
@@ -117,10 +131,20 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         F.collect_set(F.struct("source_id", "page", "words")).alias("pages")
     )
     own_chains = chains.groupBy("doc_id").agg(
-        F.collect_list(F.struct(*_CHAINS.names[1:])).alias("chains")
+        F.collect_list(F.struct(*CHAINS.names[1:])).alias("chains")
     )
-    complete = texts.join(own_chains, "doc_id", "left").join(excerpts, "doc_id", "left")
-    return map_batches(complete, partial(_remove, rules), from_arrow_schema(_RESULT))
+    complete = texts.join(own_chains, "doc_id").join(excerpts, "doc_id")
+    schema = pa.schema([_RESULT.field("doc_id"), _RESULT.field("passages")])
+
+    def align_all(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            passages = [
+                _passages(rules, text.encode().lower().split(), own, pages)
+                for _, text, own, pages in rows_of(chunk)
+            ]
+            yield pa.record_batch([chunk["doc_id"], passages], schema)
+
+    return map_batches(complete, align_all, from_arrow_schema(schema))
 
 
 def _seeds(rules: PassageRules, ids: np.ndarray, texts: pa.Array) -> Records:
@@ -148,14 +172,26 @@ def _seeds(rules: PassageRules, ids: np.ndarray, texts: pa.Array) -> Records:
 
 
 def _match(shared: Records) -> Records:
-    matches = {
-        "doc_id": shared["doc_id"],
+    return {
         "source_id": shared["first_doc"],
         "shift": shared["first_start"] - shared["start"],
-        "start": shared["start"],
-        "length": shared["length"],
+        **{name: shared[name] for name in ("doc_id", "start", "length", "key", "count")},
     }
-    return arrays.take(matches, shared["doc_id"] != shared["first_doc"])
+
+
+def _gather(rules: PassageRules, seeds: Records) -> pa.RecordBatch:
+    """A row for each chain of first occurrences, and one with each document's short `seeds`."""
+    repeats = seeds["doc_id"] != seeds["source_id"]
+    short = arrays.take(seeds | {"repeats": repeats}, seeds["length"] == rules.seed_words)
+    short = arrays.take(short, np.lexsort([short["start"], short["doc_id"]]))
+    firsts, _ = arrays.runs(short["doc_id"])
+    structs = pa.StructArray.from_arrays([short[field.name] for field in SEED], fields=list(SEED))
+    listed = {"doc_id": short["doc_id"][firsts], "seeds": arrays.as_lists(structs, firsts)}
+
+    del seeds["key"], seeds["count"]
+    parts = [pa.table(_chain(rules, arrays.take(seeds, repeats))), pa.table(listed)]
+    both = pa.concat_tables(parts, promote_options="default")
+    return pa.record_batch([column.combine_chunks() for column in both.columns], both.schema)
 
 
 def _chain(rules: PassageRules, seeds: Records) -> pa.RecordBatch:
@@ -173,11 +209,8 @@ def _chain(rules: PassageRules, seeds: Records) -> pa.RecordBatch:
                 continue
             for chain in chaining.chains(matches, rules.gap_cost, margin):
                 if sum(match.length for match in chain) >= rules.min_seeded:
-                    first_page = max(chain[0].source_start - margin, 0) // _PAGE_WORDS
-                    last_page = (chain[-1].source_end + margin - 1) // _PAGE_WORDS
-                    numbers = [number for match in chain for number in match]
-                    found.append((doc_id, source_id, first_page, last_page, numbers))
-    return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_CHAINS)))
+                    found.append(chain_row(rules, doc_id, source_id, chain))
+    return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(CHAINS)))
 
 
 def _thin_out(matches: list[tuple], sure_length: int) -> list[tuple]:
@@ -206,7 +239,7 @@ def _pages(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     words = F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
     sources = texts.join(listed, "doc_id").select("doc_id", "pages", words)
-    on_page = F.slice("words", F.col("page") * _PAGE_WORDS + 1, _PAGE_WORDS)
+    on_page = F.slice("words", F.col("page") * PAGE_WORDS + 1, PAGE_WORDS)
     return sources.withColumn("page", F.explode("pages")).select(
         F.col("doc_id").alias("source_id"),
         "page",
@@ -214,14 +247,14 @@ def _pages(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _remove(rules: PassageRules, batches: Batches) -> Batches:
+def _remove(batches: Batches) -> Batches:
     word_and_space = re.compile(rf"{_WORD}\s*".encode())
     for chunk in chunks(batches):
         results = []
-        for doc_id, text, chains, pages in rows_of(chunk):
+        for doc_id, text, found in zip(*chunk.to_pydict().values()):
             raw = text.encode()
-            words = raw.lower().split()
-            passages = [] if chains is None else _passages(rules, words, chains, pages)
+            words = raw.split()
+            passages = _outermost(tuple(passage.values()) for passage in found or ())
             n_removed = 0
             if passages:
                 spelled = word_and_space.findall(raw)
@@ -235,11 +268,16 @@ def _remove(rules: PassageRules, batches: Batches) -> Batches:
 
 
 def _passages(rules: PassageRules, words: list[bytes], chains, pages) -> list[tuple]:
-    """The aligned passages of one document in order, but for those that lie within another."""
+    """The aligned passages of one document."""
     page_words = {
         (page["source_id"], page["page"]): page["words"].lower().split() for page in pages
     }
     found = (passage for chain in chains for passage in _align(rules, words, page_words, **chain))
+    return _outermost(found)
+
+
+def _outermost(found: Iterator[tuple]) -> list[tuple]:
+    """The passages in order, but for those that lie within another."""
     outermost = []
     for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], passage[2:])):
         if not outermost or passage[1] > outermost[-1][1]:
@@ -256,7 +294,7 @@ def _align(
     last_page: int,
     matches: np.ndarray,
 ) -> Iterator[tuple]:
-    excerpt, skipped = [], first_page * _PAGE_WORDS
+    excerpt, skipped = [], first_page * PAGE_WORDS
     for page in range(first_page, last_page + 1):
         excerpt += page_words.get((source_id, page), ())
     chain = [Match(*match) for match in (matches.reshape(-1, 3) - [0, skipped, 0]).tolist()]

@@ -74,6 +74,41 @@ def test_a_passage_whose_short_parts_all_occur_earlier(spark):
     assert {n: row["n_removed"] for n, row in rows.items() if row["n_removed"]} == {38: 50}
 
 
+def test_an_edited_passage_whose_parts_all_occur_earlier(spark):
+    texts, expected = [], {}
+    # The parts are too short to be passages, or one is and leaves the rest, or they are tiny.
+    for stem, parts, edits in (
+        ("p", [(0, 38), (32, 70)], [35]),
+        ("q", [(0, 45), (42, 70)], [46, 60]),
+        ("r", [(start, start + 12) for start in range(59)], [9, 19, 29, 39, 49, 59]),
+    ):
+        whole = numbered(stem, 70)
+        texts += [" ".join(whole.split()[start:end]) for start, end in parts]
+        texts += [whole, edited(whole, edits, stem)]
+        expected[len(texts) - 1] = 70
+    # Here the parts come earlier in the source itself.
+    words = numbered("s", 70).split()
+    scattered = (f"{' '.join(words[n : n + 12])} {prose(n, 60)}" for n in reversed(range(59)))
+    texts += [" ".join([*scattered, *words]), edited(" ".join(words), [35], "s")]
+    expected |= {0: 0, 1: 0, 2: 0, len(texts) - 2: 0, len(texts) - 1: 70}
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {n: rows[n]["n_removed"] for n in expected} == expected
+    assert [tuple(found.values()) for found in rows[3]["passages"]] == [(0, 70, 2, 0, 70, 69 / 70)]
+
+
+def test_the_source_is_found_among_many_holders_of_its_parts(spark):
+    words = numbered("p", 70).split()
+    parts = [" ".join(words[:38]), " ".join(words[32:])]
+    texts = [f"{numbered(f'a{n}x', 9)} {parts[n % 2]} {numbered(f'z{n}x', 9)}" for n in range(200)]
+    texts[120] = " ".join(words)
+    texts += [f"b{n} {edited(texts[120], [35], n)} y{n}" for n in range(60)]
+    with hot_from(spark, 40):
+        rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    kept = [*texts[:200], *(f"b{n} y{n}" for n in range(60))]
+    assert [rows[n]["text"] for n in range(260)] == kept
+    assert {found["source_id"] for row in rows.values() for found in row["passages"]} == {120}
+
+
 def test_a_passage_that_all_documents_have_and_periodic_copies(spark):
     texts = [f"a{n} {numbered('p', 55)} z{n}" for n in range(300)] + ["la " * 3000] * 2
     with hot_from(spark, 40):
