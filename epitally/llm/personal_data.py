@@ -6,7 +6,9 @@ pattern is as good as the tokens that it matches, and a token as its best patter
 trusted pattern matches are personal data wherever they occur, and seed the next round.
 """
 
+import logging
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from epitally.functions.measures import total
 from epitally.llm.corpus import broadcast_if_few, store, whole_text
 from epitally.operators.skew import join_salted
 
+log = logging.getLogger(__name__)
+
 # The forms of the seeds. The look-behinds and possessive repeats change no match; they keep the
 # search linear, and off the stack, in very long runs of letters or digits.
 SEED_PATTERNS = {
@@ -45,10 +49,13 @@ _SETTLED = 0.01
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """Patterns are trusted from `min_confidence` on, for up to `max_rounds` rounds of discovery."""
+    """Patterns are trusted from `min_confidence` on, and discovery goes on until it has settled.
+
+    If `max_rounds` is set and ends it before that, a warning is logged.
+    """
 
     min_confidence: float = 0.75
-    max_rounds: int = 4
+    max_rounds: int | None = None
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -246,7 +253,8 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     support, against = F.sum(belief).cast("double"), F.sum((1 - belief) * doubt).cast("double")
 
     known, mass = unknown.select("instance", F.lit(0.0).alias("confidence")).limit(0), 0.0
-    for _ in range(bootstrap.max_rounds):
+    # Confidences only rise and stay below 1, so they settle.
+    for _ in islice(count(), bootstrap.max_rounds):
         trusted = (
             join_salted(edges, known, ["instance"], "left", n_rows=n_edges)
             .groupBy("pattern")
@@ -258,4 +266,9 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         mass_before, mass = mass, float(known.agg(total(confidence)).first()[0])
         if mass - mass_before <= min(_SETTLED * n_known, bootstrap.min_confidence / 2):
             break
+    else:
+        log.warning(
+            "Discovery had not settled at max_rounds=%d; identifiers may be missed",
+            bootstrap.max_rounds,
+        )
     return known

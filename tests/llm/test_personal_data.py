@@ -81,6 +81,18 @@ def test_discoveries_teach_further_patterns(spark):
     assert endings(Bootstrap()) == [first, "Signed: [IDENTIFIER]", "Ask [IDENTIFIER].", *untouched]
 
 
+def test_discovery_follows_a_long_trail_to_its_end_or_warns(spark, caplog):
+    # Made-up handles: each cue word is shared by one group and the next, which is half as large.
+    groups = [[f"user{n}@example.org" for n in range(512)]]
+    groups += [[f"kim_{step}x{n}" for n in range(256 >> step)] for step in range(5)]
+    cues = zip(["contact", "signed", "ask", "thanks", "from"], groups, groups[1:])
+    docs = documents(spark, [f"{cue} {value}" for cue, old, new in cues for value in old + new])
+    assert all(row["spans"] for row in records(find_personal_data(docs)))
+    assert "not settled" not in caplog.text
+    find_personal_data(docs, Bootstrap(max_rounds=1))
+    assert "not settled" in caplog.text
+
+
 def test_overlapping_spans_are_redacted_in_every_row(spark):
     rows = [(None, "𝄞 +1 10.20.30.40 é", 0), (1, "a@b.c!", 0), (1, "a@b.c!", 0), (1, "no", 0)]
     docs = frame_of(spark, "doc_id long, text string, n_chars long", rows)
