@@ -142,14 +142,42 @@ def align(
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:
-    """The fewest insertions, deletions and replacements that turn `a` into `b`."""
-    fronts = enumerate(_wavefronts(a, b))
-    return next(n_edits for n_edits, front in fronts if front.get(len(b) - len(a)) == len(a))
+    """The fewest insertions, deletions and replacements that turn `a` into `b`.
+
+    A column of the usual table is held as two bit vectors: where it rises and falls (Myers, 1999).
+    """
+    places, everywhere = _places_as_bits(a), (1 << len(a)) - 1
+    rises, falls = everywhere, 0
+    for word in b:
+        met = places.get(word, 0) | falls
+        level = ((met & rises) + rises ^ rises) | met
+        grown, shrunk = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (shrunk | ~(level | grown)) & everywhere, grown & level & everywhere
+    return len(b) + rises.bit_count() - falls.bit_count()
+
+
+def most_equal(a: Sequence, b: Sequence) -> int:
+    """The length of the longest common subsequence, by bit vectors (Crochemore et al., 2001)."""
+    places, everywhere = _places_as_bits(a), (1 << len(a)) - 1
+    unused = everywhere
+    for word in b:
+        if met := unused & places.get(word, 0):
+            unused = (unused + met | unused - met) & everywhere
+    return len(a) - unused.bit_count()
+
+
+def _places_as_bits(words: Sequence) -> dict:
+    places = {}
+    for place, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << place
+    return places
 
 
 def _extend(a: Sequence, b: Sequence, edit_cost: float) -> tuple[int, int, int]:
     """The lengths of the best-scoring prefixes of `a` and `b`, and the edits between them."""
     best, top = (0, 0, 0), 0
+    if set(a[: _PATIENCE + 1]).isdisjoint(b[: _PATIENCE + 1]):
+        return best
     for n_edits, front in zip(count(), _wavefronts(a, b)):
         for diagonal, reached in front.items():
             score = reached + max(diagonal, 0) - (1 + edit_cost) * n_edits

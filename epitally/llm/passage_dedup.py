@@ -110,7 +110,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     chains = shared.where(F.col("source_id").isNotNull()).drop("seeds")
 
     first, n_first = store(_aligned(rules, texts, chains), "passages")
-    chains, n_further = store(further_chains(rules, texts, seeds, first), "chains")
+    chains = further_chains(rules, texts, seeds, broadcast_if_few(first, n_first))
+    chains, n_further = store(chains, "chains")
     passages = first
     if n_further:
         further, _ = store(_aligned(rules, texts, chains), "passages")

@@ -4,6 +4,9 @@ The first occurrences of a passage's seeds may be scattered over documents that
 part of it. So a seed that is still outside every passage meets its other holders, each with the
 words around it, and is aligned with one after the other until a passage takes it in. The filters on
 the way lose no passage of `rules.words` aligned words.
+
+A text that repeats a word or a phrase has the same seed again and again. Such neighbours form one
+place, with the words around them all, so two runs are compared once and not seed by seed.
 """
 
 import math
@@ -46,6 +49,8 @@ SEED = pa.struct(
 # How many places of one seed form a block, and how many places a task holds at a time. All blocks
 # of a seed meet, so neither bears on what is compared.
 _BLOCK_PLACES, _BUCKET_PLACES = 2048, 10_000
+# The seeds of one place start within this many words, so that their offsets are the bits of a long.
+_PLACE_WORDS = 63
 
 
 def chain_row(rules: "PassageRules", doc_id: int, source_id: int, chain: list[Match]) -> tuple:
@@ -64,20 +69,24 @@ def further_chains(rules: "PassageRules", texts: DataFrame, seeds: DataFrame, pa
     holding = join_lookup(seeds.select("doc_id", F.inline("seeds")), asked, "key")
     holding = holding.where(F.col("doc_id") < F.col("last_doc")).select(*asking.columns)
     both = asking.withColumn("asks", F.lit(True)).union(holding.withColumn("asks", F.lit(False)))
-    places, n_places = store(_in_tiles(store(both, "seed-places")[0]), "seed-tiles")
+    places, _ = store(_places(both), "seed-places")
+    places, n_places = store(_in_tiles(places), "seed-tiles")
 
     listed = places.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "asks", "tile")).alias("places")
+        F.collect_list(F.struct("start", "offsets", "asks", "tile")).alias("places")
     )
+    involved = broadcast_if_few(*store(places.select("doc_id").distinct(), "placed-ids"))
     contexts = map_batches(
-        texts.join(broadcast_if_few(listed, n_places), "doc_id"),
+        texts.join(involved, "doc_id", "left_semi").join(listed.hint("merge"), "doc_id"),
         partial(_contexts, rules),
-        "doc_id long, start int, asks boolean, tile long, words binary",
+        "doc_id long, start int, offsets long, asks boolean, tile long, words binary",
     )
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(8 * n_partitions, math.ceil(n_places / _BUCKET_PLACES))
     found = (
         contexts.withColumn("bucket", F.pmod("tile", F.lit(n_buckets)))
+        # Buckets take long for their few bytes, so Spark must not merge them by size.
+        .repartition(max(n_partitions, math.ceil(n_places / _BUCKET_PLACES)), "bucket")
         .groupBy("bucket")
         .applyInArrow(
             lambda bucket: _search(rules, bucket), from_arrow_schema(CHAINS).add("start", "integer")
@@ -123,6 +132,18 @@ def _open_seeds(rules: "PassageRules", batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["doc_id", "start", "key"])
 
 
+def _places(seeds: DataFrame) -> DataFrame:
+    """Neighbouring equal seeds as one row: the first `start`, and `offsets` from it as bits."""
+    start = F.col("start")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), start % _PLACE_WORDS)
+    offsets = F.call_function("shiftright", F.bit_or(bit), F.min(start) % _PLACE_WORDS)
+    return (
+        seeds.groupBy("doc_id", "key", "asks", F.floor(start / _PLACE_WORDS).alias("cell"))
+        .agg(F.min(start).alias("start"), offsets.alias("offsets"))
+        .drop("cell")
+    )
+
+
 def _in_tiles(places: DataFrame) -> DataFrame:
     """Each place once per `tile`, in which a block of a seed's askers meets one of its holders."""
     size, asks = min(_BLOCK_PLACES, hot_key_rows(places.sparkSession)), F.col("asks")
@@ -137,27 +158,32 @@ def _in_tiles(places: DataFrame) -> DataFrame:
     return (
         join_lookup(places, blocks, "key")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_other - 1)))
-        .select("doc_id", "start", "asks", tile.alias("tile"))
+        .select("doc_id", "start", "offsets", "asks", tile.alias("tile"))
     )
 
 
 def _contexts(rules: "PassageRules", batches: Batches) -> Batches:
     """Each place with the hashes of the `words` within its reach, and 0 beyond the text's ends."""
-    offsets = np.arange(-rules.reach, rules.seed_words + rules.reach)
+    width = 2 * rules.reach + rules.seed_words
     for chunk in chunks(batches):
         words = find_words(pc.ascii_lower(chunk["text"]))
+        firsts = words.firsts + rules.reach * np.arange(len(chunk))
+        padded = np.zeros(len(words.hashes) + rules.reach * (len(chunk) + 1), np.uint32)
         hashes = arrays.scramble(words.hashes).astype(np.uint32) | np.uint32(1)
+        padded[arrays.ranges(firsts + rules.reach, words.counts)] = hashes
         rows, places = _flatten(chunk["places"])
         for first in range(0, len(rows), _BUCKET_PLACES):
             part = slice(first, first + _BUCKET_PLACES)
-            own, around = rows[part], places["start"][part, None] + offsets
-            inside = (around >= 0) & (around < words.counts[own, None])
-            contexts = hashes.take(words.firsts[own, None] + around, mode="clip") * inside
+            starts = firsts[rows[part]] + places["start"][part]
+            contexts = [
+                padded[start : start + width + offsets.bit_length() - 1].tobytes()
+                for start, offsets in zip(starts.tolist(), places["offsets"][part].tolist())
+            ]
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"].take(own),
+                    "doc_id": chunk["doc_id"].take(rows[part]),
                     **arrays.take(places, part),
-                    "words": pa.array(map(np.ndarray.tobytes, contexts), pa.binary()),
+                    "words": pa.array(contexts, pa.binary()),
                 }
             )
 
@@ -169,29 +195,37 @@ def _grams(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def _search(rules: "PassageRules", bucket: pa.Table) -> pa.Table:
-    """For each asking place, the chain with the earliest holder in its tile that takes it in."""
+    """For each asking seed, the chain with the earliest holder in its tile that takes it in."""
     bucket = bucket.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     ids, starts, asks, tiles = (bucket[n].to_numpy() for n in ("doc_id", "start", "asks", "tile"))
-    spelled = bucket["words"].to_pylist()
-    words = np.frombuffer(b"".join(spelled), np.uint32).reshape(len(ids), -1)
+    spelled, asked = bucket["words"].to_pylist(), (bucket["offsets"].to_numpy() * asks).tolist()
     # The earliest of equal contexts stands for them all: as a source, and in what it aligns with.
     alike = {}
-    for row, context in enumerate(zip(asks.tolist(), tiles.tolist(), spelled)):
+    for row, context in enumerate(zip(asked, tiles.tolist(), spelled)):
         alike.setdefault(context, []).append(row)
-    holders = np.array([rows[0] for (ask, *_), rows in alike.items() if not ask], np.int64)
-    askers = {rows[-1]: rows for (ask, *_), rows in alike.items() if ask}
+    groups = list(alike.values())
+    chosen = np.array([rows[-1] if asks[rows[0]] else rows[0] for rows in groups])
+    n_bytes = max(map(len, spelled))
+    padded = b"".join(spelled[row].ljust(n_bytes, b"\0") for row in chosen)
+    words = np.frombuffer(padded, np.uint32).reshape(len(chosen), -1)
 
     found, grams = [], _grams(words, rules.seed_words)
-    latest = np.array(list(askers), np.int64)
-    for asker, sources in _candidates(rules, words, grams, ids, tiles, latest, holders):
-        for source in sources:
-            if chain := _chain_around(rules, words[[asker, source]], grams[[asker, source]]):
-                for row in askers[asker]:
-                    if ids[source] < ids[row]:
-                        moved = np.add(chain, [*(starts[[row, source]] - rules.reach), 0])
-                        placed = [Match(*match) for match in moved.tolist()]
-                        pair = ids[[row, source]].tolist()
-                        found.append((*chain_row(rules, *pair, placed), int(starts[row])))
+    sides = np.flatnonzero(asks[chosen]), np.flatnonzero(~asks[chosen])
+    for asker, sources in _candidates(rules, words, grams, ids[chosen], tiles[chosen], *sides):
+        offsets = asked[chosen[asker]]
+        seeds = {rules.reach + n for n in range(offsets.bit_length()) if offsets >> n & 1}
+        for source, first, end in sources:
+            within = {seed for seed in seeds if first <= seed <= end - rules.seed_words}
+            both, holder = [asker, source], chosen[source]
+            for chain, taken in _chains_around(rules, words[both], grams[both], within):
+                seeds -= taken
+                for row in groups[asker]:
+                    if ids[holder] < ids[row]:
+                        shifts = (starts[[row, holder]] - rules.reach).tolist()
+                        placed = [Match(*match) for match in np.add(chain, [*shifts, 0]).tolist()]
+                        listed = chain_row(rules, *ids[[row, holder]].tolist(), placed)
+                        found += [(*listed, shifts[0] + seed) for seed in taken]
+            if not seeds:
                 break
     fields = CHAINS.append(pa.field("start", pa.int32()))
     return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
@@ -205,9 +239,11 @@ def _candidates(
     tiles: np.ndarray,
     askers: np.ndarray,
     holders: np.ndarray,
-) -> Iterator[tuple[int, Iterator[int]]]:
+) -> Iterator[tuple[int, Iterator[tuple[int, int, int]]]]:
     """The askers, each with the earlier holders in its tile that share enough for a passage.
 
+    A holder comes with the span of the asker's words that such a passage cannot leave.
+
     An alignment begins and ends with an equal gram, and these are too far apart to lie in one short
     window. So the window that is dearest to look up, such as a licence line, need not be.
     """
@@ -237,14 +273,17 @@ def _candidates(
     # Each edit breaks at most one of the pairs of neighbours among the equal words.
     pairs, min_pairs = _grams(words, 2), 2 * rules.min_equal - rules.words - 1
 
-    def promising(asker: int, earlier: np.ndarray) -> Iterator[int]:
+    def promising(asker: int, earlier: np.ndarray) -> Iterator[tuple[int, int, int]]:
         # One of the first usually settles it, so the others are sifted only when they are needed.
         for sources in filter(len, np.split(earlier, [16, 256])):
             sources = sources[_among(pairs[sources], pairs[asker]).sum(1) >= min_pairs]
             shared = _among(grams[sources], grams[asker])
             sources = sources[columns[-1] - shared[:, ::-1].argmax(1) - shared.argmax(1) >= apart]
             if len(sources):
-                yield from sources[_may_align(rules, words[asker], words[sources])]
+                for row, first, end in _dense_spans(rules, words[asker], words[sources]):
+                    own, source = words[asker, first:end].tolist(), words[sources[row]].tolist()
+                    if chaining.most_equal(own, source) >= rules.min_equal:
+                        yield sources[row], first, end
 
     for asker, first, count in zip(askers, firsts, counts):
         if count.any():
@@ -253,16 +292,50 @@ def _candidates(
             yield asker, promising(asker, sources[ids[sources] < ids[asker]])
 
 
-def _may_align(rules: "PassageRules", words: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """Which sources have a local alignment that scores at least what the poorest passage would."""
-    gain, sources = np.int32(math.ceil(rules.edit_cost)), np.ascontiguousarray(sources.T)
-    places = np.arange(len(sources), dtype=np.int32)[:, None]
-    scores, best = np.zeros((2, len(sources) + 1, sources.shape[1]), np.int32)
-    for word in words[words != 0]:
-        reached = np.maximum(scores[:-1] + (sources == word) * (gain + 1), scores[1:]) - 1
-        scores[1:] = np.maximum.accumulate(np.maximum(reached, 0) + places) - places
-        np.maximum(best, scores, out=best)
-    return best.max(0) >= gain * rules.min_equal - (rules.words - rules.min_equal)
+def _dense_spans(
+    rules: "PassageRules", words: np.ndarray, sources: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """The sources that have enough of the words around a place, each with the span they lie in.
+
+    A word that the other text lacks is an edit in any alignment, so many of them end a passage.
+    Within the span, a word is equal at most as often as both texts have it.
+    """
+    known, spelling = np.unique(words, return_inverse=True)
+    entries = np.searchsorted(known, sources).clip(max=len(known) - 1)
+    is_known = (known[entries] == sources) & (sources != 0)
+    cells = (np.arange(len(sources))[:, None] * len(known) + entries)[is_known]
+    held = np.bincount(cells, minlength=len(sources) * len(known)).reshape(len(sources), -1)
+    rows = np.flatnonzero(np.minimum(held, np.bincount(spelling)).sum(1) >= rules.min_equal)
+    if not len(rows):
+        return
+
+    grams = _grams(words[None], rules.seed_words)[0, rules.reach : rules.reach + _PLACE_WORDS]
+    last_seed = rules.reach + np.flatnonzero(grams == grams[0])[-1]
+    shared = held[rows][:, spelling] > 0
+    gains = np.where(shared, 1, -math.floor(rules.edit_cost))
+    after = gains.cumsum(1)
+    before = after - gains
+    opens = shared & (before <= after[:, rules.reach :].max(1, keepdims=True))
+    closes = shared & (after >= before[:, : last_seed + 1].min(1, keepdims=True))
+    firsts, ends = opens.argmax(1), len(words) - closes[:, ::-1].argmax(1)
+
+    so_far = np.zeros((len(words) + 1, len(known)), np.int32)
+    np.cumsum(words[:, None] == known, 0, out=so_far[1:])
+    usable = np.minimum(held[rows], so_far[ends] - so_far[firsts])
+    in_span = is_known[rows] & (np.take_along_axis(usable, entries[rows], 1) > 0)
+    enough = (usable.sum(1) >= rules.min_equal) & _has_dense_run(rules, in_span)
+    columns = np.arange(len(words))
+    shared &= (columns >= firsts[:, None]) & (columns < ends[:, None])
+    enough &= _has_dense_run(rules, shared)
+    yield from zip(rows[enough].tolist(), firsts[enough].tolist(), ends[enough].tolist())
+
+
+def _has_dense_run(rules: "PassageRules", marked: np.ndarray) -> np.ndarray:
+    """Which rows would hold a passage if all their marked words were equal ones."""
+    ranks, n = np.arange(marked.shape[1]), rules.min_equal
+    scores = ranks - math.floor(rules.edit_cost) * (np.argsort(~marked, 1, kind="stable") - ranks)
+    least = np.minimum.accumulate(scores, 1)[:, : len(ranks) - n + 1]
+    return ((scores[:, n - 1 :] + 1 >= least) & (ranks[n - 1 :] < marked.sum(1)[:, None])).any(1)
 
 
 def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -270,24 +343,46 @@ def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return (known.take(np.searchsorted(known, hashes), mode="clip") == hashes) & (hashes != 0)
 
 
-def _chain_around(rules: "PassageRules", words: np.ndarray, grams: np.ndarray) -> list[Match]:
-    """A chain between two contexts that aligns to a passage with the seed in it, if any."""
-    starts, source_starts = np.nonzero((grams[0, :, None] == grams[1]) & (grams[1] != 0))
-    spans = {"shift": source_starts - starts, "start": starts, "end": starts + rules.seed_words}
-    merged = zip(*(column.tolist() for column in arrays.merge_spans(spans, ["shift"]).values()))
-    matches = [Match(start, start + shift, end - start) for shift, start, end in merged]
+def _matches(rules: "PassageRules", grams: np.ndarray) -> list[Match]:
+    """The longest runs of equal grams between two contexts, diagonal by diagonal."""
+    equal = np.zeros((grams.shape[1] + 2,) * 2, bool)
+    inner = equal[1:-1, 1:-1]
+    inner[:] = (grams[0, :, None] == grams[1]) & (grams[1] != 0)
+
+    def without(neighbours: np.ndarray) -> list[tuple[int, int]]:
+        starts, source_starts = np.divmod(np.flatnonzero(inner & ~neighbours), len(inner))
+        return sorted(zip((source_starts - starts).tolist(), starts.tolist()))
+
+    return [
+        Match(first, first + shift, last - first + rules.seed_words)
+        for (shift, first), (_, last) in zip(without(equal[:-2, :-2]), without(equal[2:, 2:]))
+    ]
+
+
+def _chains_around(
+    rules: "PassageRules", words: np.ndarray, grams: np.ndarray, seeds: set[int]
+) -> Iterator[tuple[list[Match], set[int]]]:
+    """Chains between two contexts that align to passages, each with the `seeds` it takes in."""
+    if not seeds:
+        return
+    left, matches = set(seeds), _matches(rules, grams)
+
+    def take(start: int, end: int) -> set[int]:
+        taken = {seed for seed in left if start <= seed <= end - rules.seed_words}
+        left.difference_update(taken)
+        return taken
+
     # A long match needs no alignment, which spares texts that repeat one word their many chains.
-    around = (m for m in matches if m.start <= rules.reach <= m.end - rules.seed_words)
-    longest = max(around, key=lambda match: match.length, default=None)
-    if longest and longest.length >= rules.min_equal:
-        return [longest]
+    for match in sorted(matches, key=lambda match: -match.length):
+        if match.length >= rules.min_equal and (taken := take(match.start, match.end)):
+            yield [match], taken
+    if not left:
+        return
 
     # What lies beyond the ends of two texts is not equal.
     own, source = [word or None for word in words[0].tolist()], words[1].tolist()
     for chain in chaining.chains(sorted(matches), rules.gap_cost, rules.min_equal):
-        if sum(match.length for match in chain) >= rules.min_seeded:
+        if left and sum(match.length for match in chain) >= rules.min_seeded:
             for found in chaining.align(chain, own, source, rules.edit_cost, rules.min_equal):
-                has_seed = found.start <= rules.reach <= found.end - rules.seed_words
-                if has_seed and found.n_equal >= rules.min_equal:
-                    return chain
-    return []
+                if found.n_equal >= rules.min_equal and (taken := take(found.start, found.end)):
+                    yield chain, taken

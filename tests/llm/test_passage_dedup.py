@@ -3,7 +3,8 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
-from epitally.llm.chaining import Match, chain_scores, edit_distance
+from epitally.llm import passage_sources
+from epitally.llm.chaining import Match, chain_scores, edit_distance, most_equal
 from epitally.llm.passage_dedup import remove_repeated_passages
 from tests.llm.support import (
     ODD_TEXTS_BY_ID,
@@ -46,6 +47,16 @@ def test_edit_distance(a, b):
     assert edit_distance(a, b) == row[-1]
 
 
+@given(LETTERS, LETTERS)
+def test_most_equal_is_the_longest_common_subsequence(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        above, row = row, [0]
+        for place, y in enumerate(b):
+            row.append(max(above[place] + (x == y), above[place + 1], row[-1]))
+    assert most_equal(a, b) == row[-1]
+
+
 def test_exact_edited_and_reordered_passages_go_and_the_rest_stays(spark):
     first, second = numbered("p", 60), numbered("q", 300)
     fuzzy = edited(first, [12, 24, 47]).replace("p33 ", "").replace("p40", "p40 extra").upper()
@@ -117,6 +128,24 @@ def test_a_passage_that_all_documents_have_and_periodic_copies(spark):
     assert [rows[n]["text"] for n in range(302)] == kept
 
 
+def test_runs_of_one_word_meet_as_runs_and_their_source_is_found(spark, monkeypatch):
+    store, n_stored = passage_sources.store, {}
+
+    def counting(frame, purpose):
+        stored, n_stored[purpose] = store(frame, purpose)
+        return stored, n_stored[purpose]
+
+    monkeypatch.setattr(passage_sources, "store", counting)
+    # The stuttering texts are made up for the test.
+    texts = [f"a{n} " * 9 + ("of ", "the ")[n % 2] * 30 + f"z{n} " * 9 for n in range(40)]
+    texts += ["b " + "of " * 24 + "the " * 25 + "y", "c " + "of " * 22 + "the " * 21 + "x"]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [rows[n]["text"] for n in range(42)] == [*texts[:41], "c x"]
+    assert [tuple(found.values()) for found in rows[41]["passages"]] == [(1, 44, 40, 3, 46, 1.0)]
+    # Each of the 44 runs, and of the four seeds that span two runs, asks once and holds once.
+    assert n_stored["seed-tiles"] <= 2 * (44 + 4)
+
+
 def test_odd_rows(spark):
     rows = remove_repeated_passages(odd_documents(spark)).select("doc_id", "text").collect()
     assert sorted(map(tuple, rows)) == sorted((ODD_TEXTS_BY_ID | {2**62: ""}).items())
