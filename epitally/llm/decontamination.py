@@ -2,7 +2,8 @@
 
 An item is indexed by its anchors: so many of its heaviest shingles that the others cannot reach the
 threshold. Documents are fingerprinted at every word, so each copy that reaches it meets an anchor,
-however it was shortened or edited. All stretches around such a place are then weighed exactly.
+however it was shortened or edited. The fingerprints alone choose the candidates: all stretches
+around a window within the Hamming radius of an anchor. These are then weighed exactly.
 The documents are scanned where they lie; only candidates are shuffled.
 """
 
@@ -81,7 +82,7 @@ def _find(
     item_radius, text_radius, n_scans = _plan(n_anchors, radius, index_entries)
 
     index, probes = _index(anchors, item_radius), _probes(texts, text_radius)
-    scan = F.pmod(F.xxhash64("item", "shingle"), F.lit(n_scans))
+    scan = F.pmod(F.xxhash64("item", "item_fingerprint"), F.lit(n_scans))
     parts = (_candidates(probes, index.where(scan == number), radius) for number in range(n_scans))
     weights = broadcast_if_few(weights.drop("words"), n_weights)
     return _verify(reduce(DataFrame.union, parts), weights, threshold)
@@ -159,7 +160,7 @@ def _anchors(weights: DataFrame, threshold: float) -> DataFrame:
 
 def _fingerprinted(windows: DataFrame) -> DataFrame:
     sized = windows.withColumn("size", F.lit(SHINGLE_WORDS))
-    return simhash.with_fingerprints(sized, SHINGLE_WORDS)
+    return simhash.with_fingerprints(sized, SHINGLE_WORDS, ordered=True)
 
 
 def _index(anchors: DataFrame, radius: int) -> DataFrame:
@@ -167,7 +168,6 @@ def _index(anchors: DataFrame, radius: int) -> DataFrame:
         "key",
         F.col("owner").alias("item"),
         F.col("fingerprint").alias("item_fingerprint"),
-        _shingle(F.col("start")).alias("shingle"),
         "span",
     )
 
@@ -179,7 +179,7 @@ def _probes(texts: DataFrame, radius: int) -> DataFrame:
 
 
 def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """The words of all the stretches around each anchor in a text, from word `first` on.
+    """The words around each window within `radius` bits of an anchor, from word `first` on.
 
     They are cut on a grid, so that the anchors of one copy give only a few different rows.
     """
@@ -188,8 +188,7 @@ def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     first = F.greatest(start - start % span - span, F.lit(0))
     return (
         probes.join(F.broadcast(index), "key")
-        # As a plain equality the shingle would join the key, and be hashed for every lookup.
-        .where(F.when(distance <= radius, _shingle(start) == F.col("shingle")))
+        .where(distance <= radius)
         .select(
             F.col("owner").alias("doc_id"),
             "item",

@@ -11,12 +11,15 @@ EXACT_RADIUS = N_BLOCKS - 1
 _WORDS_PER_LAYER = 12
 
 
-def with_fingerprints(windows: DataFrame, max_size: int) -> DataFrame:
+def with_fingerprints(windows: DataFrame, max_size: int, ordered: bool = False) -> DataFrame:
     """`windows(owner, words, start, size)` with the 64-bit SimHash of each as `fingerprint`.
 
     `words` holds 64-bit hashes, and a window is the odd number `size` of them from `start` on. Each
     bit of the fingerprint is the majority of that bit. All 64 are counted at once, by layers of
     full adders on whole integers, which Spark compiles to straight-line code.
+
+    If `ordered`, each hash is rotated by its place in the window. Windows are then near only if
+    they have the same words in the same places, and a repeated word cannot outvote the others.
     """
     size, first = F.col("size"), F.col("start")
     # Counts begin so high that exactly a majority carries into the top digit.
@@ -28,6 +31,8 @@ def with_fingerprints(windows: DataFrame, max_size: int) -> DataFrame:
     while unread or any(len(terms) > 1 for terms in digits):
         for offset in unread[:_WORDS_PER_LAYER]:
             word = F.when(size > offset, F.get("words", first + offset))
+            if ordered and offset:
+                word = F.shiftleft(word, offset).bitwiseOR(F.shiftrightunsigned(word, 64 - offset))
             digits[0].append(F.coalesce(word, F.lit(0)))
         del unread[:_WORDS_PER_LAYER]
         names = [[f"d{place}_{n}" for n in range(len(terms))] for place, terms in enumerate(digits)]

@@ -9,7 +9,7 @@ from itertools import product
 from hypothesis import given
 from hypothesis import strategies as st
 
-from epitally.llm import simhash
+from epitally.llm import decontamination, simhash
 from epitally.llm.decontamination import find_benchmark_items, flag_contaminated
 from tests.llm.support import (
     LONG,
@@ -132,6 +132,35 @@ def test_shortened_and_edited_items_are_found_at_every_offset(spark):
     assert_same_rows(find_benchmark_items(docs, benchmark, index_entries=150), expected)
 
 
+def record_candidates(monkeypatch) -> list[set[int]]:
+    """A list that gets the ids of the documents which each later search weighs."""
+    verify, weighed = decontamination._verify, []
+
+    def recording(candidates, *rest):
+        weighed.append({doc_id for (doc_id,) in tuples(candidates.select("doc_id"))})
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(decontamination, "_verify", recording)
+    return weighed
+
+
+def test_the_hamming_radius_decides_which_texts_are_weighed(spark, monkeypatch):
+    item, weighed = "w0 w1 w2 w3 w4", record_candidates(monkeypatch)
+    # The damaged copies are made up for the test.
+    texts = [item, prose("clean", 50), *(edited(item, [n % 5], n) for n in range(200))]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, [item])
+    for radius in (0, 7):
+        assert_same_rows(find_benchmark_items(docs, benchmark, radius=radius), [(0, 0, 1.0, 0)])
+    assert {0} == weighed[0] < weighed[1] and 1 not in weighed[1]
+
+
+def test_repeated_and_shuffled_words_are_not_near_an_item(spark, monkeypatch):
+    item, weighed = "the w1 the w3 the", record_candidates(monkeypatch)
+    docs = documents(spark, [item, "the " * 50, "w3 the the the w1"])
+    assert_same_rows(find_benchmark_items(docs, benchmark_of(spark, [item])), [(0, 0, 1.0, 0)])
+    assert weighed == [{0}]
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG.split()[-12:])
     benchmark = benchmark_of(spark, [None, "", "the", ending, ending])
