@@ -13,6 +13,7 @@ import corpus_pipeline
 from epitally.llm import queries
 from epitally.llm.corpus import store
 from tests.llm.support import documents, edited, no_documents, odd_documents, prose, records
+from tests.llm.test_decontamination import record_candidates
 from tests.llm.test_personal_data import plain_seeds
 from tests.llm.test_suffix_dedup import brute_force
 from tests.support import assert_same_rows, load_table, put
@@ -91,3 +92,13 @@ def test_the_digests_of_personal_data(spark, sample_dir, sample_texts):
 def test_the_checksums_of_sharded_texts(spark, sample_dir, sample_texts):
     shards = queries.document_shards(spark, sample_dir).select("doc_id", "text_crc32")
     assert_same_rows(shards, [(n, zlib.crc32(text.encode())) for n, text in sample_texts.items()])
+
+
+def test_decontamination_weighs_near_windows_and_drops_only_copies(spark, tmp_path, monkeypatch):
+    item, weighed = "w0 w1 w2 w3 w4", record_candidates(monkeypatch)
+    put(tmp_path / "benchmark.parquet", pa.table({"item_id": [0], "text": [item]}))
+    # The damaged copies are made up for the test.
+    docs = documents(spark, [item, *(edited(item, [n % 5], n) for n in range(200))])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert_same_rows(kept, docs.where("doc_id > 0"))
+    assert {0} < weighed[0]
