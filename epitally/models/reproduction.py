@@ -22,8 +22,10 @@ from epitally.functions.measures import total
 from epitally.functions.statistics import gamma_quantile
 from epitally.operators.aggregates import latest_per_key
 from epitally.operators.filters import keep_filled
+from epitally.operators.partitions import bounded_tasks, task_count
 from epitally.schemas import COUNTRY
 from epitally.session import Batches, map_batches
+from epitally.storage.scratch import materialize_counted
 
 # A weak prior that is centred on a steady epidemic: mean 1, standard deviation 1.
 PRIOR_SHAPE = PRIOR_RATE = 1.0
@@ -81,6 +83,19 @@ def reproduction_numbers(
     )
 
 
+def _latest_by_area(reports: DataFrame) -> DataFrame:
+    """The latest `cases` of each area and day, with whole areas in tasks of bounded size.
+
+    The calendar bounds an area's days, and all later steps keep to this partitioning.
+    """
+    spark, keys = reports.sparkSession, ["area_id", "date_rep"]
+    stated = keep_filled(reports, *keys).select(*keys, "load_ts", "report_id", "cases")
+    with bounded_tasks(spark, reports.count()):
+        latest = latest_per_key(stated, keys, ["load_ts", "report_id"]).select(*keys, "cases")
+        latest, n_days = materialize_counted(latest, "latest-cases")
+    return latest.repartition(task_count(spark, n_days), "area_id")
+
+
 def _weeks_of_daily_cases(reports: DataFrame) -> DataFrame:
     """Per area and week, the cases of its seven `days`, null where they are unknown.
 
@@ -88,10 +103,7 @@ def _weeks_of_daily_cases(reports: DataFrame) -> DataFrame:
     A first report, a null count and a negative correction say nothing about new cases, and are
     summed as `undated`.
     """
-    stated = keep_filled(reports, "area_id", "date_rep")
-    stated = stated.select("area_id", "date_rep", "load_ts", "report_id", "cases")
-    latest = latest_per_key(stated, ["area_id", "date_rep"], ["load_ts", "report_id"])
-
+    latest = _latest_by_area(reports)
     gap = F.datediff("date_rep", F.lag("date_rep").over(day_order("area_id", "date_rep")))
     datable = F.col("gap").isNotNull() & (F.col("cases") >= 0)
     spans = latest.withColumn("gap", gap).select(

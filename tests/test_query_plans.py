@@ -5,12 +5,13 @@ import re
 import pytest
 
 from epitally.operators.joins import broadcast_if_small
+from epitally.operators.partitions import TASK_ROWS_SETTING
 from epitally.plans.comparison import compare_monthly
 from epitally.plans.quality import latest_per_area_day
 from epitally.queries import comparisons, geography, models, quality, steps, totals, trends
 from epitally.queries.common import case_reports, european
 from epitally.session import scoped_settings
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 # Each of these reads the main feed once, and shuffles no more often than this.
 MAX_SHUFFLES = {
@@ -96,3 +97,12 @@ def test_each_load_of_the_incremental_totals_scans_only_its_own_files(
     assert plans and all(
         re.search(r"PartitionFilters: \[[^]]*load#\d+ = \d", plan) for plan in plans
     )
+
+
+def test_reproduction_numbers_get_more_tasks_as_the_days_grow(spark, sample_dir):
+    days = case_reports(spark, sample_dir).select("area_id", "date_rep").dropna().distinct()
+    with scoped_settings(spark, {TASK_ROWS_SETTING: str(days.count() // 30)}):
+        weeks = models.estimate_reproduction_number(spark, sample_dir)
+    (n_tasks,) = re.findall(r"- Exchange hashpartitioning\(.*, (\d+)\)", plan_of(weeks))
+    assert int(n_tasks) >= 30
+    assert_same_rows(weeks, models.estimate_reproduction_number(spark, sample_dir))
