@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from epitally.operators.partitions import TASK_ROWS_SETTING
 from epitally.plans.quality import validate_reports
 from epitally.plans.subfolders import write_by_continent, write_by_year
-from epitally.session import task_slots
+from epitally.session import scoped_settings, task_slots
 from epitally.sinks.objects import restore_objects
 from epitally.sinks.parquet import append_files
-from epitally.sinks.sizing import sized
+from epitally.sinks.sizing import sized, sized_per_value
 from epitally.sources.tables import read_table
 from tests.support import assert_same_rows, file_rows, frame_of, put
 
@@ -114,3 +115,13 @@ def test_each_branch_gets_full_files_and_a_large_one_several_tasks(spark, tmp_pa
         on_disk = file_rows(tmp_path / f"branch={continent}")
         assert sum(on_disk) == n_rows and len(on_disk) <= math.ceil(n_rows / 50)
         assert max(on_disk) < 1000
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 100_000])
+def test_a_writing_tasks_rows_do_not_grow_with_the_table(spark, n_rows):
+    branch = F.when(F.col("id") < 3, -1).otherwise(F.col("id") % 3)
+    rows = spark.range(n_rows, numPartitions=4).withColumn("branch", branch)
+    with scoped_settings(spark, {TASK_ROWS_SETTING: "2000"}):
+        arranged = sized_per_value(rows, "branch", 500, "id")
+    per_task = [n for _, n in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_rows and max(per_task) < 4400
