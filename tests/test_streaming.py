@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from epitally.errors import NoInputError
 from epitally.plans import jobs
+from epitally.session import task_slots
 from epitally.storage import published
 from epitally.streaming.alerts import IncidenceAlerts
 from epitally.streaming.forwarding import ContinentFilter, DriftingFilter, FirstDeliveries
@@ -189,6 +190,27 @@ def test_learned_columns_widen_and_keep_their_names_across_restarts(spark, folde
     assert_same_rows(job.set_aside.read().select("name"), [("unfit.parquet",)])
 
 
+def test_many_small_arrivals_do_not_get_a_task_each(spark, folders, monkeypatch):
+    n_files = 40 * task_slots(spark)
+    for number in range(n_files):
+        rows = pa.table({"continent_exp": ["Europe"], "cases": [number]})
+        put(Path(folders[0], f"{number}.parquet"), rows)
+    job, queries = DriftingFilter(spark, *folders), []
+    start = job.start
+
+    def recording(**trigger):
+        queries.extend(start(**trigger))
+        return queries
+
+    monkeypatch.setattr(job, "start", recording)
+    job.catch_up()
+    tracker = spark.sparkContext.statusTracker()
+    run = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(queries[0].runId)))
+    stages = (tracker.getStageInfo(stage) for one in run for stage in one.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= n_files / 4
+    assert_same_rows(job.result().select("cases"), [(n,) for n in range(n_files)])
+
+
 def test_a_ledger_compacts_itself_and_is_read_only_near_a_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Ledger, "max_loads", 2)
     ledger = Ledger(spark, str(tmp_path))
