@@ -101,10 +101,15 @@ def aggregate(
     return append_files(compare_monthly(scan.rows, countries), target, batch_size)
 
 
-def dump(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Append every row under `source` to `target` as a line of JSON; return the lines parsed."""
+def dump(
+    spark: SparkSession, source: str, target: str, *, compression: str | None = None
+) -> DataFrame:
+    """Append every row under `source` to `target` as a line of JSON; return the lines parsed.
+
+    The files are plain text, unless a `compression` such as "gzip" is named.
+    """
     rows = scan_prefix(spark, source, FileRules(JOB_SCHEMA, keep_clashes=True)).rows
-    append_json_lines(rows, target)
+    append_json_lines(rows, target, compression)
     return read_json_lines(spark, target, rows.schema)
 
 

@@ -94,9 +94,9 @@ def object_store_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_rows_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report, written as a line of JSON and parsed back."""
+    """Every report, written as a line of JSON to gzipped text files and parsed back."""
     folder = new_folder(spark, "dump")
-    return jobs.dump(spark, table_path(data_dir, "case_reports"), folder)
+    return jobs.dump(spark, table_path(data_dir, "case_reports"), folder, compression="gzip")
 
 
 EUROPEAN_DETAILED_REPORTS_SQL = "SELECT * FROM detailed_reports WHERE continent_exp = 'Europe'"

@@ -12,11 +12,19 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+# One task reads a compressed file whole, so it holds no more lines than this.
+_COMPRESSED_FILE_LINES = 500_000
 
 
-def append_json_lines(frame: DataFrame, folder: str) -> None:
-    """Add one line per row to `folder`. Each line names every column, null ones too."""
-    frame.write.mode("append").options(**_WRITE_OPTIONS).json(folder)
+def append_json_lines(frame: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Add one line per row to `folder`. Each line names every column, null ones too.
+
+    Those names are most of the text, so a `compression` such as "gzip" saves most of the space.
+    """
+    writer = frame.write.mode("append").options(**_WRITE_OPTIONS)
+    if compression:
+        writer = writer.options(compression=compression, maxRecordsPerFile=_COMPRESSED_FILE_LINES)
+    writer.json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

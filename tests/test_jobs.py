@@ -1,5 +1,6 @@
 """The ingest, filter, aggregate and dump jobs, alone and as the daily chain."""
 
+import gzip
 import json
 import time
 from datetime import UTC, datetime
@@ -249,3 +250,13 @@ def test_any_reader_finds_the_current_rows_in_the_logged_folder(spark, url, targ
         (folder,) = run_replacing(spark, url, target)["filtered"].current_folders()
     assert folder in caplog.text
     assert_same_rows(spark.read.parquet(f"{folder}/*.parquet"), EUROPEAN)
+
+
+def test_a_compressed_dump_has_the_same_lines_in_far_fewer_bytes(spark, tmp_path):
+    table = as_table(report(number) for number in range(2000))
+    source, plain, packed = str(put(tmp_path / "a.parquet", table)), tmp_path / "p", tmp_path / "z"
+    jobs.dump(spark, source, str(plain))
+    assert_same_rows(jobs.dump(spark, source, str(packed), compression="gzip"), table)
+    text = b"".join(path.read_bytes() for path in sorted(plain.glob("part-*.json")))
+    zipped = b"".join(path.read_bytes() for path in sorted(packed.glob("part-*.json.gz")))
+    assert gzip.decompress(zipped) == text and 5 * len(zipped) < len(text)
