@@ -16,6 +16,7 @@ from epitally.operators.aggregates import latest_per_key
 from epitally.operators.cleaning import clean_records
 from epitally.operators.filters import keep_listed
 from epitally.operators.joins import broadcast_if_small
+from epitally.operators.partitions import bounded_tasks
 from epitally.operators.skew import flag_unlisted, join_salted
 from epitally.plans.revisions import with_revisions
 from epitally.schemas import (
@@ -132,6 +133,14 @@ def corrected_reports(
 
     Only the areas for which some version of a report names one of the countries are worked on.
     """
+    with bounded_tasks(reports.sparkSession, reports.count() + revisions.count()):
+        current = _revised_near(reports, revisions, codes)
+        repaired = repair_keys(latest_per_area_day(current), territories)
+        return materialize(keep_listed(repaired, COUNTRY, codes), "corrected-reports")
+
+
+def _revised_near(reports: DataFrame, revisions: DataFrame, codes: Collection[str]) -> DataFrame:
+    """The revised reports of the areas that ever name one of the countries, as a stored table."""
     names_one = F.col(COUNTRY).isin(list(codes)) | ascii_upper(F.trim(COUNTRY)).isin(list(codes))
     versions = reports.select("area_id", COUNTRY).union(revisions.select("area_id", COUNTRY))
     per_area = versions.groupBy("area_id").agg(
@@ -144,8 +153,7 @@ def corrected_reports(
         marked = join_salted(rows, areas, ["area_id"], "left", counts=per_area)
         return marked.where(F.col("_concerned") | names_one)
 
-    current = materialize(with_revisions(reports, revisions, concerned), "revised-reports")
-    return keep_listed(repair_keys(latest_per_area_day(current), territories), COUNTRY, codes)
+    return materialize(with_revisions(reports, revisions, concerned), "revised-reports")
 
 
 def stage_losses(
