@@ -1,9 +1,11 @@
 """Finding benchmark items in documents, by SimHash over shingle-sized windows.
 
+A window of a document matches a shingle of an item if their fingerprints lie within the Hamming
+radius, and these matches make up the item's score. So an edited window can count too.
+
 An item is indexed by its anchors: so many of its heaviest shingles that the others cannot reach the
-threshold. Documents are fingerprinted at every word, so each copy that reaches it meets an anchor,
-however it was shortened or edited. The fingerprints alone choose the candidates: all stretches
-around a window within the Hamming radius of an anchor. These are then weighed exactly.
+threshold. Documents are fingerprinted at every word, so each copy that reaches it matches an
+anchor. The stretches around such a window are candidates, and are matched with all of the item.
 The documents are scanned where they lie; only candidates are shuffled.
 """
 
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.llm import simhash
-from epitally.llm.corpus import broadcast_if_few, store, texts_by_id, whole_text, without
+from epitally.llm.corpus import join_lookup, store, texts_by_id, whole_text, without
 from epitally.operators.skew import join_salted
 
 # A shingle has an odd number of words, so that no bit of its fingerprint is tied.
@@ -36,8 +38,12 @@ def find_benchmark_items(
     Words are runs of letters and digits, in lower case. `similarity` is the share of the item's
     five-word shingles, by weight, that lie in the best stretch, which begins at word `start`. A
     stretch is half as long again as the item, to leave room for inserted words. Shingles that many
-    items have, such as those of a common instruction, weigh less. Of equally good places the first
-    is given. Every item that reaches `threshold` is found, whatever the `radius` of the lookup.
+    items have, such as those of a common instruction, weigh less. Of equally good stretches, the
+    first of those that open with the best match is given. Every item reaching `threshold` is found.
+
+    A shingle lies in a stretch if a window's fingerprint there is within `radius` bits of its own.
+    It counts by the share of its words that the best such window has in place, so nearness alone
+    adds nothing. A greater radius finds more edited copies and loses none.
 
     Texts of any length are searched whole, and null or empty ones contain nothing. Items of under
     five words identify nothing and are ignored; equal items count as one, under their least id.
@@ -77,15 +83,14 @@ def drop_contaminated(
 def _find(
     texts: DataFrame, benchmark: DataFrame, threshold: float, radius: int, index_entries: int
 ) -> DataFrame:
-    weights, n_weights = _shingle_weights(_items(benchmark))
+    weights = _shingle_weights(_items(benchmark))
     anchors, n_anchors = store(_anchors(weights, threshold), "item-windows")
     item_radius, text_radius, n_scans = _plan(n_anchors, radius, index_entries)
 
     index, probes = _index(anchors, item_radius), _probes(texts, text_radius)
     scan = F.pmod(F.xxhash64("item", "item_fingerprint"), F.lit(n_scans))
     parts = (_candidates(probes, index.where(scan == number), radius) for number in range(n_scans))
-    weights = broadcast_if_few(weights.drop("words"), n_weights)
-    return _verify(reduce(DataFrame.union, parts), weights, threshold)
+    return _verify(reduce(DataFrame.union, parts), weights, threshold, radius)
 
 
 def _plan(n_windows: int, radius: int, index_entries: int) -> tuple[int, int, int]:
@@ -122,8 +127,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return store(items.where(F.size("words") >= SHINGLE_WORDS), "benchmark-items")[0]
 
 
-def _shingle_weights(items: DataFrame) -> tuple[DataFrame, int]:
-    """Each item's distinct shingles, weighted by inverse frequency among the items, and how many.
+def _shingle_weights(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles, fingerprinted and weighted by inverse frequency among items.
 
     `span` is the number of shingles in one of the item's stretches.
     """
@@ -145,7 +150,8 @@ def _shingle_weights(items: DataFrame) -> tuple[DataFrame, int]:
         .select(*listed.columns, weight)
         .withColumn("item_weight", F.sum("weight").over(Window.partitionBy("item")))
     )
-    return store(weighted, "item-shingles")
+    windows = _fingerprinted(weighted.withColumn("start", F.lit(0)), "item").drop("start")
+    return store(windows, "item-shingles")[0]
 
 
 def _anchors(weights: DataFrame, threshold: float) -> DataFrame:
@@ -153,29 +159,30 @@ def _anchors(weights: DataFrame, threshold: float) -> DataFrame:
     lightest_first = Window.partitionBy("item").orderBy("weight", "shingle")
     share = F.sum("weight").over(lightest_first) / F.col("item_weight")
     needed = weights.withColumn("share", share).where(F.col("share") >= threshold)
-    windows = needed.select(F.col("item").alias("owner"), "words", F.lit(0).alias("start"))
-    spans = weights.select(F.col("item").alias("owner"), "span").distinct()
-    return _fingerprinted(windows).join(spans, "owner")
+    return needed.select("item", "fingerprint", "size", "span")
+
 
+def _fingerprinted(windows: DataFrame, owner: str) -> DataFrame:
+    sized = windows.withColumnRenamed(owner, "owner").withColumn("size", F.lit(SHINGLE_WORDS))
+    fingerprinted = simhash.with_fingerprints(sized, SHINGLE_WORDS, ordered=True)
+    return fingerprinted.withColumnRenamed("owner", owner)
 
-def _fingerprinted(windows: DataFrame) -> DataFrame:
-    sized = windows.withColumn("size", F.lit(SHINGLE_WORDS))
-    return simhash.with_fingerprints(sized, SHINGLE_WORDS, ordered=True)
+
+def _within(radius: int) -> Column:
+    """Whether `fingerprint` and `item_fingerprint` differ in at most `radius` bits."""
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
 
 
 def _index(anchors: DataFrame, radius: int) -> DataFrame:
     return simhash.with_keys(anchors, radius).select(
-        "key",
-        F.col("owner").alias("item"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        "span",
+        "key", "item", F.col("fingerprint").alias("item_fingerprint"), "span"
     )
 
 
 def _probes(texts: DataFrame, radius: int) -> DataFrame:
     """A row for each key of the fingerprint of each window of each text."""
-    words = texts.select(F.col("doc_id").alias("owner"), _words(F.col("text")).alias("words"))
-    return simhash.with_keys(_fingerprinted(words.select("*", _starts())), radius)
+    words = texts.select("doc_id", _words(F.col("text")).alias("words"))
+    return simhash.with_keys(_fingerprinted(words.select("*", _starts()), "doc_id"), radius)
 
 
 def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
@@ -183,14 +190,13 @@ def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
 
     They are cut on a grid, so that the anchors of one copy give only a few different rows.
     """
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     start, span = F.col("start"), F.col("span")
     first = F.greatest(start - start % span - span, F.lit(0))
     return (
         probes.join(F.broadcast(index), "key")
-        .where(distance <= radius)
+        .where(_within(radius))
         .select(
-            F.col("owner").alias("doc_id"),
+            "doc_id",
             "item",
             first.alias("first"),
             F.slice("words", first + 1, 3 * span + SHINGLE_WORDS).alias("words"),
@@ -198,32 +204,71 @@ def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def _verify(candidates: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
-    """Slide a stretch over the shingles that a text shares with an item, and keep the best."""
-    start, place, weight = F.col("start"), F.col("place"), F.col("weight")
-    shared = (
-        candidates.distinct()
+def _matches(candidates: DataFrame, weights: DataFrame, radius: int) -> DataFrame:
+    """Each `place` of a candidate with each shingle of its item that is within `radius` bits.
+
+    `n_equal` is the number of the shingle's words that the window there has in place.
+    """
+    start = F.col("start")
+    # A salted join reads the candidates twice, which must not scan the corpus again.
+    stored, _ = store(candidates.distinct(), "candidates")
+    windows = _fingerprinted(stored.select("*", _starts()), "doc_id").select(
+        "doc_id",
+        "item",
+        "fingerprint",
+        (F.col("first") + start).alias("place"),
+        F.slice("words", start + 1, SHINGLE_WORDS).alias("words"),
+    )
+    shingles = weights.withColumnsRenamed({"fingerprint": "item_fingerprint", "words": "wanted"})
+    equal = (F.get("words", offset) == F.get("wanted", offset) for offset in range(SHINGLE_WORDS))
+    return (
+        join_lookup(windows, shingles.drop("size"), "item")
+        .where(_within(radius))
+        .withColumn("n_equal", sum(same.cast("int") for same in equal))
+        .where(F.col("n_equal") > 0)
+        .drop("fingerprint", "item_fingerprint", "words", "wanted")
         .repartition("doc_id", "item")
-        .select("*", _starts())
-        .withColumns({"place": F.col("first") + start, "shingle": _shingle(start)})
-        .select("doc_id", "item", "place", "shingle")
-        .join(weights, ["item", "shingle"])
         .distinct()
     )
-    # A shingle counts once, so a place counts for the stretches that begin after the one before.
-    before = F.lag(place).over(Window.partitionBy("doc_id", "item", "shingle").orderBy(place))
+
+
+def _levels(matches: DataFrame) -> DataFrame:
+    """A row for each `level` up to a match's `n_equal`, with the `weight` that this level adds.
+
+    The distinct levels of a shingle in a stretch add up to its best match there. The levels that
+    all of its matches reach are taken as one.
+    """
+    level, least = F.col("level"), F.col("least")
+    of_shingle = Window.partitionBy("doc_id", "item", "shingle")
+    return (
+        matches.withColumn("least", F.min("n_equal").over(of_shingle))
+        .withColumn("level", F.explode(F.sequence(least, "n_equal")))
+        .withColumn("weight", F.col("weight") * F.when(level == least, least).otherwise(1))
+    )
+
+
+def _verify(candidates: DataFrame, weights: DataFrame, threshold: float, radius: int) -> DataFrame:
+    """Slide a stretch over the windows of a text that match an item, and keep the best."""
+    start, place, weight = F.col("start"), F.col("place"), F.col("weight")
+    shared = _levels(_matches(candidates, weights, radius))
+    # A level counts once, so a place counts for the stretches that begin after the one before.
+    of_level = Window.partitionBy("doc_id", "item", "shingle", "level")
+    before = F.lag(place).over(of_level.orderBy(place))
     enters = F.struct(F.col("since").alias("start"), weight.alias("change"))
     leaves = F.struct(place.alias("start"), (-weight).alias("change"))
-    sweep = Window.partitionBy("doc_id", "item").orderBy(start, F.desc("change"))
+    leaving, n_equal = F.col("change") < 0, F.col("n_equal")
+    sweep = Window.partitionBy("doc_id", "item").orderBy(start, leaving, -n_equal)
     so_far = sweep.rowsBetween(Window.unboundedPreceding, -1)
     scored = (
         shared.withColumn("since", F.greatest(before, place - F.col("span")) + 1)
-        .select("doc_id", "item", "item_id", "item_weight", F.inline(F.array(enters, leaves)))
+        .select(
+            "doc_id", "item", "item_id", "item_weight", n_equal, F.inline(F.array(enters, leaves))
+        )
         .withColumn("weight", F.sum("change").over(so_far))
-        .where(F.col("change") < 0)
-        .withColumn("similarity", weight / F.col("item_weight"))
+        .where(leaving)
+        .withColumn("similarity", weight / (SHINGLE_WORDS * F.col("item_weight")))
     )
-    best_start = F.min_by(start, F.struct(-weight, start)).alias("start")
+    best_start = F.min_by(start, F.struct(-weight, -n_equal, start)).alias("start")
     return (
         scored.where(F.col("similarity") >= threshold)
         .groupBy("doc_id", "item", "item_id")

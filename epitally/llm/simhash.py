@@ -20,8 +20,10 @@ def with_fingerprints(windows: DataFrame, max_size: int, ordered: bool = False)
 
     If `ordered`, each hash is rotated by its place in the window. Windows are then near only if
     they have the same words in the same places, and a repeated word cannot outvote the others.
+    Further columns are kept.
     """
     size, first = F.col("size"), F.col("start")
+    kept = [name for name in windows.columns if name != "owner"]
     # Counts begin so high that exactly a majority carries into the top digit.
     top = max_size.bit_length() - 1
     head_start = F.lit(1 << top) - F.shiftright(size + 1, 1)
@@ -38,9 +40,9 @@ def with_fingerprints(windows: DataFrame, max_size: int, ordered: bool = False)
         names = [[f"d{place}_{n}" for n in range(len(terms))] for place, terms in enumerate(digits)]
         terms = (term.alias(name) for own in zip(digits, names) for term, name in zip(*own))
         owner = _read_twice(F.col("owner")).alias("owner")
-        windows = windows.select(owner, "words", "start", "size", *terms)
+        windows = windows.select(owner, *kept, *terms)
         digits = _add([[F.col(name) for name in own] for own in names], finish=not unread)
-    return windows.select("owner", "words", "start", "size", digits[top][0].alias("fingerprint"))
+    return windows.select("owner", *kept, digits[top][0].alias("fingerprint"))
 
 
 def with_keys(windows: DataFrame, radius: int) -> DataFrame:

@@ -4,8 +4,10 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
 from itertools import product
 
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -16,6 +18,7 @@ from tests.llm.support import (
     ODD_TEXTS_BY_ID,
     documents,
     edited,
+    hot_from,
     no_documents,
     odd_documents,
     prose,
@@ -90,7 +93,7 @@ def test_an_edited_item_is_found_but_not_its_instruction_or_its_shuffled_words(s
 
 
 def best_stretches(texts: list[str], items: list[str]) -> list[tuple]:
-    """What `find_benchmark_items` should give, by weighing every stretch of every text."""
+    """What equal shingles alone reveal, by weighing every stretch of every text."""
 
     def shingles(text: str) -> list[tuple]:
         return list(zip(*(text.split()[offset:] for offset in range(5))))
@@ -126,12 +129,53 @@ def test_shortened_and_edited_items_are_found_at_every_offset(spark):
         for copy, offset in product(copies, range(0, 17 * 7, 7)):
             texts.append(f"{prose(offset, offset)} {' '.join(copy)} {prose('end', offset % 5)}")
     docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
-    expected = best_stretches(texts, items)
+    expected = near_stretches(texts, items)
+    by_pair = {row[:2]: row for row in expected}
+    for row in best_stretches(texts, items):
+        assert by_pair[row[:2]] == row or by_pair[row[:2]][2] > row[2]
     assert len(texts) / 2 < len(expected) < len(texts)
     assert_same_rows(find_benchmark_items(docs, benchmark), expected)
     assert_same_rows(find_benchmark_items(docs, benchmark, index_entries=150), expected)
 
 
+@cache
+def fingerprint(window: tuple[str, ...]) -> int:
+    """The ordered SimHash of a window, by counting bits. The seed is that of Spark's hash."""
+    hashes = [f"{xxhash.xxh64_intdigest(word, seed=42):064b}" for word in window]
+    rotated = [bits[place:] + bits[:place] for place, bits in enumerate(hashes)]
+    return int("".join(max("01", key=votes.count) for votes in zip(*rotated)), 2)
+
+
+def near_stretches(texts: list[str], items: list[str], radius: int = 7) -> list[tuple]:
+    """What `find_benchmark_items` should give, by comparing every window with every shingle."""
+
+    def shingles(text: str) -> list[tuple]:
+        return list(zip(*(text.split()[offset:] for offset in range(5))))
+
+    @cache
+    def matches(window: tuple, item: str) -> Counter:
+        bits = fingerprint(window)
+        near = (s for s in shingles(item) if (fingerprint(s) ^ bits).bit_count() <= radius)
+        return +Counter({s: sum(a == b for a, b in zip(s, window)) for s in near})
+
+    counts, found = Counter(shingle for item in items for shingle in set(shingles(item))), []
+    for item_id, item in enumerate(items):
+        weights = {s: round(1000 * math.log1p(len(items) / counts[s])) for s in shingles(item)}
+        span = len(shingles(item)) + len(item.split()) // 4 * 2
+        for doc_id, text in enumerate(texts):
+            own, scores = [matches(window, item) for window in shingles(text)], []
+            for start in (start for start, opening in enumerate(own) if opening):
+                best = {}
+                for matched in own[start : start + span]:
+                    best |= {s: max(n, best.get(s, 0)) for s, n in matched.items()}
+                weight = sum(weights[s] * n for s, n in best.items())
+                scores.append((weight, max(own[start].values()), -start))
+            weight, _, back = max(scores, default=(0, 0, 0))
+            if (similarity := weight / (5 * sum(weights.values()))) >= 0.75:
+                found.append((doc_id, item_id, similarity, -back))
+    return found
+
+
 def record_candidates(monkeypatch) -> list[set[int]]:
     """A list that gets the ids of the documents which each later search weighs."""
     verify, weighed = decontamination._verify, []
@@ -150,10 +194,34 @@ def test_the_hamming_radius_decides_which_texts_are_weighed(spark, monkeypatch):
     texts = [item, prose("clean", 50), *(edited(item, [n % 5], n) for n in range(200))]
     docs, benchmark = documents(spark, texts), benchmark_of(spark, [item])
     for radius in (0, 7):
-        assert_same_rows(find_benchmark_items(docs, benchmark, radius=radius), [(0, 0, 1.0, 0)])
+        found = find_benchmark_items(docs, benchmark, radius=radius)
+        assert_same_rows(found, near_stretches(texts, [item], radius))
     assert {0} == weighed[0] < weighed[1] and 1 not in weighed[1]
 
 
+def test_near_fingerprints_find_edited_copies_that_equal_shingles_miss(spark):
+    item = prose("item", 38)
+    # The damaged copies are made up for the test.
+    texts = [f"{prose(n, n)} {edited(item, [5 + n % 9, 20 + n % 11], n)}" for n in range(100)]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, [item])
+    near, wider = (near_stretches(texts, [item], radius) for radius in (7, 11))
+    assert 0 == len(near_stretches(texts, [item], 0)) < len(near) < len(wider)
+    assert_same_rows(find_benchmark_items(docs, benchmark), near)
+    with hot_from(spark, 1000):
+        found = find_benchmark_items(docs, benchmark, radius=11, index_entries=100)
+        assert "_part" in plan_of(found)
+        assert_same_rows(found, wider)
+
+
+def test_the_corpus_is_scanned_once_for_each_part_of_the_index(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_verify", lambda candidates, *rest: candidates)
+    items = [prose(f"item {n}", 54) for n in range(20)]
+    docs, benchmark = documents(spark, items), benchmark_of(spark, items)
+    for index_entries, n_scans in ((2000, 1), (1000, 2)):
+        candidates = find_benchmark_items(docs, benchmark, index_entries=index_entries)
+        assert plan_of(candidates).count("bit_count") == n_scans
+
+
 def test_repeated_and_shuffled_words_are_not_near_an_item(spark, monkeypatch):
     item, weighed = "the w1 the w3 the", record_candidates(monkeypatch)
     docs = documents(spark, [item, "the " * 50, "w3 the the the w1"])

@@ -13,7 +13,7 @@ import corpus_pipeline
 from epitally.llm import queries
 from epitally.llm.corpus import store
 from tests.llm.support import documents, edited, no_documents, odd_documents, prose, records
-from tests.llm.test_decontamination import record_candidates
+from tests.llm.test_decontamination import near_stretches, record_candidates
 from tests.llm.test_personal_data import plain_seeds
 from tests.llm.test_suffix_dedup import brute_force
 from tests.support import assert_same_rows, load_table, put
@@ -98,7 +98,21 @@ def test_decontamination_weighs_near_windows_and_drops_only_copies(spark, tmp_pa
     item, weighed = "w0 w1 w2 w3 w4", record_candidates(monkeypatch)
     put(tmp_path / "benchmark.parquet", pa.table({"item_id": [0], "text": [item]}))
     # The damaged copies are made up for the test.
-    docs = documents(spark, [item, *(edited(item, [n % 5], n) for n in range(200))])
+    texts = [item, *(edited(item, [n % 5], n) for n in range(200))]
+    docs, copies = documents(spark, texts), [row[0] for row in near_stretches(texts, [item])]
     kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
-    assert_same_rows(kept, docs.where("doc_id > 0"))
+    assert_same_rows(kept, docs.where(~docs["doc_id"].isin(copies)))
     assert {0} < weighed[0]
+
+
+def test_copies_that_only_near_fingerprints_reveal_are_not_packed(spark, tmp_path):
+    item = prose("item", 38)
+    put(tmp_path / "benchmark.parquet", pa.table({"item_id": [0], "text": [item]}))
+    # The damaged copies are made up for the test.
+    texts = [f"{prose(n, 40)} {edited(item, [10, 25], n)}" for n in range(60)]
+    copies = {row[0] for row in near_stretches(texts, [item])}
+    assert copies and not near_stretches(texts, [item], radius=0)
+    docs = documents(spark, texts).selectExpr("*", "length(text) AS n_chars")
+    for name, stage in corpus_pipeline.STAGES[2:]:
+        docs, _ = store(stage(spark, docs, str(tmp_path)), name)
+    assert_same_rows(docs.select("doc_id"), [(n,) for n in range(60) if n not in copies])
