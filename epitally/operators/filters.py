stream_match_quick_revisions: read each stored report once per batch

Symptom: Matching 5.1 million reports and revisions read 60.7 million rows.
Evidence: A batch's ids were scanned four times, every search for revisions also read the reports and ran them through up to 64 id ranges in turn, new reports entered both joins, and sampling the matches into files ran those joins again.
Fix: The ids are summarised once and shared, each report enters one join, ledger files keep revisions apart from reports, ranges are searched by halving, and the joins end in a shuffle that the sample reuses. Existing ledgers stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 998 -> 660 s, shuffle 3.98 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 2.89 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 621 -> 422 MB; at 6 GB of input CPU 8446 -> 2923 s, shuffle 24.11 -> 21.31 GB, spill 2.62 -> 2.62 GB, read 32.19 -> 16.80 GB, longest task 115 -> 33 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 954 -> 691 s, shuffle 3.98 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.89 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 621 -> 422 MB.

@@ -4,20 +4,19 @@ They compare the stored column itself, never a cleaned form of it, so that Spark
 the Parquet scan. Filter first and clean afterwards.
 """
 
-import operator
-from collections.abc import Collection, Mapping
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
 from heapq import nlargest
-from itertools import chain, pairwise
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from epitally.functions.defaults import column_or_default
+from epitally.operators.spans import Span, value_spans
 
-# Values are summarised in about 2^12 buckets, which are then joined into so many ranges.
-_BUCKET_BITS, _MAX_RANGES = 12, 64
+# A column's spans are joined into at most so many ranges.
+_MAX_RANGES = 64
 
 
 def keep_listed(frame: DataFrame, column: str, values: Collection) -> DataFrame:
@@ -51,21 +50,29 @@ def split_by_value(
     return {tag: keep_equal(frame, column, value) for tag, value in tags.items()}
 
 
-def keep_within_range_of(frame: DataFrame, other: DataFrame, column: str) -> DataFrame:
+def keep_within_range_of(
+    frame: DataFrame, other: DataFrame, column: str, spans: Sequence[Span] | None = None
+) -> DataFrame:
     """The rows whose integer `column` lies in one of a few ranges that cover its values in `other`.
 
     Before a join with `other`, this lets a scan skip the files and pages that cannot match. The
     ranges leave out the widest gaps, so an outlying value costs only its own neighbourhood.
+    A caller that has the `value_spans` of `other` passes them, and saves reading it again.
     """
-    value = F.col(column)
-    least, greatest = other.agg(F.min(value), F.max(value)).first()
-    if least is None:
+    spans = value_spans(other, column) if spans is None else spans
+    if not spans:
         return frame.where(F.lit(False))
-    bucket = F.shiftright(value, max((greatest - least).bit_length() - _BUCKET_BITS, 0))
-    spans = sorted(
-        row[1:] for row in other.groupBy(bucket).agg(F.min(value), F.max(value)).collect()
-    )
-    gaps = ((before[1], after[0]) for before, after in pairwise(spans))
+    gaps = ((before.greatest, after.least) for before, after in pairwise(spans))
     widest = nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
-    edges = [least, *chain.from_iterable(sorted(widest)), greatest]
-    return frame.where(reduce(operator.or_, map(value.between, edges[::2], edges[1::2])))
+    value, least, greatest = F.col(column), spans[0].least, spans[-1].greatest
+    return frame.where(value.between(least, greatest) & _in_no_gap(value, sorted(widest)))
+
+
+def _in_no_gap(value: Column, gaps: Sequence[tuple[int, int]]) -> Column:
+    """Whether `value` avoids the inside of ascending `gaps`. A row meets only a few comparisons."""
+    if not gaps:
+        return F.lit(True)
+    half = len(gaps) // 2
+    below = (value <= gaps[half][0]) & _in_no_gap(value, gaps[:half])
+    above = (value >= gaps[half][1]) & _in_no_gap(value, gaps[half + 1 :])
+    return below | above

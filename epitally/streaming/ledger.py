@@ -1,8 +1,12 @@
 """Tables in which streaming jobs remember reports for good."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epitally.operators.filters import keep_within_range_of
+from epitally.operators.spans import Span
 from epitally.storage.published import PublishedTable
 
 
@@ -22,12 +26,20 @@ class Ledger(PublishedTable):
         if len(self.current_folders()) > self.max_loads:
             self.replace(_in_id_ranges(self.read()))
 
-    def near(self, batch: DataFrame) -> DataFrame:
-        """The rows with the report ids of `batch`, and a few around them."""
-        return keep_within_range_of(self.read(), batch, "report_id")
+    def near(self, batch: DataFrame, spans: Sequence[Span] | None = None) -> DataFrame:
+        """The rows with the report ids of `batch`, and a few around them.
+
+        Given the `spans` of those ids, this does not read `batch`.
+        """
+        return keep_within_range_of(self.read(), batch, "report_id", spans)
 
 
 def _in_id_ranges(rows: DataFrame) -> DataFrame:
     # A report with very many revisions is divided among files by those.
     order = [name for name in ("report_id", "revision_id") if name in rows.columns]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order)
+    if "revision_id" not in order:
+        return ranges.sortWithinPartitions(*order)
+    # Null puts a file's revisions before its reports, so a scan for either skips the other's pages.
+    id_if_report = F.when(F.col("revision_id").isNull(), F.col("report_id"))
+    return ranges.sortWithinPartitions(id_if_report, *order)

@@ -14,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epitally.functions.defaults import zero_if_null
 from epitally.operators.cleaning import clean_records
+from epitally.operators.filters import keep_within_range_of
 from epitally.operators.skew import join_salted
+from epitally.operators.spans import value_spans
 from epitally.plans.revisions import (
     UPSERT,
     VERSION_ORDER,
@@ -148,17 +150,29 @@ class QuickRevisions(StreamingJob):
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
+        # After a stop this may hold the batch itself, which only finds some pairs twice.
+        earlier = self.ledger.read() if self.ledger.exists() else None
         self.ledger.add(events.distinct(), label)
-        if self.matches.has_load(label):
-            return
-        new = self.ledger.read_load(label)
-        stored = self.ledger.near(new)
-        found = self._pairs(new, stored).union(self._pairs(stored, new)).distinct()
+        if not self.matches.has_load(label):
+            self.matches.add(self._new_matches(self.ledger.read_load(label), earlier), label)
+
+    def _new_matches(self, new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """New reports meet all their revisions, and `earlier` reports only the new ones."""
+        if earlier is None:
+            return _each_once(self._pairs(new, new))
+        spans = value_spans(new, "report_id")
+        stored = self.ledger.near(new, spans)
+        earlier = keep_within_range_of(earlier, new, "report_id", spans)
+        most_per_report = max((span.n_rows for span in spans), default=0)
+        pairs = self._pairs(new, stored).union(self._pairs(earlier, new, most_per_report))
+        found = _each_once(pairs)
         if self.matches.exists():
-            found = found.join(self.matches.near(new), "revision_id", "left_anti")
-        self.matches.add(found, label)
+            found = found.join(self.matches.near(new, spans), "revision_id", "left_anti")
+        return found
 
-    def _pairs(self, with_reports: DataFrame, with_revisions: DataFrame) -> DataFrame:
+    def _pairs(
+        self, with_reports: DataFrame, with_revisions: DataFrame, most_per_report: int | None = None
+    ) -> DataFrame:
         is_report = F.col("revision_id").isNull()
         reports = with_reports.where(is_report).select(
             "report_id", F.col("at").alias("load_ts"), zero_if_null("cases").alias("old_cases")
@@ -166,8 +180,14 @@ class QuickRevisions(StreamingJob):
         revisions = with_revisions.where(~is_report).withColumnRenamed("at", "revised_ts")
         new_cases = zero_if_null(F.when(F.col("change_type") == UPSERT, F.col("cases")))
         return (
-            join_salted(revisions, reports, ["report_id"])
+            join_salted(revisions, reports, ["report_id"], n_rows=most_per_report)
             .where(F.col("revised_ts").between(F.col("load_ts"), F.col("load_ts") + self.within))
             .withColumn("cases_change", new_cases - F.col("old_cases"))
             .select(*_MATCH.names)
         )
+
+
+def _each_once(pairs: DataFrame) -> DataFrame:
+    # A later join on the revision shares this shuffle. Spark also samples it to divide the matches
+    # into files, where it would otherwise run the joins behind `pairs` a second time.
+    return pairs.repartition("revision_id").distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epitally.operators.aggregates import group_sum, latest_per_key
 from epitally.operators.filters import keep_equal, keep_filled, keep_listed, keep_within_range_of
 from epitally.operators.joins import cogroup, join_null_safe, key_by
+from epitally.operators.spans import value_spans
 from tests.support import assert_same_rows, frame_of
 
 
@@ -37,6 +38,25 @@ def test_a_range_filter_keeps_both_ends_and_nothing_for_no_rows(left):
     assert keep_within_range_of(left, left.limit(0), "a").isEmpty()
 
 
+@pytest.mark.parametrize("offset", [0, -3000, 10**15])
+def test_an_outlier_costs_a_range_filter_only_its_neighbourhood(spark, offset):
+    wanted = [(offset + n,) for n in (*range(5000, 5200), 7)]
+    other = frame_of(spark, "id long", [(None,), *wanted, *wanted])
+    assert_same_rows(keep_within_range_of(spark.range(offset, offset + 6000), other, "id"), wanted)
+
+
+def test_a_range_filter_loses_no_value_however_scattered(spark):
+    values = [(n,) for n in (*(n**7 for n in range(-300, 300)), -(2**63), 2**63 - 2, 2**63 - 1)]
+    frame = frame_of(spark, "id long", values)
+    assert_same_rows(keep_within_range_of(frame, frame, "id"), values)
+
+
+def test_a_range_filter_given_the_spans_does_not_read_their_frame(spark):
+    spans = value_spans(spark.range(3, 5), "id")
+    unreadable = spark.range(3, 5).where(F.raise_error("read again").isNull())
+    assert_same_rows(keep_within_range_of(spark.range(9), unreadable, "id", spans), [(3,), (4,)])
+
+
 def test_a_group_of_nulls_sums_to_zero(left):
     assert_same_rows(group_sum(left, ["k"], ["a"]), [("x", 3), (None, 3), ("", 0)])
 

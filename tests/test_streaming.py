@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epitally.errors import NoInputError
+from epitally.operators.skew import join_salted
 from epitally.plans import jobs
-from epitally.session import task_slots
+from epitally.session import scoped_settings, task_slots
 from epitally.storage import published
 from epitally.streaming.alerts import IncidenceAlerts
 from epitally.streaming.forwarding import ContinentFilter, DriftingFilter, FirstDeliveries
@@ -152,6 +153,42 @@ def test_a_revision_waits_for_its_report_and_matches_once(spark, folders, tmp_pa
     assert_same_rows(matches.select("revision_id", "cases_change"), [(1, -6), (3, -10)])
 
 
+def test_matching_a_batch_joins_each_report_once(spark, folders, tmp_path, monkeypatch):
+    inbox, work = folders
+    job, joined = QuickRevisions(spark, inbox, str(tmp_path / "revisions"), work), []
+    arrive(job.revision_inbox, revision(1, 8, "upsert", LOADED))
+    process(job, report(7))
+
+    def recording(revisions, reports, *arguments, **options):
+        joined.extend(row.report_id for row in reports.collect())
+        return join_salted(revisions, reports, *arguments, **options)
+
+    monkeypatch.setattr("epitally.streaming.revisions.join_salted", recording)
+    arrive(job.revision_inbox, revision(2, 7, "delete", LOADED), revision(3, 8, "delete", LOADED))
+    assert_same_rows(process(job, report(8)).select("revision_id"), [(1,), (2,), (3,)])
+    assert sorted(joined) == [7, 8]
+
+
+def test_matches_hold_with_nulls_copies_and_an_empty_batch(spark, folders, tmp_path):
+    inbox, work = folders
+    job = QuickRevisions(spark, inbox, str(tmp_path / "revisions"), work)
+    reports = [report(7, cases=None), report(8, load_ts=None), report(9, cases=5)] * 2
+    revisions = [
+        revision(1, 7, "upsert", LOADED, cases=3),
+        revision(2, 8, "upsert", LOADED),
+        revision(3, 9, "upsert", LOADED, cases=None),
+    ] * 2
+    expected = [(1, 7, "upsert", LOADED, LOADED, 3), (3, 9, "upsert", LOADED, LOADED, -5)]
+    arrive(job.revision_inbox, *revisions)
+    arrive(job.inbox, *reports)
+    assert_same_rows(stop_and_resume(job), expected)
+
+    arrive(job.revision_inbox, revision(4, 9, None, LOADED))
+    job.catch_up()
+    arrive(job.revision_inbox, *revisions)
+    assert_same_rows(process(job, *reports), expected)
+
+
 @pytest.mark.parametrize("kind", [ContinentFilter, DriftingFilter])
 def test_streams_skip_subfolders_as_the_batch_filter_does(spark, folders, tmp_path, kind):
     names = ["a.parquet", "sub/b.parquet", "k=v/c.parquet", "d.parquet/e.parquet", "_f.parquet"]
@@ -220,3 +257,14 @@ def test_a_ledger_compacts_itself_and_is_read_only_near_a_batch(spark, tmp_path,
     near = ledger.near(frame_of(spark, "report_id long", [(3,), (2998,), (2999,)]))
     assert "LessThanOrEqual(report_id,3)" in plan_of(near)
     assert_same_rows(near, [(3,), (2998,), (2999,)])
+
+
+def test_a_scan_for_a_ledgers_revisions_skips_most_of_its_reports(spark, tmp_path):
+    n_rows, ledger = 200_000, Ledger(spark, str(tmp_path))
+    rows = spark.range(n_rows).selectExpr("id report_id", "if(id % 100 = 0, id, NULL) revision_id")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        ledger.add(rows, "load")
+    revisions = ledger.read().where("revision_id IS NOT NULL")
+    assert len(revisions.collect()) == n_rows / 100
+    scan = revisions._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < n_rows / 4
