@@ -1,13 +1,18 @@
 """Where the values of an integer column lie, found once for all steps that need to know."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.partitions import task_rows
+
 # A span lies about so many times its width from the origin. That gives at most about 30,000 spans
 # to a billion consecutive ids, and under 100,000 to any column.
 _RESOLUTION = 1024
+# So few rows are not worth dividing among tasks and files.
+_FEW_ROWS = 100_000
 
 
 class Span(NamedTuple):
@@ -17,6 +22,10 @@ class Span(NamedTuple):
     greatest: int
     n_rows: int
 
+    def without_repeats(self) -> "Span":
+        """The span with the most rows that can remain once each value has only one."""
+        return self._replace(n_rows=min(self.n_rows, self.greatest - self.least + 1))
+
 
 def value_spans(frame: DataFrame, column: str) -> list[Span]:
     """Ascending, disjoint spans that cover all values of `column` other than null.
@@ -32,3 +41,42 @@ def value_spans(frame: DataFrame, column: str) -> list[Span]:
     bucket = (F.signum(distance) * F.log1p(F.abs(distance)) * _RESOLUTION).cast("int")
     found = values.groupBy(bucket).agg(F.min(value), F.max(value), F.count("*")).collect()
     return sorted(Span(*row[1:]) for row in found)
+
+
+def partition_by_range(
+    frame: DataFrame, keys: Sequence[str], spans: Sequence[Span] | None = None
+) -> DataFrame:
+    """`frame` in partitions that each hold one range of `keys`.
+
+    To find even ranges Spark samples the rows, and so runs the last stage of `frame` twice. The
+    `spans` of the first key save that, unless one of them has more than a task's share of the rows.
+    """
+    if not spans:
+        return frame.repartitionByRange(*keys)
+    spark, sizes = frame.sparkSession, [span.n_rows for span in spans]
+    share = max(_FEW_ROWS, sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if max(sizes) > share:
+        return frame.repartitionByRange(*keys)
+    starts = _range_starts(spans, min(share, task_rows(spark)))
+    return frame.repartitionById(len(starts), _range_number(F.col(keys[0]), starts))
+
+
+def _range_starts(spans: Sequence[Span], most_rows: float) -> list[int]:
+    """The least value of each range, where a range takes as many spans as fit into `most_rows`."""
+    starts, room = [], 0
+    for span in spans:
+        if span.n_rows > room:
+            starts.append(span.least)
+            room = most_rows
+        room -= span.n_rows
+    return starts
+
+
+def _range_number(value: Column, starts: Sequence[int], first: int = 0) -> Column:
+    """The range that holds `value`, by binary search. Null falls into the first one."""
+    if len(starts) == 1:
+        return F.lit(first)
+    half = len(starts) // 2
+    lower = _range_number(value, starts[:half], first)
+    upper = _range_number(value, starts[half:], first + half)
+    return F.when(value >= starts[half], upper).otherwise(lower)

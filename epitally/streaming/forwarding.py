@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import NullType, StructType
 
 from epitally.operators.filters import keep_equal
+from epitally.operators.spans import value_spans
 from epitally.schemas import CASE_REPORT_SCHEMA, CONTINENT, DEFAULT_CONTINENT, JOB_SCHEMA
 from epitally.sinks.sizing import DEFAULT_BATCH_SIZE, sized
 from epitally.sources.conformed import Match
@@ -133,7 +134,8 @@ class FirstDeliveries(StreamingJob):
         return {"delivered": self._arrivals().writeStream.foreachBatch(self._pass_on)}
 
     def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["report_id"])
+        fresh, spans = batch.dropDuplicates(["report_id"]), None
         if self.delivered.exists():
-            fresh = fresh.join(self.delivered.near(batch), "report_id", "left_anti")
-        self.delivered.add(fresh.select(batch.columns), batch_label(batch_id))
+            spans = [span.without_repeats() for span in value_spans(batch, "report_id")]
+            fresh = fresh.join(self.delivered.near(batch, spans), "report_id", "left_anti")
+        self.delivered.add(fresh.select(batch.columns), batch_label(batch_id), spans)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.filters import keep_within_range_of
-from epitally.operators.spans import Span
+from epitally.operators.spans import Span, partition_by_range
 from epitally.storage.published import PublishedTable
 
 
@@ -19,10 +19,13 @@ class Ledger(PublishedTable):
     # With more loads than this, the table is rewritten as one.
     max_loads = 30
 
-    def add(self, rows: DataFrame, load: str) -> None:
-        """Append `rows`, unless this load is recorded already."""
+    def add(self, rows: DataFrame, load: str, spans: Sequence[Span] | None = None) -> None:
+        """Append `rows`, unless this load is recorded already.
+
+        Any `spans` that cover their report ids help to divide them into files.
+        """
         if not self.has_load(load):
-            self.append(_in_id_ranges(rows), load)
+            self.append(_in_id_ranges(rows, spans), load)
         if len(self.current_folders()) > self.max_loads:
             self.replace(_in_id_ranges(self.read()))
 
@@ -34,10 +37,10 @@ class Ledger(PublishedTable):
         return keep_within_range_of(self.read(), batch, "report_id", spans)
 
 
-def _in_id_ranges(rows: DataFrame) -> DataFrame:
+def _in_id_ranges(rows: DataFrame, spans: Sequence[Span] | None = None) -> DataFrame:
     # A report with very many revisions is divided among files by those.
     order = [name for name in ("report_id", "revision_id") if name in rows.columns]
-    ranges = rows.repartitionByRange(*order)
+    ranges = partition_by_range(rows, order, spans)
     if "revision_id" not in order:
         return ranges.sortWithinPartitions(*order)
     # Null puts a file's revisions before its reports, so a scan for either skips the other's pages.

@@ -1,13 +1,17 @@
 """Filters, aggregates and joins."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from epitally.operators.aggregates import group_sum, latest_per_key
 from epitally.operators.filters import keep_equal, keep_filled, keep_listed, keep_within_range_of
 from epitally.operators.joins import cogroup, join_null_safe, key_by
-from epitally.operators.spans import value_spans
-from tests.support import assert_same_rows, frame_of
+from epitally.operators.partitions import TASK_ROWS_SETTING
+from epitally.operators.spans import partition_by_range, value_spans
+from epitally.session import scoped_settings
+from tests.support import assert_same_rows, frame_of, plan_of
 
 
 @pytest.fixture
@@ -57,6 +61,25 @@ def test_a_range_filter_given_the_spans_does_not_read_their_frame(spark):
     assert_same_rows(keep_within_range_of(spark.range(9), unreadable, "id", spans), [(3,), (4,)])
 
 
+@pytest.mark.parametrize("n_rows", [3000, 30_000])
+def test_spans_give_disjoint_ranges_of_bounded_size_without_a_sample(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id * id - 500 AS id")
+    with scoped_settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        ranges = partition_by_range(rows, ["id"], value_spans(rows, "id"))
+    assert "rangepartitioning" not in plan_of(ranges)
+    tasks = ranges.groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id"), F.count("*"))
+    found = sorted(row[1:] for row in tasks.collect())
+    assert all(before[1] < after[0] for before, after in pairwise(found))
+    assert sum(n for *_, n in found) == n_rows and max(n for *_, n in found) <= 1000
+
+
+def test_a_span_too_full_for_one_task_is_divided_by_the_next_key(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 2 = 0, 7, id) AS k", "id")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ranges = partition_by_range(rows, ["k", "id"], value_spans(rows, "k"))
+        assert max(n for _, n in ranges.groupBy(F.spark_partition_id()).count().collect()) < 75_000
+
+
 def test_a_group_of_nulls_sums_to_zero(left):
     assert_same_rows(group_sum(left, ["k"], ["a"]), [("x", 3), (None, 3), ("", 0)])
 

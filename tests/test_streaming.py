@@ -93,6 +93,35 @@ def test_repeats_are_dropped_however_late_and_first_deliveries_never(spark, fold
     assert_same_rows(stop_and_resume(job).select("report_id"), [(1,), (5,), (9,)])
 
 
+def test_a_later_batch_is_read_twice_and_rid_of_repeats_once(spark, folders, monkeypatch):
+    job = FirstDeliveries(spark, *folders)
+    process(job, report(0))
+    ids, plans, append = [*range(50_000), *[7] * 150_000], [], Ledger.append
+    put(Path(job.inbox, "rerun.parquet"), pa.table({"report_id": ids}))
+
+    def recording(ledger, rows, load):
+        plans.append(plan_of(rows))
+        append(ledger, rows, load)
+
+    monkeypatch.setattr(Ledger, "append", recording)
+    (query,) = job.start(availableNow=True)
+    query.awaitTermination()
+    assert job.result().count() == 50_000
+    assert sum(progress.numInputRows for progress in query.recentProgress) < 2.5 * len(ids)
+    assert "rangepartitioning" not in plans[0]
+
+
+def test_first_deliveries_keep_nulls_and_outlast_an_empty_batch(spark, folders):
+    job = FirstDeliveries(spark, *folders)
+    blank, nameless = {"report_id": 2}, report(None)
+    process(job, report(1), nameless, nameless)
+    put(Path(job.inbox, "empty.parquet"), as_table([]))
+    job.catch_up()
+    process(job, nameless, nameless)
+    expected = as_table([report(1), blank, nameless, nameless])
+    assert_same_rows(process(job, blank, report(1), blank), expected)
+
+
 def test_a_period_enters_the_comparison_once_both_countries_report(spark, folders):
     job = LiveComparison(spark, *folders)
     assert process(job, report(1, "GBR", month=None, cases=4)).isEmpty()
